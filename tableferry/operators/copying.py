@@ -103,7 +103,7 @@ def load_staged(
         if current is not None:
             claims = StorageClaims(warehouse)
             claims.read("the export", export.folder)
-            claims.write(target, current)
+            claims.write(target, current, dataset)
         return {}
 
     journal = open_journal(warehouse, run_id, {"load": [folder, target, asdict(options)]}, check)

@@ -24,6 +24,7 @@ class _Export:
     folder: str
     users: set[int] = field(default_factory=set)
     lock: threading.Lock = field(default_factory=threading.Lock)
+    failure: Exception | None = None
 
 
 class SharedExports:
@@ -46,11 +47,17 @@ class SharedExports:
         """The copy's export. One that is complete, even from before a restart, is used as it is."""
         export = self._exports[_state_read(copy)]
         with export.lock:
-            staged = find_staged(self._warehouse.files, export.folder)
-            if staged is None:
-                rows = read_source(self._warehouse, copy.source, live=copy.options.live_source)
-                staged = stage(self._warehouse, rows, export.folder)
-            return staged
+            if export.failure is not None:
+                raise export.failure
+            try:
+                return find_staged(self._warehouse.files, export.folder) or self._write(copy, export.folder)
+            except Exception as error:
+                export.failure = error
+                raise
+
+    def _write(self, copy: TableCopy, folder: str) -> StagedFiles:
+        rows = read_source(self._warehouse, copy.source, live=copy.options.live_source)
+        return stage(self._warehouse, rows, folder)
 
     def release(self, copy: TableCopy) -> None:
         """The copy has finished. The export goes with its last user."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -42,7 +43,7 @@ class Load:
     steps: Steps
 
     def replace(self) -> None:
-        if self.by_rename and not self.definition.external and not self.definition.has_hidden_settings:
+        if self.by_rename and self.definition.is_complete and not self.definition.external:
             self._swap()
         else:
             self._refill()
@@ -73,9 +74,20 @@ class Load:
             except Exception:
                 if warehouse.has_table(outgoing) and not warehouse.has_table(target):
                     warehouse.rename_table(outgoing, target)
+                    self._recover_escaped_partitions()
                 raise
+        if self.staged.partitions:
+            self._recover_escaped_partitions()
         warehouse.drop_table(outgoing)
 
+    def _recover_escaped_partitions(self) -> None:
+        """On a rename, Spark's in-memory catalog loses each partition whose path a URI has to escape."""
+        table = self.warehouse.describe(self.target)
+        if table.layout.partition_by:
+            paths = (f"{table.folder}/{partition}" for partition in self.warehouse.list_partitions(self.target))
+            if any(quote(path, safe=":/=") != path for path in paths):
+                self.warehouse.sync_partitions(self.target)
+
     def _fill(self, working_table: str) -> None:
         """Create a working table and hand it the files with one folder rename, however many there are."""
         warehouse, staged = self.warehouse, self.staged
@@ -96,15 +108,25 @@ class Load:
         """Replace the rows of a table that has to stay where it is. The staged files are the safe copy."""
         warehouse = self.warehouse
         if not self.steps.done("overwritten"):
-            rows = self._rows()
+            self.staged.check_intact(warehouse.files)
             if warehouse.describe(self.target) != self.definition:
-                warehouse.drop_table(self.target)
-                warehouse.create_table(self.target, self.definition)
-            warehouse.overwrite(self.target, rows.limit(0) if self.by_rename else rows)
+                self._declare_anew()
+            if self.by_rename:
+                warehouse.empty(self.target)
+            else:
+                warehouse.overwrite(self.target, self._rows())
             self.steps.record("overwritten")
         if self.by_rename:
             self._move_in()
 
+    def _declare_anew(self) -> None:
+        """The old table is emptied first, or Spark would infer partitions from the folders it leaves."""
+        warehouse, target = self.warehouse, self.target
+        if warehouse.has_table(target):
+            warehouse.empty(target)
+            warehouse.drop_table(target)
+        warehouse.create_table(target, self.definition)
+
     def _move_in(self) -> None:
         """Move the files in beside the table's own. Their names are unique, so loads may overlap."""
         warehouse, staged = self.warehouse, self.staged
@@ -154,11 +176,11 @@ class Load:
                 f"{self.target} had {attempt['rows_before']} rows when an append of {self.staged.row_count} "
                 f"was stopped and has {row_count} now, so it cannot be told how many of them arrived"
             )
+        self.staged.check_intact(self.warehouse.files)
         self._rows().write.insertInto(self.warehouse.identifier(self.target))
 
     def _rows(self) -> DataFrame:
         """The staged rows for the table's writer. Staging has already grouped them by partition."""
-        self.staged.check_intact(self.warehouse.files)
         rows, layout = self.staged.read(self.warehouse.spark), self.definition.layout
         return rows if layout == self.staged.definition.layout else arrange(rows, layout)
 

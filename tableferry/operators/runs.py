@@ -206,11 +206,15 @@ class _Run:
         ) from error
 
     def _report(self) -> RunReport:
+        """A later entry that failed while being staged ahead of its turn counts as not run."""
+        failed = {number: self._plan.copies[number - 1].entry_no for number in self._turns.failures}
+        failed_entry = min(failed.values(), default=0)
+
         def outcome(copy: TableCopy) -> Outcome:
             if copy.number in self._rows_written:
                 return Outcome(copy, COPIED, self._rows_written[copy.number])
             if copy.skipped:
                 return Outcome(copy, SKIPPED)
-            return Outcome(copy, FAILED if copy.number in self._turns.failures else NOT_RUN)
+            return Outcome(copy, FAILED if failed.get(copy.number) == failed_entry else NOT_RUN)
 
         return RunReport(self._journal.run_id, tuple(map(outcome, self._plan.copies)))

@@ -75,7 +75,7 @@ class StagedFiles:
 
 def staging_area(warehouse: Warehouse, project: str, side: str, location: str) -> str:
     """A project's export or import area in a location. The first write to it creates it."""
-    return f"{warehouse.root(location)}/_staging/{names.slug(project)}_{side}_{location.lower()}"
+    return f"{warehouse.staging_root(location)}/{names.slug(project)}_{side}_{location.lower()}"
 
 
 def travel_definition(schema: StructType, partition_by: tuple[str, ...] = ()) -> TableDefinition:

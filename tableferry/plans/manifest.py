@@ -117,6 +117,8 @@ def parse_manifest(document: object) -> Manifest:
 
 
 def read_yaml(files: Files, path: str) -> object:
+    if not files.is_file(path):
+        raise Refused("missing_file", f"there is no file {path}")
     try:
         return yaml.safe_load(files.read_text(path))
     except yaml.YAMLError as error:

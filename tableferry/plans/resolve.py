@@ -169,7 +169,7 @@ class _Forecast:
         if current is None:
             self._new_tables[names.dataset_of(copy.target)].add(names.bare_name(copy.target).lower())
         else:
-            self._storage.write(target_key, current)
+            self._storage.write(target_key, current, destination)
         self._tables[target_key] = definition_after(source.schema, copy.target, current, destination, copy.options)
         self._written_by[target_key] = copy.number
         if current is None or copy.options.truncates:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from tableferry.errors import Refused
 from tableferry.sources.definitions import TableDefinition
 from tableferry.sources.files import parent_of
-from tableferry.sources.warehouse import Warehouse
+from tableferry.sources.warehouse import Dataset, Warehouse
 
 
 class StorageClaims:
@@ -23,6 +23,9 @@ class StorageClaims:
         self._stored_at: dict[str, set[str]] = defaultdict(set)
         self._stored_within: dict[str, set[str]] = defaultdict(set)
         self._written: set[str] = set()
+        self.read("the journals", warehouse.state_dir)
+        for location in warehouse.locations:
+            self.read(f"the staging areas in {location}", warehouse.staging_root(location))
 
     def read(self, key: str, folder: str | None) -> None:
         if folder is None:
@@ -35,19 +38,18 @@ class StorageClaims:
         for outer in _lineage(folder):
             self._stored_within[outer].add(key)
 
-    def write(self, key: str, table: TableDefinition) -> None:
+    def write(self, key: str, table: TableDefinition, dataset: Dataset) -> None:
         self._written.add(key)
         self.read(key, table.folder)
-        if not table.external:
+        if not table.external or table.folder is None:
             return
-        for reserved in (*self._warehouse.locations.values(), self._warehouse.state_dir):
-            if table.folder in _lineage(reserved):
-                raise Refused("same_storage", f"the folder of {key} holds the warehouse's own {reserved}")
+        if table.folder in _lineage(dataset.folder):
+            raise Refused("same_storage", f"the folder of {key} holds its whole dataset")
         if self._warehouse.files.is_file(table.folder):
             raise Refused("target_is_file", f"{key} is a single file, not a folder that can be loaded")
 
 
-def _lineage(folder: str) -> Iterator[str]:
+def _lineage(folder: str | None) -> Iterator[str]:
     """A folder and every folder above it."""
     while folder:
         yield folder

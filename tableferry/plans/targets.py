@@ -33,6 +33,8 @@ def definition_after(
         return TableDefinition(detect(source), format="parquet" if dataset.in_session_catalog else None)
     if current.is_view:
         raise Refused("target_is_view", f"{target} is a view and cannot be loaded")
+    if options.truncates and current.format == "hive" and current.layout.partition_by:
+        raise Refused("unsupported_target", f"Spark overwrites the Hive table {target} only partition by partition")
     if options.detect_schema and options.truncates:
         return _with_schema(current, detect(source), target)
     check_compatible(source, current.schema, target)
@@ -50,7 +52,7 @@ def _with_schema(current: TableDefinition, schema: StructType, target: str) -> T
     fields = [field for field in schema if field.name not in layout.partition_by]
     fields += [schema[name] for name in layout.partition_by]
     replaced = replace(current, schema=StructType(fields), layout=layout)
-    if replaced != current and current.has_hidden_settings:
-        detail = f"{target} has secret settings that a new schema would lose; turn schema detection off"
+    if replaced != current and not current.is_complete:
+        detail = f"{target} has settings that a new schema would lose; drop it or turn schema detection off"
         raise Refused("hidden_settings", detail)
     return replaced

@@ -13,8 +13,8 @@ from tableferry.functions.schemas import mark_required, required_paths, walk_fie
 # File tables forget NOT NULL, so REQUIRED field paths are kept in this table property as a JSON list.
 REQUIRED_PROPERTY = "required.fields"
 
-# Formats whose tables are nothing but their files, so that a load is a matter of renaming files.
-_MOVABLE_FORMATS = ("parquet", "orc")
+# Formats whose tables are nothing but the files in their folder.
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
 
 # Spark's own markers: the CLUSTER BY property, a column's declared text type, and a hidden setting.
 _CLUSTERING_PROPERTY = "clusteringColumns"
@@ -63,15 +63,19 @@ class TableDefinition:
     properties: dict[str, str] = field(default_factory=dict, compare=False)
     is_view: bool = False
 
+    @property
+    def is_file_table(self) -> bool:
+        return self.format in _FILE_FORMATS
+
     @property
     def takes_files(self) -> bool:
-        """Whether files written elsewhere to this definition can simply be moved into the table."""
-        return self.format in _MOVABLE_FORMATS and _REDACTED not in self.options.values()
+        """Whether its files can be written elsewhere and moved in. Spark hides options that look secret."""
+        return self.is_file_table and _REDACTED not in self.options.values()
 
     @property
-    def has_hidden_settings(self) -> bool:
-        """Spark hides settings that look like secrets. Such a table cannot be declared anew faithfully."""
-        return _REDACTED in (*self.options.values(), *self.properties.values())
+    def is_complete(self) -> bool:
+        """Whether a table declared from this definition would lack nothing that the described one has."""
+        return self.takes_files and _REDACTED not in self.properties.values()
 
     @classmethod
     def from_catalog(cls, schema: T.StructType, details: dict) -> TableDefinition:
@@ -79,7 +83,6 @@ class TableDefinition:
         properties = dict(details.get("table_properties", {}))
         required = json.loads(properties.get(REQUIRED_PROPERTY, "[]"))
         required += [path for path, item in walk_fields(schema) if item.metadata.get("mode") == "REQUIRED"]
-        provider = details.get("provider", "hive").lower()
         return cls(
             schema=mark_required(T.StructType([_as_declared(column) for column in schema]), required),
             layout=Layout(
@@ -89,7 +92,7 @@ class TableDefinition:
                 sort_by=details.get("sort_columns", ()),
                 cluster_by=details.get("clustering_columns", ()),
             ),
-            format=None if provider == "hive" else provider,
+            format=details.get("provider", "").lower() or None,
             options=details.get("storage_properties", {}),
             external=details.get("type") == "EXTERNAL",
             folder=details.get("location"),

@@ -34,10 +34,11 @@ def scan_snapshot(warehouse: Warehouse, table: str, patience_seconds: float = 60
     """The whole of every write that had begun to show when this was called, and nothing of later ones.
 
     Waits for writes that are still committing, and fails rather than read part of one. The condition is
-    on file names only, so Spark drops the files of later writes without opening them.
+    on file names only, so Spark drops the files of later writes without opening them. A table that is more
+    than its files, such as a transactional one, is scanned as it is.
     """
     definition = warehouse.describe(table)
-    if definition is None or definition.format is None:
+    if definition is None or not definition.is_file_table:
         return warehouse.scan(table, refresh=True)
     writes = {write_id(path) for path in warehouse.scan(table, refresh=True).inputFiles()}
 

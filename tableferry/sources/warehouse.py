@@ -25,6 +25,7 @@ from tableferry.sources.folders import shared_folder
 # A copy must fail on a bad file, even in a session that is set up to skip such files.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+_SESSION_CATALOG = "spark_catalog"
 _LOCATION_PROPERTY = "region"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
@@ -71,6 +72,9 @@ class Warehouse:
             raise Refused("unknown_location", f"no storage is configured in {location!r}; known: {known}")
         return self.locations[location.lower()]
 
+    def staging_root(self, location: str) -> str:
+        return f"{self.root(location)}/_staging"
+
     def namespace(self, dataset: str) -> str:
         """The dataset's name in Spark SQL."""
         if ":" in dataset:
@@ -93,7 +97,7 @@ class Warehouse:
         return Dataset(
             location=label[1].lower() if label else None,
             folder=self.files.qualify(unquote(details["Location"])) if details.get("Location") else None,
-            in_session_catalog=details["Catalog Name"] == "spark_catalog",
+            in_session_catalog=details["Catalog Name"] == _SESSION_CATALOG,
         )
 
     def dataset(self, dataset: str) -> Dataset:
@@ -118,7 +122,8 @@ class Warehouse:
     def list_tables(self, dataset: str) -> list[str]:
         """Bare names of the dataset's tables and views, without the working tables of runs in progress."""
         listing = self.spark.sql(f"SHOW TABLES IN {self.namespace(dataset)}").collect()
-        return sorted(row.tableName for row in listing if not row.isTemporary and not has_token(row.tableName))
+        # Temporary views have no namespace. Their isTemporary flag is wrong if they are dropped meanwhile.
+        return sorted(row.tableName for row in listing if row.namespace and not has_token(row.tableName))
 
     def has_table(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.identifier(table))
@@ -171,7 +176,7 @@ class Warehouse:
             f"CREATE TABLE {self.identifier(table)} USING parquet LOCATION {quote_text(self.files.qualify(path))}"
         )
         if self.files.find(path, "*=*"):
-            self.spark.catalog.recoverPartitions(self.identifier(table))
+            self.sync_partitions(table)
 
     def create_table(self, table: str, definition: TableDefinition, *, if_missing: bool = False) -> None:
         condition = "IF NOT EXISTS " if if_missing else ""
@@ -186,7 +191,8 @@ class Warehouse:
             self.spark.sql(f"COMMENT ON TABLE {identifier} IS {quote_text(definition.comment)}")
 
     def rename_table(self, table: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier(table)} RENAME TO {self.identifier(new_name)}")
+        within_catalog = self.identifier(new_name).removeprefix(f"{quote_name(_SESSION_CATALOG)}.")
+        self.spark.sql(f"ALTER TABLE {self.identifier(table)} RENAME TO {within_catalog}")
 
     def drop_table(self, table: str) -> None:
         if self.has_table(table):
@@ -201,6 +207,10 @@ class Warehouse:
         else:
             rows.writeTo(identifier).overwrite(F.lit(True))
 
+    def empty(self, table: str) -> None:
+        """Remove all rows. ``TRUNCATE TABLE`` would refuse an external table."""
+        self.overwrite(table, self.spark.createDataFrame([], self.scan(table).schema).limit(0))
+
     def add_partitions(self, table: str, partitions: Iterable[str]) -> None:
         """Register partitions, given as relative folders such as ``year=2024/month=1``."""
         clauses = [_partition_clause(partition) for partition in partitions]
@@ -208,11 +218,17 @@ class Warehouse:
             batch = " ".join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
             self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD IF NOT EXISTS {batch}")
 
+    def list_partitions(self, table: str) -> set[str]:
+        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()}
+
+    def sync_partitions(self, table: str) -> None:
+        """Make the catalog list just the partitions that have a folder."""
+        self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
+
     def partition_folders(self, table: str, partitions: Iterable[str]) -> dict[str, str]:
         """Where those of the partitions that the table already has are stored. Owners may move them."""
         identifier = self.identifier(table)
-        registered = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {identifier}").collect()}
-        known = sorted(registered.intersection(partitions))
+        known = sorted(self.list_partitions(table).intersection(partitions))
 
         def folder(partition: str) -> str:
             return self._details(f"{identifier} {_partition_clause(partition)}")["location"]
