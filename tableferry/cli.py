@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 from tableferry.audit.datasets import EQUAL, audit_dataset
 from tableferry.errors import Refused, RunFailed
 from tableferry.functions.threads import DEFAULT_PARALLELISM
-from tableferry.operators.report import NOT_RUN, REPORT_COLUMNS, SKIPPED, Outcome, RunReport
+from tableferry.operators.report import NOT_RUN, REPORT_COLUMNS, SKIPPED, Outcome, Progress, RunReport
 from tableferry.operators.runs import resume_run, run_manifest
 from tableferry.plans.manifest import read_yaml
 from tableferry.plans.resolve import plan_run
 from tableferry.sources.files import Files
 from tableferry.sources.settings import open_warehouse
 from tableferry.sources.warehouse import Warehouse
+from tableferry.streaming.replication import replicate
 
 EXIT_OK = 0
 EXIT_FAILED = 1
@@ -73,6 +74,16 @@ def _audit(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
     return EXIT_OK if all(line.verdict == EQUAL for line in lines) else EXIT_FAILED
 
 
+def _replicate(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
+    def print_load(progress: Progress) -> None:
+        if progress.step == "loaded":
+            print(f"appended {progress.row_count} rows to {progress.copy.target}", file=out)
+
+    options = {"stream_id": args.stream_id, "detect_schema": not args.declared, "interval": args.interval}
+    replicate(warehouse, args.source, args.targets, on_progress=print_load, **options).awaitTermination()
+    return EXIT_OK
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -85,12 +96,18 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", help="compare two datasets table by table")
     audit.add_argument("source", help="project:dataset")
     audit.add_argument("target", help="project:dataset")
+    stream = commands.add_parser("replicate", help="append what arrives in a growing table to its replicas")
+    stream.add_argument("source", help="project:dataset.table")
+    stream.add_argument("targets", nargs="+", metavar="target", help="project:dataset.table")
+    stream.add_argument("--stream-id", required=True, help="the name under which progress is kept")
+    stream.add_argument("--interval", help='keep running, such as every "5 minutes"; by default, catch up and end')
+    stream.add_argument("--declared", action="store_true", help="never create a target")
 
     for command in (run, plan):
         command.add_argument("manifest", type=_location, help="the manifest's YAML file")
     for command in (run, resume):
         command.add_argument("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="copies under way at once")
-    for command, action in ((run, _run), (resume, _resume), (plan, _plan), (audit, _audit)):
+    for command, action in ((run, _run), (resume, _resume), (plan, _plan), (audit, _audit), (stream, _replicate)):
         command.add_argument("--warehouse", required=True, type=_location, help="the warehouse's YAML settings")
         command.set_defaults(command=action)
     return parser

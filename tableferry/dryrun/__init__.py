@@ -5,6 +5,7 @@ They work on three listings, each of which may be far too large for one machine:
 - manifests: ``manifest_id``, ``job_project``, ``runner``, the global options ``write_disposition``,
   ``detect_schema`` and ``target_dataset_location``, and ``copies``, a list of records with
   ``source_spec``, ``target_spec`` and the same options. All of it is unchecked text, null where absent.
+  ``manifest_files.read_manifests`` makes this listing from YAML files.
 - datasets: ``dataset_spec`` and ``dataset_location``.
 - tables: ``table_spec``, ``dataset_spec``, ``table_name``, ``table_type``, ``num_bytes`` and
   ``schema_fields``, a list of records with ``field_path``, ``field_type`` and ``field_mode``.

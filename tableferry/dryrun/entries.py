@@ -9,8 +9,10 @@ from tableferry.plans.manifest import TRUNCATE
 
 _ENTRY_FIELDS = ("source_spec", "target_spec", "write_disposition", "detect_schema", "target_dataset_location")
 
-# About how many tables one entry meets under one join key.
-_TABLES_PER_LANE = 32
+# A lane holds about this many tables, or this share of all tables if that is more. So at most 100,000
+# datasets fill more than one lane, however large the catalog, and their list is safe to broadcast.
+_LANE_TABLES = 32
+_LANE_SHARE = 1 / 100_000
 
 
 def entry_list() -> Column:
@@ -70,9 +72,10 @@ def table_copies(entries: DataFrame, tables: DataFrame) -> DataFrame:
     them. So a large dataset's tables are dealt into lanes and its entries are repeated per lane. Every key
     then yields a bounded multiple of its entries, and a popular source is again a matter of input size.
     """
-    large_datasets = (
+    lane_size = max(_LANE_TABLES, tables.count() * _LANE_SHARE)
+    large_datasets = F.broadcast(
         tables.groupBy(F.col("dataset_spec").alias("source_spec"))
-        .agg(F.ceil(F.count("*") / _TABLES_PER_LANE).alias("lanes"))
+        .agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
         .where(F.col("lanes") > 1)
     )
     lanes = F.coalesce("lanes", F.lit(1))

@@ -18,10 +18,11 @@ def preflight_schemas(manifests: DataFrame, tables: DataFrame) -> DataFrame:
     An unlisted target gives ``create`` with schema detection and ``missing_target`` without. A listed one
     gives ``replace`` with detection and truncate. In every other case the source has to fit the target:
     ``problem_fields`` counts the field paths that do not, giving ``compatible`` or ``incompatible``.
-    Each pair of tables is compared once, however many entries ask for it.
+    Entries that repeat one another are compared once, and field lists travel only for listed targets.
     """
     detects = F.col("detect_schema").eqNullSafe(True)
-    copies = table_copies(manifest_entries(manifests), without_views(tables)).select(
+    entries, sources = manifest_entries(manifests), without_views(tables)
+    copies = table_copies(entries, sources).select(
         "manifest_id",
         "entry_no",
         *_PAIR,
@@ -29,8 +30,8 @@ def preflight_schemas(manifests: DataFrame, tables: DataFrame) -> DataFrame:
         (detects & (F.col("write_disposition") == TRUNCATE)).alias("replaces"),
     )
     pairs = (
-        copies.select(_PAIR)
-        .distinct()
+        table_copies(entries.select("source_spec", "target_spec").distinct(), sources)
+        .select(_PAIR)
         .join(_field_lists(tables, "target_table", "target"), "target_table")
         .join(_field_lists(tables, "source_table", "source"), "source_table")
     )
@@ -42,7 +43,7 @@ def preflight_schemas(manifests: DataFrame, tables: DataFrame) -> DataFrame:
         .when(problems > 0, "incompatible")
         .otherwise("compatible")
     )
-    return copies.join(_count_problems(pairs), _PAIR, "left").select(
+    return copies.join(_count_problems(pairs).distinct(), _PAIR, "left").select(
         "manifest_id",
         "entry_no",
         "source_table",

@@ -1,4 +1,8 @@
-"""Size a migration before it runs: bytes per route, and bytes per staging area."""
+"""Size a migration before it runs: bytes per route, and bytes per staging area.
+
+A dataset's tables are added up before they meet the entries that read it, so no entry is ever expanded into
+its copies, however large or popular its source.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,9 @@ from tableferry.dryrun.entries import (
     by_source_spec,
     listed_locations,
     manifest_entries,
-    table_copies,
     without_views,
 )
+from tableferry.functions.frames import labelled, stack
 from tableferry.operators.staging import EXPORT, IMPORT
 from tableferry.sources.folders import read_table
 
@@ -20,25 +24,23 @@ UNKNOWN = "unknown"
 
 
 def volume_by_route(manifests: DataFrame, tables: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Copies, distinct source tables and bytes for each pair of source and target location.
-
-    Entries are counted per source and destination before they meet the tables, so a dataset that a million
-    entries read is expanded once per destination and not a million times.
-    """
-    demand = (
+    """Copies, distinct source tables and bytes for each pair of source and target location."""
+    per_dataset = (
         _with_target_location(manifest_entries(manifests), datasets)
         .groupBy("source_spec", "target_location")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("entries"))
+        .join(_source_sizes(tables), "source_spec")
+        .groupBy("dataset_spec", "target_location")
+        .agg(
+            F.sum(F.col("entries") * F.col("tables")).alias("copy_count"),
+            _each_table_once("tables").alias("source_tables"),
+            F.sum(F.col("entries") * F.col("bytes")).alias("total_bytes"),
+        )
     )
-    sources = by_source_spec(_with_source_location(without_views(tables), datasets))
     return (
-        sources.join(demand, "source_spec")
+        _with_source_location(per_dataset, datasets)
         .groupBy("source_location", "target_location")
-        .agg(
-            F.sum("copies").alias("copy_count"),
-            F.count_distinct("table_spec").alias("source_tables"),
-            F.sum(_table_bytes() * F.col("copies")).alias("total_bytes"),
-        )
+        .agg(*(F.sum(total).alias(total) for total in ("copy_count", "source_tables", "total_bytes")))
     )
 
 
@@ -48,46 +50,58 @@ def volume_by_staging_area(manifests: DataFrame, tables: DataFrame, datasets: Da
     Only copies between two different, known locations are staged. A run exports a table once, however many
     targets it has, and imports it once per target. ``largest_run_bytes`` is the most that one run puts there.
     """
-    entries = _with_target_location(manifest_entries(manifests), datasets)
-    copies = table_copies(
-        entries.where(F.col("job_project").isNotNull() & (F.col("target_location") != UNKNOWN)),
-        _with_source_location(without_views(tables), datasets).where(F.col("source_location") != UNKNOWN),
-    )
-    sides = F.array(
-        F.struct(F.lit(EXPORT).alias("side"), F.col("source_location").alias("location"), F.lit(0).alias("use")),
-        F.struct(F.lit(IMPORT).alias("side"), F.col("target_location").alias("location"), F.col("entry_no").alias("use")),
+    origin, destination = F.col("source_location"), F.col("target_location")
+    run = ["job_project", "manifest_id"]
+    entries = _with_target_location(manifest_entries(manifests), datasets).where(F.col("job_project").isNotNull())
+    routed = _with_source_location(entries.join(_source_sizes(tables), "source_spec"), datasets)
+    staged = routed.where((origin != destination) & (origin != UNKNOWN) & (destination != UNKNOWN))
+    imports = staged.select(*run, destination.alias("staging_location"), "tables", "bytes")
+    exports = (
+        staged.select(*run, origin.alias("staging_location"), "dataset_spec", "source_spec", "tables", "bytes")
+        .distinct()
+        .groupBy(*run, "staging_location", "dataset_spec")
+        .agg(_each_table_once("tables").alias("tables"), _each_table_once("bytes").alias("bytes"))
     )
-    area = ["job_project", "side", "location"]
+    area = ["job_project", "staging_side", "staging_location"]
     return (
-        copies.where(F.col("source_location") != F.col("target_location"))
-        .select("job_project", "manifest_id", "source_table", "num_bytes", F.inline(sides))
-        .distinct()
+        stack([labelled(exports, staging_side=EXPORT), labelled(imports, staging_side=IMPORT)])
         .groupBy(*area, "manifest_id")
-        .agg(F.count("*").alias("tables"), F.sum(_table_bytes()).alias("bytes"))
-        .groupBy(*area)
+        .agg(F.sum("tables").alias("tables"), F.sum("bytes").alias("bytes"))
+        .groupBy(area)
         .agg(
             F.count("*").alias("run_count"),
             F.sum("tables").alias("staged_tables"),
             F.sum("bytes").alias("total_bytes"),
-            F.max("bytes").cast("decimal(38,0)").alias("largest_run_bytes"),
+            F.max("bytes").alias("largest_run_bytes"),
         )
-        .withColumnsRenamed({"side": "staging_side", "location": "staging_location"})
     )
 
 
 def _with_target_location(entries: DataFrame, datasets: DataFrame) -> DataFrame:
-    located = entries.join(listed_locations(datasets, "target_dataset", "target_location"), "target_dataset", "left")
-    return located.withColumn("target_location", F.coalesce("requested_location", "target_location", F.lit(UNKNOWN)))
+    listed = listed_locations(datasets, "target_dataset", "listed_location")
+    location = F.coalesce("requested_location", "listed_location", F.lit(UNKNOWN))
+    return entries.join(listed, "target_dataset", "left").withColumn("target_location", location)
+
 
+def _with_source_location(sources: DataFrame, datasets: DataFrame) -> DataFrame:
+    listed = listed_locations(datasets, "dataset_spec", "source_location")
+    return sources.join(listed, "dataset_spec", "left").fillna(UNKNOWN, "source_location")
 
-def _with_source_location(tables: DataFrame, datasets: DataFrame) -> DataFrame:
-    located = tables.join(listed_locations(datasets, "dataset_spec", "source_location"), "dataset_spec", "left")
-    return located.fillna(UNKNOWN, "source_location")
+
+def _source_sizes(tables: DataFrame) -> DataFrame:
+    """How many tables and bytes each name selects. Bytes are decimals, since their sums can pass 64 bits."""
+    size = F.zeroifnull("num_bytes").cast("decimal(38,0)")
+    return (
+        by_source_spec(without_views(tables))
+        .groupBy("source_spec", "dataset_spec")
+        .agg(F.count("*").alias("tables"), F.sum(size).alias("bytes"))
+    )
 
 
-def _table_bytes() -> Column:
-    """As a decimal, because a sum over many copies can pass 64 bits."""
-    return F.zeroifnull("num_bytes").cast("decimal(19,0)")
+def _each_table_once(measure: str) -> Column:
+    """Over distinct sources within one dataset: the whole dataset's if it is among them, else their sum."""
+    whole_dataset = F.when(F.col("source_spec") == F.col("dataset_spec"), F.col(measure))
+    return F.coalesce(F.max(whole_dataset), F.sum(measure))
 
 
 def _listings(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -27,11 +27,10 @@ def map_parallel(
     interrupted, items that have not started are dropped.
     """
     items = list(items)
-    if len(items) <= 1 or parallelism == 1:
+    thread_count = min(parallelism, len(items))
+    if thread_count <= 1:
         return [work(item) for item in items]
-    pool = ThreadPoolExecutor(parallelism)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    # Spark changes a thread's properties as it runs queries, so each thread needs a copy of its own.
+    inheritances = [inheritable_thread_target(spark)(lambda: None) for _ in range(thread_count)]
+    with ThreadPoolExecutor(thread_count, initializer=lambda: inheritances.pop()()) as pool:
+        return list(pool.map(work, items))

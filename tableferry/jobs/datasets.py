@@ -24,7 +24,7 @@ _LEGACY_DATASETS = {
     "activity": ("asia-northeast1", ("events", "conversations")),
     "content": ("eu", ("documents", "embeddings", "pages", "benchmark", "labels")),
 }
-_LEGACY_TABLES = [table for _, tables in _LEGACY_DATASETS.values() for table in tables]
+LEGACY_TABLES = [table for _, tables in _LEGACY_DATASETS.values() for table in tables]
 _MIRROR_LOCATIONS = ("EU", "asia-northeast1", "australia-southeast1", "europe-west2")
 
 
@@ -98,14 +98,14 @@ MIGRATION_CENSUS_SQL = " UNION ALL ".join(
 def dataset_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clone a dataset within its location, as for a test environment: one pass per table, side by side."""
     box = Sandbox(spark, data_dir)
-    box.mount("legacy:everything", "us", *_LEGACY_TABLES)
+    box.mount("legacy:everything", "us", *LEGACY_TABLES)
     copy_dataset(box, "legacy:everything", "legacy:everything_clone", target_location="us")
     return dataset_census(box, "legacy:everything_clone")
 
 
 CLONE_CENSUS_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, 'us' AS dataset_location, * FROM {census_sql(table)}"
-    for table in _LEGACY_TABLES
+    for table in LEGACY_TABLES
 )
 
 

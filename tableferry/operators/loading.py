@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from posixpath import basename
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from tableferry.operators.staging import StagedFiles
 from tableferry.sources import names
 from tableferry.sources.definitions import TableDefinition
 from tableferry.sources.files import parent_of
-from tableferry.sources.snapshot import ARRIVING, write_id
+from tableferry.sources.snapshot import ARRIVING
 from tableferry.sources.warehouse import Warehouse
 
 _PARALLEL_FILE_CALLS = 32
@@ -67,22 +68,28 @@ class Load:
             self._fill(incoming)
             self.steps.record("filled")
         if warehouse.has_table(incoming):
-            if warehouse.has_table(target):
-                warehouse.rename_table(target, outgoing)
-            try:
-                warehouse.rename_table(incoming, target)
-            except Exception:
-                if warehouse.has_table(outgoing) and not warehouse.has_table(target):
-                    warehouse.rename_table(outgoing, target)
-                    self._recover_escaped_partitions()
-                raise
-        if self.staged.partitions:
-            self._recover_escaped_partitions()
+            self._exchange_names(incoming, outgoing)
+
+        table = warehouse.describe(target)
+        if table is None or not all(warehouse.files.exists(f"{table.folder}/{file}") for file in self.staged.files[:1]):
+            raise FerryError(f"the new version of {target} is gone; any earlier rows are there or in {outgoing}")
+        self._recover_escaped_partitions(table)
         warehouse.drop_table(outgoing)
 
-    def _recover_escaped_partitions(self) -> None:
+    def _exchange_names(self, incoming: str, outgoing: str) -> None:
+        warehouse, target = self.warehouse, self.target
+        if warehouse.has_table(target):
+            warehouse.rename_table(target, outgoing)
+        try:
+            warehouse.rename_table(incoming, target)
+        except Exception:
+            if warehouse.has_table(outgoing) and not warehouse.has_table(target):
+                warehouse.rename_table(outgoing, target)
+                self._recover_escaped_partitions(warehouse.describe(target))
+            raise
+
+    def _recover_escaped_partitions(self, table: TableDefinition) -> None:
         """On a rename, Spark's in-memory catalog loses each partition whose path a URI has to escape."""
-        table = self.warehouse.describe(self.target)
         if table.layout.partition_by:
             paths = (f"{table.folder}/{partition}" for partition in self.warehouse.list_partitions(self.target))
             if any(quote(path, safe=":/=") != path for path in paths):
@@ -142,11 +149,11 @@ class Load:
             partition, _, name = file.rpartition("/")
             return f"{homes[partition]}/{name}" if partition in homes else f"{table.folder}/{file}"
 
-        marker = f"{table.folder}/{ARRIVING}_{self.steps.tag}_{write_id(staged.files[0])}"
+        marker = f"{table.folder}/{ARRIVING}_{self.steps.tag}_{basename(staged.files[0])}"
         warehouse.files.make_folder(marker)
         self._move({file: destination(file) for file in staged.files})
         warehouse.files.discard(marker, self.steps.token)
-        warehouse.refresh(self.target)
+        warehouse.notice_new_files(self.target)
 
     def _move(self, destinations: dict[str, str]) -> None:
         """Rename each staged file that an earlier attempt has not. A file in neither place stops the load."""

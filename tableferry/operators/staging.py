@@ -74,8 +74,10 @@ class StagedFiles:
 
 
 def staging_area(warehouse: Warehouse, project: str, side: str, location: str) -> str:
-    """A project's export or import area in a location. The first write to it creates it."""
-    return f"{warehouse.staging_root(location)}/{names.slug(project)}_{side}_{location.lower()}"
+    """A project's export or import area in a location, created unless some run has done so already."""
+    area = f"{warehouse.staging_root(location)}/{names.slug(project)}_{side}_{location.lower()}"
+    warehouse.files.make_folder(area)
+    return area
 
 
 def travel_definition(schema: StructType, partition_by: tuple[str, ...] = ()) -> TableDefinition:

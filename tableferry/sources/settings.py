@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from tableferry.errors import Refused
 from tableferry.functions.threads import map_parallel
+from tableferry.sources.files import has_token, parent_of
 from tableferry.sources.warehouse import Warehouse
 
 _KEYS = {"locations", "stateDir", "namespacePrefix", "datasets"}
@@ -44,8 +45,14 @@ def open_warehouse(spark: SparkSession, settings: object) -> Warehouse:
 
 
 def register_dataset(warehouse: Warehouse, dataset: str, location: str, paths: Mapping[str, str]) -> None:
-    """Make the catalog list a dataset and, as its tables, the Parquet files at these paths."""
+    """Make the catalog list a dataset and, as its tables, the Parquet files at these paths.
+
+    A catalog that lives in memory starts empty in each process, so the tables that earlier runs wrote to the
+    dataset's folder are registered too.
+    """
     if warehouse.find_dataset(dataset) is None:
-        warehouse.create_dataset(dataset, location)
+        folder = warehouse.create_dataset(dataset, location).folder
+        stored = {parent_of(path) for path in warehouse.files.find(folder, "[!_.]*/[!_.]*") if not has_token(path)}
+        paths = {**{name: f"{folder}/{name}" for name in stored}, **paths}
     unlisted = [name for name in paths if not warehouse.has_table(f"{dataset}.{name}")]
     map_parallel(warehouse.spark, lambda name: warehouse.attach_table(f"{dataset}.{name}", paths[name]), unlisted)

@@ -6,7 +6,6 @@ files of one write share an id in their names, and that is what a snapshot is cu
 
 from __future__ import annotations
 
-import re
 import time
 
 from pyspark.sql import DataFrame
@@ -16,18 +15,17 @@ from tableferry.functions.quoting import quote_text
 from tableferry.sources.definitions import TableDefinition
 from tableferry.sources.warehouse import Warehouse
 
-# A load leaves a folder whose name starts like this in the table for as long as it is moving files in.
+# While a load moves files into a table, it keeps a folder there named like this plus one of the files.
 ARRIVING = "_arriving"
 
-_WRITE_ID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+# ``write_id`` in SQL. Spark evaluates it for every row, where a regular expression would double the cost.
+_WRITE_ID = "substring_index(substring_index(_metadata.file_name, '-', 6), '-', -4)"
 _LONGEST_PAUSE_SECONDS = 10.0
 
 
 def write_id(path: str) -> str:
-    """The write that a file belongs to. A file without an id in its name is a write of its own."""
-    name = path.rpartition("/")[2]
-    found = re.search(_WRITE_ID, name)
-    return found[0] if found else name
+    """The first four groups of the UUID in ``part-<task>-<UUID>...``. A plainer name stands for itself."""
+    return "-".join(path.rpartition("/")[2].split("-")[:6][-4:])
 
 
 def scan_snapshot(warehouse: Warehouse, table: str, patience_seconds: float = 600.0) -> DataFrame:
@@ -49,10 +47,8 @@ def scan_snapshot(warehouse: Warehouse, table: str, patience_seconds: float = 60
         time.sleep(pause)
         pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)
 
-    name = "_metadata.file_name"
     wanted = ", ".join(map(quote_text, sorted(writes))) or "NULL"
-    in_snapshot = f"coalesce(regexp_substr({name}, '{_WRITE_ID}'), {name}) IN ({wanted})"
-    return warehouse.scan(table, refresh=True).where(in_snapshot)
+    return warehouse.scan(table, refresh=True).where(f"{_WRITE_ID} IN ({wanted})")
 
 
 def _committing(warehouse: Warehouse, table: TableDefinition) -> set[str]:

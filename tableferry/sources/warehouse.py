@@ -110,7 +110,7 @@ class Warehouse:
         """The recorded location, in lower case, of a dataset or of a table's dataset."""
         return self.dataset(names.dataset_of(spec)).location
 
-    def create_dataset(self, dataset: str, location: str) -> None:
+    def create_dataset(self, dataset: str, location: str) -> Dataset:
         """Create a dataset whose tables are stored under its location's root."""
         namespace = self.namespace(dataset)
         folder = f"{self.root(location)}/{namespace.replace('`', '').lower()}"
@@ -118,6 +118,7 @@ class Warehouse:
             f"CREATE NAMESPACE {namespace} COMMENT {quote_text(dataset)} LOCATION {quote_text(folder)} "
             f"WITH DBPROPERTIES ({quote_settings({_LOCATION_PROPERTY: location.lower()})})"
         )
+        return Dataset(location.lower(), folder)
 
     def list_tables(self, dataset: str) -> list[str]:
         """Bare names of the dataset's tables and views, without the working tables of runs in progress."""
@@ -136,11 +137,15 @@ class Warehouse:
         if not self.has_table(table):
             raise Refused("missing_table", f"table {table} does not exist")
         if refresh:
-            self.refresh(table)
+            self.spark.catalog.refreshTable(self.identifier(table))
         return self.spark.read.options(**STRICT_READ).table(self.identifier(table))
 
-    def refresh(self, table: str) -> None:
-        self.spark.catalog.refreshTable(self.identifier(table))
+    def notice_new_files(self, table: str) -> None:
+        """Update the session's file list and any recorded size, by which Spark decides to broadcast a table."""
+        identifier = self.identifier(table)
+        self.spark.catalog.refreshTable(identifier)
+        if "statistics" in self._details(identifier):
+            self.spark.sql(f"ANALYZE TABLE {identifier} COMPUTE STATISTICS NOSCAN")
 
     def describe(self, table: str) -> TableDefinition | None:
         """The table's definition, from metadata alone, or None if there is no such table."""
@@ -209,7 +214,7 @@ class Warehouse:
 
     def empty(self, table: str) -> None:
         """Remove all rows. ``TRUNCATE TABLE`` would refuse an external table."""
-        self.overwrite(table, self.spark.createDataFrame([], self.scan(table).schema).limit(0))
+        self.overwrite(table, self.spark.createDataFrame([], self.scan(table).schema).where("false"))
 
     def add_partitions(self, table: str, partitions: Iterable[str]) -> None:
         """Register partitions, given as relative folders such as ``year=2024/month=1``."""

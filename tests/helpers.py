@@ -81,9 +81,9 @@ def leftovers(warehouse: Warehouse) -> list[Path]:
     return [path for root in warehouse.locations.values() for path in local(root).rglob("*ferry_*")]
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 

@@ -1,4 +1,5 @@
 import io
+import os
 import subprocess
 import sys
 import uuid
@@ -27,7 +28,8 @@ copies:
 
 @pytest.fixture
 def home(tmp_path):
-    pq.write_table(pa.table({"n": [1, 2, None]}), tmp_path / "orders.parquet")
+    (tmp_path / "orders").mkdir()
+    pq.write_table(pa.table({"n": [1, 2, None]}), tmp_path / "orders/first.parquet")
     (tmp_path / "manifest.yaml").write_text(MANIFEST)
     (tmp_path / "warehouse.yaml").write_text(
         f"""
@@ -35,9 +37,10 @@ def home(tmp_path):
         stateDir: {tmp_path}/runs
         namespacePrefix: cli{uuid.uuid4().hex}_
         datasets:
+          acme:nightly: {{location: eu}}
           open-data:sales:
             location: US
-            tables: {{orders: {tmp_path}/orders.parquet}}
+            tables: {{orders: {tmp_path}/orders}}
         """
     )
     return tmp_path
@@ -59,7 +62,8 @@ def test_plan_lists_the_copies_and_writes_nothing(command, home):
     status, lines = command("plan manifest.yaml")
     assert (status, lines[0]) == (0, "would create dataset acme:sales_eu in eu")
     assert lines[2] == "1 open-data:sales.orders acme:sales_eu.orders truncate True us eu True not_run -"
-    assert not (home / "eu").exists() and not (home / "runs").exists()
+    assert [path.name.endswith("nightly") for path in (home / "eu").rglob("*")] == [True]
+    assert not (home / "runs").exists()
 
 
 def test_run_then_resume_then_audit(command):
@@ -91,13 +95,27 @@ def test_an_unreadable_manifest_is_refused(command, home, content, reason):
 def test_a_failed_run_reports_every_copy(command, home):
     command("plan manifest.yaml")
     # Deliberately corrupt content, made up for this test.
-    (home / "orders.parquet").write_text("not Parquet")
+    (home / "orders/first.parquet").write_text("not Parquet")
     status, lines = command("run manifest.yaml")
     assert (status, [line.split()[-2] for line in lines[2:4]]) == (1, ["failed", "not_run"])
 
 
-def test_the_module_runs_as_a_process_of_its_own(home):
-    arguments = ["run", home / "manifest.yaml", "--warehouse", home / "warehouse.yaml"]
-    package_parent = Path(tableferry.__file__).parents[1]
-    subprocess.run([sys.executable, "-m", "tableferry", *arguments], cwd=package_parent, check=True, timeout=300)
+def test_replicate_catches_up_and_ends(command, home):
+    line = "replicate open-data:sales.orders acme:nightly.orders --stream-id orders"
+    assert command(line) == (0, ["appended 3 rows to acme:nightly.orders"])
+    pq.write_table(pa.table({"n": [4]}), home / "orders/second.parquet")
+    assert command(line) == (0, ["appended 1 rows to acme:nightly.orders"])
+
+
+def test_a_second_process_finds_the_tables_of_the_first_without_a_metastore(home):
+    (home / "nightly.yaml").write_text(
+        '{project: acme, writeDisposition: append, copies: [{source: "open-data:sales", target: "acme:nightly"}]}'
+    )
+    command = [sys.executable, "-m", "tableferry", "run", home / "nightly.yaml", "--warehouse", home / "warehouse.yaml"]
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(tableferry.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell",
+    }
+    for _ in range(2):
+        subprocess.run(command, cwd=home, env=environment, check=True, timeout=300)
     assert pq.read_table(next(home.glob("eu/*/orders"))).num_rows == 6

@@ -7,7 +7,16 @@ from hypothesis import strategies as st
 from tableferry import Refused, RowRejected, RunFailed, copy_table
 from tableferry.functions.schemas import required_paths
 from tests.compare import bag
-from tests.helpers import leftovers, listed_tables, local, make_table, make_warehouse, rows_of, session_settings
+from tests.helpers import (
+    leftovers,
+    listed_tables,
+    local,
+    make_table,
+    make_warehouse,
+    plan_of,
+    rows_of,
+    session_settings,
+)
 
 both_routes = pytest.mark.parametrize("target", ["acme:near.t", "acme:far.t"], ids=["direct", "staged"])
 
@@ -238,3 +247,13 @@ def test_any_sequence_of_copies_leaves_one_bag_per_copy_since_the_last_truncate(
         copy_table(warehouse, "acme:src.t", target, detect_schema=False, write_disposition=disposition)
         expected = expected + rows if disposition == "append" else rows
     assert bag(warehouse.scan(target).select("a", "b", "c")) == bag(expected)
+
+
+def test_an_append_updates_the_size_that_the_catalog_has_on_record(warehouse):
+    source = make_table(warehouse, "acme:src.t", "a int", "(1)")
+    target = make_table(warehouse, "acme:far.t", "a int", "(9)")
+    warehouse.spark.sql(f"ANALYZE TABLE {warehouse.identifier(target)} COMPUTE STATISTICS")
+    copy_table(warehouse, source, target, write_disposition="append")
+    size = sum(local(file).stat().st_size for file in warehouse.scan(target).inputFiles())
+    with session_settings(warehouse.spark, {"spark.sql.cbo.enabled": True}):
+        assert f"Statistics(sizeInBytes={size}.0 B)" in plan_of(warehouse.scan(target), "cost")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableferry import Refused
 from tableferry.dryrun import copy_plan, locations, preflight, validation, volume
 from tableferry.dryrun.entries import table_copies
+from tableferry.dryrun.manifest_files import read_manifests
 from tableferry.plans.manifest import parse_manifest
 from tests.compare import assert_matches_sql
 from tests.helpers import plan_of, session_settings
@@ -217,3 +218,28 @@ def test_a_popular_target_dataset_is_split_over_tasks(spark, data_dir):
         result = locations.check_locations(manifests.to(template), datasets)
         assert len(result.collect()) == 40_000
         assert "skew=true" in plan_of(result)
+
+
+def test_yaml_files_become_a_listing_that_the_reports_can_read(spark, tmp_path):
+    (tmp_path / "team").mkdir()
+    (tmp_path / "notes.txt").write_text("not a manifest")
+    (tmp_path / "broken.yml").write_text("copies: [")
+    (tmp_path / "team/nightly.yaml").write_text(
+        """
+        project: acme
+        runner: local
+        targetDatasetLocation: moon
+        copies:
+          - {source: "p:a", target: "p:b", detectSchema: false, targetDatasetLocation: null, numWorkers: 2}
+          - {source: "p:a", target: "p:c"}
+          -
+        """
+    )
+    manifests = read_manifests(spark, str(tmp_path))
+    verdicts = validation.validate_entries(manifests).join(manifests, "manifest_id")
+    assert sorted(verdicts.select(F.substring_index("manifest_path", "/", -1), "entry_no", "verdict").collect()) == [
+        ("broken.yml", 0, "no_copies"),
+        ("nightly.yaml", 1, "ok"),
+        ("nightly.yaml", 2, "unknown_location"),
+        ("nightly.yaml", 3, "missing_name"),
+    ]

@@ -1,6 +1,8 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tableferry.jobs import datasets, manifests, schemas, tables
+from tableferry.jobs.__main__ import main
 from tableferry.jobs.sandbox import Sandbox
 from tests.compare import assert_matches_sql
 
@@ -43,3 +45,12 @@ def test_a_job_returns_what_its_targets_hold_and_not_its_sources(spark, data_dir
 def test_sandboxes_do_not_see_each_other(spark, data_dir):
     Sandbox(spark, data_dir).mount("office:main", "us", "territories")
     assert Sandbox(spark, data_dir).find_dataset("office:main") is None
+
+
+def test_the_job_runner_explains_each_job_and_writes_a_whole_result(spark, data_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    usage = capsys.readouterr().out
+    assert all(job.__name__ in usage for job in JOBS)
+    main(["table_scan_by_name", data_dir, "--output", str(tmp_path / "result")])
+    assert len(pq.read_table(tmp_path / "result")) == len(pq.read_table(f"{data_dir}/indicator_values.parquet"))
