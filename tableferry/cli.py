@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tableferry.audit.datasets import EQUAL, audit_dataset
 from tableferry.errors import Refused, RunFailed
 from tableferry.functions.threads import DEFAULT_PARALLELISM
-from tableferry.operators.report import NOT_RUN, REPORT_COLUMNS, SKIPPED, Outcome, Progress, RunReport
+from tableferry.operators.report import REPORT_COLUMNS, Progress, RunReport
 from tableferry.operators.runs import resume_run, run_manifest
 from tableferry.plans.manifest import read_yaml
 from tableferry.plans.resolve import plan_run
@@ -62,8 +62,7 @@ def _plan(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
     plan = plan_run(warehouse, args.manifest)
     for dataset, location in plan.new_datasets.items():
         print(f"would create dataset {dataset} in {location}", file=out)
-    outcomes = (Outcome(copy, SKIPPED if copy.skipped else NOT_RUN) for copy in plan.copies)
-    _print_table(REPORT_COLUMNS, (outcome.to_line() for outcome in outcomes), out)
+    _print_report(RunReport.compile("not started", plan.copies, {}), out)
     return EXIT_OK
 
 

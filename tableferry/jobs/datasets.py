@@ -149,8 +149,9 @@ FROM (VALUES ('unset_existing', 'copied', 'europe-west2'), ('unset_missing', 're
 def dataset_replica_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring two more tables over to a partly migrated dataset, then audit it against its source."""
     box = Sandbox(spark, data_dir)
+    early = {"facts": "indicator_values", "history": "indicator_archive", "notes": "series_footnotes"}
     late = {"surveys": "survey_returns", "readings": "station_readings"}
-    box.mount("office:main", "us", facts="indicator_values", history="indicator_archive", notes="series_footnotes", **late)
+    box.mount("office:main", "us", **early, **late)
     box.mount("office:migrated", "eu", facts="indicator_replica", history="indicator_delivery", places="territories")
     copies = [{"source": f"office:main.{table}", "target": f"office:migrated.{table}"} for table in late]
     run_manifest(box, {"project": "office", "copies": copies})

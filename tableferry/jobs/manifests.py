@@ -51,9 +51,10 @@ def manifest_run(spark: SparkSession, data_dir: str) -> DataFrame:
         raise FerryError(report.getvalue())
     log.info("%s", report.getvalue())
 
+    targets = {name: f"home:{name}" for name in ("development", "development_us", "development_eu")}
     stored = stack(
-        labelled(dataset_rows(box, f"home:{name}"), target_dataset=name, dataset_location=box.location_of(f"home:{name}"))
-        for name in ("development", "development_us", "development_eu")
+        labelled(dataset_rows(box, dataset), target_dataset=name, dataset_location=box.location_of(dataset))
+        for name, dataset in targets.items()
     )
     row_columns = columns.INDICATOR + columns.FOOTNOTE + columns.SERIES + columns.TERRITORY
     return stored.select("target_dataset", "table_name", "dataset_location", *row_columns)

@@ -64,9 +64,13 @@ class Delivery:
         if staged is not None:
             if staged.definition == wanted and not staged.absent_files(files):
                 return staged
-            self.discard()
+            self._discard()
         working_table = f"{names.dataset_of(self._target)}.{self._steps.tag}_buckets"
-        return stage(self._warehouse, origin, self._folder, wanted, working_table)
+        try:
+            return stage(self._warehouse, origin, self._folder, wanted, working_table)
+        except Exception:
+            self._discard()
+            raise
 
     def load(self) -> int:
         """Put the prepared rows in the target, unless that is done already, and return their number."""
@@ -80,10 +84,10 @@ class Delivery:
                 load.append()
             loaded = {"rows": staged.row_count}
             self._steps.record("loaded", **loaded)
-        self.discard()
+        self._discard()
         return loaded["rows"]
 
-    def discard(self) -> None:
+    def _discard(self) -> None:
         self._warehouse.files.discard(self._folder, self._steps.token)
 
     def _commit_to_load(self) -> tuple[StagedFiles, TableDefinition]:

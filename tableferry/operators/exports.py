@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tableferry.operators.staging import EXPORT, StagedFiles, find_staged, stage, staging_area
-from tableferry.plans.resolve import TableCopy
+from tableferry.plans.resolve import RunPlan, TableCopy
 from tableferry.sources.snapshot import scan_snapshot
 from tableferry.sources.warehouse import Warehouse
 
@@ -33,15 +32,16 @@ class SharedExports:
     A table sent to four other locations is thus scanned once, and all four get the same rows.
     """
 
-    def __init__(self, warehouse: Warehouse, project: str, token: str, copies: Iterable[TableCopy]):
+    def __init__(self, warehouse: Warehouse, plan: RunPlan, token: str):
         self._warehouse = warehouse
         self._token = token
         self._exports: dict[tuple, _Export] = {}
+        copies = [copy for copy in plan.copies if copy.staged]
+        origins = {copy.source_location for copy in copies}
+        areas = {place: staging_area(warehouse, plan.project, EXPORT, place) for place in origins}
         for copy in copies:
-            if copy.staged:
-                area = staging_area(warehouse, project, EXPORT, copy.source_location)
-                export = self._exports.setdefault(_state_read(copy), _Export(f"{area}/{token}_{copy.number}"))
-                export.users.add(copy.number)
+            export = _Export(f"{areas[copy.source_location]}/{token}_{copy.number}")
+            self._exports.setdefault(_state_read(copy), export).users.add(copy.number)
 
     def obtain(self, copy: TableCopy) -> StagedFiles:
         """The copy's export. One that is complete, even from before a restart, is used as it is."""

@@ -20,7 +20,7 @@ from tableferry.operators.layout import arrange
 from tableferry.operators.staging import StagedFiles
 from tableferry.sources import names
 from tableferry.sources.definitions import TableDefinition
-from tableferry.sources.files import parent_of
+from tableferry.sources.files import parent_of, same_file_system
 from tableferry.sources.snapshot import ARRIVING
 from tableferry.sources.warehouse import Warehouse
 
@@ -50,8 +50,7 @@ class Load:
             self._refill()
 
     def append(self) -> None:
-        if not self.warehouse.has_table(self.target):
-            self.warehouse.create_table(self.target, self.definition, if_missing=True)
+        self.warehouse.provide_table(self.target, self.definition)
         if self.by_rename:
             self._move_in()
         else:
@@ -101,8 +100,8 @@ class Load:
         if warehouse.describe(self.target) == self.definition:
             warehouse.create_twin(working_table, self.target, self.definition)
         else:
-            warehouse.create_table(working_table, self.definition, if_missing=True)
-        folder = warehouse.folder_of(working_table)
+            warehouse.provide_table(working_table, self.definition)
+        folder = self._folder_for_files(working_table)
         if staged.absent_files(warehouse.files):
             # An earlier attempt began the rename, which an object store does file by file.
             self._move({file: f"{folder}/{file}" for file in staged.files})
@@ -139,22 +138,30 @@ class Load:
         warehouse, staged = self.warehouse, self.staged
         if staged.row_count == 0:
             return
-        table = warehouse.describe(self.target)
-        if table != self.definition:
-            raise FerryError(f"{self.target} was redefined while it was being loaded")
-        homes = warehouse.partition_folders(self.target, staged.partitions) if staged.partitions else {}
+        folder = self._folder_for_files(self.target)
+        homes = warehouse.partition_folders(self.target, staged.partitions)
+        for home in homes.values():
+            if not same_file_system(folder, home):
+                raise FerryError(f"cannot append to {home}, which is not on the file system of {self.target}")
         warehouse.add_partitions(self.target, (name for name in staged.partitions if name not in homes))
 
         def destination(file: str) -> str:
             partition, _, name = file.rpartition("/")
-            return f"{homes[partition]}/{name}" if partition in homes else f"{table.folder}/{file}"
+            return f"{homes[partition]}/{name}" if partition in homes else f"{folder}/{file}"
 
-        marker = f"{table.folder}/{ARRIVING}_{self.steps.tag}_{basename(staged.files[0])}"
+        marker = f"{folder}/{ARRIVING}_{self.steps.tag}_{basename(staged.files[0])}"
         warehouse.files.make_folder(marker)
         self._move({file: destination(file) for file in staged.files})
         warehouse.files.discard(marker, self.steps.token)
         warehouse.notice_new_files(self.target)
 
+    def _folder_for_files(self, table: str) -> str:
+        """A table's folder, after a last check that the files were written for such a table."""
+        found = self.warehouse.describe(table)
+        if found != self.definition:
+            raise FerryError(f"{table} does not have the definition that the rows for {self.target} were written to")
+        return found.folder
+
     def _move(self, destinations: dict[str, str]) -> None:
         """Rename each staged file that an earlier attempt has not. A file in neither place stops the load."""
         files, staged = self.warehouse.files, self.staged

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from tableferry.functions.frames import report_frame
 from tableferry.operators.staging import StagedFiles
 from tableferry.plans.resolve import TableCopy
 
+log = logging.getLogger(__name__)
+
 COPIED = "copied"
 SKIPPED = "skipped"
 FAILED = "failed"
@@ -33,7 +37,8 @@ REPORT_COLUMNS = {
 class Progress:
     """A copy has got past a ``step``: ``exported``, then ``prepared``, then ``loaded``.
 
-    The first two come with the files that were staged. The copy waits until the listener returns.
+    The first two come with the files that were staged. A listener is called in the copy's own thread, and
+    the copy waits until it returns.
     """
 
     step: str
@@ -41,6 +46,14 @@ class Progress:
     row_count: int
     staged: StagedFiles | None = None
 
+    def announce(self, listener: Listener | None) -> None:
+        log.info("%s to %s: %s %d rows", self.copy.source, self.copy.target, self.step, self.row_count)
+        if listener:
+            listener(self)
+
+
+Listener = Callable[[Progress], None]
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -72,6 +85,26 @@ class RunReport:
     run_id: str
     outcomes: tuple[Outcome, ...]
 
+    @classmethod
+    def compile(
+        cls,
+        run_id: str,
+        copies: Iterable[TableCopy],
+        rows_written: Mapping[int, int],
+        failed: Collection[TableCopy] = (),
+    ) -> RunReport:
+        """A copy that failed while being staged ahead of an earlier entry's failure counts as not run."""
+        failed_entry = min((copy.entry_no for copy in failed), default=None)
+
+        def outcome(copy: TableCopy) -> Outcome:
+            if copy.number in rows_written:
+                return Outcome(copy, COPIED, rows_written[copy.number])
+            if copy.skipped:
+                return Outcome(copy, SKIPPED)
+            return Outcome(copy, FAILED if copy in failed and copy.entry_no == failed_entry else NOT_RUN)
+
+        return cls(run_id, tuple(map(outcome, copies)))
+
     def with_status(self, status: str) -> list[TableCopy]:
         return [outcome.copy for outcome in self.outcomes if outcome.status == status]
 

@@ -7,26 +7,23 @@ jobs. Loading is quick and is done entry by entry, so the effect is that of runn
 from __future__ import annotations
 
 import logging
-import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict
 
-from tableferry.errors import FerryError, Refused, RowRejected, RunFailed, StagingDamaged
+from tableferry.errors import Refused, RowRejected, RunFailed, StagingDamaged
 from tableferry.functions.threads import DEFAULT_PARALLELISM, map_parallel
 from tableferry.operators.delivery import Delivery
+from tableferry.operators.destinations import Destinations
 from tableferry.operators.exports import SharedExports, read_source
-from tableferry.operators.journal import Journal, Steps, find_journal, open_journal
-from tableferry.operators.report import COPIED, FAILED, NOT_RUN, SKIPPED, Outcome, Progress, RunReport
-from tableferry.operators.staging import IMPORT, staging_area
+from tableferry.operators.journal import Journal, find_journal, open_journal
+from tableferry.operators.report import COPIED, Listener, Progress, RunReport
+from tableferry.operators.turns import Halted, Turns
 from tableferry.plans.manifest import Manifest, as_manifest
 from tableferry.plans.resolve import RunPlan, TableCopy, plan_run
-from tableferry.sources import names
-from tableferry.sources.warehouse import Dataset, Warehouse
+from tableferry.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Listener = Callable[[Progress], None]
-
 
 def run_manifest(
     warehouse: Warehouse,
@@ -45,7 +42,7 @@ def run_manifest(
     manifest = as_manifest(warehouse.files, manifest)
     request = {"manifest": asdict(manifest)}
     journal = open_journal(warehouse, run_id, request, lambda: plan_run(warehouse, manifest).to_record())
-    return _Run(warehouse, journal, on_progress).execute(parallelism)
+    return _execute(warehouse, journal, parallelism, on_progress)
 
 
 def resume_run(
@@ -59,162 +56,90 @@ def resume_run(
     journal = find_journal(warehouse, run_id)
     if journal is None or "manifest" not in journal.request:
         raise Refused("unknown_run", f"there is no manifest run {run_id} in {warehouse.state_dir}")
-    return _Run(warehouse, journal, on_progress).execute(parallelism)
-
-
-def provide_datasets(warehouse: Warehouse, plan: RunPlan) -> dict[str, Dataset]:
-    """Create the plan's new datasets, unless an earlier attempt has, and look up all target datasets."""
-    for dataset, location in plan.new_datasets.items():
-        if warehouse.find_dataset(dataset) is None:
-            warehouse.create_dataset(dataset, location)
-    locations = {names.dataset_of(copy.target): copy.target_location for copy in plan.copies}
-    datasets = {dataset: warehouse.dataset(dataset) for dataset in locations}
-    for dataset, found in datasets.items():
-        if found.location != locations[dataset]:
-            raise FerryError(f"dataset {dataset} is in {found.location}, not {locations[dataset]} as planned")
-    return datasets
-
-
-def delivery_for(
-    warehouse: Warehouse, project: str, copy: TableCopy, datasets: Mapping[str, Dataset], steps: Steps
-) -> Delivery:
-    area = staging_area(warehouse, project, IMPORT, copy.target_location) if copy.staged else None
-    return Delivery(warehouse, copy.target, datasets[names.dataset_of(copy.target)], copy.options, steps, area)
-
-
-class _Halted(Exception):
-    """An earlier copy has failed, so this one must not go on."""
-
-
-class _Turns:
-    """Lets a copy wait for earlier ones. Copies start in order, so the earliest never has to wait."""
-
-    def __init__(self) -> None:
-        self._changed = threading.Condition()
-        self._finished: set[int] = set()
-        self._finished_through = 0
-        self.failures: dict[int, BaseException] = {}
+    return _execute(warehouse, journal, parallelism, on_progress)
 
-    def wait(self, number: int, through: int) -> None:
-        """Block copy ``number`` until copies 1 to ``through`` have finished."""
-        with self._changed:
-            while not any(failed < number for failed in self.failures):
-                if self._finished_through >= through:
-                    return
-                self._changed.wait()
-        raise _Halted
 
-    def finish(self, number: int) -> None:
-        with self._changed:
-            self._finished.add(number)
-            while self._finished_through + 1 in self._finished:
-                self._finished_through += 1
-            self._changed.notify_all()
-
-    def fail(self, number: int, error: BaseException) -> None:
-        with self._changed:
-            self.failures[number] = error
-            self._changed.notify_all()
+def _execute(warehouse: Warehouse, journal: Journal, parallelism: int, on_progress: Listener | None) -> RunReport:
+    plan, whole_run = RunPlan.from_record(journal.plan), journal.steps("run")
+    summary = whole_run.recall("finished")
+    if summary is None:
+        log.info("run %s: %d copies", journal.run_id, len(plan.copies))
+        rows_written = _Run(warehouse, journal, plan, on_progress).make_copies(parallelism)
+        summary = {"rows_written": sorted(rows_written.items())}
+        whole_run.record("finished", **summary)
+    return RunReport.compile(journal.run_id, plan.copies, dict(summary["rows_written"]))
 
 
 class _Run:
-    def __init__(self, warehouse: Warehouse, journal: Journal, on_progress: Listener | None):
+    """One attempt at the unfinished copies of a run."""
+
+    def __init__(self, warehouse: Warehouse, journal: Journal, plan: RunPlan, on_progress: Listener | None):
         self._warehouse = warehouse
         self._journal = journal
+        self._copies = plan.copies
         self._on_progress = on_progress
-        self._plan = RunPlan.from_record(journal.plan)
-        self._exports = SharedExports(warehouse, self._plan.project, journal.token, self._plan.copies)
-        self._first_of_entry = {copy.entry_no: copy.number for copy in reversed(self._plan.copies)}
-        self._turns = _Turns()
+        self._destinations = Destinations(warehouse, plan)
+        self._exports = SharedExports(warehouse, plan, journal.token)
+        self._first_of_entry = {copy.entry_no: copy.number for copy in reversed(plan.copies)}
+        self._turns = Turns()
         self._rows_written: dict[int, int] = {}
 
-    def execute(self, parallelism: int) -> RunReport:
-        ending = self._journal.steps("run")
-        summary = ending.recall("finished")
-        if summary is not None:
-            self._rows_written = dict(summary["rows_written"])
-            return self._report()
-
-        log.info("run %s: %d copies", self._journal.run_id, len(self._plan.copies))
-        datasets = provide_datasets(self._warehouse, self._plan)
-        map_parallel(self._warehouse.spark, lambda copy: self._attempt(copy, datasets), self._plan.copies, parallelism)
+    def make_copies(self, parallelism: int) -> dict[int, int]:
+        """The rows written by each copy, by its number."""
+        map_parallel(self._warehouse.spark, self._attempt, self._copies, parallelism)
         if self._turns.failures:
             self._raise_first_failure()
-        ending.record("finished", rows_written=sorted(self._rows_written.items()))
-        return self._report()
+        return self._rows_written
 
-    def _attempt(self, copy: TableCopy, datasets: Mapping[str, Dataset]) -> None:
+    def _attempt(self, copy: TableCopy) -> None:
         try:
             if not copy.skipped:
-                steps = self._journal.steps(copy.number)
-                self._copy(copy, delivery_for(self._warehouse, self._plan.project, copy, datasets, steps))
-        except _Halted:
+                self._copy(copy)
+        except Halted:
             log.info("copy %d is not run, because an earlier copy failed", copy.number)
         except BaseException as error:
+            # Raised again once the other threads, which may be waiting for this copy, have wound down.
             self._turns.fail(copy.number, error)
         else:
             self._turns.finish(copy.number)
 
-    def _copy(self, copy: TableCopy, delivery: Delivery) -> None:
+    def _copy(self, copy: TableCopy) -> None:
+        delivery = self._destinations.delivery(copy, self._journal.steps(copy.number))
         finished_earlier = delivery.finished
         if delivery.needs_rows:
             self._stage(copy, delivery)
             self._turns.wait(copy.number, through=self._first_of_entry[copy.entry_no] - 1)
-        self._rows_written[copy.number] = delivery.load()
+        self._rows_written[copy.number] = row_count = delivery.load()
         if copy.staged:
             self._exports.release(copy)
         if not finished_earlier:
-            self._announce(Progress("loaded", copy, self._rows_written[copy.number]))
+            Progress("loaded", copy, row_count).announce(self._on_progress)
 
     def _stage(self, copy: TableCopy, delivery: Delivery) -> None:
         self._turns.wait(copy.number, through=copy.source_written_by if copy.options.composite else copy.number - 1)
         if copy.staged:
             origin = self._exports.obtain(copy)
-            self._announce(Progress("exported", copy, origin.row_count, origin))
+            Progress("exported", copy, origin.row_count, origin).announce(self._on_progress)
         else:
             origin = read_source(self._warehouse, copy.source, live=copy.options.live_source)
         self._turns.wait(copy.number, through=copy.target_defined_by)
-        try:
-            prepared = delivery.prepare(origin)
-        except Exception:
-            delivery.discard()
-            raise
-        self._announce(Progress("prepared", copy, prepared.row_count, prepared))
-
-    def _announce(self, progress: Progress) -> None:
-        copy = progress.copy
-        log.info("copy %d, %s to %s: %s %d rows", copy.number, copy.source, copy.target, progress.step, progress.row_count)
-        if self._on_progress:
-            self._on_progress(progress)
+        prepared = delivery.prepare(origin)
+        Progress("prepared", copy, prepared.row_count, prepared).announce(self._on_progress)
 
     def _raise_first_failure(self) -> None:
-        failures = [(self._plan.copies[number - 1], error) for number, error in sorted(self._turns.failures.items())]
-        for copy, error in failures:
+        failures = {self._copies[number - 1]: error for number, error in sorted(self._turns.failures.items())}
+        for copy, error in failures.items():
             if not isinstance(error, Exception):
                 raise error
             # A restart would only fail again on this export, so it has to read the source anew.
             if copy.staged and isinstance(error, (RowRejected, StagingDamaged)):
                 self._exports.discard(copy)
-        copy, error = failures[0]
-        report = self._report()
-        finished = ", ".join(f"{done.source} to {done.target}" for done in report.with_status(COPIED)) or "none"
+        report = RunReport.compile(self._journal.run_id, self._copies, self._rows_written, failures)
+        copy, error = next(iter(failures.items()))
         cause = str(error).partition("\n")[0]
+        finished = ", ".join(f"{done.source} to {done.target}" for done in report.with_status(COPIED)) or "none"
         raise RunFailed(
             f"run {report.run_id} failed at entry {copy.entry_no}, {copy.source} to {copy.target}: {cause}\n"
             f"Finished copies, which stay and which a restart will not repeat: {finished}",
             report,
         ) from error
-
-    def _report(self) -> RunReport:
-        """A later entry that failed while being staged ahead of its turn counts as not run."""
-        failed = {number: self._plan.copies[number - 1].entry_no for number in self._turns.failures}
-        failed_entry = min(failed.values(), default=0)
-
-        def outcome(copy: TableCopy) -> Outcome:
-            if copy.number in self._rows_written:
-                return Outcome(copy, COPIED, self._rows_written[copy.number])
-            if copy.skipped:
-                return Outcome(copy, SKIPPED)
-            return Outcome(copy, FAILED if failed.get(copy.number) == failed_entry else NOT_RUN)
-
-        return RunReport(self._journal.run_id, tuple(map(outcome, self._plan.copies)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from tableferry.functions.quoting import quote_names, quote_settings, quote_text
 from tableferry.functions.schemas import mark_required, required_paths, walk_fields
@@ -16,9 +16,8 @@ REQUIRED_PROPERTY = "required.fields"
 # Formats whose tables are nothing but the files in their folder.
 _FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
 
-# Spark's own markers: the CLUSTER BY property, a column's declared text type, and a hidden setting.
+# Spark's own markers: the property that holds CLUSTER BY, and what it shows for a hidden setting.
 _CLUSTERING_PROPERTY = "clusteringColumns"
-_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 _REDACTED = "*********(redacted)"
 
 
@@ -53,7 +52,7 @@ class TableDefinition:
     table's ``folder`` was chosen by its owner; a managed table's is chosen by the catalog.
     """
 
-    schema: T.StructType
+    schema: StructType
     layout: Layout = Layout()
     format: str | None = "parquet"
     options: dict[str, str] = field(default_factory=dict)
@@ -78,13 +77,13 @@ class TableDefinition:
         return self.takes_files and _REDACTED not in self.properties.values()
 
     @classmethod
-    def from_catalog(cls, schema: T.StructType, details: dict) -> TableDefinition:
+    def from_catalog(cls, schema: StructType, details: dict) -> TableDefinition:
         """From a table's schema and the output of ``DESCRIBE TABLE EXTENDED ... AS JSON``."""
         properties = dict(details.get("table_properties", {}))
         required = json.loads(properties.get(REQUIRED_PROPERTY, "[]"))
         required += [path for path, item in walk_fields(schema) if item.metadata.get("mode") == "REQUIRED"]
         return cls(
-            schema=mark_required(T.StructType([_as_declared(column) for column in schema]), required),
+            schema=mark_required(schema, required),
             layout=Layout(
                 partition_by=details.get("partition_columns", ()),
                 bucket_by=details.get("bucket_columns", ()),
@@ -128,13 +127,5 @@ class TableDefinition:
 
     @classmethod
     def from_record(cls, record: dict) -> TableDefinition:
-        parsed = {"schema": T.StructType.fromJson(record["schema"]), "layout": Layout(**record["layout"])}
+        parsed = {"schema": StructType.fromJson(record["schema"]), "layout": Layout(**record["layout"])}
         return cls(**(record | parsed))
-
-
-def _as_declared(column: T.StructField) -> T.StructField:
-    """Give a column back the CHAR and VARCHAR limits that a DataFrame shows as plain strings."""
-    metadata = dict(column.metadata)
-    declared = metadata.pop(_DECLARED_TYPE, None)
-    data_type = T.DataType.fromDDL(declared) if declared else column.dataType
-    return T.StructField(column.name, data_type, column.nullable, metadata)

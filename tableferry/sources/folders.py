@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise FerryError("set spark.checkpoint.dir to a folder that the whole cluster can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
     return context.getCheckpointDir()

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, UserDefinedType
 
 from tableferry.errors import Refused
 from tableferry.functions.quoting import quote_name, quote_settings, quote_text
+from tableferry.functions.schemas import detect, holds_type
 from tableferry.functions.threads import map_parallel
 from tableferry.sources import names
 from tableferry.sources.definitions import Layout, TableDefinition
@@ -118,7 +119,7 @@ class Warehouse:
             f"CREATE NAMESPACE {namespace} COMMENT {quote_text(dataset)} LOCATION {quote_text(folder)} "
             f"WITH DBPROPERTIES ({quote_settings({_LOCATION_PROPERTY: location.lower()})})"
         )
-        return Dataset(location.lower(), folder)
+        return self.dataset(dataset)
 
     def list_tables(self, dataset: str) -> list[str]:
         """Bare names of the dataset's tables and views, without the working tables of runs in progress."""
@@ -152,11 +153,17 @@ class Warehouse:
         if not self.has_table(table):
             return None
         identifier = self.identifier(table)
-        definition = TableDefinition.from_catalog(self.spark.table(identifier).schema, self._details(identifier))
+        details = self._details(identifier)
+        schema = self._recorded_schema(details) if details else self.spark.table(identifier).schema
+        definition = TableDefinition.from_catalog(schema, details)
         return replace(definition, folder=definition.folder and self.files.qualify(definition.folder))
 
-    def folder_of(self, table: str) -> str:
-        return self.files.qualify(self._details(self.identifier(table))["location"])
+    def _recorded_schema(self, details: dict) -> StructType:
+        """Asks the catalog itself. A DataFrame would first list all the table's files, and hide text limits."""
+        state = self.spark._jsparkSession.sessionState()
+        name = f"{quote_name(details['schema_name'])}.{quote_name(details['table_name'])}"
+        recorded = state.catalog().getTableRawMetadata(state.sqlParser().parseTableIdentifier(name)).schema()
+        return StructType.fromJson(json.loads(recorded.json()))
 
     def _details(self, subject: str) -> dict:
         """Storage details of a table or partition. A table that manages its own storage has none."""
@@ -183,9 +190,22 @@ class Warehouse:
         if self.files.find(path, "*=*"):
             self.sync_partitions(table)
 
-    def create_table(self, table: str, definition: TableDefinition, *, if_missing: bool = False) -> None:
-        condition = "IF NOT EXISTS " if if_missing else ""
-        self.spark.sql(f"CREATE TABLE {condition}{self.identifier(table)} {definition.to_ddl()}")
+    def create_table(self, table: str, definition: TableDefinition) -> None:
+        identifier, schema = self.identifier(table), definition.schema
+        # SQL cannot spell types such as ML vectors, while the catalog's own call takes nothing but a schema.
+        if holds_type(schema, UserDefinedType) and definition.to_ddl() == TableDefinition(detect(schema)).to_ddl():
+            self.spark.catalog.createTable(identifier, source=definition.format, schema=schema)
+        else:
+            self.spark.sql(f"CREATE TABLE {identifier} {definition.to_ddl()}")
+
+    def provide_table(self, table: str, definition: TableDefinition) -> None:
+        """Create a table unless it exists or another run creates it at the same moment."""
+        try:
+            if not self.has_table(table):
+                self.create_table(table, definition)
+        except PySparkException:
+            if not self.has_table(table):
+                raise
 
     def create_twin(self, twin: str, table: str, definition: TableDefinition) -> None:
         """Create an empty managed table like ``table``, with the properties and comment that LIKE drops."""
@@ -214,7 +234,7 @@ class Warehouse:
 
     def empty(self, table: str) -> None:
         """Remove all rows. ``TRUNCATE TABLE`` would refuse an external table."""
-        self.overwrite(table, self.spark.createDataFrame([], self.scan(table).schema).where("false"))
+        self.overwrite(table, self.spark.createDataFrame([], detect(self.describe(table).schema)).where("false"))
 
     def add_partitions(self, table: str, partitions: Iterable[str]) -> None:
         """Register partitions, given as relative folders such as ``year=2024/month=1``."""
@@ -230,10 +250,10 @@ class Warehouse:
         """Make the catalog list just the partitions that have a folder."""
         self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
 
-    def partition_folders(self, table: str, partitions: Iterable[str]) -> dict[str, str]:
+    def partition_folders(self, table: str, partitions: Collection[str]) -> dict[str, str]:
         """Where those of the partitions that the table already has are stored. Owners may move them."""
         identifier = self.identifier(table)
-        known = sorted(self.list_partitions(table).intersection(partitions))
+        known = sorted(self.list_partitions(table).intersection(partitions)) if partitions else []
 
         def folder(partition: str) -> str:
             return self._details(f"{identifier} {_partition_clause(partition)}")["location"]

@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.errors import Refused
 from tableferry.functions.threads import DEFAULT_PARALLELISM, map_parallel
+from tableferry.operators.delivery import Delivery
+from tableferry.operators.destinations import Destinations
 from tableferry.operators.journal import Steps, open_journal
-from tableferry.operators.report import Progress
-from tableferry.operators.runs import Listener, delivery_for, provide_datasets
+from tableferry.operators.report import Listener, Progress
 from tableferry.plans.manifest import APPEND, CopyOptions, Entry, Manifest
 from tableferry.plans.resolve import RunPlan, TableCopy, plan_run
 from tableferry.plans.targets import definition_after
@@ -44,7 +45,7 @@ def replicate(
 
     It looks for new files every ``interval``, such as ``"5 minutes"``. Without an interval it takes what
     has arrived so far and ends. All targets are checked before any row moves; with ``detect_schema``,
-    missing ones are then created.
+    missing ones are then created. The source must only grow: files that are rewritten would arrive again.
     """
     options = CopyOptions(APPEND, detect_schema)
     entries = tuple(Entry(source, target, options) for target in targets)
@@ -55,30 +56,19 @@ def replicate(
     request = {"stream": asdict(manifest)}
     journal = open_journal(warehouse, stream_id, request, lambda: plan_run(warehouse, manifest).to_record())
     plan = RunPlan.from_record(journal.plan)
-    datasets = provide_datasets(warehouse, plan)
+    destinations = Destinations(warehouse, plan)
 
-    reader = warehouse.spark.readStream.options(**STRICT_READ, maxFileAge=_ANY_FILE_AGE)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    arrivals = reader.table(warehouse.identifier(source))
+    arrivals = _read_arrivals(warehouse, source, max_files_per_batch)
     for target in targets:
         if not warehouse.has_table(target):
-            dataset = datasets[names.dataset_of(target)]
-            warehouse.create_table(target, definition_after(arrivals.schema, target, None, dataset, options))
+            dataset = warehouse.dataset(names.dataset_of(target))
+            warehouse.provide_table(target, definition_after(arrivals.schema, target, None, dataset, options))
 
     def deliver_batch(rows: DataFrame, batch_no: int) -> None:
         def deliver(copy: TableCopy) -> None:
-            label = f"{batch_no}_{copy.number}"
-            steps = Steps(warehouse.files, f"{journal.folder}/batch-{batch_no}", journal.token, label)
-            delivery = delivery_for(warehouse, plan.project, copy, datasets, steps)
-            replayed = delivery.finished
-            if delivery.needs_rows:
-                prepared = delivery.prepare(rows)
-                if on_progress:
-                    on_progress(Progress("prepared", copy, prepared.row_count, prepared))
-            row_count = delivery.load()
-            if on_progress and not replayed:
-                on_progress(Progress("loaded", copy, row_count))
+            folder, label = f"{journal.folder}/batch-{batch_no}", f"{batch_no}_{copy.number}"
+            delivery = destinations.delivery(copy, Steps(warehouse.files, folder, journal.token, label))
+            _deliver_once(delivery, rows, copy, on_progress)
 
         # Spark has committed the batch before this one, so its steps will not be asked for again.
         warehouse.files.discard(f"{journal.folder}/batch-{batch_no - 1}", journal.token)
@@ -87,3 +77,21 @@ def replicate(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = arrivals.writeStream.option("checkpointLocation", f"{journal.folder}/checkpoint")
     return writer.foreachBatch(deliver_batch).trigger(**trigger).start()
+
+
+def _read_arrivals(warehouse: Warehouse, source: str, max_files_per_batch: int | None) -> DataFrame:
+    reader = warehouse.spark.readStream.options(**STRICT_READ, maxFileAge=_ANY_FILE_AGE)
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.table(warehouse.identifier(source))
+
+
+def _deliver_once(delivery: Delivery, rows: DataFrame, copy: TableCopy, on_progress: Listener | None) -> None:
+    """A batch is a fixed list of the source's files, so it goes to the import area without an export."""
+    replayed = delivery.finished
+    if delivery.needs_rows:
+        prepared = delivery.prepare(rows)
+        Progress("prepared", copy, prepared.row_count, prepared).announce(on_progress)
+    row_count = delivery.load()
+    if not replayed:
+        Progress("loaded", copy, row_count).announce(on_progress)

@@ -57,7 +57,9 @@ def test_what_counts_as_the_same_value(spark, compare, left, right):
 def test_repeats_count_and_equal_totals_prove_nothing(spark):
     source = spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'a'), (1, 'b'), (NULL, 'c'), (2, 'd') AS t (`g.g`, v)")
     replica = spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'b'), (1, 'b'), (NULL, 'c'), (3, 'e') AS t (`g.g`, v)")
-    assert bag(row_diff.row_diff(source, replica)) == bag([(1, "a", 2, 1), (1, "b", 1, 2), (2, "d", 1, 0), (3, "e", 0, 1)])
+    assert bag(row_diff.row_diff(source, replica)) == bag(
+        [(1, "a", 2, 1), (1, "b", 1, 2), (2, "d", 1, 0), (3, "e", 0, 1)]
+    )
     assert bag(row_diff.drift(source, replica, ["g.g"])) == bag(
         [(1, 3, 3, 1, 1, False), (None, 1, 1, 0, 0, True), (2, 1, 0, 1, 0, False), (3, 0, 1, 0, 1, False)]
     )

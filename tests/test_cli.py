@@ -61,7 +61,7 @@ def command(spark, home, monkeypatch):
 def test_plan_lists_the_copies_and_writes_nothing(command, home):
     status, lines = command("plan manifest.yaml")
     assert (status, lines[0]) == (0, "would create dataset acme:sales_eu in eu")
-    assert lines[2] == "1 open-data:sales.orders acme:sales_eu.orders truncate True us eu True not_run -"
+    assert lines[3] == "1 open-data:sales.orders acme:sales_eu.orders truncate True us eu True not_run -"
     assert [path.name.endswith("nightly") for path in (home / "eu").rglob("*")] == [True]
     assert not (home / "runs").exists()
 

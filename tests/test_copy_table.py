@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.ml.linalg import Vectors
 
 from tableferry import Refused, RowRejected, RunFailed, copy_table
 from tableferry.functions.schemas import required_paths
@@ -20,13 +21,15 @@ from tests.helpers import (
 
 both_routes = pytest.mark.parametrize("target", ["acme:near.t", "acme:far.t"], ids=["direct", "staged"])
 
-SCALARS = "i bigint, f double, r float, n decimal(38,9), b boolean, s string, y binary, d date, w timestamp_ntz, t timestamp"
+SCALARS = """
+    i bigint, f double, r float, n decimal(38,9), b boolean, s string, y binary, d date, w timestamp_ntz, t timestamp
+"""
 SCALAR_VALUES = r"""
     (9223372036854775807, double('NaN'), float('-0.0'), 99999999999999999999999999999.999999999, true, '', X'',
      DATE '0001-01-01', TIMESTAMP_NTZ '0001-01-01 00:00:00.000001', TIMESTAMP '0001-01-01 00:00:00.000001Z'),
     (-9223372036854775808, double('-Infinity'), float('NaN'), -0.000000001, false, 'NULL', X'00FF80',
      DATE '9999-12-31', TIMESTAMP_NTZ '9999-12-31 23:59:59.999999', TIMESTAMP '9999-12-31 23:59:59.999999Z'),
-    (0, double('-0.0'), float(0), 0, NULL, 'é é 漢\n\u0000"', NULL,
+    (0, double('-0.0'), float(0), 0, NULL, 'e\u0301 \u00e9 漢\n\u0000"', NULL,
      DATE '1582-10-10', TIMESTAMP_NTZ '2024-03-10 02:30:00', TIMESTAMP '1582-10-10 12:00:00Z'),
     (NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL),
     (NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL)
@@ -35,7 +38,8 @@ NESTED = "who struct<name: string, geo: struct<lat: double>>, tags array<string>
 NESTED_VALUES = """
     (NULL, NULL, NULL),
     (named_struct('name', NULL, 'geo', NULL), array(), map()),
-    (named_struct('name', '', 'geo', named_struct('lat', NULL)), array('b', NULL, 'a', 'b'), map('k', NULL, 'j', array()))
+    (named_struct('name', '', 'geo', named_struct('lat', NULL)), array('b', NULL, 'a', 'b'),
+     map('k', NULL, 'j', array()))
 """
 
 
@@ -77,6 +81,15 @@ def test_rarer_types_and_awkward_column_names_arrive_unchanged(warehouse, dispos
         assert bag(after.selectExpr("string(struct(*))")) == bag(before.selectExpr("string(struct(*))"))
 
 
+@pytest.mark.parametrize("disposition", ["truncate", "append"])
+def test_ml_vectors_stay_vectors(warehouse, disposition):
+    vector = Vectors.sparse(3, {1: 2.0})
+    warehouse.spark.createDataFrame([(vector,)], ["v"]).write.saveAsTable(warehouse.identifier("acme:src.t"))
+    for _ in range(2):
+        copy_table(warehouse, "acme:src.t", "acme:far.t", write_disposition=disposition)
+        assert warehouse.scan("acme:far.t").first().v == vector
+
+
 @pytest.mark.parametrize(
     "detect, exists, disposition, columns, rows",
     [
@@ -179,7 +192,7 @@ def test_an_unreadable_source_fails_even_if_the_session_skips_bad_files(warehous
     source = make_table(warehouse, "acme:src.t", "a int", "(1)")
     make_table(warehouse, target, "a int", "(9)")
     # Deliberately corrupt content, made up for this test.
-    (local(warehouse.folder_of(source)) / "part-bad.parquet").write_text("not Parquet")
+    (local(warehouse.describe(source).folder) / "part-bad.parquet").write_text("not Parquet")
     with session_settings(warehouse.spark, {"spark.sql.files.ignoreCorruptFiles": True}), pytest.raises(RunFailed):
         copy_table(warehouse, source, target)
     assert rows_of(warehouse, target) == [(9,)]
@@ -210,7 +223,7 @@ def test_the_target_lies_in_its_dataset_and_outlives_the_source(warehouse, targe
     copy_table(warehouse, source, target)
     warehouse.drop_table(source)
     assert rows_of(warehouse, target) == [(1,), (1,)]
-    assert local(warehouse.folder_of(target)).is_relative_to(local(warehouse.root(warehouse.location_of(target))))
+    assert local(warehouse.describe(target).folder).is_relative_to(local(warehouse.root(warehouse.location_of(target))))
 
 
 def test_rows_that_another_session_added_to_the_source_are_copied(warehouse):

@@ -29,7 +29,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 def write_listings(folder, data_dir, manifests=(), tables=(), datasets=()):
     """Hand-made listings under the real ones' schemas. Fields that a record leaves out are null."""
-    for name, records in {"copy_manifests": manifests, "warehouse_tables": tables, "warehouse_datasets": datasets}.items():
+    listings = {"copy_manifests": manifests, "warehouse_tables": tables, "warehouse_datasets": datasets}
+    for name, records in listings.items():
         schema = pq.read_schema(f"{data_dir}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{name}.parquet")
     return str(folder)
@@ -38,7 +39,8 @@ def write_listings(folder, data_dir, manifests=(), tables=(), datasets=()):
 def listed_table(spec, *fields, **more):
     dataset, _, name = spec.rpartition(".")
     schema = [dict(zip(("field_path", "field_type", "field_mode"), field.split())) for field in fields]
-    return {"table_spec": spec, "dataset_spec": dataset, "table_name": name, "table_type": "TABLE", "schema_fields": schema} | more
+    named = {"table_spec": spec, "dataset_spec": dataset, "table_name": name}
+    return named | {"table_type": "TABLE", "schema_fields": schema} | more
 
 
 def entry(source, target, **options):
@@ -132,7 +134,12 @@ def test_validation_needs_no_shuffle(spark, data_dir):
 
 
 def test_validation_gives_the_reasons_that_a_run_would(spark, messy_dir):
-    keys = {"write_disposition": "writeDisposition", "detect_schema": "detectSchema", "source_spec": "source", "target_spec": "target"}
+    keys = {
+        "source_spec": "source",
+        "target_spec": "target",
+        "write_disposition": "writeDisposition",
+        "detect_schema": "detectSchema",
+    }
 
     def as_yaml(record):
         return {key: record[field] for field, key in keys.items() if record.get(field) is not None}
@@ -163,7 +170,8 @@ def test_dataset_outcomes_follow_the_order_of_entries(spark, data_dir, tmp_path)
     ]
     copies = [entry("p:s.t", target, target_dataset_location=location) for target, location, _ in cases]
     manifests = [{"manifest_id": 1, "target_dataset_location": "EU", "copies": copies}]
-    folder = write_listings(tmp_path, data_dir, manifests, datasets=[{"dataset_spec": "p:old", "dataset_location": "US"}])
+    datasets = [{"dataset_spec": "p:old", "dataset_location": "US"}]
+    folder = write_listings(tmp_path, data_dir, manifests, datasets=datasets)
     found = sorted(locations.manifest_location_check(spark, folder).collect())
     assert [row[2:] for row in found] == [expected for _, _, expected in cases]
 
@@ -194,7 +202,9 @@ def test_preflight_counts_each_faulty_path_once(spark, data_dir, tmp_path):
 
 def test_a_large_dataset_that_many_entries_read_is_expanded_by_many_tasks(spark):
     entries = spark.range(300).selectExpr("id AS manifest_id", "'p:hot' AS source_spec", "'p:t' AS target_spec")
-    tables = spark.range(3000).selectExpr("'p:hot' AS dataset_spec", "string(id) AS table_name", "'p:hot.' || id AS table_spec")
+    tables = spark.range(3000).selectExpr(
+        "'p:hot' AS dataset_spec", "string(id) AS table_name", "'p:hot.' || id AS table_spec"
+    )
     with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         per_task = [row[1] for row in table_copies(entries, tables).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 300 * 3000

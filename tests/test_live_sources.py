@@ -28,7 +28,7 @@ def test_a_snapshot_does_not_see_later_appends(warehouse, layout):
 
 def test_a_snapshot_takes_files_of_any_name_and_tables_without_files(warehouse):
     empty, table = make_table(warehouse, "acme:src.empty", "n int"), make_table(warehouse, "acme:src.t", "n int", "(1)")
-    folder = local(warehouse.folder_of(table))
+    folder = local(warehouse.describe(table).folder)
     shutil.copy(next(folder.glob("part-*")), folder / "it's 100% hand-made.parquet")
     assert (scan_snapshot(warehouse, empty).count(), scan_snapshot(warehouse, table).count()) == (0, 2)
 
@@ -57,7 +57,7 @@ def test_a_snapshot_refuses_half_of_a_stopped_append(warehouse):
 def test_a_snapshot_waits_for_a_spark_insert_that_is_committing(warehouse):
     table = make_table(warehouse, "acme:src.t", "id bigint")
     warehouse.spark.range(2, numPartitions=2).write.insertInto(warehouse.identifier(table))
-    last = max(local(warehouse.folder_of(table)).glob("part-*"))
+    last = max(local(warehouse.describe(table).folder).glob("part-*"))
     uncommitted = last.parent / "_temporary/0/task_1_m_1" / last.name
     uncommitted.parent.mkdir(parents=True)
     last.rename(uncommitted)
@@ -109,7 +109,7 @@ def test_a_stopped_stream_neither_loses_nor_repeats_rows_in_any_target(warehouse
 def test_a_stream_takes_a_file_however_old_it_is(warehouse):
     source = make_table(warehouse, "acme:src.t", "n int", "(1)")
     replicate(warehouse, source, ["acme:far.t"], stream_id="stream").awaitTermination()
-    folder = local(warehouse.folder_of(source))
+    folder = local(warehouse.describe(source).folder)
     a_year_ago = time.time() - 365 * 24 * 3600
     os.utime(shutil.copy(next(folder.glob("part-*")), folder / "late.parquet"), (a_year_ago, a_year_ago))
     replicate(warehouse, source, ["acme:far.t"], stream_id="stream").awaitTermination()

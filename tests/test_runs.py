@@ -84,7 +84,7 @@ def test_one_faulty_entry_refuses_the_manifest_before_any_write(warehouse, tmp_p
 
 
 def test_a_target_that_is_another_entrys_source_under_a_second_name_is_refused(warehouse, sources):
-    warehouse.attach_table("acme:src.alias", warehouse.folder_of(sources[0]))
+    warehouse.attach_table("acme:src.alias", warehouse.describe(sources[0]).folder)
     with pytest.raises(Refused, match="entry 2.*same_storage"):
         plan_run(warehouse, manifest_of((sources[1], sources[0]), ("acme:src.alias", "acme:far.t")))
 

@@ -10,7 +10,17 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 from tableferry import Layout, Refused, RunFailed, copy_table, run_manifest
 from tableferry.operators.layout import arrange
 from tests.compare import bag
-from tests.helpers import elsewhere, insert, leftovers, local, make_table, manifest_of, plan_of, rows_of, session_settings
+from tests.helpers import (
+    elsewhere,
+    insert,
+    leftovers,
+    local,
+    make_table,
+    manifest_of,
+    plan_of,
+    rows_of,
+    session_settings,
+)
 
 BY_PART = Layout(partition_by=("part",))
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
@@ -37,7 +47,7 @@ def test_a_truncate_removes_partitions_that_the_source_lacks(warehouse, tmp_path
         copy_table(warehouse, source, target, detect_schema=False)
     assert rows_of(warehouse, target) == [(1, "x"), (2, None)]
     assert partitions(warehouse, target) == ["part=__HIVE_DEFAULT_PARTITION__", "part=x"]
-    assert not (local(warehouse.folder_of(target)) / "part=y").exists()
+    assert not (local(warehouse.describe(target).folder) / "part=y").exists()
 
 
 @pytest.mark.parametrize("disposition", ["truncate", "append"])
@@ -63,13 +73,24 @@ def test_empty_text_is_not_silently_turned_into_a_null_partition(warehouse):
     assert rows_of(warehouse, target) == [(9, "x")]
 
 
-def test_an_append_reaches_a_partition_that_its_owner_keeps_elsewhere(warehouse, tmp_path):
+def test_an_append_moves_nothing_if_one_partition_is_on_another_file_system(warehouse):
+    source = make_table(warehouse, "acme:src.t", "id int, part string", "(1, 'x'), (2, 'y')")
+    target = make_table(warehouse, "acme:far.t", "id int, part string", "(8, 'x'), (9, 'y')", BY_PART)
+    identifier = warehouse.identifier(target)
+    warehouse.spark.sql(f"ALTER TABLE {identifier} PARTITION (part = 'y') SET LOCATION '{elsewhere()}'")
+    with pytest.raises(RunFailed, match="not on the file system"):
+        copy_table(warehouse, source, target, write_disposition="append")
+    assert warehouse.scan(target, refresh=True).where("part = 'x'").collect() == [(8, "x")]
+
+
+def test_an_append_reaches_a_partition_that_its_owner_keeps_in_another_folder(warehouse, tmp_path):
+    home = f"{tmp_path}/x"
     source = make_table(warehouse, "acme:src.t", "id int, part string", "(1, 'x'), (2, 'y')")
     target = make_table(warehouse, "acme:far.t", "id int, part string", layout=BY_PART)
-    warehouse.spark.sql(f"ALTER TABLE {warehouse.identifier(target)} ADD PARTITION (part = 'x') LOCATION '{tmp_path}/x'")
+    warehouse.spark.sql(f"ALTER TABLE {warehouse.identifier(target)} ADD PARTITION (part = 'x') LOCATION '{home}'")
     copy_table(warehouse, source, target, write_disposition="append")
     assert rows_of(warehouse, target) == [(1, "x"), (2, "y")]
-    assert len(list((tmp_path / "x").glob("part-*"))) == 1
+    assert len(warehouse.files.find(home, "part-*")) == 1
 
 
 @pytest.mark.parametrize("ddl, kept", [("part string, extra int", BY_PART), ("part int, extra int", Layout())])
