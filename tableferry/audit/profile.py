@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.audit.row_diff import comparable
-from tableferry.functions.frames import labelled
-from tableferry.functions.quoting import quote_name
+from tableferry.functions.frames import labelled, report_frame, stack
+from tableferry.functions.quoting import quote_name, quote_text
 from tableferry.sources.folders import read_table
 
 # HyperLogLog sketches of 2**14 registers: 16 KB per column and task, and a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A huge table has a million tasks' sketches, too many for one task to merge, so they are merged in groups first.
+_MERGE_GROUPS = 1024
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -20,19 +22,26 @@ def profile(rows: DataFrame) -> DataFrame:
     Values are hashed first. That lets one kind of sketch take every type, and it makes one value of all
     NaNs and one of both zeros.
     """
-    summaries = []
-    for name in rows.columns:
-        value = F.col(quote_name(name))
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("rows"),
-                F.count_if(value.isNull()).alias("nulls"),
-                F.hll_sketch_estimate(sketch).alias("distinct"),
-            )
+    summaries = [
+        f"""named_struct(
+            'column_name', {quote_text(name)}, 'rows', count(*), 'nulls', count_if({value} IS NULL),
+            'sketch', hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_SKETCH_BITS}))"""
+        for name, value in zip(rows.columns, map(quote_name, rows.columns))
+    ]
+    summary = F.expr(f"array({', '.join(summaries)})").alias("columns")
+    per_group = rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("_group")).agg(summary)
+    even_without_rows = report_frame(
+        rows.sparkSession, ((name, 0, 0) for name in rows.columns), "column_name string, rows bigint, nulls bigint"
+    )
+    return (
+        stack([per_group.select(F.inline_outer("columns")), even_without_rows])
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("nulls").alias("nulls"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct"),
         )
-    return rows.agg(F.array(summaries).alias("columns")).select(F.inline_outer("columns"))
+    )
 
 
 def compare_profiles(source: DataFrame, replica: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Callable
 
 import yaml
@@ -12,7 +13,7 @@ from tableferry.sources.files import Files
 from tableferry.sources.folders import shared_folder, table_path
 from tableferry.sources.names import STANDARD_LOCATIONS
 from tableferry.sources.settings import register_dataset
-from tableferry.sources.warehouse import Warehouse
+from tableferry.sources.warehouse import Dataset, Warehouse
 
 
 class Sandbox(Warehouse):
@@ -30,6 +31,19 @@ class Sandbox(Warehouse):
             state_dir=f"{self.home}/runs",
             namespace_prefix=f"sandbox_{self.home[-12:]}_",
         )
+        self._own_datasets: list[str] = []
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self.close)
+
+    def create_dataset(self, dataset: str, location: str) -> Dataset:
+        created = super().create_dataset(dataset, location)
+        self._own_datasets.append(dataset)
+        return created
+
+    def close(self) -> None:
+        """Drop the datasets that this sandbox created, which a metastore would keep. Mounted files stay."""
+        while self._own_datasets:
+            self.spark.sql(f"DROP NAMESPACE {self.namespace(self._own_datasets.pop())} CASCADE")
 
     @property
     def settings(self) -> dict:

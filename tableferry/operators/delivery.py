@@ -38,6 +38,7 @@ class Delivery:
         self._dataset = dataset
         self._options = options
         self._steps = steps
+        self._prepared: StagedFiles | None = None
         if import_area:
             self._folder = f"{import_area}/{steps.tag}"
         else:
@@ -57,20 +58,10 @@ class Delivery:
 
         For an export in another location this is the transfer, the only time that its rows cross over.
         """
-        files = self._warehouse.files
         schema = origin.schema if isinstance(origin, DataFrame) else origin.definition.schema
         wanted = self._file_definition(self._target_definition(schema))
-        staged = find_staged(files, self._folder)
-        if staged is not None:
-            if staged.definition == wanted and not staged.absent_files(files):
-                return staged
-            self._discard()
-        working_table = f"{names.dataset_of(self._target)}.{self._steps.tag}_buckets"
-        try:
-            return stage(self._warehouse, origin, self._folder, wanted, working_table)
-        except Exception:
-            self._discard()
-            raise
+        self._prepared = self._prepared_earlier(wanted) or self._write(origin, wanted)
+        return self._prepared
 
     def load(self) -> int:
         """Put the prepared rows in the target, unless that is done already, and return their number."""
@@ -87,6 +78,22 @@ class Delivery:
         self._discard()
         return loaded["rows"]
 
+    def _prepared_earlier(self, wanted: TableDefinition) -> StagedFiles | None:
+        files = self._warehouse.files
+        staged = find_staged(files, self._folder)
+        if staged is not None and (staged.definition != wanted or staged.absent_files(files)):
+            self._discard()
+            return None
+        return staged
+
+    def _write(self, origin: DataFrame | StagedFiles, wanted: TableDefinition) -> StagedFiles:
+        working_table = f"{names.dataset_of(self._target)}.{self._steps.tag}_buckets"
+        try:
+            return stage(self._warehouse, origin, self._folder, wanted, working_table)
+        except Exception:
+            self._discard()
+            raise
+
     def _discard(self) -> None:
         self._warehouse.files.discard(self._folder, self._steps.token)
 
@@ -95,7 +102,7 @@ class Delivery:
         begun = self._steps.recall("loading")
         if begun is not None:
             return StagedFiles.from_record(begun["staged"]), TableDefinition.from_record(begun["definition"])
-        staged = find_staged(self._warehouse.files, self._folder)
+        staged = self._prepared
         definition = self._target_definition(staged.definition.schema)
         if self._file_definition(definition) != staged.definition:
             raise FerryError(f"{self._target} was redefined while its rows were being prepared")

@@ -19,6 +19,7 @@ def bag(rows: DataFrame | list) -> Counter:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables in a folder."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import threading
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -12,11 +13,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import Layout, Warehouse
 
+FILE_CHANGES = ("make_folder", "rename", "discard")
+CATALOG_CHANGES = (
+    "create_dataset",
+    "create_table",
+    "create_twin",
+    "rename_table",
+    "drop_table",
+    "overwrite",
+    "add_partitions",
+)
+
 
 class Killed(BaseException):
     """Stands for the death of the process. It is no ``Exception``, so nothing gets to tidy up."""
 
 
+class Mortal:
+    """Opens a warehouse whose process dies once it has made ``changes`` changes to files or the catalog."""
+
+    def __init__(self, warehouse, changes=float("inf")):
+        self.warehouse = reopen(warehouse)
+        self.changes_made = 0
+        self._allowed = changes
+        self._lock = threading.Lock()
+        for owner, methods in ((self.warehouse.files, FILE_CHANGES), (self.warehouse, CATALOG_CHANGES)):
+            for method in methods:
+                setattr(owner, method, self._guarded(getattr(owner, method)))
+
+    def _guarded(self, change):
+        def guarded(*args, **kwargs):
+            with self._lock:
+                if self.changes_made >= self._allowed:
+                    raise Killed
+                self.changes_made += 1
+            return change(*args, **kwargs)
+
+        return guarded
+
+
 def make_warehouse(spark: SparkSession, home: Path) -> Warehouse:
     warehouse = Warehouse(
         spark,

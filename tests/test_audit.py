@@ -108,8 +108,13 @@ def test_a_profile_counts_odd_values_as_they_compare(spark):
         """SELECT double(f) AS f, s, int(NULL) AS nothing
            FROM VALUES ('NaN', ''), ('NaN', 'a'), ('0.0', 'A'), ('-0.0', NULL), (NULL, 'a') AS t (f, s)"""
     )
-    assert profile(rows).collect() == [("f", 5, 1, 2), ("s", 5, 1, 3), ("nothing", 5, 5, 0)]
-    assert profile(rows.limit(0)).collect() == [(name, 0, 0, 0) for name in rows.columns]
+    assert bag(profile(rows)) == bag([("f", 5, 1, 2), ("s", 5, 1, 3), ("nothing", 5, 5, 0)])
+    assert bag(profile(rows.limit(0))) == bag([(name, 0, 0, 0) for name in rows.columns])
+
+
+def test_a_profile_counts_a_value_once_however_many_tasks_see_it(spark):
+    rows = spark.range(100_000, numPartitions=40).selectExpr("id % 500 AS v")
+    assert profile(rows).collect() == [("v", 100_000, 0, 500)]
 
 
 def test_only_true_nulls_are_null_cells(warehouse):

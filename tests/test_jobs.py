@@ -1,6 +1,10 @@
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+from tableferry import copy_dataset
 from tableferry.jobs import datasets, manifests, schemas, tables
 from tableferry.jobs.__main__ import main
 from tableferry.jobs.sandbox import Sandbox
@@ -47,6 +51,26 @@ def test_sandboxes_do_not_see_each_other(spark, data_dir):
     assert Sandbox(spark, data_dir).find_dataset("office:main") is None
 
 
+def test_closing_a_sandbox_leaves_mounted_files_alone(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "numbers.parquet"))
+    box = Sandbox(spark, str(tmp_path))
+    box.mount("office:main", "us", "numbers")
+    box.close()
+    assert box.find_dataset("office:main") is None
+    assert len(pq.read_table(tmp_path / "numbers.parquet")) == 3
+
+
+def test_every_table_survives_a_trip_abroad_and_back(spark):
+    folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    names = [path.stem for path in folder.glob("*.parquet")]
+    box = Sandbox(spark, str(folder))
+    box.mount("office:home", "us", *names)
+    copy_dataset(box, "office:home", "office:abroad", target_location="eu")
+    copy_dataset(box, "office:abroad", "office:back", target_location="us", write_disposition="append")
+    for name in names:
+        assert_matches_sql(box.scan(f"office:back.{name}"), f"SELECT * FROM {name}", str(folder))
+
+
 def test_the_job_runner_explains_each_job_and_writes_a_whole_result(spark, data_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
