@@ -55,10 +55,9 @@ def column_report(warehouse: Warehouse, table: str) -> DataFrame:
     return rows.agg(F.array(columns).alias("columns")).select(F.inline_outer("columns"))
 
 
-def census_sql(table: str) -> str:
-    """The ``census`` of a table as a DuckDB subquery."""
-    return f"""(
-        SELECT len(filled)::INT AS column_count, row_count,
-               (len(filled) * row_count - list_sum(filled))::BIGINT AS null_cells
-        FROM (SELECT [*COLUMNS(* EXCLUDE (row_count))] AS filled, row_count
-              FROM (SELECT count(COLUMNS(*)), count(*) AS row_count FROM {table})))"""
+CENSUS_SQL = """(
+    SELECT len(filled)::INT AS column_count, row_count,
+           (len(filled) * row_count - list_sum(filled))::BIGINT AS null_cells
+    FROM (SELECT [*COLUMNS(* EXCLUDE (row_count))] AS filled, row_count
+          FROM (SELECT count(COLUMNS(*)), count(*) AS row_count FROM {}))
+)"""

@@ -23,6 +23,8 @@ from tableferry.sources.settings import open_warehouse
 from tableferry.sources.warehouse import Warehouse
 from tableferry.streaming.replication import replicate
 
+log = logging.getLogger(__name__)
+
 EXIT_OK = 0
 EXIT_FAILED = 1
 EXIT_REFUSED = 2
@@ -43,6 +45,7 @@ def main(argv: Sequence[str] | None = None, *, spark: SparkSession | None = None
         print(f"refused: {refusal}", file=out)
         return EXIT_REFUSED
     except RunFailed as failure:
+        log.error("run %s failed", failure.report.run_id, exc_info=failure.__cause__)
         _print_report(failure.report, out)
         print(failure, file=out)
         return EXIT_FAILED

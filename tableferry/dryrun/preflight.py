@@ -59,38 +59,51 @@ def _field_lists(tables: DataFrame, key: str, side: str) -> DataFrame:
 
 
 def _count_problems(pairs: DataFrame) -> DataFrame:
-    """Count faulty paths with set operations and one sort, so fields are never paired with each other."""
+    """Count faulty paths with set operations and sorts, so that fields are never paired with each other."""
     source, target = F.col("source"), F.col("target")
-    source_paths, target_paths, kinds = F.col("source_paths"), F.col("target_paths"), F.col("kinds")
+    lost = F.array_size(F.array_except(source["path"], target["path"]))
+    problems = lost + _count_unfilled(source, target) + _count_changed(source, target, F.col("kinds"))
+    return (
+        pairs.withColumns({"source": _named_fields(source), "target": _named_fields(target)})
+        .withColumn("kinds", F.sort_array(F.transform(F.concat(source, target), _kind)))
+        .select(*_PAIR, problems.alias("problems"))
+    )
 
-    lost = F.array_except(source_paths, target_paths)
 
-    # A new REQUIRED field does no harm inside a record that the source lacks, since that record is null.
-    unfilled = F.filter(
-        F.array_except(_paths_where(target, "mode", "REQUIRED"), source_paths),
-        lambda path: ~path.contains(".") | F.array_contains(source_paths, F.regexp_replace(path, r"\.[^.]*\z", "")),
-    )
+def _count_unfilled(source: Column, target: Column) -> Column:
+    """REQUIRED paths that the source lacks. One in a record that the source also lacks does no harm."""
+    missing = F.array_except(_paths_where(target, "mode", "REQUIRED"), source["path"])
+    nested = F.filter(missing, lambda path: path.contains("."))
+    parents = F.transform(nested, lambda path: F.regexp_replace(path, r"\.[^.]*\z", ""))
+    return F.array_size(missing) - F.array_size(nested) + _count_among(parents, source["path"])
+
+
+def _count_among(paths: Column, known: Column) -> Column:
+    """How many of the paths, repeats included, are known. Sorted together, each comes after its match."""
+
+    def tally(path: Column, count: Column) -> Column:
+        return F.struct(path.alias("path"), count.alias("count"))
+
+    def add(total: Column, item: Column) -> Column:
+        is_known = (item["count"] == 0) | (item["path"] == total["path"])
+        return F.when(is_known, tally(item["path"], total["count"] + item["count"])).otherwise(total)
+
+    matches = F.transform(F.array_intersect(paths, known), lambda path: tally(path, F.lit(0)))
+    merged = F.sort_array(F.concat(matches, F.transform(paths, lambda path: tally(path, F.lit(1)))))
+    return F.aggregate(merged, tally(F.lit(None).cast("string"), F.lit(0)), add)["count"]
+
+
+def _count_changed(source: Column, target: Column, kinds: Column) -> Column:
+    """Paths in both whose fields disagree. Among the sorted ``kinds`` these are neighbours that differ."""
 
-    # With the fields of both sides in order, a path of two kinds shows as two neighbours that differ.
     def differs_from_next(kind: Column, index: Column) -> Column:
         following = F.get(kinds, index + 1)
         return (kind["path"] == following["path"]) & (kind != following)
 
-    shared = F.array_intersect(source_paths, target_paths)
-    changed = F.array_intersect(F.filter(kinds, differs_from_next)["path"], shared)
+    shared = F.array_intersect(source["path"], target["path"])
+    unlike = F.array_intersect(F.filter(kinds, differs_from_next)["path"], shared)
     narrowed = F.array_intersect(_paths_where(source, "type", "NUMERIC"), _paths_where(target, "type", "INTEGER"))
-
-    return (
-        pairs.withColumns({"source": _named_fields(source), "target": _named_fields(target)})
-        .withColumns(
-            {
-                "source_paths": F.array_distinct(source["path"]),
-                "target_paths": F.array_distinct(target["path"]),
-                "kinds": F.sort_array(F.transform(F.concat(source, target), _kind)),
-            }
-        )
-        .select(*_PAIR, F.array_size(F.concat(lost, unfilled, F.array_union(changed, narrowed))).alias("problems"))
-    )
+    return F.array_size(F.array_union(unlike, narrowed))
 
 
 def _named_fields(fields: Column) -> Column:

@@ -42,7 +42,11 @@ class RowRejected(FerryError):
 
 
 class StagingDamaged(FerryError):
-    """Staged files are unreadable or no longer match their receipt."""
+    """Staged files no longer match their receipt."""
+
+
+class StagingUnreadable(StagingDamaged):
+    """Staged files could not be read. They may be corrupt, or their storage may only be down for a while."""
 
 
 class RunFailed(FerryError):

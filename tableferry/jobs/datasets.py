@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.audit.contents import census, census_sql, dataset_census, dataset_rows
+from tableferry.audit.contents import CENSUS_SQL, census, dataset_census, dataset_rows
 from tableferry.audit.datasets import audit_dataset
 from tableferry.functions.frames import labelled, report_frame, stack
 from tableferry.functions.threads import map_parallel
@@ -40,7 +40,7 @@ def dataset_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MIRROR_CENSUS_SQL = " UNION ALL ".join(
     f"SELECT lower(unnest({list(_MIRROR_LOCATIONS)})) AS dataset_location, '{table}' AS table_name, "
-    f"row_count, null_cells FROM {census_sql(table)}"
+    f"row_count, null_cells FROM {CENSUS_SQL.format(table)}"
     for table in PUBLISHED_TABLES
 )
 
@@ -89,7 +89,7 @@ def project_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MIGRATION_CENSUS_SQL = " UNION ALL ".join(
     f"SELECT '{dataset}' AS dataset_name, '{table}' AS table_name, '{location}' AS source_location, "
-    f"'eu' AS target_location, {location != 'eu'} AS was_staged, row_count, null_cells FROM {census_sql(table)}"
+    f"'eu' AS target_location, {location != 'eu'} AS was_staged, row_count, null_cells FROM {CENSUS_SQL.format(table)}"
     for dataset, (location, tables) in _LEGACY_DATASETS.items()
     for table in tables
 )
@@ -104,7 +104,7 @@ def dataset_clone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLONE_CENSUS_SQL = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, 'us' AS dataset_location, * FROM {census_sql(table)}"
+    f"SELECT '{table}' AS table_name, 'us' AS dataset_location, * FROM {CENSUS_SQL.format(table)}"
     for table in LEGACY_TABLES
 )
 

@@ -15,7 +15,7 @@ from tableferry.operators.runs import run_manifest
 from tableferry.operators.staging import EXPORT, IMPORT, StagedFiles, find_staged, stage, staging_area
 from tableferry.plans.manifest import TRUNCATE, CopyOptions, Entry, Manifest
 from tableferry.plans.storage import StorageClaims
-from tableferry.plans.targets import definition_after
+from tableferry.plans.targets import check_session, definition_after
 from tableferry.sources import names
 from tableferry.sources.files import new_token
 from tableferry.sources.warehouse import Warehouse
@@ -99,6 +99,7 @@ def load_staged(
 
     def check() -> dict:
         export, current = _complete_export(warehouse, folder), warehouse.describe(target)
+        check_session(warehouse.spark, export.definition.schema)
         definition_after(export.definition.schema, target, current, dataset, options)
         if current is not None:
             claims = StorageClaims(warehouse)

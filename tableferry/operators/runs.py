@@ -10,7 +10,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from tableferry.errors import Refused, RowRejected, RunFailed, StagingDamaged
+from tableferry.errors import Refused, RowRejected, RunFailed, StagingDamaged, StagingUnreadable
 from tableferry.functions.threads import DEFAULT_PARALLELISM, map_parallel
 from tableferry.operators.delivery import Delivery
 from tableferry.operators.destinations import Destinations
@@ -131,15 +131,22 @@ class _Run:
         for copy, error in failures.items():
             if not isinstance(error, Exception):
                 raise error
-            # A restart would only fail again on this export, so it has to read the source anew.
-            if copy.staged and isinstance(error, (RowRejected, StagingDamaged)):
+            if copy.staged and self._export_is_to_blame(copy, error):
                 self._exports.discard(copy)
         report = RunReport.compile(self._journal.run_id, self._copies, self._rows_written, failures)
         copy, error = next(iter(failures.items()))
-        cause = str(error).partition("\n")[0]
+        cause = " ".join(str(error).partition("\n\tat ")[0].split())
         finished = ", ".join(f"{done.source} to {done.target}" for done in report.with_status(COPIED)) or "none"
         raise RunFailed(
             f"run {report.run_id} failed at entry {copy.entry_no}, {copy.source} to {copy.target}: {cause}\n"
             f"Finished copies, which stay and which a restart will not repeat: {finished}",
             report,
         ) from error
+
+    def _export_is_to_blame(self, copy: TableCopy, error: Exception) -> bool:
+        """Whether a restart has to read the source anew. An export that was unreadable gets a second chance."""
+        steps = self._journal.steps(copy.number)
+        if isinstance(error, StagingUnreadable) and not steps.done("unreadable"):
+            steps.record("unreadable")
+            return False
+        return isinstance(error, (RowRejected, StagingDamaged))

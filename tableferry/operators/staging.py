@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.errors import StagingDamaged
+from tableferry.errors import StagingDamaged, StagingUnreadable
 from tableferry.functions.conform import conform, naming_rejected_field
 from tableferry.functions.quoting import quote_name
 from tableferry.functions.schemas import detect
@@ -122,6 +122,8 @@ def stage(
     if isinstance(origin, StagedFiles) and row_count != origin.row_count:
         raise StagingDamaged(f"{origin.rows_folder} holds {row_count} rows, not {origin.row_count}")
     written = tuple(_data_files(warehouse.files, rows_folder, definition))
+    if row_count and not written:
+        raise StagingDamaged(f"{row_count} rows were written to {rows_folder}, but it lists no files")
     staged = StagedFiles(folder, attempt, definition, row_count, written)
     warehouse.files.write_record(f"{folder}/{_RECEIPT}", staged.to_record())
     return staged
@@ -129,7 +131,7 @@ def stage(
 
 @contextmanager
 def _reading(warehouse: Warehouse, origin: DataFrame | StagedFiles) -> Iterator[DataFrame]:
-    """The origin's rows. If they are staged files, a failure to read them is raised as damage."""
+    """The origin's rows. If they are staged files, a failure to read them is told from one to write."""
     if isinstance(origin, DataFrame):
         yield origin
         return
@@ -139,8 +141,8 @@ def _reading(warehouse: Warehouse, origin: DataFrame | StagedFiles) -> Iterator[
     except Exception as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
-        raise StagingDamaged(f"a file in {origin.rows_folder} cannot be read") from error
+        raise StagingUnreadable(f"a file in {origin.rows_folder} cannot be read") from error
 
 
 def _data_files(files: Files, rows_folder: str, definition: TableDefinition) -> list[str]:
-    return files.find(rows_folder, "*=*/" * len(definition.layout.partition_by) + "part-*")
+    return files.find(rows_folder, "*=*/" * len(definition.layout.partition_by) + "[!_.]*")

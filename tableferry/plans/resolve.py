@@ -10,14 +10,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql.types import TimestampType
-
 from tableferry.errors import Refused
-from tableferry.functions.schemas import holds_type
 from tableferry.functions.threads import map_parallel
 from tableferry.plans.manifest import CopyOptions, Entry, Manifest, as_manifest, blaming_entry
 from tableferry.plans.storage import StorageClaims
-from tableferry.plans.targets import definition_after
+from tableferry.plans.targets import check_session, definition_after
 from tableferry.sources import names
 from tableferry.sources.definitions import TableDefinition
 from tableferry.sources.warehouse import Dataset, Warehouse
@@ -91,7 +88,6 @@ class _Forecast:
         self._written_by: dict[str, int] = {}
         self._defined_by: dict[str, int] = {}
         self._storage = StorageClaims(warehouse)
-        self._timestamp_type = warehouse.spark.conf.get("spark.sql.parquet.outputTimestampType")
 
     def look_up(self, tables: Iterable[str]) -> None:
         unseen = {names.canonical(table): table for table in tables if names.canonical(table) not in self._tables}
@@ -120,6 +116,7 @@ class _Forecast:
                 target_defined_by=self._defined_by.get(names.canonical(target), 0),
             )
             if not copy.skipped:
+                self._check_route(copy, definition)
                 self._apply(copy, definition, destination)
             self.copies.append(copy)
 
@@ -135,7 +132,7 @@ class _Forecast:
             if found is None:
                 raise Refused("missing_dataset", f"dataset {dataset} does not exist and no location is given")
             return found
-        self.warehouse.root(location)
+        self.warehouse.check_location(location)
         if found is None:
             self.new_datasets[dataset] = location
             self._datasets[dataset] = Dataset(location, folder=None)
@@ -154,16 +151,22 @@ class _Forecast:
         self.look_up(table for pair in pairs for table in pair)
         return pairs
 
-    def _apply(self, copy: TableCopy, source: TableDefinition, destination: Dataset) -> None:
-        source_key, target_key = names.canonical(copy.source), names.canonical(copy.target)
-        if source_key == target_key:
+    def _check_route(self, copy: TableCopy, source: TableDefinition) -> None:
+        warehouse, target_key = self.warehouse, names.canonical(copy.target)
+        if names.canonical(copy.source) == target_key:
             raise Refused("self_copy", f"{copy.source} and {copy.target} are the same table")
         if copy.staged:
-            self.warehouse.root(copy.source_location)
-            self.warehouse.root(copy.target_location)
-        if self._timestamp_type.upper() == "TIMESTAMP_MILLIS" and holds_type(source.schema, TimestampType):
-            raise Refused("lossy_session", "spark.sql.parquet.outputTimestampType would drop microseconds")
+            warehouse.check_location(copy.source_location)
+            warehouse.check_location(copy.target_location)
+        check_session(warehouse.spark, source.schema)
+        # Spark reads a table whose folder is gone as empty, which is no reason to empty its last replica.
+        replaces_rows = copy.options.truncates and self._tables[target_key] is not None
+        as_listed = source.external and source.is_file_table and not copy.source_written_by
+        if replaces_rows and as_listed and not warehouse.files.exists(source.folder):
+            raise Refused("missing_source", f"the folder of {copy.source}, {source.folder}, does not exist")
 
+    def _apply(self, copy: TableCopy, source: TableDefinition, destination: Dataset) -> None:
+        source_key, target_key = names.canonical(copy.source), names.canonical(copy.target)
         current = self._tables[target_key]
         self._storage.read(source_key, source.folder)
         if current is None:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType, TimestampType
 
 from tableferry.errors import Refused
-from tableferry.functions.schemas import check_compatible, detect, walk_fields
+from tableferry.functions.schemas import check_compatible, detect, holds_type, walk_fields
 from tableferry.plans.manifest import CopyOptions
 from tableferry.sources.definitions import Layout, TableDefinition
 from tableferry.sources.warehouse import Dataset
@@ -41,6 +42,13 @@ def definition_after(
     return current
 
 
+def check_session(spark: SparkSession, schema: StructType) -> None:
+    """Refuse a session that is set up to write this schema's times without their microseconds."""
+    setting = "spark.sql.parquet.outputTimestampType"
+    if holds_type(schema, TimestampType) and spark.conf.get(setting).upper() == "TIMESTAMP_MILLIS":
+        raise Refused("lossy_session", f"{setting} would drop microseconds")
+
+
 def _with_schema(current: TableDefinition, schema: StructType, target: str) -> TableDefinition:
     """Replace the schema. The layout is the owner's choice and stays as long as its columns do."""
     old_types = {path: field.dataType for path, field in walk_fields(detect(current.schema))}

@@ -67,10 +67,13 @@ class Warehouse:
     def state_dir(self) -> str:
         return self.files.qualify(self._state_dir or f"{shared_folder(self.spark)}/tableferry/runs")
 
-    def root(self, location: str) -> str:
+    def check_location(self, location: str) -> None:
         if location.lower() not in self.locations:
             known = ", ".join(sorted(self.locations)) or "none"
             raise Refused("unknown_location", f"no storage is configured in {location!r}; known: {known}")
+
+    def root(self, location: str) -> str:
+        self.check_location(location)
         return self.locations[location.lower()]
 
     def staging_root(self, location: str) -> str:

@@ -198,6 +198,12 @@ def test_an_unreadable_source_fails_even_if_the_session_skips_bad_files(warehous
     assert rows_of(warehouse, target) == [(9,)]
 
 
+def test_a_source_whose_folder_is_gone_does_not_empty_its_replica(warehouse, tmp_path):
+    source = make_table(warehouse, "acme:src.t", "a int", folder=tmp_path / "unmounted")
+    with pytest.raises(Refused, match="missing_source"):
+        copy_table(warehouse, source, make_table(warehouse, "acme:far.t", "a int", "(9)"))
+
+
 def test_a_session_that_would_cut_microseconds_is_refused(warehouse):
     source = make_table(warehouse, "acme:src.t", "times array<timestamp>")
     with session_settings(warehouse.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS"}):
