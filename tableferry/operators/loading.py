@@ -199,4 +199,8 @@ class Load:
         return rows if layout == self.staged.definition.layout else arrange(rows, layout)
 
     def _each(self, call: Callable[[str], object], paths: Iterable[str]) -> list:
-        return map_parallel(self.warehouse.spark, call, paths, _PARALLEL_FILE_CALLS)
+        """The results, in no order, of a call per path. There may be a million, so each thread takes a share."""
+        paths = list(paths)
+        shares = [paths[start::_PARALLEL_FILE_CALLS] for start in range(min(_PARALLEL_FILE_CALLS, len(paths)))]
+        results = map_parallel(self.warehouse.spark, lambda share: list(map(call, share)), shares, len(shares))
+        return [result for share in results for result in share]

@@ -6,10 +6,11 @@ areas, but each works only in a folder named after its own token.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ EXPORT = "export"
 IMPORT = "import"
 
 _RECEIPT = "_receipt.json"
+_TALLY_PATIENCE_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -118,17 +120,26 @@ def stage(
         else:
             writer.save(rows_folder)
 
-    row_count = tally.get["rows"]
+    written = StagedFiles(folder, attempt, definition, 0, tuple(_data_files(warehouse.files, rows_folder, definition)))
+    row_count = _count_rows(warehouse.spark, written, tally)
     if isinstance(origin, StagedFiles) and row_count != origin.row_count:
         raise StagingDamaged(f"{origin.rows_folder} holds {row_count} rows, not {origin.row_count}")
-    written = tuple(_data_files(warehouse.files, rows_folder, definition))
-    if row_count and not written:
+    if row_count and not written.files:
         raise StagingDamaged(f"{row_count} rows were written to {rows_folder}, but it lists no files")
-    staged = StagedFiles(folder, attempt, definition, row_count, written)
+    staged = replace(written, row_count=row_count)
     warehouse.files.write_record(f"{folder}/{_RECEIPT}", staged.to_record())
     return staged
 
 
+def _count_rows(spark: SparkSession, written: StagedFiles, tally: Observation) -> int:
+    """The count taken during the write. It comes as an event, and a busy application may drop those."""
+    observed: dict[str, int] = {}
+    waiter = threading.Thread(target=lambda: observed.update(tally.get), daemon=True)
+    waiter.start()
+    waiter.join(_TALLY_PATIENCE_SECONDS)
+    return observed["rows"] if observed else written.read(spark).count()
+
+
 @contextmanager
 def _reading(warehouse: Warehouse, origin: DataFrame | StagedFiles) -> Iterator[DataFrame]:
     """The origin's rows. If they are staged files, a failure to read them is told from one to write."""

@@ -1,6 +1,7 @@
 """The stages of a cross-location copy, run as separate jobs."""
 
 import shutil
+import threading
 
 import pytest
 from pyspark import TaskContext
@@ -64,6 +65,14 @@ def test_an_export_is_checked_against_its_target(warehouse, arrived):
         load_staged(warehouse, arrived.folder, on_top)
 
 
+def test_a_count_that_spark_never_reports_is_taken_from_the_files(warehouse, tmp_path, monkeypatch):
+    test_is_over = threading.Event()
+    monkeypatch.setattr("pyspark.sql.Observation.get", property(lambda _: test_is_over.wait() and {}))
+    monkeypatch.setattr("tableferry.operators.staging._TALLY_PATIENCE_SECONDS", 0.1)
+    assert stage(warehouse, warehouse.spark.range(7), str(tmp_path / "staged")).row_count == 7
+    test_is_over.set()
+
+
 def test_tasks_that_die_halfway_neither_lose_nor_double_rows(warehouse, tmp_path):
     def die_on_first_attempt(batches):
         for number, batch in enumerate(batches):
