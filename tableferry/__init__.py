@@ -9,6 +9,7 @@ from tableferry.operators.copying import (
     load_staged,
     transfer_export,
 )
+from tableferry.operators.repair import repair_table
 from tableferry.operators.report import Progress, RunReport
 from tableferry.operators.runs import resume_run, run_manifest
 from tableferry.plans.manifest import CopyOptions, Entry, Manifest
@@ -36,6 +37,7 @@ __all__ = [
     "fan_out",
     "load_staged",
     "plan_run",
+    "repair_table",
     "replicate",
     "resume_run",
     "run_manifest",

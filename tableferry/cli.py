@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from typing import TextIO
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tableferry.audit.datasets import EQUAL, audit_dataset
 from tableferry.errors import Refused, RunFailed
 from tableferry.functions.threads import DEFAULT_PARALLELISM
+from tableferry.operators.repair import repair_table
 from tableferry.operators.report import REPORT_COLUMNS, Progress, RunReport
 from tableferry.operators.runs import resume_run, run_manifest
 from tableferry.plans.manifest import read_yaml
@@ -76,6 +77,11 @@ def _audit(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
     return EXIT_OK if all(line.verdict == EQUAL for line in lines) else EXIT_FAILED
 
 
+def _repair(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
+    _print_report(repair_table(warehouse, args.source, args.target, run_id=args.run_id), out)
+    return EXIT_OK
+
+
 def _replicate(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
     def print_load(progress: Progress) -> None:
         if progress.step == "loaded":
@@ -90,28 +96,34 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    run = commands.add_parser("run", help="make the copies that a manifest lists")
-    run.add_argument("--run-id", help="a name for the run; naming an earlier run restarts it")
-    resume = commands.add_parser("resume", help="finish a stopped or failed run")
+    def add_command(name: str, action: Callable[..., int], purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.add_argument("--warehouse", required=True, type=_location, help="the warehouse's YAML settings")
+        command.set_defaults(command=action)
+        return command
+
+    plan = add_command("plan", _plan, "check a manifest and list its copies without making them")
+    run = add_command("run", _run, "make the copies that a manifest lists")
+    resume = add_command("resume", _resume, "finish a stopped or failed run")
+    audit = add_command("audit", _audit, "compare two datasets table by table")
+    repair = add_command("repair", _repair, "copy only the partitions in which a replica differs from its source")
+    stream = add_command("replicate", _replicate, "append what arrives in a growing table to its replicas")
+
+    for command in (plan, run):
+        command.add_argument("manifest", type=_location, help="the manifest's YAML file")
+    for command in (run, repair):
+        command.add_argument("--run-id", help="a name for the run; naming an earlier run restarts it")
+    for command in (run, resume):
+        command.add_argument("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="copies under way at once")
+    for command, form in ((audit, "project:dataset"), (repair, "project:dataset.table")):
+        command.add_argument("source", help=form)
+        command.add_argument("target", help=form)
     resume.add_argument("run_id")
-    plan = commands.add_parser("plan", help="check a manifest and list its copies without making them")
-    audit = commands.add_parser("audit", help="compare two datasets table by table")
-    audit.add_argument("source", help="project:dataset")
-    audit.add_argument("target", help="project:dataset")
-    stream = commands.add_parser("replicate", help="append what arrives in a growing table to its replicas")
     stream.add_argument("source", help="project:dataset.table")
     stream.add_argument("targets", nargs="+", metavar="target", help="project:dataset.table")
     stream.add_argument("--stream-id", required=True, help="the name under which progress is kept")
     stream.add_argument("--interval", help='keep running, such as every "5 minutes"; by default, catch up and end')
     stream.add_argument("--declared", action="store_true", help="never create a target")
-
-    for command in (run, plan):
-        command.add_argument("manifest", type=_location, help="the manifest's YAML file")
-    for command in (run, resume):
-        command.add_argument("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="copies under way at once")
-    for command, action in ((run, _run), (resume, _resume), (plan, _plan), (audit, _audit), (stream, _replicate)):
-        command.add_argument("--warehouse", required=True, type=_location, help="the warehouse's YAML settings")
-        command.set_defaults(command=action)
     return parser
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -43,22 +44,19 @@ class SharedExports:
             export = _Export(f"{areas[copy.source_location]}/{token}_{copy.number}")
             self._exports.setdefault(_state_read(copy), export).users.add(copy.number)
 
-    def obtain(self, copy: TableCopy) -> StagedFiles:
-        """The copy's export. One that is complete, even from before a restart, is used as it is."""
+    def obtain(self, copy: TableCopy, read: Callable[[], DataFrame]) -> StagedFiles:
+        """The copy's export. The source is read only if there is no complete one, even from before a restart."""
         export = self._exports[_state_read(copy)]
         with export.lock:
             if export.failure is not None:
                 raise export.failure
             try:
-                return find_staged(self._warehouse.files, export.folder) or self._write(copy, export.folder)
+                complete = find_staged(self._warehouse.files, export.folder)
+                return complete or stage(self._warehouse, read(), export.folder)
             except Exception as error:
                 export.failure = error
                 raise
 
-    def _write(self, copy: TableCopy, folder: str) -> StagedFiles:
-        rows = read_source(self._warehouse, copy.source, live=copy.options.live_source)
-        return stage(self._warehouse, rows, folder)
-
     def release(self, copy: TableCopy) -> None:
         """The copy has finished. The export goes with its last user."""
         export = self._exports[_state_read(copy)]

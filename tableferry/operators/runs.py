@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial
 
 from tableferry.errors import Refused, RowRejected, RunFailed, StagingDamaged, StagingUnreadable
 from tableferry.functions.threads import DEFAULT_PARALLELISM, map_parallel
@@ -117,11 +118,12 @@ class _Run:
 
     def _stage(self, copy: TableCopy, delivery: Delivery) -> None:
         self._turns.wait(copy.number, through=copy.source_written_by if copy.options.composite else copy.number - 1)
+        read = partial(read_source, self._warehouse, copy.source, live=copy.options.live_source)
         if copy.staged:
-            origin = self._exports.obtain(copy)
+            origin = self._exports.obtain(copy, read)
             Progress("exported", copy, origin.row_count, origin).announce(self._on_progress)
         else:
-            origin = read_source(self._warehouse, copy.source, live=copy.options.live_source)
+            origin = read()
         self._turns.wait(copy.number, through=copy.target_defined_by)
         prepared = delivery.prepare(origin)
         Progress("prepared", copy, prepared.row_count, prepared).announce(self._on_progress)

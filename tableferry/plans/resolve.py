@@ -75,6 +75,15 @@ def plan_run(warehouse: Warehouse, manifest: Manifest | Mapping | str) -> RunPla
     return RunPlan(manifest.project, forecast.new_datasets, tuple(forecast.copies))
 
 
+def plan_tables(warehouse: Warehouse, manifest: Manifest) -> RunPlan:
+    """``plan_run`` for jobs in which each source must be one table, and neither a dataset nor a view."""
+    for entry in manifest.entries:
+        source = warehouse.describe(entry.source)
+        if source is not None and source.is_view:
+            raise Refused("source_is_view", f"{entry.source} is a view, not a table")
+    return plan_run(warehouse, manifest)
+
+
 class _Forecast:
     """The catalog as it will be after the entries added so far. Each object is looked up only once."""
 

@@ -22,14 +22,13 @@ from tableferry.sources import names
 from tableferry.sources.definitions import Layout, TableDefinition
 from tableferry.sources.files import Files, has_token
 from tableferry.sources.folders import shared_folder
+from tableferry.sources.partitions import PartitionValues, clause_batches, partition_clause, values_of_folder
 
 # A copy must fail on a bad file, even in a session that is set up to skip such files.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 _SESSION_CATALOG = "spark_catalog"
 _LOCATION_PROPERTY = "region"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITIONS_PER_STATEMENT = 500
 
 
 @dataclass(frozen=True)
@@ -241,10 +240,12 @@ class Warehouse:
 
     def add_partitions(self, table: str, partitions: Iterable[str]) -> None:
         """Register partitions, given as relative folders such as ``year=2024/month=1``."""
-        clauses = [_partition_clause(partition) for partition in partitions]
-        for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
-            batch = " ".join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
-            self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD IF NOT EXISTS {batch}")
+        for batch in clause_batches(map(values_of_folder, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD IF NOT EXISTS {' '.join(batch)}")
+
+    def drop_partitions(self, table: str, partitions: Iterable[PartitionValues]) -> None:
+        for batch in clause_batches(partitions):
+            self.spark.sql(f"ALTER TABLE {self.identifier(table)} DROP IF EXISTS {', '.join(batch)}")
 
     def list_partitions(self, table: str) -> set[str]:
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()}
@@ -259,14 +260,6 @@ class Warehouse:
         known = sorted(self.list_partitions(table).intersection(partitions)) if partitions else []
 
         def folder(partition: str) -> str:
-            return self._details(f"{identifier} {_partition_clause(partition)}")["location"]
+            return self._details(f"{identifier} {partition_clause(values_of_folder(partition))}")["location"]
 
         return dict(zip(known, map_parallel(self.spark, folder, known)))
-
-
-def _partition_clause(partition: str) -> str:
-    values = []
-    for level in partition.split("/"):
-        column, _, value = map(unquote, level.partition("="))
-        values.append(f"{quote_name(column)} = {'NULL' if value == _NULL_PARTITION else quote_text(value)}")
-    return f"PARTITION ({', '.join(values)})"

@@ -13,14 +13,13 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.errors import Refused
 from tableferry.functions.threads import DEFAULT_PARALLELISM, map_parallel
 from tableferry.operators.delivery import Delivery
 from tableferry.operators.destinations import Destinations
 from tableferry.operators.journal import Steps, open_journal
 from tableferry.operators.report import Listener, Progress
 from tableferry.plans.manifest import APPEND, CopyOptions, Entry, Manifest
-from tableferry.plans.resolve import RunPlan, TableCopy, plan_run
+from tableferry.plans.resolve import RunPlan, TableCopy, plan_tables
 from tableferry.plans.targets import definition_after
 from tableferry.sources import names
 from tableferry.sources.warehouse import STRICT_READ, Warehouse
@@ -50,11 +49,8 @@ def replicate(
     options = CopyOptions(APPEND, detect_schema)
     entries = tuple(Entry(source, target, options) for target in targets)
     manifest = Manifest(names.project_of(next(iter(targets), source)), entries)
-    origin = warehouse.describe(source)
-    if origin is not None and origin.is_view:
-        raise Refused("source_is_view", f"{source} is a view and cannot be replicated")
     request = {"stream": asdict(manifest)}
-    journal = open_journal(warehouse, stream_id, request, lambda: plan_run(warehouse, manifest).to_record())
+    journal = open_journal(warehouse, stream_id, request, lambda: plan_tables(warehouse, manifest).to_record())
     plan = RunPlan.from_record(journal.plan)
     destinations = Destinations(warehouse, plan)
 

@@ -22,6 +22,7 @@ CATALOG_CHANGES = (
     "drop_table",
     "overwrite",
     "add_partitions",
+    "drop_partitions",
 )
 
 
