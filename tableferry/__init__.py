@@ -11,7 +11,7 @@ from tableferry.operators.copying import (
 )
 from tableferry.operators.repair import repair_table
 from tableferry.operators.report import Progress, RunReport
-from tableferry.operators.runs import resume_run, run_manifest
+from tableferry.operators.runs import resume_run, run_manifest, run_status
 from tableferry.plans.manifest import CopyOptions, Entry, Manifest
 from tableferry.plans.resolve import plan_run
 from tableferry.sources.definitions import Layout
@@ -41,5 +41,6 @@ __all__ = [
     "replicate",
     "resume_run",
     "run_manifest",
+    "run_status",
     "transfer_export",
 ]

@@ -16,7 +16,7 @@ from tableferry.errors import Refused, RunFailed
 from tableferry.functions.threads import DEFAULT_PARALLELISM
 from tableferry.operators.repair import repair_table
 from tableferry.operators.report import REPORT_COLUMNS, Progress, RunReport
-from tableferry.operators.runs import resume_run, run_manifest
+from tableferry.operators.runs import resume_run, run_manifest, run_status
 from tableferry.plans.manifest import read_yaml
 from tableferry.plans.resolve import plan_run
 from tableferry.sources.files import Files
@@ -62,6 +62,11 @@ def _resume(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
     return EXIT_OK
 
 
+def _status(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
+    _print_report(run_status(warehouse, args.run_id), out)
+    return EXIT_OK
+
+
 def _plan(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> int:
     plan = plan_run(warehouse, args.manifest)
     for dataset, location in plan.new_datasets.items():
@@ -105,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     plan = add_command("plan", _plan, "check a manifest and list its copies without making them")
     run = add_command("run", _run, "make the copies that a manifest lists")
     resume = add_command("resume", _resume, "finish a stopped or failed run")
+    status = add_command("status", _status, "list which copies of a run have finished")
     audit = add_command("audit", _audit, "compare two datasets table by table")
     repair = add_command("repair", _repair, "copy only the partitions in which a replica differs from its source")
     stream = add_command("replicate", _replicate, "append what arrives in a growing table to its replicas")
@@ -118,7 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     for command, form in ((audit, "project:dataset"), (repair, "project:dataset.table")):
         command.add_argument("source", help=form)
         command.add_argument("target", help=form)
-    resume.add_argument("run_id")
+    for command in (resume, status):
+        command.add_argument("run_id")
     stream.add_argument("source", help="project:dataset.table")
     stream.add_argument("targets", nargs="+", metavar="target", help="project:dataset.table")
     stream.add_argument("--stream-id", required=True, help="the name under which progress is kept")

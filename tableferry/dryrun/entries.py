@@ -92,8 +92,9 @@ def table_copies(entries: DataFrame, tables: DataFrame) -> DataFrame:
     )
     named_directly = F.col("source_spec") == F.col("table_spec")
     target = F.when(named_directly, F.col("target_spec")).otherwise(F.concat_ws(".", "target_spec", "table_name"))
+    # Never a broadcast: Spark sizes both sides as if nothing had been exploded, and lanes need the shuffle.
     return (
-        wanted.join(offered, ["source_spec", "lane"])
+        wanted.join(offered.hint("merge"), ["source_spec", "lane"])
         .withColumn("target_table", target)
         .withColumnRenamed("table_spec", "source_table")
         .drop("lane")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,3 +35,15 @@ def map_parallel(
     inheritances = [inheritable_thread_target(spark)(lambda: None) for _ in range(thread_count)]
     with ThreadPoolExecutor(thread_count, initializer=lambda: inheritances.pop()()) as pool:
         return list(pool.map(work, items))
+
+
+@contextmanager
+def describing_jobs(spark: SparkSession, description: str) -> Iterator[None]:
+    """Label the Spark jobs of this thread, so that they can be told from those running beside them."""
+    context = spark.sparkContext
+    before = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    try:
+        yield
+    finally:
+        context.setJobDescription(before)

@@ -17,6 +17,12 @@ from tableferry.sources.files import same_file_system
 from tableferry.sources.warehouse import Dataset, Warehouse
 
 
+def rows_loaded(steps: Steps) -> int | None:
+    """The number of rows that a delivery has loaded, or None if it has not finished."""
+    loaded = steps.recall("loaded")
+    return loaded and loaded["rows"]
+
+
 class Delivery:
     """The last leg of a copy. Its progress is in ``steps``, so a new object takes up a stopped delivery.
 
@@ -65,18 +71,18 @@ class Delivery:
 
     def load(self) -> int:
         """Put the prepared rows in the target, unless that is done already, and return their number."""
-        loaded = self._steps.recall("loaded")
-        if loaded is None:
+        row_count = rows_loaded(self._steps)
+        if row_count is None:
             staged, definition = self._commit_to_load()
             load = Load(self._warehouse, staged, self._target, definition, self._renames(definition), self._steps)
             if self._options.truncates:
                 load.replace()
             else:
                 load.append()
-            loaded = {"rows": staged.row_count}
-            self._steps.record("loaded", **loaded)
+            row_count = staged.row_count
+            self._steps.record("loaded", rows=row_count)
         self._discard()
-        return loaded["rows"]
+        return row_count
 
     def _prepared_earlier(self, wanted: TableDefinition) -> StagedFiles | None:
         files = self._warehouse.files

@@ -12,8 +12,8 @@ from dataclasses import asdict
 from functools import partial
 
 from tableferry.errors import Refused, RowRejected, RunFailed, StagingDamaged, StagingUnreadable
-from tableferry.functions.threads import DEFAULT_PARALLELISM, map_parallel
-from tableferry.operators.delivery import Delivery
+from tableferry.functions.threads import DEFAULT_PARALLELISM, describing_jobs, map_parallel
+from tableferry.operators.delivery import Delivery, rows_loaded
 from tableferry.operators.destinations import Destinations
 from tableferry.operators.exports import SharedExports, read_source
 from tableferry.operators.journal import Journal, find_journal, open_journal
@@ -54,10 +54,23 @@ def resume_run(
     on_progress: Listener | None = None,
 ) -> RunReport:
     """Finish a stopped or failed run from its journal alone. Resuming a finished run changes nothing."""
+    return _execute(warehouse, _journal_of(warehouse, run_id), parallelism, on_progress)
+
+
+def run_status(warehouse: Warehouse, run_id: str) -> RunReport:
+    """Which copies of a run have finished so far, whether it is still going, was stopped or has ended."""
+    journal = _journal_of(warehouse, run_id)
+    copies = RunPlan.from_record(journal.plan).copies
+    counts = map_parallel(warehouse.spark, lambda copy: rows_loaded(journal.steps(copy.number)), copies)
+    rows_written = {copy.number: count for copy, count in zip(copies, counts) if count is not None}
+    return RunReport.compile(run_id, copies, rows_written)
+
+
+def _journal_of(warehouse: Warehouse, run_id: str) -> Journal:
     journal = find_journal(warehouse, run_id)
     if journal is None or "manifest" not in journal.request:
         raise Refused("unknown_run", f"there is no manifest run {run_id} in {warehouse.state_dir}")
-    return _execute(warehouse, journal, parallelism, on_progress)
+    return journal
 
 
 def _execute(warehouse: Warehouse, journal: Journal, parallelism: int, on_progress: Listener | None) -> RunReport:
@@ -95,7 +108,8 @@ class _Run:
     def _attempt(self, copy: TableCopy) -> None:
         try:
             if not copy.skipped:
-                self._copy(copy)
+                with describing_jobs(self._warehouse.spark, f"copy {copy.source} to {copy.target}"):
+                    self._copy(copy)
         except Halted:
             log.info("copy %d is not run, because an earlier copy failed", copy.number)
         except BaseException as error:

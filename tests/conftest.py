@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tableferry.sources.files import Files, parent_of
 from tests.helpers import make_warehouse
 
 
@@ -31,6 +32,18 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(autouse=True)
+def cluster_rename_rules(monkeypatch):
+    """A local rename overwrites its destination and makes missing folders. On HDFS it does neither."""
+    rename = Files.rename
+
+    def strict_rename(files, source, destination):
+        assert files.exists(parent_of(destination)) and not files.exists(destination), destination
+        rename(files, source, destination)
+
+    monkeypatch.setattr(Files, "rename", strict_rename)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """Has the empty datasets ``acme:src`` and ``acme:near`` in us, and ``acme:far`` in eu."""

@@ -25,6 +25,12 @@ REPORTS = {
 every_report = pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+}
 
 
 def write_listings(folder, data_dir, manifests=(), tables=(), datasets=()):
@@ -205,12 +211,22 @@ def test_a_large_dataset_that_many_entries_read_is_expanded_by_many_tasks(spark)
     tables = spark.range(3000).selectExpr(
         "'p:hot' AS dataset_spec", "string(id) AS table_name", "'p:hot.' || id AS table_spec"
     )
-    with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         per_task = [row[1] for row in table_copies(entries, tables).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 300 * 3000
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_a_popular_source_is_split_over_tasks(spark):
+    source = "if(id % 2 = 0, 'p:d0', 'p:d' || id) AS source_spec"
+    entries = spark.range(40_000, numPartitions=8).selectExpr("id AS manifest_id", source, "'p:t' AS target_spec")
+    tables = spark.range(1).selectExpr("'p:d' || id AS dataset_spec", "'t' AS table_name", "'p:d0.t' AS table_spec")
+    with session_settings(spark, SMALL_TASKS):
+        result = table_copies(entries, tables)
+        assert len(result.collect()) == 20_000
+        assert "skew=true" in plan_of(result)
+
+
 def test_a_popular_target_dataset_is_split_over_tasks(spark, data_dir):
     template = spark.read.parquet(f"{data_dir}/copy_manifests.parquet").schema
     target = "if(id % 2 = 0, 'p:hot', 'p:d' || id)"
@@ -218,13 +234,7 @@ def test_a_popular_target_dataset_is_split_over_tasks(spark, data_dir):
         "id AS manifest_id", f"array(named_struct('target_spec', {target})) AS copies"
     )
     datasets = spark.range(100).selectExpr("'p:d' || id AS dataset_spec", "'EU' AS dataset_location")
-    small_tasks = {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    }
-    with session_settings(spark, NO_BROADCAST | small_tasks):
+    with session_settings(spark, NO_BROADCAST | SMALL_TASKS):
         result = locations.check_locations(manifests.to(template), datasets)
         assert len(result.collect()) == 40_000
         assert "skew=true" in plan_of(result)
