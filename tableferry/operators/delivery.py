@@ -59,14 +59,14 @@ class Delivery:
         """False once loading has begun. From then on only the prepared files may finish the job."""
         return not self._steps.done("loading")
 
-    def prepare(self, origin: DataFrame | StagedFiles) -> StagedFiles:
+    def prepare(self, origin: DataFrame | StagedFiles, *, grouped: bool = False) -> StagedFiles:
         """Write the rows in the target's schema and layout, checking them, unless that is done already.
 
         For an export in another location this is the transfer, the only time that its rows cross over.
         """
         schema = origin.schema if isinstance(origin, DataFrame) else origin.definition.schema
         wanted = self._file_definition(self._target_definition(schema))
-        self._prepared = self._prepared_earlier(wanted) or self._write(origin, wanted)
+        self._prepared = self._prepared_earlier(wanted) or self._write(origin, wanted, grouped)
         return self._prepared
 
     def load(self) -> int:
@@ -92,10 +92,10 @@ class Delivery:
             return None
         return staged
 
-    def _write(self, origin: DataFrame | StagedFiles, wanted: TableDefinition) -> StagedFiles:
+    def _write(self, origin: DataFrame | StagedFiles, wanted: TableDefinition, grouped: bool) -> StagedFiles:
         working_table = f"{names.dataset_of(self._target)}.{self._steps.tag}_buckets"
         try:
-            return stage(self._warehouse, origin, self._folder, wanted, working_table)
+            return stage(self._warehouse, origin, self._folder, wanted, grouped=grouped, working_table=working_table)
         except Exception:
             self._discard()
             raise

@@ -53,7 +53,7 @@ def repair_table(warehouse: Warehouse, source: str, target: str, *, run_id: str
     refill = replace(copy, options=CopyOptions(APPEND, detect_schema=False))
     delivery = Destinations(warehouse, plan).delivery(refill, journal.steps(copy.number))
     if delivery.needs_rows:
-        delivery.prepare(exports.obtain(copy, read_stale) if copy.staged else read_stale())
+        delivery.prepare(exports.obtain(copy, read_stale) if copy.staged else read_stale(), grouped=copy.grouped)
         warehouse.drop_partitions(target, stale)
     row_count = delivery.load()
     if copy.staged:

@@ -139,7 +139,7 @@ class _Run:
         else:
             origin = read()
         self._turns.wait(copy.number, through=copy.target_defined_by)
-        prepared = delivery.prepare(origin)
+        prepared = delivery.prepare(origin, grouped=copy.grouped)
         Progress("prepared", copy, prepared.row_count, prepared).announce(self._on_progress)
 
     def _raise_first_failure(self) -> None:

@@ -98,19 +98,23 @@ def stage(
     origin: DataFrame | StagedFiles,
     folder: str,
     definition: TableDefinition | None = None,
+    *,
+    grouped: bool = False,
     working_table: str | None = None,
 ) -> StagedFiles:
     """Write rows to ``folder`` as the files of a table with this definition, then write the receipt.
 
     Without a definition the rows keep their detected schema. Each attempt writes a subfolder of its own,
-    so what a broken attempt left behind is never read. Spark writes buckets only through the catalog;
-    ``working_table`` is a name that may be used for that.
+    so what a broken attempt left behind is never read. Rows that come ``grouped`` for the layout are not
+    shuffled. Spark writes buckets only through the catalog; ``working_table`` is a name to use for that.
     """
     attempt = f"rows-{uuid.uuid4().hex[:12]}"
     rows_folder = f"{folder}/{attempt}"
     with _reading(warehouse, origin) as rows, naming_rejected_field():
         definition = definition or travel_definition(detect(rows.schema))
-        shaped = arrange(conform(rows, definition.schema, definition.layout.partition_by), definition.layout)
+        shaped = conform(rows, definition.schema, definition.layout.partition_by)
+        if not grouped:
+            shaped = arrange(shaped, definition.layout)
         tally = Observation()
         writer = file_writer(shaped.observe(tally, F.count(F.lit(1)).alias("rows")), definition)
         if definition.layout.bucket_by:

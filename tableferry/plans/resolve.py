@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from tableferry.errors import Refused
 from tableferry.functions.threads import map_parallel
 from tableferry.plans.manifest import CopyOptions, Entry, Manifest, as_manifest, blaming_entry
 from tableferry.plans.storage import StorageClaims
-from tableferry.plans.targets import check_session, definition_after
+from tableferry.plans.targets import already_grouped, check_session, definition_after
 from tableferry.sources import names
 from tableferry.sources.definitions import TableDefinition
 from tableferry.sources.warehouse import Dataset, Warehouse
@@ -26,6 +26,7 @@ class TableCopy:
 
     ``source_written_by`` is the last earlier copy that loads the source, and ``target_defined_by`` the
     last that creates or replaces the target; 0 means none does. A copy of a view is ``skipped``.
+    ``grouped`` says that the source's files are already split the way the target's will be.
     """
 
     number: int
@@ -38,6 +39,7 @@ class TableCopy:
     skipped: bool = False
     source_written_by: int = 0
     target_defined_by: int = 0
+    grouped: bool = False
 
     @property
     def staged(self) -> bool:
@@ -127,6 +129,7 @@ class _Forecast:
             if not copy.skipped:
                 self._check_route(copy, definition)
                 self._apply(copy, definition, destination)
+                copy = replace(copy, grouped=already_grouped(definition, self._tables[names.canonical(target)]))
             self.copies.append(copy)
 
     def _dataset(self, dataset: str) -> Dataset | None:

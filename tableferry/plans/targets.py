@@ -42,6 +42,22 @@ def definition_after(
     return current
 
 
+def already_grouped(source: TableDefinition, target: TableDefinition) -> bool:
+    """Whether each of the source's files holds rows of just one of the target's partitions and buckets.
+
+    Such rows need no shuffle: written as they come, they give about as many files as the source has.
+    """
+    have, want = source.layout, target.layout
+
+    def bucketing(table: TableDefinition) -> tuple:
+        keys = [(name.lower(), table.schema[name].dataType) for name in table.layout.bucket_by]
+        return keys, table.layout.buckets
+
+    same_partitions = set(map(str.lower, want.partition_by)) <= set(map(str.lower, have.partition_by))
+    same_buckets = not want.bucket_by or bucketing(source) == bucketing(target)
+    return source.is_file_table and same_partitions and same_buckets and not want.cluster_by
+
+
 def check_session(spark: SparkSession, schema: StructType) -> None:
     """Refuse a session that is set up to write this schema's times without their microseconds."""
     setting = "spark.sql.parquet.outputTimestampType"

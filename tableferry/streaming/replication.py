@@ -86,7 +86,7 @@ def _deliver_once(delivery: Delivery, rows: DataFrame, copy: TableCopy, on_progr
     """A batch is a fixed list of the source's files, so it goes to the import area without an export."""
     replayed = delivery.finished
     if delivery.needs_rows:
-        prepared = delivery.prepare(rows)
+        prepared = delivery.prepare(rows, grouped=copy.grouped)
         Progress("prepared", copy, prepared.row_count, prepared).announce(on_progress)
     row_count = delivery.load()
     if not replayed:

@@ -123,6 +123,20 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def recording_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards the list has the number of stages of each job that ran in the caller's job group."""
+    context, group, stages_per_job = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages_per_job
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages_per_job += [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+
+
 @contextlib.contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

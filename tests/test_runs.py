@@ -15,7 +15,7 @@ from tableferry import (
     run_manifest,
 )
 from tableferry.functions.threads import map_parallel
-from tests.helpers import leftovers, listed_tables, local, make_table, manifest_of, reopen, rows_of
+from tests.helpers import leftovers, listed_tables, local, make_table, manifest_of, recording_jobs, reopen, rows_of
 
 APPEND = {"writeDisposition": "append"}
 IN_EU = {"targetDatasetLocation": "EU"}
@@ -210,11 +210,6 @@ def test_a_target_redefined_during_staging_is_not_loaded(warehouse, sources):
 
 
 def test_the_copies_of_a_run_stay_in_the_callers_job_group_and_take_two_jobs_each(warehouse, sources):
-    context, group = warehouse.spark.sparkContext, warehouse.namespace_prefix
-    context.setJobGroup(group, "a dataset copy")
-    try:
+    with recording_jobs(warehouse.spark) as stages_per_job:
         copy_dataset(warehouse, "acme:src", "acme:far")
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    tracker = context.statusTracker()
-    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)] == [1] * 6
+    assert stages_per_job == [1] * 6

@@ -18,6 +18,7 @@ from tests.helpers import (
     make_table,
     manifest_of,
     plan_of,
+    recording_jobs,
     rows_of,
     session_settings,
 )
@@ -129,6 +130,39 @@ def test_a_hot_key_is_written_by_several_tasks_and_a_rare_key_by_one(warehouse,
     assert sorted(files_per_key.values())[len(files_per_key) // 2] == 1
 
 
+@pytest.mark.parametrize("target", ["acme:near.t", "acme:far.t"], ids=["direct", "staged"])
+@pytest.mark.parametrize(
+    "ddl, layout, shuffles",
+    [
+        ("id bigint, PART string", Layout(partition_by=("PART",)), 0),
+        ("id int, part string", Layout(partition_by=("part",), bucket_by=("id",), buckets=4), 0),
+        ("id bigint, part string", Layout(bucket_by=("id",), buckets=4), 1),
+        ("id int, part string", Layout(bucket_by=("id",), buckets=3), 1),
+    ],
+    ids=["same partitions", "same buckets", "wider bucket key", "other buckets"],
+)
+def test_a_source_that_is_laid_out_like_its_target_is_not_shuffled(warehouse, target, ddl, layout, shuffles):
+    values = ", ".join(f"({number}, 'p{number % 3}')" for number in range(60))
+    source_layout = Layout(partition_by=("part",), bucket_by=("id",), buckets=4)
+    source = make_table(warehouse, "acme:src.t", "id int, part string", values, source_layout)
+    make_table(warehouse, target, ddl, layout=layout)
+    with recording_jobs(warehouse.spark) as stages_per_job:
+        copy_table(warehouse, source, target, detect_schema=False)
+    assert stages_per_job.count(2) == shuffles
+    assert len(warehouse.scan(target).inputFiles()) <= len(warehouse.scan(source).inputFiles())
+    assert bag(warehouse.scan(target)) == bag(warehouse.scan(source))
+    assert warehouse.scan(target).where("id = 7").collect() == [(7, "p1")]
+
+
+def test_a_hot_bucket_of_the_source_is_not_read_by_a_single_task(warehouse):
+    rows = warehouse.spark.range(80, numPartitions=8).selectExpr("id", "'hot' AS part")
+    rows.write.bucketBy(2, "part").saveAsTable(warehouse.identifier("acme:src.t"))
+    target = make_table(warehouse, "acme:near.t", "id bigint, part string", layout=Layout((), ("part",), 2))
+    with session_settings(warehouse.spark, {"spark.sql.files.minPartitionNum": 8}):
+        copy_table(warehouse, "acme:src.t", target)
+    assert len(warehouse.scan(target).inputFiles()) >= 4
+
+
 def test_buckets_survive_a_truncate_and_an_append_and_hold_the_right_rows(warehouse):
     source = skewed_source(warehouse)
     layout = Layout(bucket_by=("part",), buckets=4, sort_by=("id",))
