@@ -38,7 +38,9 @@ def scan_snapshot(warehouse: Warehouse, table: str, patience_seconds: float = 60
     definition = warehouse.describe(table)
     if definition is None or not definition.is_file_table:
         return warehouse.scan(table, refresh=True)
-    writes = {write_id(path) for path in warehouse.scan(table, refresh=True).inputFiles()}
+    # Asking for file metadata gets past a cached copy of the table, which would report no files at all.
+    visible = warehouse.scan(table, refresh=True).select("_metadata.file_name").inputFiles()
+    writes = set(map(write_id, visible))
 
     deadline, pause = time.monotonic() + patience_seconds, 0.05
     while unfinished := writes & _committing(warehouse, definition):

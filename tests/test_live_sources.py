@@ -26,6 +26,19 @@ def test_a_snapshot_does_not_see_later_appends(warehouse, layout):
     assert sorted(snapshot.collect()) == [(1, "x"), (2, "y")]
 
 
+@any_layout
+@pytest.mark.parametrize("disposition", ["truncate", "append"])
+def test_tables_that_the_session_has_cached_are_copied_and_seen_afresh(warehouse, layout, disposition):
+    source = make_table(warehouse, "acme:src.t", COLUMNS, "(1, 'x')", layout)
+    target = make_table(warehouse, "acme:far.t", COLUMNS, layout=layout)
+    for table in (source, target):
+        warehouse.spark.sql(f"CACHE TABLE {warehouse.identifier(table)}")
+        warehouse.scan(table).cache().count()
+    copy_table(warehouse, source, target, live_source=True, write_disposition=disposition)
+    assert warehouse.spark.table(warehouse.identifier(target)).collect() == [(1, "x")]
+    warehouse.spark.catalog.clearCache()
+
+
 def test_a_snapshot_takes_files_of_any_name_and_tables_without_files(warehouse):
     empty, table = make_table(warehouse, "acme:src.empty", "n int"), make_table(warehouse, "acme:src.t", "n int", "(1)")
     folder = local(warehouse.describe(table).folder)
