@@ -18,6 +18,9 @@ from tableferry.errors import RowRejected
 from tableferry.functions.quoting import quote_name
 from tableferry.functions.schemas import BOUNDED_TEXT, child_path, detect, map_fields, pair_fields
 
+# What stands for null in the name of a partition folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _REJECTION = re.compile(r"Row rejected: field <(.+?)> (.+?)\.")
 
 
@@ -29,10 +32,8 @@ def conform(rows: DataFrame, schema: T.StructType, partition_by: Sequence[str] =
     if not _passes_through(rows.schema, schema):
         rows = rows.select(_fields(lambda name: F.col(quote_name(name)), rows.schema, schema, ""))
     for name in partition_by:
-        if isinstance(detect(schema[name].dataType), T.StringType):
-            value = F.col(quote_name(name))
-            problem = "holds empty text, which a partition folder would turn into null"
-            rows = rows.withColumn(name, F.when(value == "", _reject(name, problem)).otherwise(value))
+        if isinstance(detect(schema[name].dataType), (T.StringType, T.BinaryType)):
+            rows = rows.withColumn(name, _fit_for_folder_name(name))
     return rows
 
 
@@ -52,6 +53,13 @@ def _reject(path: str, problem: str) -> Column:
     return F.raise_error(F.lit(f"Row rejected: field <{path}> {problem}."))
 
 
+def _fit_for_folder_name(name: str) -> Column:
+    value = F.col(quote_name(name))
+    text = value.cast("string")
+    problem = "holds a value, such as empty text, that the name of a partition folder would change"
+    return F.when(text.isin("", NULL_PARTITION) | ~F.is_valid_utf8(text), _reject(name, problem)).otherwise(value)
+
+
 def _passes_through(source: T.DataType, target: T.DataType) -> bool:
     undescribed = map_fields(target, lambda _, field: T.StructField(field.name, field.dataType, field.nullable))
     return undescribed == detect(source)

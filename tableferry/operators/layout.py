@@ -10,6 +10,16 @@ from tableferry.sources.definitions import Layout, TableDefinition
 
 _SPREAD_KEY = "_ferry_spread_key"
 
+# Unless a table says otherwise. By default, text formats cut times to milliseconds and CSV trims text.
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+_LOSSLESS_OPTIONS = {
+    "json": _MICROSECONDS,
+    "csv": _MICROSECONDS | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+}
+
 
 def arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     """Bring together the rows that belong in one file. A plain layout needs no shuffle and gets none.
@@ -32,9 +42,10 @@ def arrange(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def file_writer(rows: DataFrame, definition: TableDefinition) -> DataFrameWriter:
-    """A writer whose files are just those that an insert into such a table would write."""
+    """A writer whose files a table with this definition reads as its own."""
     layout = definition.layout
-    writer = rows.write.format(definition.format).options(**definition.options)
+    options = _LOSSLESS_OPTIONS.get(definition.format, {}) | definition.options
+    writer = rows.write.format(definition.format).options(**options)
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
     if layout.bucket_by:

@@ -21,6 +21,7 @@ from tableferry.functions.conform import conform, naming_rejected_field
 from tableferry.functions.quoting import quote_name
 from tableferry.functions.schemas import detect
 from tableferry.operators.layout import arrange, file_writer
+from tableferry.plans.targets import check_session
 from tableferry.sources import names
 from tableferry.sources.definitions import Layout, TableDefinition
 from tableferry.sources.files import Files, parent_of
@@ -112,6 +113,7 @@ def stage(
     rows_folder = f"{folder}/{attempt}"
     with _reading(warehouse, origin) as rows, naming_rejected_field():
         definition = definition or travel_definition(detect(rows.schema))
+        check_session(warehouse.spark, definition.schema)
         shaped = conform(rows, definition.schema, definition.layout.partition_by)
         if not grouped:
             shaped = arrange(shaped, definition.layout)

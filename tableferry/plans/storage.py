@@ -39,9 +39,13 @@ class StorageClaims:
             self._stored_within[outer].add(key)
 
     def write(self, key: str, table: TableDefinition, dataset: Dataset) -> None:
+        if table.folder is None:
+            return
         self._written.add(key)
         self.read(key, table.folder)
-        if not table.external or table.folder is None:
+        if table.is_file_table and self._warehouse.files.exists(f"{table.folder}/_spark_metadata"):
+            raise Refused("unsupported_target", f"{key} is a stream's sink and shows no files but that stream's")
+        if not table.external:
             return
         if table.folder in _lineage(dataset.folder):
             raise Refused("same_storage", f"the folder of {key} holds its whole dataset")

@@ -67,10 +67,12 @@ def check_session(spark: SparkSession, schema: StructType) -> None:
 
 def _with_schema(current: TableDefinition, schema: StructType, target: str) -> TableDefinition:
     """Replace the schema. The layout is the owner's choice and stays as long as its columns do."""
-    old_types = {path: field.dataType for path, field in walk_fields(detect(current.schema))}
-    new_types = {path: field.dataType for path, field in walk_fields(schema)}
-    intact = all(name in new_types and new_types[name] == old_types.get(name) for name in current.layout.columns)
-    layout = current.layout if intact else Layout()
+    keys = {name.replace("`", "") for name in current.layout.columns}
+
+    def key_types(of: StructType) -> dict:
+        return {path: field.dataType for path, field in walk_fields(detect(of)) if path.replace("`", "") in keys}
+
+    layout = current.layout if key_types(schema) == key_types(current.schema) else Layout()
 
     # Spark lists a file table's partition columns last.
     fields = [field for field in schema if field.name not in layout.partition_by]

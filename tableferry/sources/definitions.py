@@ -5,10 +5,10 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tableferry.functions.quoting import quote_names, quote_settings, quote_text
-from tableferry.functions.schemas import mark_required, required_paths, walk_fields
+from tableferry.functions.schemas import map_fields, mark_required, required_paths, walk_fields
 
 # File tables forget NOT NULL, so REQUIRED field paths are kept in this table property as a JSON list.
 REQUIRED_PROPERTY = "required.fields"
@@ -16,8 +16,9 @@ REQUIRED_PROPERTY = "required.fields"
 # Formats whose tables are nothing but the files in their folder.
 _FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
 
-# Spark's own markers: the property that holds CLUSTER BY, and what it shows for a hidden setting.
+# Spark's own markers: for CLUSTER BY, for a text limit, and for a setting that it hides.
 _CLUSTERING_PROPERTY = "clusteringColumns"
+_TEXT_LIMIT_NOTE = "__CHAR_VARCHAR_TYPE_STRING"
 _REDACTED = "*********(redacted)"
 
 
@@ -83,7 +84,7 @@ class TableDefinition:
         required = json.loads(properties.get(REQUIRED_PROPERTY, "[]"))
         required += [path for path, item in walk_fields(schema) if item.metadata.get("mode") == "REQUIRED"]
         return cls(
-            schema=mark_required(schema, required),
+            schema=mark_required(map_fields(schema, _without_type_note), required),
             layout=Layout(
                 partition_by=details.get("partition_columns", ()),
                 bucket_by=details.get("bucket_columns", ()),
@@ -129,3 +130,9 @@ class TableDefinition:
     def from_record(cls, record: dict) -> TableDefinition:
         parsed = {"schema": StructType.fromJson(record["schema"]), "layout": Layout(**record["layout"])}
         return cls(**(record | parsed))
+
+
+def _without_type_note(_: str, column: StructField) -> StructField:
+    """Some ways of creating a table repeat a CHAR or VARCHAR type in the column's metadata, and some do not."""
+    metadata = {key: value for key, value in column.metadata.items() if key != _TEXT_LIMIT_NOTE}
+    return StructField(column.name, column.dataType, column.nullable, metadata)

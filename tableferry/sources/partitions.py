@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
+from tableferry.functions.conform import NULL_PARTITION
 from tableferry.functions.quoting import quote_name, quote_text
 
 # Each partition column's value as text, in the table's order of these columns.
 PartitionValues = dict[str, str | None]
 
-_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
 
 
 def values_of_folder(folder: str) -> PartitionValues:
     """The values that a relative folder such as ``year=2024/month=1`` stands for."""
     levels = (map(unquote, level.split("=", 1)) for level in folder.split("/"))
-    return {column: None if value == _NULL_FOLDER_VALUE else value for column, value in levels}
+    return {column: None if value == NULL_PARTITION else value for column, value in levels}
 
 
 def values_expression(columns: Iterable[str]) -> str:

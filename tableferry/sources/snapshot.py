@@ -8,18 +8,16 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.errors import FerryError
-from tableferry.functions.quoting import quote_text
 from tableferry.sources.definitions import TableDefinition
 from tableferry.sources.warehouse import Warehouse
 
 # While a load moves files into a table, it keeps a folder there named like this plus one of the files.
 ARRIVING = "_arriving"
 
-# ``write_id`` in SQL. Spark evaluates it for every row, where a regular expression would double the cost.
-_WRITE_ID = "substring_index(substring_index(_metadata.file_name, '-', 6), '-', -4)"
 _LONGEST_PAUSE_SECONDS = 10.0
 
 
@@ -28,6 +26,12 @@ def write_id(path: str) -> str:
     return "-".join(path.rpartition("/")[2].split("-")[:6][-4:])
 
 
+def _write_id_of(rows: DataFrame) -> Column:
+    """``write_id`` in Spark. It runs for every row, where a regular expression would double a copy's cost."""
+    name = rows.metadataColumn("_metadata")["file_name"]
+    return F.substring_index(F.substring_index(name, "-", 6), "-", -4)
+
+
 def scan_snapshot(warehouse: Warehouse, table: str, patience_seconds: float = 600.0) -> DataFrame:
     """The whole of every write that had begun to show when this was called, and nothing of later ones.
 
@@ -38,9 +42,9 @@ def scan_snapshot(warehouse: Warehouse, table: str, patience_seconds: float = 60
     definition = warehouse.describe(table)
     if definition is None or not definition.is_file_table:
         return warehouse.scan(table, refresh=True)
+    at_start = warehouse.scan(table, refresh=True)
     # Asking for file metadata gets past a cached copy of the table, which would report no files at all.
-    visible = warehouse.scan(table, refresh=True).select("_metadata.file_name").inputFiles()
-    writes = set(map(write_id, visible))
+    writes = set(map(write_id, at_start.select(_write_id_of(at_start)).inputFiles()))
 
     deadline, pause = time.monotonic() + patience_seconds, 0.05
     while unfinished := writes & _committing(warehouse, definition):
@@ -49,8 +53,8 @@ def scan_snapshot(warehouse: Warehouse, table: str, patience_seconds: float = 60
         time.sleep(pause)
         pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)
 
-    wanted = ", ".join(map(quote_text, sorted(writes))) or "NULL"
-    return warehouse.scan(table, refresh=True).where(f"{_WRITE_ID} IN ({wanted})")
+    rows = warehouse.scan(table, refresh=True)
+    return rows.where(_write_id_of(rows).isin(sorted(writes)))
 
 
 def _committing(warehouse: Warehouse, table: TableDefinition) -> set[str]:

@@ -162,9 +162,10 @@ class Warehouse:
 
     def _recorded_schema(self, details: dict) -> StructType:
         """Asks the catalog itself. A DataFrame would first list all the table's files, and hide text limits."""
-        state = self.spark._jsparkSession.sessionState()
-        name = f"{quote_name(details['schema_name'])}.{quote_name(details['table_name'])}"
-        recorded = state.catalog().getTableRawMetadata(state.sqlParser().parseTableIdentifier(name)).schema()
+        name = [details["schema_name"], details["table_name"]]
+        if self.spark.conf.get("spark.sql.caseSensitive").lower() != "true":
+            name = [part.lower() for part in name]
+        recorded = self.spark._jsparkSession.sharedState().externalCatalog().getTable(*name).schema()
         return StructType.fromJson(json.loads(recorded.json()))
 
     def _details(self, subject: str) -> dict:

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
 
-from tableferry import Refused, RowRejected, RunFailed, copy_table
+from tableferry import Refused, RowRejected, RunFailed, copy_table, export_table
 from tableferry.functions.schemas import required_paths
 from tests.compare import bag
 from tests.helpers import (
@@ -209,6 +209,8 @@ def test_a_session_that_would_cut_microseconds_is_refused(warehouse):
     with session_settings(warehouse.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS"}):
         with pytest.raises(Refused, match="lossy_session"):
             copy_table(warehouse, source, "acme:far.t")
+        with pytest.raises(Refused, match="lossy_session"):
+            export_table(warehouse, source, project="acme")
 
 
 @both_routes

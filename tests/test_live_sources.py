@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tableferry import FerryError, Layout, Refused, copy_table, replicate, resume_run
 from tableferry.sources.snapshot import scan_snapshot
-from tests.helpers import Killed, insert, leftovers, local, make_table, reopen, rows_of
+from tests.helpers import Killed, elsewhere, insert, leftovers, local, make_table, reopen, rows_of
 
 COLUMNS = "n int, part string"
 BY_PART = Layout(partition_by=("part",))
@@ -32,13 +32,18 @@ def test_tables_that_the_session_has_cached_are_copied_and_seen_afresh(warehouse
     source = make_table(warehouse, "acme:src.t", COLUMNS, "(1, 'x')", layout)
     target = make_table(warehouse, "acme:far.t", COLUMNS, layout=layout)
     for table in (source, target):
-        warehouse.spark.sql(f"CACHE TABLE {warehouse.identifier(table)}")
         warehouse.scan(table).cache().count()
+    assert scan_snapshot(warehouse, source).count() == 1
     copy_table(warehouse, source, target, live_source=True, write_disposition=disposition)
     assert warehouse.spark.table(warehouse.identifier(target)).collect() == [(1, "x")]
     warehouse.spark.catalog.clearCache()
 
 
+def test_a_snapshot_is_not_misled_by_a_column_named_like_file_metadata(warehouse):
+    table = make_table(warehouse, "acme:src.t", "n int, _metadata struct<file_name: string>", "(1, struct('x'))")
+    assert scan_snapshot(warehouse, table).collect() == [(1, ("x",))]
+
+
 def test_a_snapshot_takes_files_of_any_name_and_tables_without_files(warehouse):
     empty, table = make_table(warehouse, "acme:src.empty", "n int"), make_table(warehouse, "acme:src.t", "n int", "(1)")
     folder = local(warehouse.describe(table).folder)
@@ -119,6 +124,18 @@ def test_a_stopped_stream_neither_loses_nor_repeats_rows_in_any_target(warehouse
     assert len(list(local(warehouse.state_dir).rglob("batch-*"))) == 1
 
 
+def test_a_stream_feeds_bucketed_targets_and_those_on_other_file_systems(warehouse):
+    source = make_table(warehouse, "acme:src.t", COLUMNS)
+    targets = [
+        make_table(warehouse, "acme:far.bucketed", COLUMNS, layout=Layout(bucket_by=("n",), buckets=2)),
+        make_table(warehouse, "acme:far.elsewhere", COLUMNS, folder=elsewhere()),
+    ]
+    for values in ("(1, 'x'), (2, 'y')", "(3, NULL)"):
+        insert(warehouse, source, values)
+        replicate(warehouse, source, targets, stream_id="stream").awaitTermination()
+    assert [rows_of(warehouse, target) for target in targets] == [[(1, "x"), (2, "y"), (3, None)]] * 2
+
+
 def test_a_stream_takes_a_file_however_old_it_is(warehouse):
     source = make_table(warehouse, "acme:src.t", "n int", "(1)")
     replicate(warehouse, source, ["acme:far.t"], stream_id="stream").awaitTermination()

@@ -15,7 +15,17 @@ from tableferry import (
     run_manifest,
 )
 from tableferry.functions.threads import map_parallel
-from tests.helpers import leftovers, listed_tables, local, make_table, manifest_of, recording_jobs, reopen, rows_of
+from tests.helpers import (
+    leftovers,
+    listed_tables,
+    local,
+    make_table,
+    manifest_of,
+    recording_jobs,
+    reopen,
+    rows_of,
+    session_settings,
+)
 
 APPEND = {"writeDisposition": "append"}
 IN_EU = {"targetDatasetLocation": "EU"}
@@ -39,6 +49,14 @@ def test_a_dataset_copy_takes_tables_skips_views_and_leaves_other_tables_alone(w
     assert stored == {"own": [(9,)], "t1": [(1,)], "t2": [(2,)], "t3": [(3,)]}
 
 
+def test_a_case_sensitive_session_keeps_tables_apart_that_differ_in_case(warehouse):
+    with session_settings(warehouse.spark, {"spark.sql.caseSensitive": True}):
+        make_table(warehouse, "acme:src.T", "n int", "(1)")
+        make_table(warehouse, "acme:src.t", "s string", "('x')")
+        copy_dataset(warehouse, "acme:src", "acme:far")
+        assert (rows_of(warehouse, "acme:far.T"), rows_of(warehouse, "acme:far.t")) == ([(1,)], [("x",)])
+
+
 def test_a_dataset_without_tables_makes_no_copies(warehouse):
     assert copy_dataset(warehouse, "acme:src", "acme:new", target_location="asia").outcomes == ()
     assert warehouse.location_of("acme:new") == "asia"

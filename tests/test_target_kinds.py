@@ -66,12 +66,42 @@ def test_awkward_partition_values_arrive_and_can_be_looked_up(warehouse, disposi
     assert {row.id for row in warehouse.scan(target).where("part = 'a/b' OR part IS NULL").collect()} == {0, 10}
 
 
-def test_empty_text_is_not_silently_turned_into_a_null_partition(warehouse):
-    source = make_table(warehouse, "acme:src.t", "id int, part string", "(1, '')")
-    target = make_table(warehouse, "acme:near.t", "id int, part string", "(9, 'x')", BY_PART)
-    with pytest.raises(RunFailed, match="field part holds empty text"):
+@pytest.mark.parametrize(
+    "data_type, value",
+    [("string", "''"), ("string", "'__HIVE_DEFAULT_PARTITION__'"), ("binary", "X''"), ("binary", "X'FF'")],
+)
+def test_a_value_that_no_folder_name_can_hold_is_not_silently_changed(warehouse, data_type, value):
+    source = make_table(warehouse, "acme:src.t", f"id int, part {data_type}", f"(1, {value})")
+    target = make_table(warehouse, "acme:near.t", f"id int, part {data_type}", "(9, NULL)", BY_PART)
+    with pytest.raises(RunFailed, match="field part holds a value"):
         copy_table(warehouse, source, target, detect_schema=False)
-    assert rows_of(warehouse, target) == [(9, "x")]
+    assert rows_of(warehouse, target) == [(9, None)]
+
+
+def test_text_limits_survive_repeated_truncates(warehouse):
+    source = make_table(warehouse, "acme:src.t", "code string, part string", "('abc', 'a')")
+    target = make_table(warehouse, "acme:far.t", "code varchar(3), part char(2)", "('old', 'a')", BY_PART)
+    declared = warehouse.describe(target)
+    for disposition in ("truncate", "truncate", "append"):
+        copy_table(warehouse, source, target, detect_schema=False, write_disposition=disposition)
+    assert (rows_of(warehouse, target), warehouse.describe(target)) == ([("abc", "a ")] * 2, declared)
+
+
+@pytest.mark.parametrize("text_format", ["json", "csv"])
+def test_text_formats_keep_microseconds_and_white_space(warehouse, text_format):
+    ddl, moment = "t timestamp, w timestamp_ntz, s string", "'2024-01-01 00:00:00.000001'"
+    source = make_table(warehouse, "acme:src.t", ddl, f"(TIMESTAMP {moment}, TIMESTAMP_NTZ {moment}, ' a ')")
+    warehouse.spark.sql(f"CREATE TABLE {warehouse.identifier('acme:near.t')} ({ddl}) USING {text_format}")
+    copy_table(warehouse, source, "acme:near.t")
+    assert rows_of(warehouse, "acme:near.t") == rows_of(warehouse, source)
+
+
+def test_a_table_that_shows_only_the_files_of_its_own_stream_is_refused(warehouse, tmp_path):
+    source = make_table(warehouse, "acme:src.t", "n int", "(1)")
+    stream = warehouse.spark.readStream.table(warehouse.identifier(source)).writeStream.trigger(availableNow=True)
+    stream.toTable(warehouse.identifier("acme:far.t"), checkpointLocation=str(tmp_path / "stream")).awaitTermination()
+    with pytest.raises(Refused, match="unsupported_target"):
+        copy_table(warehouse, source, "acme:far.t", write_disposition="append")
 
 
 def test_an_append_moves_nothing_if_one_partition_is_on_another_file_system(warehouse):
