@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import yaml
 
 import tableferry
-from tableferry import cli
+from tableferry import Layout, cli
+from tableferry.sources.settings import open_warehouse
 
 MANIFEST = """
 project: acme
@@ -92,6 +94,20 @@ def test_an_unreadable_manifest_is_refused(command, home, content, reason):
     assert (status, lines[-1].endswith(f"({reason})")) == (2, True)
 
 
+@pytest.mark.parametrize("settings", ["[]", "{location: {}}", "{datasets: {'acme:sales': {tables: {}}}}"])
+def test_faulty_warehouse_settings_are_refused(command, home, settings):
+    (home / "warehouse.yaml").write_text(settings)
+    status, (line,) = command("plan manifest.yaml")
+    assert (status, line.endswith("(bad_settings)")) == (2, True)
+
+
+def test_repair_reports_the_rows_it_had_to_copy(spark, command, home):
+    warehouse = open_warehouse(spark, yaml.safe_load((home / "warehouse.yaml").read_text()))
+    warehouse.declare_table("acme:nightly.orders", "note string, n bigint", Layout(partition_by=("n",)))
+    reports = [command("repair open-data:sales.orders acme:nightly.orders") for _ in range(2)]
+    assert [(status, lines[-1].split()[-1]) for status, lines in reports] == [(0, "3"), (0, "0")]
+
+
 def test_a_failed_run_reports_every_copy(command, home):
     command("plan manifest.yaml")
     # Deliberately corrupt content, made up for this test.

@@ -231,3 +231,11 @@ def test_the_copies_of_a_run_stay_in_the_callers_job_group_and_take_two_jobs_eac
     with recording_jobs(warehouse.spark) as stages_per_job:
         copy_dataset(warehouse, "acme:src", "acme:far")
     assert stages_per_job == [1] * 6
+
+
+@pytest.mark.parametrize(
+    "job, source, target", [(copy_table, "acme:src", "acme:far"), (copy_dataset, "acme:src.t", "acme:far.t")]
+)
+def test_a_table_and_a_dataset_are_not_taken_for_each_other(warehouse, job, source, target):
+    with pytest.raises(Refused, match="bad_name"):
+        job(warehouse, source, target)

@@ -1,14 +1,16 @@
 """Targets that are partitioned, clustered, external, in another format or on another file system."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
-from tableferry import Layout, Refused, RunFailed, copy_table, run_manifest
+from tableferry import CopyOptions, Layout, Refused, RunFailed, copy_table, run_manifest
 from tableferry.operators.layout import arrange
+from tableferry.plans.targets import definition_after
 from tests.compare import bag
 from tests.helpers import (
     elsewhere,
@@ -323,3 +325,11 @@ def test_a_table_that_manages_its_own_storage_is_read_and_loaded_through_its_con
     assert (rows_of(warehouse, "acme:near.t"), rows_of(warehouse, ledger)) == ([(1,), (9,)], [(1,)])
     with pytest.raises(Refused, match="hidden_settings"):
         copy_table(warehouse, source, ledger)
+
+
+def test_a_partitioned_hive_table_takes_appends_but_no_truncate(warehouse):
+    make_table(warehouse, "acme:far.t", "id int, part int", layout=BY_PART)
+    table, dataset = replace(warehouse.describe("acme:far.t"), format="hive"), warehouse.dataset("acme:far")
+    assert definition_after(table.schema, "acme:far.t", table, dataset, CopyOptions("append")) == table
+    with pytest.raises(Refused, match="unsupported_target"):
+        definition_after(table.schema, "acme:far.t", table, dataset, CopyOptions("truncate"))
