@@ -68,6 +68,8 @@ def by_source_spec(tables: DataFrame) -> DataFrame:
 def table_copies(entries: DataFrame, tables: DataFrame) -> DataFrame:
     """One row per entry and table that its source names, with ``source_table`` and ``target_table``.
 
+    ``named_directly`` is false where the entry names the table's dataset.
+
     Adaptive execution splits a join key with many input rows, but it cannot see a key that multiplies
     them. So a large dataset's tables are dealt into lanes and its entries are repeated per lane. Every key
     then yields a bounded multiple of its entries, and a popular source is again a matter of input size.
@@ -95,7 +97,7 @@ def table_copies(entries: DataFrame, tables: DataFrame) -> DataFrame:
     # Never a broadcast: Spark sizes both sides as if nothing had been exploded, and lanes need the shuffle.
     return (
         wanted.join(offered.hint("merge"), ["source_spec", "lane"])
-        .withColumn("target_table", target)
+        .withColumns({"target_table": target, "named_directly": named_directly})
         .withColumnRenamed("table_spec", "source_table")
         .drop("lane")
     )

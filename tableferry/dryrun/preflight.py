@@ -9,7 +9,8 @@ from tableferry.dryrun.entries import TABLE_COPIES_SQL, manifest_entries, table_
 from tableferry.plans.manifest import TRUNCATE
 from tableferry.sources.folders import read_table
 
-_PAIR = ["source_table", "target_table"]
+# Unique among the copies of distinct entries. Removing repeats after the joins would keep Spark from splitting them.
+_PAIR = ["source_table", "target_table", "named_directly"]
 
 
 def preflight_schemas(manifests: DataFrame, tables: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def preflight_schemas(manifests: DataFrame, tables: DataFrame) -> DataFrame:
         .when(problems > 0, "incompatible")
         .otherwise("compatible")
     )
-    return copies.join(_count_problems(pairs).distinct(), _PAIR, "left").select(
+    return copies.join(_count_problems(pairs), _PAIR, "left").select(
         "manifest_id",
         "entry_no",
         "source_table",

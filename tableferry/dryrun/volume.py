@@ -54,7 +54,8 @@ def volume_by_staging_area(manifests: DataFrame, tables: DataFrame, datasets: Da
     run = ["job_project", "manifest_id"]
     entries = _with_target_location(manifest_entries(manifests), datasets).where(F.col("job_project").isNotNull())
     routed = _with_source_location(entries.join(_source_sizes(tables), "source_spec"), datasets)
-    staged = routed.where((origin != destination) & (origin != UNKNOWN) & (destination != UNKNOWN))
+    # Without this shuffle the sums below would reuse the join's, and Spark could not split a popular dataset.
+    staged = routed.where((origin != destination) & (origin != UNKNOWN) & (destination != UNKNOWN)).repartition(*run)
     imports = staged.select(*run, destination.alias("staging_location"), "tables", "bytes")
     exports = (
         staged.select(*run, origin.alias("staging_location"), "dataset_spec", "source_spec", "tables", "bytes")

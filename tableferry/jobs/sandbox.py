@@ -13,7 +13,7 @@ from tableferry.sources.files import Files
 from tableferry.sources.folders import shared_folder, table_path
 from tableferry.sources.names import STANDARD_LOCATIONS
 from tableferry.sources.settings import register_dataset
-from tableferry.sources.warehouse import Dataset, Warehouse
+from tableferry.sources.warehouse import Warehouse
 
 
 class Sandbox(Warehouse):
@@ -35,10 +35,10 @@ class Sandbox(Warehouse):
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(self.close)
 
-    def create_dataset(self, dataset: str, location: str) -> Dataset:
-        created = super().create_dataset(dataset, location)
+    def create_dataset(self, dataset: str, location: str) -> str:
+        folder = super().create_dataset(dataset, location)
         self._own_datasets.append(dataset)
-        return created
+        return folder
 
     def close(self) -> None:
         """Drop the datasets that this sandbox created, which a metastore would keep. Mounted files stay."""

@@ -23,9 +23,9 @@ class Destinations:
         self._datasets = {}
         locations = {names.dataset_of(copy.target): copy.target_location for copy in plan.copies}
         for dataset, location in (locations | plan.new_datasets).items():
+            if dataset in plan.new_datasets and warehouse.find_dataset(dataset) is None:
+                warehouse.create_dataset(dataset, location)
             found = warehouse.find_dataset(dataset)
-            if found is None and dataset in plan.new_datasets:
-                found = warehouse.create_dataset(dataset, location)
             if found is None or found.location != location:
                 raise FerryError(f"dataset {dataset} was dropped or moved after the run was planned")
             self._datasets[dataset] = found

@@ -51,7 +51,7 @@ def register_dataset(warehouse: Warehouse, dataset: str, location: str, paths: M
     dataset's folder are registered too.
     """
     if warehouse.find_dataset(dataset) is None:
-        folder = warehouse.create_dataset(dataset, location).folder
+        folder = warehouse.create_dataset(dataset, location)
         stored = {parent_of(path) for path in warehouse.files.find(folder, "[!_.]*/[!_.]*") if not has_token(path)}
         paths = {**{name: f"{folder}/{name}" for name in stored}, **paths}
     unlisted = [name for name in paths if not warehouse.has_table(f"{dataset}.{name}")]

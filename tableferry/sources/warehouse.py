@@ -113,15 +113,15 @@ class Warehouse:
         """The recorded location, in lower case, of a dataset or of a table's dataset."""
         return self.dataset(names.dataset_of(spec)).location
 
-    def create_dataset(self, dataset: str, location: str) -> Dataset:
-        """Create a dataset whose tables are stored under its location's root."""
+    def create_dataset(self, dataset: str, location: str) -> str:
+        """Create a dataset, and return the folder under its location's root in which its tables will lie."""
         namespace = self.namespace(dataset)
         folder = f"{self.root(location)}/{namespace.replace('`', '').lower()}"
         self.spark.sql(
             f"CREATE NAMESPACE {namespace} COMMENT {quote_text(dataset)} LOCATION {quote_text(folder)} "
             f"WITH DBPROPERTIES ({quote_settings({_LOCATION_PROPERTY: location.lower()})})"
         )
-        return self.dataset(dataset)
+        return folder
 
     def list_tables(self, dataset: str) -> list[str]:
         """Bare names of the dataset's tables and views, without the working tables of runs in progress."""

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,7 +39,7 @@ def write_listings(folder, data_dir, manifests=(), tables=(), datasets=()):
     listings = {"copy_manifests": manifests, "warehouse_tables": tables, "warehouse_datasets": datasets}
     for name, records in listings.items():
         schema = pq.read_schema(f"{data_dir}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{name}.parquet", row_group_size=2000)
     return str(folder)
 
 
@@ -240,6 +241,26 @@ def test_a_popular_target_dataset_is_split_over_tasks(spark, data_dir):
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "report, join_key",
+    [(preflight.schema_preflight, "source_table"), (volume.staging_area_volume, "dataset_spec")],
+    ids=["preflight", "staging areas"],
+)
+def test_a_table_with_very_many_replicas_is_split_over_tasks(spark, data_dir, tmp_path, report, join_key):
+    targets = [f"p:d{number}.t" for number in range(20_000)]
+    manifests = [
+        {"manifest_id": number, "job_project": "p", "copies": [entry("p:hot.t", target, target_dataset_location="eu")]}
+        for number, target in enumerate(targets)
+    ]
+    tables = [listed_table(spec, "id INTEGER") for spec in ("p:hot.t", *targets)]
+    datasets = [{"dataset_spec": "p:hot", "dataset_location": "US"}]
+    folder = write_listings(tmp_path, data_dir, manifests, tables, datasets)
+    with session_settings(spark, NO_BROADCAST | SMALL_TASKS | {"spark.sql.files.maxPartitionBytes": "32k"}):
+        result = report(spark, folder)
+        result.collect()
+        assert re.search(rf"skew=true\) \[{join_key}#\d+\]", plan_of(result, "simple"))
+
+
 def test_yaml_files_become_a_listing_that_the_reports_can_read(spark, tmp_path):
     (tmp_path / "team").mkdir()
     (tmp_path / "notes.txt").write_text("not a manifest")
