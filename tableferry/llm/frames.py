@@ -77,9 +77,3 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), *map(column, rows.columns))
     share = (2 * limit + 100) / max(rows.count(), 1)
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
-
-
-def sum_vectors(rows: DataFrame, *keys: str) -> DataFrame:
-    """Add up the integer arrays in ``vector``: one row of ``position`` and ``total`` per key and component."""
-    components = rows.select(*keys, F.posexplode("vector").alias("position", "value"))
-    return components.groupBy(*keys, "position").agg(F.sum("value").alias("total"))

@@ -16,13 +16,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import Shared, map_texts, mix64, offsets_of, random_words, text_slices, unit_rows
-from tableferry.llm.frames import column, sum_vectors, valid_text, with_fields
+from tableferry.llm.batches import (
+    Shared,
+    map_texts,
+    mix64,
+    offsets_of,
+    owners_of,
+    random_words,
+    spans,
+    text_slices,
+    unit_rows,
+)
+from tableferry.llm.frames import column, valid_text, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 _GAP = ord(" ")
-_BUNDLE_ROWS = 96
+_COMMON_NGRAMS = 2048
 
 
 @dataclass(frozen=True)
@@ -79,18 +89,46 @@ class Ngrams:
         keys, counts = np.unique(self._keys[first:stop], return_counts=True)
         return keys, np.frexp(counts)[1]
 
+    def profiles(self) -> np.ndarray:
+        """Each text's bundle. The n-grams that many of the texts share are bundled by one exact matrix product."""
+        keys, weights = zip(*map(self.of, range(len(self._gaps) - 1)))
+        offsets = offsets_of(list(map(len, keys)))
+        keys, weights, owners = np.concatenate(keys), np.concatenate(weights), owners_of(offsets)
+        encoded, texts = pa.array(keys).dictionary_encode(), len(offsets) - 1
+        distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        users = np.bincount(codes)
+        common = np.argsort(-users)[: min(np.count_nonzero(users > texts // 20), _COMMON_NGRAMS)]
+        column_of = np.full(len(distinct), len(common))
+        column_of[common] = np.arange(len(common))
+        columns, matrix = column_of.take(codes), np.zeros((texts, len(common) + 1), np.float32)
+        matrix[owners, columns] = weights
+        negative = matrix[:, :-1] @ self._bind(distinct[common]).astype(np.float32)
+        profiles = (matrix[:, :-1].sum(axis=1, keepdims=True) - 2 * negative).astype(np.float64)
+        rare = np.flatnonzero(columns == len(common))
+        for profile, own in zip(profiles, np.split(rare, np.searchsorted(rare, offsets[1:]))):
+            profile += self.bundle(keys[own], weights[own])
+        return profiles
+
     def bundle(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of the n-grams' vectors. All sums are of integers, and exact."""
-        mask, weights = (1 << self._letter_bits) - 1, weights.astype(np.float32)
-        letters = [(keys >> (place * self._letter_bits)) & mask for place in range(self._space.order)]
-        negative = np.zeros(self._space.dimensions)
-        for first in range(0, len(keys), _BUNDLE_ROWS):
-            part = slice(first, first + _BUNDLE_ROWS)
-            bound = self._rotated[0].take(letters[0][part], axis=0)
-            for rotated, letter in zip(self._rotated[1:], letters[1:]):
-                bound ^= rotated.take(letter[part], axis=0)
-            negative += weights[part] @ np.unpackbits(bound, axis=1).astype(np.float32)
-        return weights.sum(dtype=np.float64) - 2 * negative
+        """The sum of the n-grams' vectors, each times its integer weight.
+
+        Eight components are added at once, as the bytes of a 64-bit word, for as long as no byte can overflow.
+        """
+        weights = weights.astype(np.int64)
+        if (heavy := weights >= 32).any():
+            return 32 * self.bundle(keys[heavy], weights[heavy] // 32) + self.bundle(keys, weights % 32)
+        negative = np.zeros(self._space.dimensions, np.int64)
+        for first, stop in spans(weights, 255):
+            words = self._bind(keys[first:stop]).view(np.uint64)
+            negative += np.einsum("i,ij->j", weights[first:stop].view(np.uint64), words).view(np.uint8)
+        return weights.sum() - 2 * negative
+
+    def _bind(self, keys: np.ndarray) -> np.ndarray:
+        """One row of bits per n-gram: the product of its letters' rotated vectors."""
+        bound = 0
+        for place, rotated in enumerate(self._rotated):
+            bound ^= rotated.take((keys >> (place * self._letter_bits)) & ((1 << self._letter_bits) - 1), axis=0)
+        return np.unpackbits(bound).reshape(len(keys), self._space.dimensions)
 
 
 @dataclass(frozen=True)
@@ -102,13 +140,13 @@ class LanguageModel:
     prototypes: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        ngrams = Ngrams(texts, self.space)
-        languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        for row in range(len(texts) if self.languages else 0):
-            keys, weights = ngrams.of(row)
-            if len(keys):
-                cosines = (self.prototypes @ unit_rows(ngrams.bundle(keys, weights)[None])[0]).round(12)
-                languages[row], scores[row] = self.languages[cosines.argmax()], cosines.max()
+        languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        if self.languages:
+            profiles = Ngrams(texts, self.space).profiles()
+            lettered = profiles.any(axis=1)
+            cosines = (unit_rows(profiles) @ self.prototypes.T).round(12)
+            languages[lettered] = np.array(self.languages, object)[cosines.argmax(axis=1)[lettered]]
+            scores = cosines.max(axis=1)
         fields = [pa.array(languages, pa.string()), pa.array(scores.clip(0, 1))]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
@@ -131,15 +169,16 @@ def fit_languages(
             for language, profiles in found.items():
                 keys, weights = map(np.concatenate, zip(*profiles))
                 keys, places = np.unique(keys, return_inverse=True)
-                totals[language] += ngrams.bundle(keys, np.bincount(places, weights)).astype(np.int64)
+                totals[language] += ngrams.bundle(keys, np.bincount(places, weights))
             _require_few(len(totals))
         if totals:
             yield pa.record_batch({"language": list(totals), "vector": list(totals.values())})
 
     examples = docs.select(column(language_column).cast("string").alias("language"), valid_text(text_column).alias("text"))
     partial = examples.dropna(subset="language").mapInArrow(bundle_by_language, "language string, vector array<long>")
-    sums = sum_vectors(partial, "language").orderBy("language", "position")
-    sums = sums.limit((MAX_LANGUAGES + 1) * space.dimensions).toArrow()
+    components = partial.select("language", F.posexplode("vector").alias("position", "value"))
+    sums = components.groupBy("language", "position").agg(F.sum("value").alias("total"))
+    sums = sums.orderBy("language", "position").limit((MAX_LANGUAGES + 1) * space.dimensions).toArrow()
     languages = sums["language"][:: space.dimensions].to_pylist()
     _require_few(len(languages))
     return LanguageModel(space, languages, unit_rows(sums["total"].to_numpy().reshape(-1, space.dimensions) * 1.0))

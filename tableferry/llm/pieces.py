@@ -44,12 +44,11 @@ class IdCache:
         self._ids: dict[str, bytes] = {}
         self._bytes = 0
 
-    def expand(self, distinct: pa.Array, codes: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``distinct[code]`` for each code, joined, and their offsets."""
+    def expand(self, strings: list[str], codes: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``strings[code]`` for each code, joined, and their offsets."""
         if self._bytes > _CACHED_BYTES:
             self._ids, self._bytes = {}, 0
         known = self._ids
-        strings = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(known.get, strings))
         missing = [index for index, ids in enumerate(found) if ids is None]
         for index, ids in zip(missing, self._encode([strings[index] for index in missing])):
@@ -75,8 +74,9 @@ class PieceCodec:
         self._ids, self._costs, self._byte_ids, surfaces = {}, {}, {}, []
         for number, entry in enumerate(proto.pieces):
             if entry.type == kinds.NORMAL:
-                self._ids[entry.piece], self._costs[entry.piece] = number, -entry.score
-                surfaces.append(entry.piece.replace(_SPACE, " ").encode())
+                piece = entry.piece.replace(_SPACE, " ")
+                self._ids[piece], self._costs[piece] = number, -entry.score
+                surfaces.append(piece.encode())
             elif entry.type == kinds.BYTE:
                 surfaces.append(bytes.fromhex(entry.piece[3:5]))
                 self._byte_ids[surfaces[-1][0]] = number
@@ -91,7 +91,7 @@ class PieceCodec:
         self._cache = IdCache(self._encode_segments)
 
     def merge(self, segment: str) -> list[int]:
-        """The ids of a text whose blanks are already escaped. Among equal scores the leftmost pair goes first."""
+        """The ids of a normalized text. Among equal scores the leftmost pair goes first."""
         cost_of, size = self._costs.get, len(segment)
         # A symbol is named by its start. ends[start] is its end, or -1 once it has been merged away.
         ends, previous = list(range(1, size + 1)), list(range(-1, size))
@@ -118,8 +118,8 @@ class PieceCodec:
         return ids
 
     def encode(self, texts: pa.Array, *, add_bos: bool = False, add_eos: bool = False) -> pa.ListArray:
-        segments, first_segments = self._cut(self._escape(texts))
-        ids, offsets = self._cache.expand(segments.dictionary, segments.indices)
+        segments, first_segments = self._cut(self._normalize(texts))
+        ids, offsets = self._cache.expand(segments.dictionary.to_numpy(zero_copy_only=False).tolist(), segments.indices)
         offsets = offsets[first_segments]
         for row in range(0, len(texts), self._check_every):
             _require_equal(ids[offsets[row] : offsets[row + 1]].tolist(), self._library.encode(texts[row].as_py()))
@@ -150,10 +150,11 @@ class PieceCodec:
         text = "".join(str(data[a:b].data, "utf-8", "replace_each_byte") for a, b in zip(cuts, cuts[1:]))
         return text[1:] if text and self._prefixed and self._opens_word[ids[controls.argmin()]] else text
 
-    def _escape(self, texts: pa.Array) -> pa.Array:
+    def _normalize(self, texts: pa.Array) -> pa.Array:
+        """The model tells no blank from its mark for one, so texts and pieces are both spelled with blanks."""
         if self._prefixed:
             texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        return pc.replace_substring(texts, " ", _SPACE)
+        return pc.replace_substring(texts, _SPACE, " ")
 
     def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All segments of all texts, and the offsets of each text among them."""

@@ -10,6 +10,7 @@ from tableferry.llm.exact_search import exact_top_k
 from tableferry.llm.frames import in_fold
 from tableferry.llm.jaccard import jaccard_join
 from tableferry.llm.language import LanguageModel, fit_languages, identify_languages
+from tableferry.llm.lm_scoring import score_texts
 from tableferry.llm.mixing import Recipe, plan_mix
 from tableferry.llm.pieces import encode_texts
 from tableferry.llm.projected_search import approximate_top_k
@@ -81,6 +82,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, quality_model(docs, data_dir)).select("doc_id", held_out, "score", "predicted")
 
 
+def attention_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that learned from all but the held-out seventh."""
+    return score_texts(read_table(spark, data_dir, "documents"), in_fold("doc_id", *LANGUAGE_MODEL_FOLD))
+
+
 def language_profiles(docs: DataFrame) -> LanguageModel:
     """The language prototypes of these documents, without the held-out fifth."""
     return fit_languages(docs.where(~in_fold("doc_id", *LANGUAGE_FOLD)))
