@@ -119,7 +119,8 @@ def _loss_spans(messages: Column) -> Column:
         start = so_far["length"] + len(START) + F.length(_header(message))
         end = start + F.length(_body(message)) + len(END)
         more = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("length"), F.when(message["trained"], more).otherwise(so_far["spans"]).alias("spans"))
+        found = F.when(message["trained"], more).otherwise(so_far["spans"])
+        return F.struct((end + 1).alias("length"), found.alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     return F.aggregate(messages, nothing, advance)["spans"]
@@ -143,10 +144,11 @@ def with_token_masks(views: DataFrame, tokenizer_path: str | None = None) -> Dat
                 yield _token_masks(dialogues[first:stop], tokenizer)
 
     function = F.arrow_udf(tokenize, "input_ids array<int>, loss_mask array<tinyint>")
-    segments = F.transform(
-        "messages", lambda m: F.struct(_header(m).alias("header"), _body(m).alias("body"), m["trained"].alias("trained"))
-    )
-    return with_fields(views, function.asNondeterministic()(segments))
+    return with_fields(views, function.asNondeterministic()(F.transform("messages", _segments)))
+
+
+def _segments(message: Column) -> Column:
+    return F.struct(_header(message).alias("header"), _body(message).alias("body"), message["trained"].alias("trained"))
 
 
 def _token_masks(dialogues: pa.ListArray, tokenizer: Tokenizer) -> pa.StructArray:

@@ -36,7 +36,8 @@ def hypergeometric(population: Column, marked: Column, draws: Column, key: Colum
         return F.struct(log_weight.alias("log_weight"), record.alias("record"), winner.alias("winner"))
 
     def visit(so_far: Column, outcome: Column) -> Column:
-        odds_of_next = (marked - outcome) / (outcome + 1) * (draws - outcome) / (population - marked - draws + outcome + 1)
+        unmarked_left = population - marked - draws + outcome
+        odds_of_next = (marked - outcome) / (outcome + 1) * (draws - outcome) / (unmarked_left + 1)
         return _let(
             so_far["log_weight"] - F.log(-F.log(_uniform(key, outcome))),
             lambda noisy: state(
@@ -58,7 +59,7 @@ def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> C
     def take(rest: Column, count: Column) -> Column:
         return _let(
             hypergeometric(rest["population"], count, rest["wanted"], F.xxhash64(key, F.size(rest["taken"]))),
-            lambda drawn: state(rest["population"] - count, rest["wanted"] - drawn, F.array_append(rest["taken"], drawn)),
+            lambda hits: state(rest["population"] - count, rest["wanted"] - hits, F.array_append(rest["taken"], hits)),
         )
 
     return F.aggregate(counts, state(_total(counts), draws, F.array().cast("array<long>")), take)["taken"]
@@ -94,8 +95,8 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 def _children(nodes: DataFrame, seed: int) -> DataFrame:
     """The next level of the tree. A node covers ``width`` shards from ``shard`` on."""
     nodes = nodes.withColumns({"half": F.shiftright("width", 1), "total": _total(F.col("counts"))})
-    key = F.xxhash64(F.lit(seed), "shard", "width")
-    nodes = nodes.withColumn("drawn", multivariate_hypergeometric(F.col("counts"), F.expr("total * half div width"), key))
+    key, draws = F.xxhash64(F.lit(seed), "shard", "width"), F.expr("total * half div width")
+    nodes = nodes.withColumn("drawn", multivariate_hypergeometric(F.col("counts"), draws, key))
     left = F.struct("shard", F.col("half").alias("width"), "firsts", F.col("drawn").alias("counts"))
     right = F.struct(
         (F.col("shard") + F.col("half")).alias("shard"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.batches import (
@@ -174,7 +174,8 @@ def fit_languages(
         if totals:
             yield pa.record_batch({"language": list(totals), "vector": list(totals.values())})
 
-    examples = docs.select(column(language_column).cast("string").alias("language"), valid_text(text_column).alias("text"))
+    declared = column(language_column).cast("string")
+    examples = docs.select(declared.alias("language"), valid_text(text_column).alias("text"))
     partial = examples.dropna(subset="language").mapInArrow(bundle_by_language, "language string, vector array<long>")
     components = partial.select("language", F.posexplode("vector").alias("position", "value"))
     sums = components.groupBy("language", "position").agg(F.sum("value").alias("total"))
@@ -203,6 +204,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, text_column: str =
     return docs.where(_prediction(docs, model, text_column)["score"] >= F.lit(model.space.chance_cosine))
 
 
-def _prediction(docs: DataFrame, model: LanguageModel, text_column: str):
+def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
     shared = Shared(docs.sparkSession, model)
     return map_texts(text_column, lambda: shared.load().predict, "lang_pred string, score double")

@@ -40,6 +40,9 @@ from tableferry.llm.pieces import DEFAULT_MODEL, IdCache
 from tableferry.llm.vocabularies import read_vocabulary
 
 _PENDING_WORDS = 1 << 20
+_ENCODED = (
+    "n_tokens long, n_frequent long, frequent_logs double, rare_words array<string>, pieces binary, n_pieces long"
+)
 
 
 def score_texts(
@@ -133,9 +136,8 @@ def _encode(texts: DataFrame, tokenizer: bytes, frequent: pa.Table) -> DataFrame
         count_of = dict(zip(table["word"].to_numpy().tolist(), table["count"].to_numpy().tolist()))
         return partial(_encode_slice, library, IdCache(partial(library.encode, num_threads=1)), count_of)
 
-    fields = "n_tokens long, n_frequent long, frequent_logs double, rare_words array<string>, pieces binary, n_pieces long"
     draw = F.xxhash64("doc_id", "text").alias("draw")
-    encoded = texts.select("doc_id", "held_out", draw, map_texts("text", start, fields).alias("fields"))
+    encoded = texts.select("doc_id", "held_out", draw, map_texts("text", start, _ENCODED).alias("fields"))
     return encoded.select("doc_id", "held_out", "draw", "fields.*", F.monotonically_increasing_id().alias("row"))
 
 

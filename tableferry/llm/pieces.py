@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tableferry.llm.batches import SLICE_BYTES, Shared, map_texts, offsets_of, pack_bytes, pack_lists, spans, unpack_bytes
+from tableferry.llm.batches import (
+    SLICE_BYTES,
+    Shared,
+    map_texts,
+    offsets_of,
+    pack_bytes,
+    pack_lists,
+    spans,
+    unpack_bytes,
+)
 from tableferry.llm.frames import column, with_fields
 from tableferry.llm.vocabularies import read_vocabulary
 

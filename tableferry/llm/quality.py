@@ -7,6 +7,7 @@ of them, and the nearest vote for their labels, each with its cosine as its weig
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,7 +54,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
 
 def _shapes(spellings: pa.Array) -> np.ndarray:
     """A hash of each word's letter case and of the digits and punctuation at its two ends."""
-    kinds = np.array([ord("a") if b > 127 or chr(b).isalpha() else ord("0") if chr(b).isdigit() else b for b in range(256)])
+    kinds = np.array(list(re.sub(rb"\d", b"0", re.sub(rb"[A-Za-z\x80-\xff]", b"a", bytes(range(256))))))
     data, offsets = unpack_bytes(spellings)
     lower, title = (test(spellings).to_numpy(zero_copy_only=False) for test in (pc.utf8_is_lower, pc.utf8_is_title))
     shapes = kinds[data[offsets[:-1]]] << 10 | kinds[data[offsets[1:] - 1]] << 2 | lower * 2 | title

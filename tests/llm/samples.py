@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "a", "  two  blanks ", "née 東京 🙂", "\x00<s>�", "▁a▁", "12 345!"]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "id size count row key draw node root fingerprint record score shard slot block place ids row_key key_range"
+CLASHES = "id size count row key draw node root fingerprint record score shard slot block place ids row_key key_range"
 
 
 def table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
@@ -28,7 +28,7 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    extras = {name: F.lit("extra") for name in [*CLASHING_NAMES.split(), "dotted.name"]}
+    extras = {name: F.lit("extra") for name in [*CLASHES.split(), "dotted.name"]}
     return rows.withColumns(extras | {"tags": F.create_map(F.lit("a"), F.lit(1))})
 
 

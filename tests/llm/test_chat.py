@@ -16,7 +16,8 @@ def trained_text(view):
 
 
 def test_each_of_three_participants_is_the_assistant_once(spark):
-    turns = [(0, "system", "Be brief."), (1, "ana", "Rain? 🙂"), (2, "bo b", "No."), (3, "cy", "Yes."), (4, "ana", "Oh.")]
+    turns = [(0, "system", "Be brief."), (1, "ana", "Rain? 🙂"), (2, "bo b", "No."), (3, "cy", "Yes.")]
+    turns.append((4, "ana", "Oh."))
     views = rotate_perspectives(with_clashes(table(spark, [(7, *turn) for turn in reversed(turns)], TURNS)))
     views = {view.speaker: view for view in with_token_masks(views).collect()}
     assert views["cy"].text == (

@@ -20,7 +20,8 @@ def plain_profile(text, space):
     profile = np.zeros(space.dimensions)
     for ngram, count in Counter(spelled[at : at + space.order] for at in range(len(spelled) - space.order + 1)).items():
         vectors = 1 - 2.0 * space.letter_vectors(np.array(list(map(ord, ngram))))
-        profile += count.bit_length() * np.prod([np.roll(vector, place) for place, vector in enumerate(vectors)], axis=0)
+        rotated = [np.roll(vector, place) for place, vector in enumerate(vectors)]
+        profile += count.bit_length() * np.prod(rotated, axis=0)
     return profile
 
 
@@ -37,7 +38,8 @@ def test_profiles_equal_plain_binding_and_bundling(order):
 
 
 def test_a_prototype_bundles_all_texts_of_its_language(model):
-    total = Ngrams(pa.array([text for language, text in EXAMPLES if language == "bb"]), model.space).profiles().sum(axis=0)
+    texts = pa.array([text for language, text in EXAMPLES if language == "bb"])
+    total = Ngrams(texts, model.space).profiles().sum(axis=0)
     assert model.languages == ["aa", "bb", "cc"]
     assert model.prototypes[1] == pytest.approx(total / np.linalg.norm(total))
 

@@ -72,7 +72,8 @@ def test_odd_ids_bytes_and_tables(spark, library):
     lists = table(spark, [(None,), ([],), ([None, 264],), ([99_999],)], "ids array<int>")
     assert [row.decoded for row in decode_ids(lists).collect()] == ["", "", "a", library.decode([0])]
     # Deliberately not UTF-8.
-    assert encode_texts(spark.sql("SELECT string(X'61FF') AS text"), decode=True).toArrow()["decoded"][0].as_py() == "a�"
+    broken = spark.sql("SELECT string(X'61FF') AS text")
+    assert encode_texts(broken, decode=True).toArrow()["decoded"][0].as_py() == "a�"
     assert encode_texts(documents(spark, [])).collect() == []
 
 

@@ -31,7 +31,7 @@ def test_scores_equal_a_brute_force_vote(spark, model):
     texts = [f"{prose(200 + n, 10 * n)} {shouted(300 + n)}" for n in range(30)] + [prose(1, 400_000)]
     expected = []
     for vector in model.embed(pa.array(texts)):
-        nearest = sorted((max(float(vector @ other), 0), label) for other, label in zip(model.vectors, model.labels))[-5:]
+        nearest = sorted(zip((max(float(vector @ other), 0) for other in model.vectors), model.labels))[-5:]
         expected.append(sum(cosine * label for cosine, label in nearest) / sum(cosine for cosine, _ in nearest))
     scored = score_quality(with_clashes(documents(spark, texts)), model).select("score", "predicted").collect()
     assert [row.score for row in scored] == pytest.approx(expected, abs=1e-8)

@@ -17,8 +17,8 @@ UNUSABLE = [(900, None), (901, [1.0, None, 1.0]), (902, [math.nan] * 3), (903, [
 def brute_force(asking, rows, k, convert=float):
     result = []
     for query_id, query in asking:
-        products = ((sum(convert(a) * convert(b) for a, b in zip(query, vector)), n) for n, vector in rows if n != query_id)
-        best = sorted(products, key=lambda hit: (-hit[0], hit[1]))[:k]
+        products = ((sum(convert(a) * convert(b) for a, b in zip(query, vector)), n) for n, vector in rows)
+        best = sorted((hit for hit in products if hit[1] != query_id), key=lambda hit: (-hit[0], hit[1]))[:k]
         result += [(query_id, rank, n, score) for rank, (score, n) in enumerate(best, start=1)]
     return result
 

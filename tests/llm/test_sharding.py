@@ -32,9 +32,10 @@ def test_shard_and_slot_follow_from_the_rank_of_the_id(spark, tmp_path):
     rows = [(n * n - 500, ODD_TEXTS[n % len(ODD_TEXTS)]) for n in range(1003)]
     table(spark, rows[::-1], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     contents = [(text or "").encode() for _, text in rows]
+    positions = FeistelPermutation(1003, 0).positions(range(1003)).tolist()
     expected = [
         (doc_id, len(content) + 1, zlib.crc32(content), "rows", position % 16, position // 16, None)
-        for (doc_id, _), content, position in zip(rows, contents, FeistelPermutation(1003, 0).positions(range(1003)).tolist())
+        for (doc_id, _), content, position in zip(rows, contents, positions)
     ]
     assert bag(shuffled_shards(spark, str(tmp_path))) == bag(expected)
 
@@ -51,7 +52,8 @@ def test_null_tied_and_repeated_rows_get_the_same_slots_under_any_partitioning(s
 
 def test_written_blocks_hold_consecutive_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ["a"] * 25), 2), f"{tmp_path}/out", rows_per_block=5)
-    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in sorted(tmp_path.glob("out/shard=0/*/*.parquet"))]
+    files = sorted(tmp_path.glob("out/shard=0/*/*.parquet"))
+    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files]
     assert slots == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [10, 11, 12]]
 
 
