@@ -10,6 +10,8 @@ import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.functions.strict_yaml import load_yaml
+
 # The listing's name for each manifest key.
 _OPTIONS = {
     "writeDisposition": "write_disposition",
@@ -23,7 +25,7 @@ _ENTRY_KEYS = {"source": "source_spec", "target": "target_spec", **_OPTIONS}
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """One row per YAML file at any depth under a folder, with its ``manifest_path``. Nothing is checked.
 
-    A key without a value becomes empty text. A file that is not YAML becomes a manifest without copies.
+    A key without a value becomes empty text. A file that a run could not parse becomes a manifest without copies.
     """
 
     # Defined in here so that executors need only PyYAML and not this package.
@@ -33,7 +35,7 @@ def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
         def convert(text: str) -> str | None:
             try:
-                document = json.dumps(yaml.safe_load(text), default=str, skipkeys=True)
+                document = json.dumps(load_yaml(text), default=str, skipkeys=True)
             except (yaml.YAMLError, ValueError):
                 return None
             return json.dumps(json.loads(document, object_pairs_hook=blanked))

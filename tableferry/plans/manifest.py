@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import yaml
 
 from tableferry.errors import Refused
+from tableferry.functions.strict_yaml import load_yaml
 from tableferry.sources import names
 from tableferry.sources.files import Files
 
@@ -79,7 +80,7 @@ class Entry:
 
 @dataclass(frozen=True)
 class Manifest:
-    """``project`` owns the staging areas that the run uses."""
+    """``project`` owns the staging areas that the run uses, and the datasets that are named without a project."""
 
     project: str
     entries: tuple[Entry, ...]
@@ -120,7 +121,7 @@ def read_yaml(files: Files, path: str) -> object:
     if not files.is_file(path):
         raise Refused("missing_file", f"there is no file {path}")
     try:
-        return yaml.safe_load(files.read_text(path))
+        return load_yaml(files.read_text(path))
     except yaml.YAMLError as error:
         raise Refused("bad_yaml", f"{path} is not valid YAML: {error}") from error
 
