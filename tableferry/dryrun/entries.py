@@ -65,7 +65,17 @@ def by_source_spec(tables: DataFrame) -> DataFrame:
     return tables.select(F.explode(specs).alias("source_spec"), "*")
 
 
-def table_copies(entries: DataFrame, tables: DataFrame) -> DataFrame:
+def dataset_lanes(tables: DataFrame) -> DataFrame:
+    """The datasets that need several ``lanes``. Each holds a fixed share of all tables, which bounds their number."""
+    lane_size = max(_LANE_TABLES, tables.count() * _LANE_SHARE)
+    return F.broadcast(
+        tables.groupBy(F.col("dataset_spec").alias("source_spec"))
+        .agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
+        .where(F.col("lanes") > 1)
+    )
+
+
+def table_copies(entries: DataFrame, tables: DataFrame, large_datasets: DataFrame | None = None) -> DataFrame:
     """One row per entry and table that its source names, with ``source_table`` and ``target_table``.
 
     ``named_directly`` is false where the entry names the table's dataset.
@@ -73,13 +83,9 @@ def table_copies(entries: DataFrame, tables: DataFrame) -> DataFrame:
     Adaptive execution splits a join key with many input rows, but it cannot see a key that multiplies
     them. So a large dataset's tables are dealt into lanes and its entries are repeated per lane. Every key
     then yields a bounded multiple of its entries, and a popular source is again a matter of input size.
+    Several expansions over the same tables can share one result of ``dataset_lanes`` as ``large_datasets``.
     """
-    lane_size = max(_LANE_TABLES, tables.count() * _LANE_SHARE)
-    large_datasets = F.broadcast(
-        tables.groupBy(F.col("dataset_spec").alias("source_spec"))
-        .agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-        .where(F.col("lanes") > 1)
-    )
+    large_datasets = dataset_lanes(tables) if large_datasets is None else large_datasets
     lanes = F.coalesce("lanes", F.lit(1))
     offered = (
         by_source_spec(tables)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.dryrun.entries import TABLE_COPIES_SQL, manifest_entries, table_copies, without_views
+from tableferry.dryrun.entries import TABLE_COPIES_SQL, dataset_lanes, manifest_entries, table_copies, without_views
 from tableferry.plans.manifest import TRUNCATE
 from tableferry.sources.folders import read_table
 
@@ -23,7 +23,8 @@ def preflight_schemas(manifests: DataFrame, tables: DataFrame) -> DataFrame:
     """
     detects = F.col("detect_schema").eqNullSafe(True)
     entries, sources = manifest_entries(manifests), without_views(tables)
-    copies = table_copies(entries, sources).select(
+    lanes = dataset_lanes(sources)
+    copies = table_copies(entries, sources, lanes).select(
         "manifest_id",
         "entry_no",
         *_PAIR,
@@ -31,7 +32,7 @@ def preflight_schemas(manifests: DataFrame, tables: DataFrame) -> DataFrame:
         (detects & (F.col("write_disposition") == TRUNCATE)).alias("replaces"),
     )
     pairs = (
-        table_copies(entries.select("source_spec", "target_spec").distinct(), sources)
+        table_copies(entries.select("source_spec", "target_spec").distinct(), sources, lanes)
         .select(_PAIR)
         .join(_field_lists(tables, "target_table", "target"), "target_table")
         .join(_field_lists(tables, "source_table", "source"), "source_table")

@@ -284,3 +284,32 @@ def test_yaml_files_become_a_listing_that_the_reports_can_read(spark, tmp_path):
         ("nightly.yaml", 2, "unknown_location"),
         ("nightly.yaml", 3, "missing_name"),
     ]
+
+
+def test_write_conflicts_worked_out_by_hand(spark, data_dir, tmp_path):
+    append = {"write_disposition": "append"}
+    tables = [listed_table("p:a.t"), listed_table("p:a.u"), listed_table("p:a.v", table_type="VIEW")]
+    copies = [
+        [entry("p:a", "p:b", **append), entry("p:a.t", "p:c.alone"), entry("p:a.u", "p:c.alone")],
+        [entry("p:a.u", "p:b.t"), entry("p:a.t", "p:b.t", **append), entry("p:a.t", "p:b.v")],
+        [entry("p:a.t", "p:b.t"), entry("p:a.t", "p:b.u", **append)],
+    ]
+    manifests = [{"manifest_id": number, "copies": entries} for number, entries in enumerate(copies, start=1)]
+    folder = write_listings(tmp_path, data_dir, manifests, tables)
+    assert copy_plan.manifest_write_conflicts(spark, folder).collect() == [("p:b.t", 3, 2, 4, 2)]
+
+
+def test_staging_volumes_worked_out_by_hand(spark, data_dir, tmp_path):
+    tables = [listed_table("p:a.t", num_bytes=100), listed_table("p:a.u", num_bytes=10)]
+    places = {"p:a": "US", "p:near": "US", "p:far": "EU"}
+    datasets = [{"dataset_spec": spec, "dataset_location": place} for spec, place in places.items()]
+    copies = [
+        [entry("p:a", "p:far"), entry("p:a.t", "p:far.again"), entry("p:a", "p:near")],
+        [entry("p:a.u", "p:far.u"), entry("p:a.t", "p:unlisted.t")],
+    ]
+    manifests = [{"manifest_id": number, "job_project": "p", "copies": own} for number, own in enumerate(copies)]
+    folder = write_listings(tmp_path, data_dir, manifests, tables, datasets)
+    assert sorted(volume.staging_area_volume(spark, folder).collect()) == [
+        ("p", "export", "us", 2, 3, 120, 110),
+        ("p", "import", "eu", 2, 4, 220, 210),
+    ]
