@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableferry.audit.row_diff import DRIFT_BY_RELEASE_SQL, comparable
+from tableferry.functions.digests import with_shape
 from tableferry.functions.quoting import quote_name
 from tableferry.sources.folders import read_table
 
@@ -27,7 +27,7 @@ def compare_checksums(source: DataFrame, replica: DataFrame, by: Sequence[str] =
     """Per value of ``by``: each side's row count, and whether both hold the same rows equally often."""
     source, replica = comparable(source, replica)
     keys = list(map(quote_name, by))
-    digest = F.xxhash64(*(_with_shape(F.col(quote_name(field.name)), field.dataType) for field in source.schema))
+    digest = F.xxhash64(*(with_shape(F.col(quote_name(field.name)), field.dataType) for field in source.schema))
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(*keys, digest.alias("_digest"), F.lit(sign).alias("_sign"))
@@ -47,21 +47,6 @@ def compare_checksums(source: DataFrame, replica: DataFrame, by: Sequence[str] =
     )
 
 
-def _with_shape(value: Column, data_type: T.DataType) -> Column:
-    """Spell out nulls and list lengths. Spark's hashes skip nulls, so (1, null) would equal (null, 1)."""
-    if isinstance(data_type, T.MapType):
-        entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
-        entry_hashes = F.transform(F.map_entries(value), lambda item: F.xxhash64(_with_shape(item, entry)))
-        return _with_shape(F.sort_array(entry_hashes), T.ArrayType(T.LongType()))
-    if isinstance(data_type, T.ArrayType):
-        parts = [F.array_size(value), F.transform(value, lambda item: _with_shape(item, data_type.elementType))]
-    elif isinstance(data_type, T.StructType):
-        parts = [_with_shape(value.getField(field.name), field.dataType) for field in data_type]
-    else:
-        parts = [value]
-    return F.struct(value.isNull(), *parts)
-
-
 def replica_checksums_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which releases of the indicator replica differ from the source, at the cost of one scan of each."""
     source = read_table(spark, data_dir, "indicator_values")

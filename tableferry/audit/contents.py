@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.frames import labelled, stack
+from tableferry.functions.frames import labelled, report_frame, stack
 from tableferry.functions.quoting import quote_name
+from tableferry.functions.threads import map_parallel
 from tableferry.sources import names
 from tableferry.sources.warehouse import Warehouse
 
@@ -21,20 +22,32 @@ def census(rows: DataFrame) -> DataFrame:
     )
 
 
+def scan_tables(warehouse: Warehouse, dataset: str) -> dict[str, DataFrame]:
+    """The rows of each of a dataset's tables by its bare name, without views."""
+
+    def scan(name: str) -> DataFrame | None:
+        table = f"{dataset}.{name}"
+        return None if warehouse.describe(table).is_view else warehouse.scan(table, refresh=True)
+
+    listed = warehouse.list_tables(dataset)
+    return {name: rows for name, rows in zip(listed, map_parallel(warehouse.spark, scan, listed)) if rows is not None}
+
+
 def dataset_census(warehouse: Warehouse, dataset: str) -> DataFrame:
-    """The ``census`` of each table that a dataset lists, with ``table_name`` and ``dataset_location``."""
-    location = warehouse.location_of(dataset)
-    return stack(
-        labelled(census(warehouse.scan(f"{dataset}.{table}")), table_name=table, dataset_location=location)
-        for table in warehouse.list_tables(dataset)
-    )
+    """The ``census`` of each table of a dataset, with ``table_name`` and ``dataset_location``."""
+    location, tables = warehouse.location_of(dataset), scan_tables(warehouse, dataset)
+    if not tables:
+        ddl = "table_name string, dataset_location string, column_count int, row_count bigint, null_cells bigint"
+        return report_frame(warehouse.spark, [], ddl)
+    return stack(labelled(census(rows), table_name=name, dataset_location=location) for name, rows in tables.items())
 
 
 def dataset_rows(warehouse: Warehouse, dataset: str) -> DataFrame:
     """Every row of every table of a dataset, with its ``table_name``; null where a table lacks a column."""
-    return stack(
-        labelled(warehouse.scan(f"{dataset}.{table}"), table_name=table) for table in warehouse.list_tables(dataset)
-    )
+    tables = scan_tables(warehouse, dataset)
+    if not tables:
+        return report_frame(warehouse.spark, [], "table_name string")
+    return stack(labelled(rows, table_name=name) for name, rows in tables.items())
 
 
 def column_report(warehouse: Warehouse, table: str) -> DataFrame:

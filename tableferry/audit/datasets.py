@@ -5,49 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.audit.contents import scan_tables
 from tableferry.audit.row_diff import drift
-from tableferry.functions.frames import labelled, report_frame, stack
+from tableferry.functions.frames import report_frame
 from tableferry.functions.schemas import detect
 from tableferry.functions.threads import map_parallel
-from tableferry.sources.folders import checkpointed
 from tableferry.sources.warehouse import Warehouse
 
 EQUAL = "equal"
 
-_AUDIT_DDL = (
-    "table_name string, source_rows bigint, target_rows bigint, missing_rows bigint, extra_rows bigint, "
-    "verdict string"
-)
+_COUNTS = ("source_rows", "target_rows", "missing_rows", "extra_rows")
+_AUDIT_DDL = f"table_name string, {' bigint, '.join(_COUNTS)} bigint, verdict string"
 
 
-def audit_dataset(warehouse: Warehouse, source: str, target: str, *, tables_per_job: int = 50) -> DataFrame:
+def audit_dataset(warehouse: Warehouse, source: str, target: str) -> DataFrame:
     """One row per table name in either dataset; views are left out, as a copy leaves them out.
 
     ``verdict`` is the first that applies of ``source_only``, ``target_only``, ``schema_differs`` (in
     names, order or types), ``rows_differ`` and ``equal``. Rows are compared exactly, as by ``row_diff``,
-    and only where the schemas agree. A dataset of many tables is audited in several jobs, so that no plan
-    grows with the number of tables.
+    and only where the schemas agree. Each table is compared at once by a query of its own, several side by
+    side, so that no plan grows with the number of tables.
     """
-    sources, targets = _tables(warehouse, source), _tables(warehouse, target)
-    tables = sorted(sources.keys() | targets.keys())
-    lines = map_parallel(
-        warehouse.spark, lambda name: labelled(_compare(sources.get(name), targets.get(name)), table_name=name), tables
-    )
-    if len(lines) > tables_per_job:
-        starts = range(0, len(lines), tables_per_job)
-        lines = [checkpointed(stack(lines[start : start + tables_per_job])) for start in starts]
-    return stack([report_frame(warehouse.spark, [], _AUDIT_DDL), *lines])
-
+    sources, targets = scan_tables(warehouse, source), scan_tables(warehouse, target)
 
-def _tables(warehouse: Warehouse, dataset: str) -> dict[str, DataFrame]:
-    def scan(name: str) -> DataFrame | None:
-        table = f"{dataset}.{name}"
-        return None if warehouse.describe(table).is_view else warehouse.scan(table, refresh=True)
+    def audit(name: str) -> list:
+        (line,) = _compare(sources.get(name), targets.get(name)).collect()
+        return [name, *map(line.asDict().get, _COUNTS), line.verdict]
 
-    warehouse.dataset(dataset)
-    listed = warehouse.list_tables(dataset)
-    scans = map_parallel(warehouse.spark, scan, listed)
-    return {name: rows for name, rows in zip(listed, scans) if rows is not None}
+    lines = map_parallel(warehouse.spark, audit, sorted(sources.keys() | targets.keys()))
+    return report_frame(warehouse.spark, lines, _AUDIT_DDL)
 
 
 def _compare(source: DataFrame | None, target: DataFrame | None) -> DataFrame:

@@ -22,7 +22,7 @@ from tableferry.plans.resolve import plan_run
 from tableferry.sources.files import Files
 from tableferry.sources.settings import open_warehouse
 from tableferry.sources.warehouse import Warehouse
-from tableferry.streaming.replication import replicate
+from tableferry.streaming.replication import DEFAULT_BATCH_BYTES, replicate
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,8 @@ def _replicate(warehouse: Warehouse, args: argparse.Namespace, out: TextIO) -> i
             print(f"appended {progress.row_count} rows to {progress.copy.target}", file=out)
 
     options = {"stream_id": args.stream_id, "detect_schema": not args.declared, "interval": args.interval}
-    replicate(warehouse, args.source, args.targets, on_progress=print_load, **options).awaitTermination()
+    options |= {"max_bytes_per_batch": args.max_bytes_per_batch, "on_progress": print_load}
+    replicate(warehouse, args.source, args.targets, **options).awaitTermination()
     return EXIT_OK
 
 
@@ -130,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("targets", nargs="+", metavar="target", help="project:dataset.table")
     stream.add_argument("--stream-id", required=True, help="the name under which progress is kept")
     stream.add_argument("--interval", help='keep running, such as every "5 minutes"; by default, catch up and end')
+    stream.add_argument("--max-bytes-per-batch", type=int, default=DEFAULT_BATCH_BYTES, help="bounds a batch's files")
     stream.add_argument("--declared", action="store_true", help="never create a target")
     return parser
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,16 @@ def counted(rows: DataFrame, **labels: object) -> DataFrame:
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name, with null where a frame lacks a column."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    """All rows of one or more frames, matched by column name, with null where a frame lacks a column.
+
+    Spark analyses each union anew with all that is below it, so the frames are joined as a balanced tree.
+    """
+    frames = list(frames)
+    if len(frames) <= 1:
+        (only,) = frames
+        return only
+    half = len(frames) // 2
+    return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
 def report_frame(spark: SparkSession, records: Iterable[Sequence[object]], ddl: str) -> DataFrame:

@@ -140,6 +140,29 @@ def widens(source: T.DataType, target: T.DataType) -> bool:
     return isinstance(target, _WIDER_NUMBERS.get(type(source), ()))
 
 
+def common_type(one: T.DataType, other: T.DataType, fold: Callable[[str], str], path: str = "") -> T.DataType:
+    """A type that holds every value of two others, with the fields of both, matched by their folded names."""
+    if isinstance(one, T.StructType) and isinstance(other, T.StructType):
+        fields = {fold(field.name): field for field in one}
+        for field in other:
+            known = fields.get(fold(field.name), field)
+            merged = common_type(known.dataType, field.dataType, fold, child_path(path, known.name))
+            fields[fold(field.name)] = T.StructField(known.name, merged)
+        return T.StructType(list(fields.values()))
+    if isinstance(one, T.ArrayType) and isinstance(other, T.ArrayType):
+        return T.ArrayType(common_type(one.elementType, other.elementType, fold, path))
+    if isinstance(one, T.MapType) and isinstance(other, T.MapType):
+        keys = common_type(one.keyType, other.keyType, fold, f"{path}.key")
+        return T.MapType(keys, common_type(one.valueType, other.valueType, fold, f"{path}.value"))
+    widest_decimal = T.DecimalType(38, max(getattr(side, "scale", 0) for side in (one, other)))
+    for candidate in (one, other, T.DoubleType(), widest_decimal):
+        # Spark's Parquet reader widens integers to doubles but not to floats.
+        if widens(one, candidate) and widens(other, candidate) and (one == other or candidate != T.FloatType()):
+            return candidate
+    detail = f"no type holds both the {one.simpleString()} and the {other.simpleString()} values of {path}"
+    raise Refused("conflicting_files", detail, field_path=path)
+
+
 def mismatches(source: T.DataType, target: T.DataType, path: str = "") -> Iterator[Mismatch]:
     """Every way in which loading the source into the target could lose data, judged by types alone."""
     if isinstance(source, T.StructType) and isinstance(target, T.StructType):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
+from weakref import WeakValueDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +17,9 @@ Result = TypeVar("Result")
 
 DEFAULT_PARALLELISM = 16
 
+_LOCKS: WeakValueDictionary = WeakValueDictionary()
+_LOCKS_GUARD = threading.Lock()
+
 
 def map_parallel(
     spark: SparkSession,
@@ -31,10 +36,20 @@ def map_parallel(
     thread_count = min(parallelism, len(items))
     if thread_count <= 1:
         return [work(item) for item in items]
+    with thread_pool(spark, thread_count) as pool:
+        return list(pool.map(work, items))
+
+
+def thread_pool(spark: SparkSession, thread_count: int) -> ThreadPoolExecutor:
     # Spark changes a thread's properties as it runs queries, so each thread needs a copy of its own.
     inheritances = [inheritable_thread_target(spark)(lambda: None) for _ in range(thread_count)]
-    with ThreadPoolExecutor(thread_count, initializer=lambda: inheritances.pop()()) as pool:
-        return list(pool.map(work, items))
+    return ThreadPoolExecutor(thread_count, initializer=lambda: inheritances.pop()())
+
+
+def named_lock(name: str) -> AbstractContextManager:
+    """The one re-entrant lock of that name in this process."""
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(name.lower(), threading.RLock())
 
 
 @contextmanager
@@ -47,3 +62,13 @@ def describing_jobs(spark: SparkSession, description: str) -> Iterator[None]:
         yield
     finally:
         context.setJobDescription(before)
+
+
+@contextmanager
+def tagging_jobs(spark: SparkSession, tag: str) -> Iterator[None]:
+    """Tag the Spark jobs of this thread, so that another thread can cancel them."""
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield
+    finally:
+        spark.sparkContext.removeJobTag(tag)

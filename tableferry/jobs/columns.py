@@ -17,3 +17,4 @@ INDICATOR = (
 FOOTNOTE = ("footnote", "edited_at")
 SERIES = ("series_code", "series_name", "unit_name", "long_definition")
 TERRITORY = ("territory_name", "world_area", "income_band", "census_year", "territory_note")
+SURVEY = ("return_id", "submitted_at", "household", "topic_tags", "members", "replies")

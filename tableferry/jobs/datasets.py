@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.audit.contents import CENSUS_SQL, census, dataset_census, dataset_rows
 from tableferry.audit.datasets import audit_dataset
+from tableferry.errors import FerryError
 from tableferry.functions.frames import labelled, report_frame, stack
+from tableferry.functions.schemas import mark_required, required_paths
 from tableferry.functions.threads import map_parallel
 from tableferry.jobs import columns
 from tableferry.jobs.sandbox import Sandbox, refusal_of, status_of
 from tableferry.operators.copying import copy_dataset, copy_table, fan_out
+from tableferry.operators.layout import FAITHFUL_OPTIONS
 from tableferry.operators.runs import run_manifest
 from tableferry.plans.manifest import CopyOptions
 from tableferry.plans.resolve import TableCopy
 from tableferry.sources import names
+from tableferry.sources.definitions import Layout, TableDefinition
 
 PUBLISHED_TABLES = ("indicator_values", "series_footnotes", "series_definitions", "territories")
 
@@ -173,3 +177,68 @@ UNION ALL SELECT 'readings', count(*), count(*), 0, 0, 'equal' FROM station_read
 UNION ALL SELECT 'notes', count(*), NULL, NULL, NULL, 'source_only' FROM series_footnotes
 UNION ALL SELECT 'places', NULL, count(*), NULL, NULL, 'target_only' FROM territories
 """
+
+
+def migration_across_processes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate a dataset, add a delivery, try the migration again and audit it, each from stored state alone."""
+    box = Sandbox(spark, data_dir)
+    source, target, delivery = "office:main", "office:europe", "office:incoming.indicator_delivery"
+    box.mount(source, "us", facts="indicator_values", surveys="survey_returns")
+    box.mount("office:incoming", "us", "indicator_delivery")
+
+    migrating = box.restarted()
+    copy_dataset(migrating, source, target, target_location="EU")
+    inbox = mark_required(migrating.describe(delivery).schema, ["obs_id"])
+    migrating.declare_table(f"{target}.inbox", inbox, Layout(partition_by=("release_date",)))
+
+    appending = CopyOptions("append", detect_schema=False)
+    fan_out(box.restarted(), delivery, {f"{target}.facts": appending, f"{target}.inbox": appending})
+
+    if not refusal_of(copy_dataset, box.restarted(), source, target, target_location="EU"):
+        raise FerryError(f"{target} was created a second time")
+
+    auditing = box.restarted()
+    location, lines = auditing.location_of(target), []
+    for audit in audit_dataset(auditing, source, target).collect():
+        table = auditing.describe(f"{target}.{audit.table_name}")
+        declared = (", ".join(paths) or None for paths in (table.layout.partition_by, required_paths(table.schema)))
+        lines.append((audit.table_name, location, *declared, audit.target_rows, audit.missing_rows, audit.extra_rows))
+    ddl = "table_name string, dataset_location string, partitioned_by string, required_column string"
+    return report_frame(spark, lines, f"{ddl}, row_count bigint, missing_rows bigint, extra_rows bigint")
+
+
+AUDIT_AFTER_DELIVERY_SQL = """
+WITH delivery AS (SELECT count(*) AS added FROM indicator_delivery)
+SELECT 'facts' AS table_name, 'eu' AS dataset_location, NULL::VARCHAR AS partitioned_by,
+       NULL::VARCHAR AS required_column, added + (SELECT count(*) FROM indicator_values) AS row_count,
+       0::BIGINT AS missing_rows, added AS extra_rows
+FROM delivery
+UNION ALL SELECT 'surveys', 'eu', NULL, NULL, count(*), 0, 0 FROM survey_returns
+UNION ALL SELECT 'inbox', 'eu', 'release_date', 'obs_id', added, NULL, NULL FROM delivery
+"""
+
+
+def mixed_format_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver a dataset into CSV, JSON and ORC tables, and copy it onward from those without changing a value."""
+    box, formats = Sandbox(spark, data_dir), {"facts": "csv", "surveys": "json", "notes": "orc"}
+    box.mount("office:main", "us", facts="indicator_values", surveys="survey_returns", notes="series_footnotes")
+    box.create_dataset("office:exchange", "eu")
+    for name, kind in formats.items():
+        schema, options = box.describe(f"office:main.{name}").schema, FAITHFUL_OPTIONS.get(kind, {})
+        box.create_table(f"office:exchange.{name}", TableDefinition(schema, format=kind, options=options))
+    copy_dataset(box, "office:main", "office:exchange", detect_schema=False)
+    copy_dataset(box, "office:exchange", "office:london", target_location="europe-west2")
+
+    def arrived(name: str) -> DataFrame:
+        via_format = box.describe(f"office:exchange.{name}").format
+        return labelled(box.scan(f"office:london.{name}"), table_name=name, via_format=via_format)
+
+    row_columns = columns.INDICATOR + columns.FOOTNOTE + columns.SURVEY
+    return stack(map(arrived, box.list_tables("office:london"))).select("table_name", "via_format", *row_columns)
+
+
+ROWS_BY_FORMAT_SQL = """
+SELECT 'facts' AS table_name, 'csv' AS via_format, * FROM indicator_values
+UNION ALL BY NAME SELECT 'notes' AS table_name, 'orc' AS via_format, * FROM series_footnotes
+UNION ALL BY NAME SELECT 'surveys' AS table_name, 'json' AS via_format, * FROM survey_returns
+"""

@@ -123,3 +123,27 @@ def relay_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENTS_AT_EACH_HOP_SQL = """
 SELECT unnest([1, 2, 3]) AS hop_no, unnest(['eu', 'australia-southeast1', 'us']) AS dataset_location, * FROM events
 """
+
+
+def manifest_default_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same entries for two projects. Names without a project belong to the manifest's own."""
+    box = Sandbox(spark, data_dir)
+    sales = {"north": "indicator_values", "south": "indicator_delivery"}
+    copies = [
+        {"source": "sales", "target": "mirror"},
+        {"source": "sales.facts", "target": "north:pool.facts", "writeDisposition": "append"},
+    ]
+    box.create_dataset("north:pool", "eu")
+    for project, table in sales.items():
+        box.mount(f"{project}:sales", "us", facts=table)
+        box.create_dataset(f"{project}:mirror", "eu")
+    for project in sales:
+        run_manifest(box, box.save_yaml(project, {"project": project, "copies": copies}))
+    targets = ("north:mirror.facts", "south:mirror.facts", "north:pool.facts")
+    return stack(labelled(box.scan(target), target_table=target) for target in targets)
+
+
+MIRRORED_AND_POOLED_ROWS_SQL = """
+SELECT unnest(['north:mirror.facts', 'north:pool.facts']) AS target_table, * FROM indicator_values
+UNION ALL SELECT unnest(['south:mirror.facts', 'north:pool.facts']), * FROM indicator_delivery
+"""

@@ -9,10 +9,11 @@ import yaml
 from pyspark.sql import SparkSession
 
 from tableferry.errors import Refused
-from tableferry.sources.files import Files
+from tableferry.functions.quoting import quote_text
+from tableferry.sources.files import Files, new_token
 from tableferry.sources.folders import shared_folder, table_path
 from tableferry.sources.names import STANDARD_LOCATIONS
-from tableferry.sources.settings import register_dataset
+from tableferry.sources.settings import open_warehouse, register_dataset
 from tableferry.sources.warehouse import Warehouse
 
 
@@ -32,7 +33,7 @@ class Sandbox(Warehouse):
             namespace_prefix=f"sandbox_{self.home[-12:]}_",
         )
         self._own_datasets: list[str] = []
-        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        if not self.forgetful:
             atexit.register(self.close)
 
     def create_dataset(self, dataset: str, location: str) -> str:
@@ -43,12 +44,17 @@ class Sandbox(Warehouse):
     def close(self) -> None:
         """Drop the datasets that this sandbox created, which a metastore would keep. Mounted files stay."""
         while self._own_datasets:
-            self.spark.sql(f"DROP NAMESPACE {self.namespace(self._own_datasets.pop())} CASCADE")
+            self.spark.sql(f"DROP NAMESPACE IF EXISTS {self.namespace(self._own_datasets.pop())} CASCADE")
 
     @property
     def settings(self) -> dict:
         return {"locations": self.locations, "stateDir": self.state_dir, "namespacePrefix": self.namespace_prefix}
 
+    def restarted(self) -> Warehouse:
+        """The warehouse as a new process would open it, knowing nothing but what is stored."""
+        forget_catalog(self)
+        return open_warehouse(self.spark, self.settings)
+
     def mount(self, dataset: str, location: str, /, *tables: str, **renamed: str) -> None:
         """Create a dataset that lists tables of the data folder, under their own names or as ``name=table``."""
         paths = {name: table_path(self.data_dir, table) for name, table in (*zip(tables, tables), *renamed.items())}
@@ -61,6 +67,16 @@ class Sandbox(Warehouse):
         return path
 
 
+def forget_catalog(warehouse: Warehouse) -> None:
+    """Make an in-memory catalog lose a prefixed warehouse's datasets, as the end of a process does. No file changes."""
+    spark = warehouse.spark
+    if warehouse.forgetful and warehouse.namespace_prefix:
+        nowhere = quote_text(f"{warehouse.state_dir}/{new_token()}")
+        for (namespace,) in spark.sql(f"SHOW NAMESPACES LIKE {quote_text(warehouse.namespace_prefix + '*')}").collect():
+            spark.sql(f"ALTER NAMESPACE {namespace} SET LOCATION {nowhere}")
+            spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+
 def refusal_of(job: Callable[..., object], *args: object, **kwargs: object) -> Refused | None:
     """Run a job. Returns why it was refused, or None if it went through."""
     try:

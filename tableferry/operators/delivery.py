@@ -65,7 +65,10 @@ class Delivery:
         For an export in another location this is the transfer, the only time that its rows cross over.
         """
         schema = origin.schema if isinstance(origin, DataFrame) else origin.definition.schema
-        wanted = self._file_definition(self._target_definition(schema))
+        current = self._warehouse.describe(self._target)
+        wanted = self._file_definition(self._target_definition(schema, current))
+        if current is not None:
+            self._warehouse.record(self._target, current)
         self._prepared = self._prepared_earlier(wanted) or self._write(origin, wanted, grouped)
         return self._prepared
 
@@ -109,14 +112,13 @@ class Delivery:
         if begun is not None:
             return StagedFiles.from_record(begun["staged"]), TableDefinition.from_record(begun["definition"])
         staged = self._prepared
-        definition = self._target_definition(staged.definition.schema)
+        definition = self._target_definition(staged.definition.schema, self._warehouse.describe(self._target))
         if self._file_definition(definition) != staged.definition:
             raise FerryError(f"{self._target} was redefined while its rows were being prepared")
         self._steps.record("loading", staged=staged.to_record(), definition=definition.to_record())
         return staged, definition
 
-    def _target_definition(self, source_schema: StructType) -> TableDefinition:
-        current = self._warehouse.describe(self._target)
+    def _target_definition(self, source_schema: StructType, current: TableDefinition | None) -> TableDefinition:
         return definition_after(source_schema, self._target, current, self._dataset, self._options)
 
     def _renames(self, target: TableDefinition) -> bool:

@@ -22,6 +22,7 @@ def read_source(warehouse: Warehouse, source: str, *, live: bool = False) -> Dat
 @dataclass
 class _Export:
     folder: str
+    first_user: int
     users: set[int] = field(default_factory=set)
     lock: threading.Lock = field(default_factory=threading.Lock)
     failure: Exception | None = None
@@ -30,10 +31,11 @@ class _Export:
 class SharedExports:
     """Copies that read the same state of the same source share one export.
 
-    A table sent to four other locations is thus scanned once, and all four get the same rows.
+    A table sent to four other locations is thus scanned once, and all four get the same rows. ``label`` keeps
+    the exports of a stream's batches apart.
     """
 
-    def __init__(self, warehouse: Warehouse, plan: RunPlan, token: str):
+    def __init__(self, warehouse: Warehouse, plan: RunPlan, token: str, label: str = ""):
         self._warehouse = warehouse
         self._token = token
         self._exports: dict[tuple, _Export] = {}
@@ -41,9 +43,13 @@ class SharedExports:
         origins = {copy.source_location for copy in copies}
         areas = {place: staging_area(warehouse, plan.project, EXPORT, place) for place in origins}
         for copy in copies:
-            export = _Export(f"{areas[copy.source_location]}/{token}_{copy.number}")
+            export = _Export(f"{areas[copy.source_location]}/{token}_{label}{copy.number}", copy.number)
             self._exports.setdefault(_state_read(copy), export).users.add(copy.number)
 
+    def first_user(self, copy: TableCopy) -> int:
+        """The number of the first copy that shares this copy's export."""
+        return self._exports[_state_read(copy)].first_user
+
     def obtain(self, copy: TableCopy, read: Callable[[], DataFrame]) -> StagedFiles:
         """The copy's export. The source is read only if there is no complete one, even from before a restart."""
         export = self._exports[_state_read(copy)]

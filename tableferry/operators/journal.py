@@ -69,6 +69,9 @@ def open_journal(
     A restart is thus told from a new run by its id alone. ``make_plan`` is called for a new run only,
     before anything is written, and may refuse it.
     """
+    if run_id and not warehouse.has_lasting_state_dir:
+        detail = f"the next process could not find run {run_id}; give a state folder or set spark.checkpoint.dir"
+        raise Refused("no_state_dir", detail)
     run_id = run_id or f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:12]}"
     journal = find_journal(warehouse, run_id)
     if journal is None:

@@ -19,6 +19,12 @@ _LOSSLESS_OPTIONS = {
     "json": _MICROSECONDS,
     "csv": _MICROSECONDS | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
+# For new tables that are to hold free text: line breaks, quotes, and empty text as well as null.
+FAITHFUL_OPTIONS = {
+    "json": _LOSSLESS_OPTIONS["json"],
+    "csv": _LOSSLESS_OPTIONS["csv"]
+    | {"multiLine": "true", "lineSep": "\n", "quoteAll": "true", "escape": '"', "nullValue": "\ufdd0null\ufdd0"},
+}
 
 
 def arrange(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -7,17 +7,16 @@ ones that the load made for itself.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from posixpath import basename
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
 from tableferry.errors import FerryError, StagingDamaged
-from tableferry.functions.threads import map_parallel
+from tableferry.functions.threads import map_parallel, named_lock
 from tableferry.operators.journal import Steps
 from tableferry.operators.layout import arrange
-from tableferry.operators.staging import StagedFiles
+from tableferry.operators.staging import StagedFiles, find_staged, stage
 from tableferry.sources import names
 from tableferry.sources.definitions import TableDefinition
 from tableferry.sources.files import parent_of, same_file_system
@@ -32,8 +31,8 @@ class Load:
     """Staged rows on their way into ``target``, which has ``definition`` afterwards.
 
     With ``by_rename`` the files already have the target's format and layout and are renamed into it, so
-    the rows are not read or written again. Otherwise they go through the table's own writer. ``replace``
-    and ``append`` can be stopped anywhere and called again, and then finish the same load exactly once.
+    the rows are not read or written again. Otherwise a Spark job takes them there. ``replace`` and
+    ``append`` can be stopped anywhere and called again, also by another process, and never load a row twice.
     """
 
     warehouse: Warehouse
@@ -53,62 +52,82 @@ class Load:
         self.warehouse.provide_table(self.target, self.definition)
         if self.by_rename:
             self._move_in()
+        elif self.definition.takes_files:
+            self._relay()
         else:
             self._insert_once()
 
     def _swap(self) -> None:
-        """Build the new version as a table beside the target, then exchange their names.
+        """Give the new version a folder and a table of its own, then exchange the two tables' names.
 
-        Readers see all the old rows or all the new ones, or for an instant no table, but never a mixture.
+        The new files move once and the old ones never. Readers see all the old rows or all the new ones, or
+        for an instant no table, but never a mixture.
         """
-        warehouse, target = self.warehouse, self.target
-        incoming, outgoing = (f"{names.dataset_of(target)}.{self.steps.tag}_{role}" for role in ("new", "old"))
-        if not self.steps.done("filled"):
-            self._fill(incoming)
-            self.steps.record("filled")
-        if warehouse.has_table(incoming):
-            self._exchange_names(incoming, outgoing)
-
-        table = warehouse.describe(target)
-        if table is None or not all(warehouse.files.exists(f"{table.folder}/{file}") for file in self.staged.files[:1]):
-            raise FerryError(f"the new version of {target} is gone; any earlier rows are there or in {outgoing}")
-        self._recover_escaped_partitions(table)
-        warehouse.drop_table(outgoing)
+        warehouse, target, dataset = self.warehouse, self.target, names.dataset_of(self.target)
+        incoming, outgoing = (f"{dataset}.{self.steps.tag}_{role}" for role in ("new", "old"))
+        home = parent_of(self.definition.folder) if self.definition.folder else warehouse.dataset(dataset).folder
+        version = f"{home}/{names.bare_name(target).lower()}-{self.staged.attempt[-12:]}"
+        current, placed = warehouse.describe(target), self.steps.recall("placed")
+        if placed is None:
+            self._place_files(version)
+            placed = {"old": current and current.to_record()}
+            self.steps.record("placed", **placed)
+        if absent := self.staged.absent_files(warehouse.files, version):
+            raise FerryError(f"{min(absent)} of the new version of {target} is gone; the earlier rows are kept")
+
+        with named_lock(warehouse.identifier(target)):
+            if current is None or current.folder != version:
+                self._declare_incoming(incoming, replace(self.definition, external=True, folder=version), current)
+                self._exchange_names(incoming, outgoing, current)
+            warehouse.set_managed(target, True)
+            warehouse.record(target, replace(self.definition, folder=version))
+        if placed["old"]:
+            self._drop_outgoing(outgoing, TableDefinition.from_record(placed["old"]))
+
+    def _place_files(self, folder: str) -> None:
+        """One folder rename, however many files there are."""
+        files, staged = self.warehouse.files, self.staged
+        if files.exists(folder):
+            # An earlier attempt began the rename, which an object store does file by file.
+            self._move({file: f"{folder}/{file}" for file in staged.files})
+        else:
+            staged.check_intact(files)
+            files.make_folder(parent_of(folder))
+            files.rename(staged.rows_folder, folder)
+
+    def _declare_incoming(self, incoming: str, definition: TableDefinition, current: TableDefinition | None) -> None:
+        if current is not None and replace(current, external=True) == definition:
+            self.warehouse.create_twin(incoming, self.target, definition)
+        else:
+            self.warehouse.provide_table(incoming, definition)
+        self._checked(incoming, definition)
+        self.warehouse.add_partitions(incoming, self.staged.partitions)
 
-    def _exchange_names(self, incoming: str, outgoing: str) -> None:
+    def _exchange_names(self, incoming: str, outgoing: str, current: TableDefinition | None) -> None:
+        """Both tables are external meanwhile, or the catalog would move their folders along."""
         warehouse, target = self.warehouse, self.target
-        if warehouse.has_table(target):
-            warehouse.rename_table(target, outgoing)
         try:
+            if current is not None:
+                # After a stop between the renames the old table is back from its record, and listed twice.
+                warehouse.drop_table(outgoing)
+                warehouse.set_managed(target, False)
+                warehouse.rename_table(target, outgoing)
             warehouse.rename_table(incoming, target)
         except Exception:
-            if warehouse.has_table(outgoing) and not warehouse.has_table(target):
-                warehouse.rename_table(outgoing, target)
-                self._recover_escaped_partitions(warehouse.describe(target))
+            if current is not None and warehouse.has_table(incoming):
+                if warehouse.has_table(outgoing):
+                    warehouse.rename_table(outgoing, target)
+                warehouse.set_managed(target, not current.external)
             raise
 
-    def _recover_escaped_partitions(self, table: TableDefinition) -> None:
-        """On a rename, Spark's in-memory catalog loses each partition whose path a URI has to escape."""
-        if table.layout.partition_by:
-            paths = (f"{table.folder}/{partition}" for partition in self.warehouse.list_partitions(self.target))
-            if any(quote(path, safe=":/=") != path for path in paths):
-                self.warehouse.sync_partitions(self.target)
-
-    def _fill(self, working_table: str) -> None:
-        """Create a working table and hand it the files with one folder rename, however many there are."""
-        warehouse, staged = self.warehouse, self.staged
-        if warehouse.describe(self.target) == self.definition:
-            warehouse.create_twin(working_table, self.target, self.definition)
-        else:
-            warehouse.provide_table(working_table, self.definition)
-        folder = self._folder_for_files(working_table)
-        if staged.absent_files(warehouse.files):
-            # An earlier attempt began the rename, which an object store does file by file.
-            self._move({file: f"{folder}/{file}" for file in staged.files})
-        elif staged.files:
-            warehouse.files.discard(folder, self.steps.token)
-            warehouse.files.rename(staged.rows_folder, folder)
-        warehouse.add_partitions(working_table, staged.partitions)
+    def _drop_outgoing(self, outgoing: str, old: TableDefinition) -> None:
+        """Drop the replaced table as what it was. A catalog that has forgotten it gets it back from the journal."""
+        warehouse = self.warehouse
+        if warehouse.files.exists(old.folder):
+            warehouse.provide_table(outgoing, replace(old, external=True))
+            if warehouse.describe(outgoing).folder == old.folder:
+                warehouse.set_managed(outgoing, not old.external)
+        warehouse.drop_table(outgoing)
 
     def _refill(self) -> None:
         """Replace the rows of a table that has to stay where it is. The staged files are the safe copy."""
@@ -138,11 +157,12 @@ class Load:
         warehouse, staged = self.warehouse, self.staged
         if staged.row_count == 0:
             return
-        folder = self._folder_for_files(self.target)
-        homes = warehouse.partition_folders(self.target, staged.partitions)
+        table = self._checked(self.target, self.definition)
+        folder, homes = table.folder, warehouse.partition_folders(self.target, staged.partitions)
         for home in homes.values():
             if not same_file_system(folder, home):
                 raise FerryError(f"cannot append to {home}, which is not on the file system of {self.target}")
+        warehouse.record(self.target, table, homes)
         warehouse.add_partitions(self.target, (name for name in staged.partitions if name not in homes))
 
         def destination(file: str) -> str:
@@ -155,12 +175,29 @@ class Load:
         warehouse.files.discard(marker, self.steps.token)
         warehouse.notice_new_files(self.target)
 
-    def _folder_for_files(self, table: str) -> str:
-        """A table's folder, after a last check that the files were written for such a table."""
+    def _relay(self) -> None:
+        """Append to a table on another file system: write its files to a hidden folder there and move them in."""
+        warehouse, staged, steps = self.warehouse, self.staged, self.steps
+        folder = f"{self._checked(self.target, self.definition).folder}/_{steps.tag}"
+        if not steps.done("relayed"):
+            near = find_staged(warehouse.files, folder) or stage(
+                warehouse,
+                staged,
+                folder,
+                self.definition,
+                grouped=staged.definition.layout == self.definition.layout,
+                working_table=f"{names.dataset_of(self.target)}.{steps.tag}_buckets",
+            )
+            replace(self, staged=near)._move_in()
+            steps.record("relayed")
+        warehouse.files.discard(folder, steps.token)
+
+    def _checked(self, table: str, definition: TableDefinition) -> TableDefinition:
+        """A table's description, after a last check that the files were written for such a table."""
         found = self.warehouse.describe(table)
-        if found != self.definition:
+        if found != definition:
             raise FerryError(f"{table} does not have the definition that the rows for {self.target} were written to")
-        return found.folder
+        return found
 
     def _move(self, destinations: dict[str, str]) -> None:
         """Rename each staged file that an earlier attempt has not. A file in neither place stops the load."""
@@ -178,20 +215,18 @@ class Load:
         self._each(move, waiting)
 
     def _insert_once(self) -> None:
-        """Append through the table's own writer. After a stop, the row count tells whether that committed."""
-        row_count = self.warehouse.scan(self.target, refresh=True).count()
-        attempt = self.steps.recall("inserting")
-        if attempt is None:
-            self.steps.record("inserting", rows_before=row_count)
-        elif row_count == attempt["rows_before"] + self.staged.row_count:
+        """Append through a connector, which cannot say afterwards whether a write that was cut off committed."""
+        if self.steps.done("inserted"):
             return
-        elif row_count != attempt["rows_before"]:
+        if self.steps.done("inserting"):
             raise FerryError(
-                f"{self.target} had {attempt['rows_before']} rows when an append of {self.staged.row_count} "
-                f"was stopped and has {row_count} now, so it cannot be told how many of them arrived"
+                f"the outcome is unknown: an append of {self.staged.row_count} rows to {self.target} was cut off; "
+                "look for them in the table, and start a new run if they are not there"
             )
         self.staged.check_intact(self.warehouse.files)
+        self.steps.record("inserting")
         self._rows().write.insertInto(self.warehouse.identifier(self.target))
+        self.steps.record("inserted")
 
     def _rows(self) -> DataFrame:
         """The staged rows for the table's writer. Staging has already grouped them by partition."""

@@ -15,7 +15,7 @@ from tableferry.audit.checksums import compare_checksums
 from tableferry.errors import Refused
 from tableferry.functions.conform import conform, naming_rejected_field
 from tableferry.functions.frames import report_frame
-from tableferry.functions.schemas import detect
+from tableferry.functions.schemas import detect, pair_fields
 from tableferry.operators.destinations import Destinations
 from tableferry.operators.exports import SharedExports
 from tableferry.operators.journal import open_journal
@@ -23,7 +23,13 @@ from tableferry.operators.report import RunReport
 from tableferry.plans.manifest import APPEND, TRUNCATE, CopyOptions, Entry, Manifest
 from tableferry.plans.resolve import RunPlan, plan_tables
 from tableferry.sources import names
-from tableferry.sources.partitions import PartitionValues, membership_condition, values_expression, values_of_folder
+from tableferry.sources.partitions import (
+    PartitionValues,
+    membership_condition,
+    pruning_condition,
+    values_expression,
+    values_of_folder,
+)
 from tableferry.sources.warehouse import Warehouse
 
 
@@ -37,8 +43,9 @@ def repair_table(warehouse: Warehouse, source: str, target: str, *, run_id: str
 
     def make_plan() -> dict:
         run = plan_tables(warehouse, manifest)
-        _check_repairable(warehouse, target)
-        return {"run": run.to_record(), "stale": _stale_partitions(warehouse, source, target)}
+        (planned,) = run.copies
+        _check_repairable(warehouse, planned.target)
+        return {"run": run.to_record(), "stale": _stale_partitions(warehouse, planned.source, planned.target)}
 
     journal = open_journal(warehouse, run_id, {"repair": asdict(manifest)}, make_plan)
     plan, stale = RunPlan.from_record(journal.plan["run"]), journal.plan["stale"]
@@ -47,7 +54,7 @@ def repair_table(warehouse: Warehouse, source: str, target: str, *, run_id: str
         return RunReport.compile(journal.run_id, plan.copies, {copy.number: 0})
 
     def read_stale() -> DataFrame:
-        return _as_target_rows(warehouse, source, target).where(membership_condition(stale))
+        return rows_of_partitions(warehouse, copy.source, copy.target, stale)
 
     exports = SharedExports(warehouse, plan, journal.token)
     refill = replace(copy, options=CopyOptions(APPEND, detect_schema=False))
@@ -61,6 +68,16 @@ def repair_table(warehouse: Warehouse, source: str, target: str, *, run_id: str
     return RunReport.compile(journal.run_id, plan.copies, {copy.number: row_count})
 
 
+def rows_of_partitions(warehouse: Warehouse, source: str, target: str, partitions: list[PartitionValues]) -> DataFrame:
+    """The source's rows that belong in these partitions of the target. A filter on bare columns reaches the scan."""
+    table, rows = warehouse.describe(target), warehouse.scan(source, refresh=True)
+    keys = table.layout.partition_by
+    pairs = pair_fields(rows.schema, table.schema)
+    columns = {field.name: origin.name for origin, field in pairs if origin and field.name in keys}
+    likely = rows.where(pruning_condition(partitions, table.schema, columns))
+    return conform(likely, table.schema, keys).where(membership_condition(partitions))
+
+
 def _stale_partitions(warehouse: Warehouse, source: str, target: str) -> list[PartitionValues]:
     """The partitions in which the two tables differ: no more than the catalog lists before and after."""
     columns, replica = warehouse.describe(target).layout.partition_by, warehouse.scan(target, refresh=True)

@@ -7,18 +7,18 @@ jobs. Loading is quick and is done entry by entry, so the effect is that of runn
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 from functools import partial
 
 from tableferry.errors import Refused, RowRejected, RunFailed, StagingDamaged, StagingUnreadable
-from tableferry.functions.threads import DEFAULT_PARALLELISM, describing_jobs, map_parallel
+from tableferry.functions.threads import DEFAULT_PARALLELISM, describing_jobs, map_parallel, tagging_jobs
 from tableferry.operators.delivery import Delivery, rows_loaded
 from tableferry.operators.destinations import Destinations
 from tableferry.operators.exports import SharedExports, read_source
 from tableferry.operators.journal import Journal, find_journal, open_journal
 from tableferry.operators.report import COPIED, Listener, Progress, RunReport
-from tableferry.operators.turns import Halted, Turns
+from tableferry.operators.turns import LOADING, STAGING, Turn, take_turns
 from tableferry.plans.manifest import Manifest, as_manifest
 from tableferry.plans.resolve import RunPlan, TableCopy, plan_run
 from tableferry.sources.warehouse import Warehouse
@@ -34,11 +34,11 @@ def run_manifest(
     parallelism: int = DEFAULT_PARALLELISM,
     on_progress: Listener | None = None,
 ) -> RunReport:
-    """Make each copy of a manifest exactly once, with up to ``parallelism`` of them under way.
+    """Make each copy of a manifest exactly once, with up to ``parallelism`` of them being staged.
 
     The whole manifest is checked first, and ``Refused`` is raised before anything is written. A run is no
-    transaction: at a failed copy it raises ``RunFailed``, finished copies stay, and later entries change
-    nothing. Giving the ``run_id`` of an earlier run restarts that run; any other call is a new run.
+    transaction: at a failed copy it raises ``RunFailed``, finished copies stay, and later entries are
+    cancelled. Giving the ``run_id`` of an earlier run restarts that run; any other call is a new run.
     """
     manifest = as_manifest(warehouse.files, manifest)
     request = {"manifest": asdict(manifest)}
@@ -95,55 +95,58 @@ class _Run:
         self._destinations = Destinations(warehouse, plan)
         self._exports = SharedExports(warehouse, plan, journal.token)
         self._first_of_entry = {copy.entry_no: copy.number for copy in reversed(plan.copies)}
-        self._turns = Turns()
+        self._steps = {copy.number: self._copy(copy) for copy in plan.copies if not copy.skipped}
         self._rows_written: dict[int, int] = {}
 
     def make_copies(self, parallelism: int) -> dict[int, int]:
         """The rows written by each copy, by its number."""
-        map_parallel(self._warehouse.spark, self._attempt, self._copies, parallelism)
-        if self._turns.failures:
-            self._raise_first_failure()
+        spark = self._warehouse.spark
+        if errors := take_turns(spark, len(self._copies), self._advance, self._cancel, parallelism):
+            self._raise_first_failure(errors)
         return self._rows_written
 
-    def _attempt(self, copy: TableCopy) -> None:
-        try:
-            if not copy.skipped:
-                with describing_jobs(self._warehouse.spark, f"copy {copy.source} to {copy.target}"):
-                    self._copy(copy)
-        except Halted:
-            log.info("copy %d is not run, because an earlier copy failed", copy.number)
-        except BaseException as error:
-            # Raised again once the other threads, which may be waiting for this copy, have wound down.
-            self._turns.fail(copy.number, error)
-        else:
-            self._turns.finish(copy.number)
+    def _advance(self, number: int) -> Turn | None:
+        copy = self._copies[number - 1]
+        with describing_jobs(self._warehouse.spark, f"copy {copy.source} to {copy.target}"):
+            return None if copy.skipped else next(self._steps[number], None)
 
-    def _copy(self, copy: TableCopy) -> None:
+    def _copy(self, copy: TableCopy) -> Iterator[Turn]:
+        """Make one copy, pausing at each turn that it has to wait for."""
         delivery = self._destinations.delivery(copy, self._journal.steps(copy.number))
-        finished_earlier = delivery.finished
-        if delivery.needs_rows:
-            self._stage(copy, delivery)
-            self._turns.wait(copy.number, through=self._first_of_entry[copy.entry_no] - 1)
+        finished_earlier, needs_rows = delivery.finished, delivery.needs_rows
+        if needs_rows:
+            yield from self._stage(copy, delivery)
+        yield Turn(LOADING, after=self._first_of_entry[copy.entry_no] - 1 if needs_rows else 0)
         self._rows_written[copy.number] = row_count = delivery.load()
         if copy.staged:
             self._exports.release(copy)
         if not finished_earlier:
             Progress("loaded", copy, row_count).announce(self._on_progress)
 
-    def _stage(self, copy: TableCopy, delivery: Delivery) -> None:
-        self._turns.wait(copy.number, through=copy.source_written_by if copy.options.composite else copy.number - 1)
+    def _stage(self, copy: TableCopy, delivery: Delivery) -> Iterator[Turn]:
+        spark = self._warehouse.spark
+        yield Turn(STAGING, after=copy.source_written_by if copy.options.composite else copy.number - 1)
         read = partial(read_source, self._warehouse, copy.source, live=copy.options.live_source)
         if copy.staged:
-            origin = self._exports.obtain(copy, read)
+            with tagging_jobs(spark, self._journal.steps(self._exports.first_user(copy)).tag):
+                origin = self._exports.obtain(copy, read)
             Progress("exported", copy, origin.row_count, origin).announce(self._on_progress)
         else:
             origin = read()
-        self._turns.wait(copy.number, through=copy.target_defined_by)
-        prepared = delivery.prepare(origin, grouped=copy.grouped)
+        yield Turn(STAGING, after=copy.target_defined_by)
+        with tagging_jobs(spark, self._journal.steps(copy.number).tag):
+            prepared = delivery.prepare(origin, grouped=copy.grouped)
         Progress("prepared", copy, prepared.row_count, prepared).announce(self._on_progress)
 
-    def _raise_first_failure(self) -> None:
-        failures = {self._copies[number - 1]: error for number, error in sorted(self._turns.failures.items())}
+    def _cancel(self, number: int, first_failed: int) -> None:
+        """Cancel a copy's jobs, but not an export that a copy before the failure still needs."""
+        copy = self._copies[number - 1]
+        for owner in {number, self._exports.first_user(copy) if copy.staged else number}:
+            if owner >= first_failed:
+                self._warehouse.spark.sparkContext.cancelJobsWithTag(self._journal.steps(owner).tag)
+
+    def _raise_first_failure(self, errors: dict[int, BaseException]) -> None:
+        failures = {self._copies[number - 1]: error for number, error in sorted(errors.items())}
         for copy, error in failures.items():
             if not isinstance(error, Exception):
                 raise error

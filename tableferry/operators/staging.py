@@ -12,20 +12,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tableferry.errors import StagingDamaged, StagingUnreadable
+from tableferry.errors import RowRejected, StagingDamaged, StagingUnreadable
 from tableferry.functions.conform import conform, naming_rejected_field
+from tableferry.functions.digests import column_digest
 from tableferry.functions.quoting import quote_name
 from tableferry.functions.schemas import detect
 from tableferry.operators.layout import arrange, file_writer
 from tableferry.plans.targets import check_session
 from tableferry.sources import names
 from tableferry.sources.definitions import Layout, TableDefinition
-from tableferry.sources.files import Files, parent_of
-from tableferry.sources.warehouse import STRICT_READ, Warehouse
+from tableferry.sources.files import STRICT_READ, Files, parent_of
+from tableferry.sources.warehouse import Warehouse
 
 EXPORT = "export"
 IMPORT = "import"
@@ -59,9 +60,9 @@ class StagedFiles:
         rows = reader.schema(schema).load(self.rows_folder)
         return rows.select(*map(quote_name, schema.names)) if self.definition.layout.partition_by else rows
 
-    def absent_files(self, files: Files) -> set[str]:
-        """Those of the files that are no longer in the folder."""
-        return set(self.files).difference(_data_files(files, self.rows_folder, self.definition))
+    def absent_files(self, files: Files, moved_to: str | None = None) -> set[str]:
+        """Those of the files that one listing does not find in their folder, or in the one they were moved to."""
+        return set(self.files).difference(_data_files(files, moved_to or self.rows_folder, self.definition))
 
     def check_intact(self, files: Files) -> None:
         if absent := self.absent_files(files):
@@ -108,6 +109,9 @@ def stage(
     Without a definition the rows keep their detected schema. Each attempt writes a subfolder of its own,
     so what a broken attempt left behind is never read. Rows that come ``grouped`` for the layout are not
     shuffled. Spark writes buckets only through the catalog; ``working_table`` is a name to use for that.
+
+    What other formats than Parquet can hold depends on their options, so such files are read back, and rows that
+    have changed on the way are rejected.
     """
     attempt = f"rows-{uuid.uuid4().hex[:12]}"
     rows_folder = f"{folder}/{attempt}"
@@ -117,8 +121,8 @@ def stage(
         shaped = conform(rows, definition.schema, definition.layout.partition_by)
         if not grouped:
             shaped = arrange(shaped, definition.layout)
-        tally = Observation()
-        writer = file_writer(shaped.observe(tally, F.count(F.lit(1)).alias("rows")), definition)
+        tally, measures = Observation(), _measures(shaped.schema, definition)
+        writer = file_writer(shaped.observe(tally, *measures), definition)
         if definition.layout.bucket_by:
             warehouse.drop_table(working_table)
             writer.option("path", rows_folder).saveAsTable(warehouse.identifier(working_table))
@@ -127,7 +131,11 @@ def stage(
             writer.save(rows_folder)
 
     written = StagedFiles(folder, attempt, definition, 0, tuple(_data_files(warehouse.files, rows_folder, definition)))
-    row_count = _count_rows(warehouse.spark, written, tally)
+    sent = _observed(tally)
+    if definition.format != "parquet":
+        sent = sent or shaped.agg(*measures).first().asDict()
+        _check_read_back(sent, written.read(warehouse.spark).agg(*measures).first().asDict(), shaped.schema)
+    row_count = sent["rows"] if sent else written.read(warehouse.spark).count()
     if isinstance(origin, StagedFiles) and row_count != origin.row_count:
         raise StagingDamaged(f"{origin.rows_folder} holds {row_count} rows, not {origin.row_count}")
     if row_count and not written.files:
@@ -137,13 +145,27 @@ def stage(
     return staged
 
 
-def _count_rows(spark: SparkSession, written: StagedFiles, tally: Observation) -> int:
-    """The count taken during the write. It comes as an event, and a busy application may drop those."""
-    observed: dict[str, int] = {}
+def _measures(schema: StructType, definition: TableDefinition) -> list[Column]:
+    checked = [] if definition.format == "parquet" else schema
+    digests = (column_digest(field).alias(f"digest_{place}") for place, field in enumerate(checked))
+    return [F.count(F.lit(1)).alias("rows"), *digests]
+
+
+def _observed(tally: Observation) -> dict:
+    """The measures taken during the write. They come as an event, and a busy application may drop those."""
+    observed: dict = {}
     waiter = threading.Thread(target=lambda: observed.update(tally.get), daemon=True)
     waiter.start()
     waiter.join(_TALLY_PATIENCE_SECONDS)
-    return observed["rows"] if observed else written.read(spark).count()
+    return dict(observed)
+
+
+def _check_read_back(sent: dict, found: dict, schema: StructType) -> None:
+    changed = [field for place, field in enumerate(schema) if sent[f"digest_{place}"] != found[f"digest_{place}"]]
+    if changed:
+        # Text that breaks a row in two changes the other columns as well.
+        culprit = min(changed, key=lambda field: not isinstance(field.dataType, StringType))
+        raise RowRejected(culprit.name, "holds a value that the target's format and options would change")
 
 
 @contextmanager

@@ -2,39 +2,71 @@
 
 from __future__ import annotations
 
-import threading
-
-
-class Halted(Exception):
-    """An earlier copy has failed, so this one must not go on."""
-
-
-class Turns:
-    """Lets a copy wait for earlier ones. Copies start in order, so the earliest never has to wait."""
-
-    def __init__(self) -> None:
-        self._changed = threading.Condition()
-        self._finished: set[int] = set()
-        self._finished_through = 0
-        self.failures: dict[int, BaseException] = {}
-
-    def wait(self, number: int, through: int) -> None:
-        """Block copy ``number`` until copies 1 to ``through`` have finished."""
-        with self._changed:
-            while not any(failed < number for failed in self.failures):
-                if self._finished_through >= through:
-                    return
-                self._changed.wait()
-        raise Halted
-
-    def finish(self, number: int) -> None:
-        with self._changed:
-            self._finished.add(number)
-            while self._finished_through + 1 in self._finished:
-                self._finished_through += 1
-            self._changed.notify_all()
-
-    def fail(self, number: int, error: BaseException) -> None:
-        with self._changed:
-            self.failures[number] = error
-            self._changed.notify_all()
+from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, Future, wait
+from heapq import heappop, heappush
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from tableferry.errors import FerryError
+from tableferry.functions.threads import thread_pool
+
+STAGING, LOADING = "staging", "loading"
+
+_CANCEL_EVERY_SECONDS = 0.2
+
+
+class Turn(NamedTuple):
+    """A copy's next step, which is of that ``kind`` and may start once copies 1 to ``after`` have finished."""
+
+    kind: str
+    after: int = 0
+
+
+def take_turns(
+    spark: SparkSession,
+    copies: int,
+    advance: Callable[[int], Turn | None],
+    cancel: Callable[[int, int], None],
+    parallelism: int,
+) -> dict[int, BaseException]:
+    """Call ``advance`` for each copy from 1 on, again and again until it returns None. Returns the failures.
+
+    A copy that waits for its turn holds no thread, and staging and loading each have ``parallelism`` threads, so
+    one slow copy holds up only those that depend on it. After a failure no later copy takes another step, and those
+    that are staging get ``cancel(number, first failed copy)``.
+    """
+    waiting = [(0, number, STAGING) for number in range(1, copies + 1)]
+    ready: dict[str, list[int]] = {STAGING: [], LOADING: []}
+    running: dict[Future, tuple[int, str]] = {}
+    failures, cancelled, finished, finished_through = {}, set(), set(), 0
+    parallelism = max(1, parallelism)
+    with thread_pool(spark, max(1, min(copies, 2 * parallelism))) as pool:
+        while True:
+            while finished_through + 1 in finished:
+                finished_through += 1
+            while waiting and waiting[0][0] <= finished_through:
+                _, number, kind = heappop(waiting)
+                heappush(ready[kind], number)
+            first_failed = min(failures, default=copies + 1)
+            for kind, numbers in ready.items():
+                for _ in range(parallelism - sum(busy == kind for _, busy in running.values())):
+                    if numbers and numbers[0] < first_failed:
+                        number = heappop(numbers)
+                        running[pool.submit(advance, number)] = number, kind
+            if not running:
+                return failures
+
+            for number, kind in running.values():
+                if number > first_failed and kind == STAGING:
+                    cancelled.add(number)
+                    cancel(number, first_failed)
+            for step in wait(running, _CANCEL_EVERY_SECONDS if failures else None, FIRST_COMPLETED).done:
+                (number, _), error = running.pop(step), step.exception()
+                if error is None and step.result() is None:
+                    finished.add(number)
+                elif error is None:
+                    heappush(waiting, (step.result().after, number, step.result().kind))
+                elif number not in cancelled or isinstance(error, FerryError) or not isinstance(error, Exception):
+                    failures[number] = error

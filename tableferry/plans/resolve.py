@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import cache
 
 from tableferry.errors import Refused
 from tableferry.functions.threads import map_parallel
@@ -67,7 +68,7 @@ class RunPlan:
 
 def plan_run(warehouse: Warehouse, manifest: Manifest | Mapping | str) -> RunPlan:
     """The copies that a manifest stands for. Raises ``Refused`` for the first entry that could not run."""
-    manifest = as_manifest(warehouse.files, manifest)
+    manifest = _within_project(warehouse, as_manifest(warehouse.files, manifest))
     forecast = _Forecast(warehouse)
     specs = [spec for entry in manifest.entries for spec in (entry.source, entry.target)]
     forecast.look_up(filter(names.is_table, specs))
@@ -79,6 +80,7 @@ def plan_run(warehouse: Warehouse, manifest: Manifest | Mapping | str) -> RunPla
 
 def plan_tables(warehouse: Warehouse, manifest: Manifest) -> RunPlan:
     """``plan_run`` for jobs in which each source must be one table, and neither a dataset nor a view."""
+    manifest = _within_project(warehouse, manifest)
     for entry in manifest.entries:
         source = warehouse.describe(entry.source)
         if source is not None and source.is_view:
@@ -86,6 +88,28 @@ def plan_tables(warehouse: Warehouse, manifest: Manifest) -> RunPlan:
     return plan_run(warehouse, manifest)
 
 
+def _within_project(warehouse: Warehouse, manifest: Manifest) -> Manifest:
+    """Put ``dataset`` and ``dataset.table`` in the manifest's project.
+
+    Such a name stays a Spark name only if Spark has that namespace and the project has no such dataset.
+    """
+
+    @cache
+    def belongs(dataset: str) -> bool:
+        if ":" in dataset or "." in dataset or manifest.project == names.SPARK_PROJECT:
+            return False
+        return not warehouse.find_dataset(dataset) or bool(warehouse.find_dataset(f"{manifest.project}:{dataset}"))
+
+    def resolved(spec: str) -> str:
+        return f"{manifest.project}:{spec}" if belongs(names.dataset_of(spec)) else spec
+
+    entries = []
+    for entry_no, entry in enumerate(manifest.entries, start=1):
+        with blaming_entry(entry_no):
+            entries.append(Entry(resolved(entry.source), resolved(entry.target), entry.options))
+    return Manifest(manifest.project, tuple(entries))
+
+
 class _Forecast:
     """The catalog as it will be after the entries added so far. Each object is looked up only once."""
 
@@ -173,7 +197,7 @@ class _Forecast:
         check_session(warehouse.spark, source.schema)
         # Spark reads a table whose folder is gone as empty, which is no reason to empty its last replica.
         replaces_rows = copy.options.truncates and self._tables[target_key] is not None
-        as_listed = source.external and source.is_file_table and not copy.source_written_by
+        as_listed = source.is_file_table and not copy.source_written_by
         if replaces_rows and as_listed and not warehouse.files.exists(source.folder):
             raise Refused("missing_source", f"the folder of {copy.source}, {source.folder}, does not exist")
 

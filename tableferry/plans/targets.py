@@ -5,14 +5,22 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import DataType, DateType, NullType, StructType, TimestampType
 
 from tableferry.errors import Refused
-from tableferry.functions.schemas import check_compatible, detect, holds_type, walk_fields
+from tableferry.functions.schemas import check_compatible, detect, holds_type, walk_fields, widens
 from tableferry.plans.manifest import CopyOptions
 from tableferry.sources.definitions import Layout, TableDefinition
 from tableferry.sources.warehouse import Dataset
 
+_LOST_DAYS = "move the days that October 1582 lacks in the old calendar"
+_LOSSY_SETTINGS = (
+    ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS", TimestampType, "drop microseconds"),
+    ("spark.sql.parquet.datetimeRebaseModeInWrite", "LEGACY", DateType, _LOST_DAYS),
+    ("spark.sql.parquet.datetimeRebaseModeInWrite", "LEGACY", TimestampType, _LOST_DAYS),
+    ("spark.sql.parquet.int96RebaseModeInWrite", "LEGACY", TimestampType, _LOST_DAYS),
+)
+
 
 def definition_after(
     source: StructType, target: str, current: TableDefinition | None, dataset: Dataset, options: CopyOptions
@@ -59,20 +67,36 @@ def already_grouped(source: TableDefinition, target: TableDefinition) -> bool:
 
 
 def check_session(spark: SparkSession, schema: StructType) -> None:
-    """Refuse a session that is set up to write this schema's times without their microseconds."""
-    setting = "spark.sql.parquet.outputTimestampType"
-    if holds_type(schema, TimestampType) and spark.conf.get(setting).upper() == "TIMESTAMP_MILLIS":
-        raise Refused("lossy_session", f"{setting} would drop microseconds")
+    """Refuse a session that is set up to change this schema's dates or times when it writes them."""
+    for setting, value, data_type, harm in _LOSSY_SETTINGS:
+        if holds_type(schema, data_type) and spark.conf.get(setting).upper() == value:
+            raise Refused("lossy_session", f"{setting}={value} would {harm}")
 
 
-def _with_schema(current: TableDefinition, schema: StructType, target: str) -> TableDefinition:
-    """Replace the schema. The layout is the owner's choice and stays as long as its columns do."""
-    keys = {name.replace("`", "") for name in current.layout.columns}
+def _surviving_layout(current: TableDefinition, schema: StructType) -> Layout:
+    """The layout in the new schema's spelling, if its columns are all there with wider or narrower types."""
+
+    def find(name: str, within: StructType) -> tuple[str, DataType] | None:
+        fields = {path.replace("`", ""): (path, field.dataType) for path, field in walk_fields(detect(within))}
+        name = name.replace("`", "")
+        return fields.get(name) or {path.lower(): found for path, found in fields.items()}.get(name.lower())
 
-    def key_types(of: StructType) -> dict:
-        return {path: field.dataType for path, field in walk_fields(detect(of)) if path.replace("`", "") in keys}
+    layout, paths = current.layout, {}
+    for name in layout.columns:
+        old, new = find(name, current.schema), find(name, schema)
+        if new is None or not (widens(old[1], new[1]) or widens(new[1], old[1])) or isinstance(new[1], NullType):
+            return Layout()
+        paths[name] = name if new[0] == old[0] else new[0]
+    plain = {
+        role: [paths[name].replace("`", "") for name in getattr(layout, role)]
+        for role in ("partition_by", "bucket_by", "sort_by")
+    }
+    return replace(layout, cluster_by=[paths[name] for name in layout.cluster_by], **plain)
 
-    layout = current.layout if key_types(schema) == key_types(current.schema) else Layout()
+
+def _with_schema(current: TableDefinition, schema: StructType, target: str) -> TableDefinition:
+    """Replace the schema. The layout is the owner's choice and stays as long as its columns do."""
+    layout = _surviving_layout(current, schema)
 
     # Spark lists a file table's partition columns last.
     fields = [field for field in schema if field.name not in layout.partition_by]

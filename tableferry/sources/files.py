@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 
 from tableferry.errors import FerryError
 
+# A copy must fail on a bad file, even in a session that is set up to skip such files.
+STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 _TOKEN = re.compile("ferry_[0-9a-f]{32}")
 
 
@@ -33,6 +36,10 @@ def parent_of(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def escape_glob(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def same_file_system(first: str, second: str) -> bool:
     """Whether a file can be renamed from one qualified path to the other."""
     return urlsplit(first)[:2] == urlsplit(second)[:2]
@@ -74,7 +81,7 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """Sorted paths, relative to ``folder``, that match a glob pattern."""
-        system, path = self._open(re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/" + pattern)
+        system, path = self._open(f"{escape_glob(folder)}/{pattern}")
         found = system.globStatus(path)
         if not found:
             return []

@@ -2,7 +2,8 @@
 
 A warehouse name is ``project:dataset`` or ``project:dataset.table``; the project may itself hold dots,
 colons and hyphens. A name without a colon is a Spark name and is used as given: ``namespace``,
-``namespace.table`` or ``catalog.namespace.table``.
+``namespace.table`` or ``catalog.namespace.table``. Only in a manifest may it also be short for a name in the
+manifest's project.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import re
 # The locations that a warehouse has unless it is configured with others.
 STANDARD_LOCATIONS = ("us", "eu", "asia-northeast1", "australia-southeast1", "europe-west2")
 
+SPARK_PROJECT = "default"
+
 WAREHOUSE_NAME = r"[A-Za-z0-9_.:-]+:[A-Za-z0-9_]+(\.[A-Za-z0-9_]+)?"
 _SPARK_NAME = r"[A-Za-z0-9_]+(\.[A-Za-z0-9_]+){0,2}"
 _SPELLABLE_DATASET = r"[a-z0-9]+:[a-z0-9]+(_[a-z0-9]+)*"
@@ -28,7 +31,7 @@ def is_table(spec: str) -> bool:
 
 def project_of(spec: str) -> str:
     """The project of a warehouse name; Spark names belong to the project ``default``."""
-    return spec.rpartition(":")[0] or "default"
+    return spec.rpartition(":")[0] or SPARK_PROJECT
 
 
 def dataset_of(spec: str) -> str:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from urllib.parse import quote, unquote
+
+from pyspark.sql import types as T
 
 from tableferry.functions.conform import NULL_PARTITION
 from tableferry.functions.quoting import quote_name, quote_text
@@ -12,6 +14,8 @@ from tableferry.functions.quoting import quote_name, quote_text
 PartitionValues = dict[str, str | None]
 
 _PARTITIONS_PER_STATEMENT = 500
+# Types in which a value's text leads back to that value and to no other.
+_SPELT_EXACTLY = (T.StringType, T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
 
 def values_of_folder(folder: str) -> PartitionValues:
@@ -20,6 +24,12 @@ def values_of_folder(folder: str) -> PartitionValues:
     return {column: None if value == NULL_PARTITION else value for column, value in levels}
 
 
+def folder_of_values(values: PartitionValues) -> str:
+    """One spelling of a partition, which ``values_of_folder`` reads back."""
+    levels = ((column, NULL_PARTITION if value is None else value) for column, value in values.items())
+    return "/".join(f"{quote(column, safe='')}={quote(value, safe='')}" for column, value in levels)
+
+
 def values_expression(columns: Iterable[str]) -> str:
     """SQL for the list of a row's partition values."""
     return f"array({', '.join(f'string({quote_name(name)})' for name in columns)})"
@@ -31,6 +41,21 @@ def membership_condition(partitions: Sequence[PartitionValues]) -> str:
     return f"{values_expression(partitions[0])} IN ({', '.join(f'array({values})' for values in lists)})"
 
 
+def pruning_condition(partitions: Sequence[PartitionValues], schema: T.StructType, columns: Mapping[str, str]) -> str:
+    """SQL that holds for at least the rows of these partitions, and that scans and catalogs can push down.
+
+    ``columns`` maps partition columns of the table with this ``schema`` to the names to filter by.
+    """
+    conditions = ["true"]
+    for column, name in columns.items():
+        data_type, values = schema[column].dataType, {values[column] for values in partitions}
+        if isinstance(data_type, _SPELT_EXACTLY):
+            literals = sorted(f"CAST({_literal(value)} AS {data_type.simpleString()})" for value in values - {None})
+            tests = [f"IN ({', '.join(literals)})"] * bool(literals) + ["IS NULL"] * (None in values)
+            conditions.append(f"({' OR '.join(f'{quote_name(name)} {test}' for test in tests)})")
+    return " AND ".join(conditions)
+
+
 def partition_clause(values: PartitionValues) -> str:
     return f"PARTITION ({', '.join(f'{quote_name(column)} = {_literal(value)}' for column, value in values.items())})"
 

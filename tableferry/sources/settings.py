@@ -12,6 +12,7 @@
         location: us
         tables:
           orders: s3a://acme-us/landing/orders
+          refunds: {path: s3a://acme-us/landing/refunds, schema: "id bigint, day date"}
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import SparkSession
 
 from tableferry.errors import Refused
 from tableferry.functions.threads import map_parallel
-from tableferry.sources.files import has_token, parent_of
 from tableferry.sources.warehouse import Warehouse
 
 _KEYS = {"locations", "stateDir", "namespacePrefix", "datasets"}
@@ -40,19 +40,22 @@ def open_warehouse(spark: SparkSession, settings: object) -> Warehouse:
     for dataset, content in (settings.get("datasets") or {}).items():
         if not isinstance(content, Mapping) or not content.get("location"):
             raise Refused("bad_settings", f"dataset {dataset} needs a location")
-        register_dataset(warehouse, dataset, content["location"], content.get("tables") or {})
+        register_dataset(warehouse, dataset, content["location"], content.get("tables") or {}, remember=False)
     return warehouse
 
 
-def register_dataset(warehouse: Warehouse, dataset: str, location: str, paths: Mapping[str, str]) -> None:
-    """Make the catalog list a dataset and, as its tables, the Parquet files at these paths.
+def register_dataset(
+    warehouse: Warehouse, dataset: str, location: str, tables: Mapping[str, str | Mapping], *, remember: bool = True
+) -> None:
+    """Make the catalog list a dataset and, as its tables, Parquet files given by a path or a path and a schema."""
+
+    def attach(name: str) -> None:
+        files = tables[name] if isinstance(tables[name], Mapping) else {"path": tables[name]}
+        if not files.get("path") or not {"path", "schema"}.issuperset(files):
+            raise Refused("bad_settings", f"table {dataset}.{name} needs a path and may have a schema")
+        if not warehouse.has_table(f"{dataset}.{name}"):
+            warehouse.attach_table(f"{dataset}.{name}", remember=remember, **files)
 
-    A catalog that lives in memory starts empty in each process, so the tables that earlier runs wrote to the
-    dataset's folder are registered too.
-    """
     if warehouse.find_dataset(dataset) is None:
-        folder = warehouse.create_dataset(dataset, location)
-        stored = {parent_of(path) for path in warehouse.files.find(folder, "[!_.]*/[!_.]*") if not has_token(path)}
-        paths = {**{name: f"{folder}/{name}" for name in stored}, **paths}
-    unlisted = [name for name in paths if not warehouse.has_table(f"{dataset}.{name}")]
-    map_parallel(warehouse.spark, lambda name: warehouse.attach_table(f"{dataset}.{name}", paths[name]), unlisted)
+        warehouse.create_dataset(dataset, location)
+    map_parallel(warehouse.spark, attach, tables)

@@ -7,6 +7,7 @@ import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, PySparkException
@@ -17,15 +18,21 @@ from pyspark.sql.types import StructType, UserDefinedType
 from tableferry.errors import Refused
 from tableferry.functions.quoting import quote_name, quote_settings, quote_text
 from tableferry.functions.schemas import detect, holds_type
-from tableferry.functions.threads import map_parallel
+from tableferry.functions.threads import map_parallel, named_lock
 from tableferry.sources import names
 from tableferry.sources.definitions import Layout, TableDefinition
-from tableferry.sources.files import Files, has_token
+from tableferry.sources.discovery import describe_files
+from tableferry.sources.files import STRICT_READ, Files, has_token
 from tableferry.sources.folders import shared_folder
-from tableferry.sources.partitions import PartitionValues, clause_batches, partition_clause, values_of_folder
-
-# A copy must fail on a bad file, even in a session that is set up to skip such files.
-STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+from tableferry.sources.metastore import TableEntry, is_case_sensitive
+from tableferry.sources.partitions import (
+    PartitionValues,
+    clause_batches,
+    folder_of_values,
+    partition_clause,
+    values_of_folder,
+)
+from tableferry.sources.records import Records
 
 _SESSION_CATALOG = "spark_catalog"
 _LOCATION_PROPERTY = "region"
@@ -46,6 +53,9 @@ class Warehouse:
     ``locations`` maps each location to the storage root, such as a bucket, that lies there. Runs keep
     their journals in ``state_dir``, by default under ``spark.checkpoint.dir``. Warehouses with different
     ``namespace_prefix`` values share one catalog without seeing each other's datasets.
+
+    If the catalog lives in memory, the datasets and file tables that are made or loaded through a warehouse are
+    also recorded beside their data, and a later process declares them again when it first asks for them.
     """
 
     def __init__(
@@ -61,6 +71,13 @@ class Warehouse:
         self.locations = {label.lower(): self.files.qualify(root) for label, root in (locations or {}).items()}
         self.namespace_prefix = namespace_prefix
         self._state_dir = state_dir
+        self.forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        self._records = Records(self.files, self.locations.values() if self.forgetful else ())
+
+    @property
+    def has_lasting_state_dir(self) -> bool:
+        """Whether the next process will look for journals in the same folder."""
+        return bool(self._state_dir or self.spark.conf.get("spark.checkpoint.dir", None))
 
     @cached_property
     def state_dir(self) -> str:
@@ -93,8 +110,12 @@ class Warehouse:
     def find_dataset(self, dataset: str) -> Dataset | None:
         """None only if the catalog says there is no such dataset; any other failure is raised as it is."""
         namespace = self.namespace(dataset)
-        if not self.spark.catalog.databaseExists(namespace):
-            return None
+        with named_lock(namespace):
+            if not self.spark.catalog.databaseExists(namespace):
+                location = self._records.location(self._folder_name(dataset))
+                if location is None:
+                    return None
+                self._create_namespace(dataset, location)
         details = dict(self.spark.sql(f"DESCRIBE NAMESPACE EXTENDED {namespace}").collect())
         label = re.search(rf"\({_LOCATION_PROPERTY},([^)]+)\)", details.get("Properties", ""))
         return Dataset(
@@ -115,22 +136,37 @@ class Warehouse:
 
     def create_dataset(self, dataset: str, location: str) -> str:
         """Create a dataset, and return the folder under its location's root in which its tables will lie."""
-        namespace = self.namespace(dataset)
-        folder = f"{self.root(location)}/{namespace.replace('`', '').lower()}"
+        with named_lock(self.namespace(dataset)):
+            if self.find_dataset(dataset) is not None:
+                raise Refused("dataset_exists", f"dataset {dataset} already exists")
+            self._records.add_dataset(self._folder_name(dataset), self.root(location), location.lower())
+            return self._create_namespace(dataset, location)
+
+    def _create_namespace(self, dataset: str, location: str) -> str:
+        folder = f"{self.root(location)}/{self._folder_name(dataset)}"
         self.spark.sql(
-            f"CREATE NAMESPACE {namespace} COMMENT {quote_text(dataset)} LOCATION {quote_text(folder)} "
+            f"CREATE NAMESPACE {self.namespace(dataset)} COMMENT {quote_text(dataset)} LOCATION {quote_text(folder)} "
             f"WITH DBPROPERTIES ({quote_settings({_LOCATION_PROPERTY: location.lower()})})"
         )
         return folder
 
+    def _folder_name(self, dataset: str) -> str:
+        return self.namespace(dataset).replace("`", "").lower().removeprefix(f"{_SESSION_CATALOG}.")
+
     def list_tables(self, dataset: str) -> list[str]:
         """Bare names of the dataset's tables and views, without the working tables of runs in progress."""
+        self.dataset(dataset)
         listing = self.spark.sql(f"SHOW TABLES IN {self.namespace(dataset)}").collect()
         # Temporary views have no namespace. Their isTemporary flag is wrong if they are dropped meanwhile.
-        return sorted(row.tableName for row in listing if row.namespace and not has_token(row.tableName))
+        listed = {row.tableName for row in listing if row.namespace and not has_token(row.tableName)}
+        recorded = sorted(self._records.tables(self._folder_name(dataset)) - listed)
+        present = map_parallel(self.spark, lambda name: self.has_table(f"{dataset}.{name}"), recorded)
+        return sorted(listed.union(compress(recorded, present)))
 
     def has_table(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.identifier(table))
+        identifier = self.identifier(table)
+        with named_lock(identifier):
+            return self.spark.catalog.tableExists(identifier) or self._restore(table)
 
     def scan(self, table: str, *, refresh: bool = False) -> DataFrame:
         """Every row and column of a table, under the schema that the catalog records.
@@ -156,22 +192,15 @@ class Warehouse:
             return None
         identifier = self.identifier(table)
         details = self._details(identifier)
-        schema = self._recorded_schema(details) if details else self.spark.table(identifier).schema
+        schema = TableEntry(self.spark, identifier).schema if details else self.spark.table(identifier).schema
         definition = TableDefinition.from_catalog(schema, details)
-        return replace(definition, folder=definition.folder and self.files.qualify(definition.folder))
-
-    def _recorded_schema(self, details: dict) -> StructType:
-        """Asks the catalog itself. A DataFrame would first list all the table's files, and hide text limits."""
-        name = [details["schema_name"], details["table_name"]]
-        if self.spark.conf.get("spark.sql.caseSensitive").lower() != "true":
-            name = [part.lower() for part in name]
-        recorded = self.spark._jsparkSession.sharedState().externalCatalog().getTable(*name).schema()
-        return StructType.fromJson(json.loads(recorded.json()))
-
-    def _details(self, subject: str) -> dict:
-        """Storage details of a table or partition. A table that manages its own storage has none."""
+        definition = replace(definition, folder=definition.folder and self.files.qualify(definition.folder))
+        return self.describe(table) if self._forget_if_superseded(table, definition) else definition
+
+    def _details(self, identifier: str) -> dict:
+        """Storage details of a table. One that manages its own storage has none."""
         try:
-            return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {subject} AS JSON").collect()[0][0])
+            return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").collect()[0][0])
         except AnalysisException as error:
             if error.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
                 raise
@@ -185,19 +214,45 @@ class Warehouse:
         folder = folder and self.files.qualify(folder)
         self.create_table(table, TableDefinition(schema, layout, external=folder is not None, folder=folder))
 
-    def attach_table(self, table: str, path: str) -> None:
-        """Give existing Parquet files a table name. They stay where they are and supply the schema."""
-        self.spark.sql(
-            f"CREATE TABLE {self.identifier(table)} USING parquet LOCATION {quote_text(self.files.qualify(path))}"
-        )
-        if self.files.find(path, "*=*"):
-            self.sync_partitions(table)
+    def attach_table(
+        self, table: str, path: str, schema: StructType | str | None = None, *, remember: bool = True
+    ) -> None:
+        """Give existing Parquet files a table name. They stay where they are; see ``describe_files`` for the schema.
+
+        With ``remember``, a later process attaches them again as they are by then.
+        """
+        path, schema = self.files.qualify(path), StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        with named_lock(self.identifier(table)):
+            definition = describe_files(self.spark, self.files, path, schema)
+            if remember:
+                self._require_unused(table)
+            self._declare(table, definition)
+            if definition.layout.partition_by:
+                self.sync_partitions(table)
+            if remember:
+                self._records.add(*self._record_key(table), {"attached": path, "schema": schema and schema.jsonValue()})
 
     def create_table(self, table: str, definition: TableDefinition) -> None:
+        with named_lock(self.identifier(table)):
+            if has_token(table):
+                self._declare(table, definition)
+            else:
+                self._require_unused(table)
+                self._declare(table, definition)
+                self.record(table, self.describe(table))
+
+    def _require_unused(self, table: str) -> None:
+        self.dataset(names.dataset_of(table))
+        if self.has_table(table):
+            raise Refused("table_exists", f"table {table} already exists")
+
+    def _declare(self, table: str, definition: TableDefinition) -> None:
         identifier, schema = self.identifier(table), definition.schema
-        # SQL cannot spell types such as ML vectors, while the catalog's own call takes nothing but a schema.
-        if holds_type(schema, UserDefinedType) and definition.to_ddl() == TableDefinition(detect(schema)).to_ddl():
-            self.spark.catalog.createTable(identifier, source=definition.format, schema=schema)
+        folder = definition.folder if definition.external else None
+        plain = TableDefinition(detect(schema), external=definition.external, folder=folder)
+        # SQL cannot spell types such as ML vectors, while the catalog's own call takes no layout or properties.
+        if holds_type(schema, UserDefinedType) and definition.to_ddl() == plain.to_ddl():
+            self.spark.catalog.createTable(identifier, folder, source=definition.format, schema=schema)
         else:
             self.spark.sql(f"CREATE TABLE {identifier} {definition.to_ddl()}")
 
@@ -206,15 +261,16 @@ class Warehouse:
         try:
             if not self.has_table(table):
                 self.create_table(table, definition)
-        except PySparkException:
+        except (PySparkException, Refused):
             if not self.has_table(table):
                 raise
 
     def create_twin(self, twin: str, table: str, definition: TableDefinition) -> None:
-        """Create an empty managed table like ``table``, with the properties and comment that LIKE drops."""
+        """Create a table like ``table`` over another folder, with the properties and comment that LIKE drops."""
         identifier = self.identifier(twin)
         properties = f"TBLPROPERTIES ({quote_settings(definition.properties)})" if definition.properties else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {identifier} LIKE {self.identifier(table)} {properties}")
+        storage = f"LOCATION {quote_text(definition.folder)} {properties}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {identifier} LIKE {self.identifier(table)} {storage}")
         if definition.comment:
             self.spark.sql(f"COMMENT ON TABLE {identifier} IS {quote_text(definition.comment)}")
 
@@ -223,8 +279,14 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.identifier(table)} RENAME TO {within_catalog}")
 
     def drop_table(self, table: str) -> None:
-        if self.has_table(table):
-            self.spark.sql(f"DROP TABLE {self.identifier(table)}")
+        with named_lock(self.identifier(table)):
+            if self.has_table(table):
+                self.spark.sql(f"DROP TABLE {self.identifier(table)}")
+                self.record(table, None)
+
+    def set_managed(self, table: str, managed: bool) -> None:
+        """Say whether the catalog owns the table's folder, and so moves it on a rename and removes it on a drop."""
+        TableEntry(self.spark, self.identifier(table)).alter(managed=managed)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Overwrite a whole table, even in a session that by default overwrites only touched partitions."""
@@ -255,12 +317,68 @@ class Warehouse:
         """Make the catalog list just the partitions that have a folder."""
         self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
 
-    def partition_folders(self, table: str, partitions: Collection[str]) -> dict[str, str]:
-        """Where those of the partitions that the table already has are stored. Owners may move them."""
+    def partition_folders(self, table: str, partitions: Collection[str] | None = None) -> dict[str, str]:
+        """Where the table's partitions, or those of them that are named, are stored. Owners may move them."""
+        if partitions is not None and not partitions:
+            return {}
+        asked = partitions and {folder_of_values(values_of_folder(name)): name for name in partitions}
+        found = TableEntry(self.spark, self.identifier(table)).partition_folders(asked)
+        return {asked[name] if asked else name: self.files.qualify(folder) for name, folder in found.items()}
+
+    def remember(self, table: str) -> None:
+        """Record a table as it is now. Only tables that were created or altered through plain SQL need this."""
+        definition = self.describe(table)
+        partitioned = definition is not None and definition.is_file_table and definition.layout.partition_by
+        self.record(table, definition, self.partition_folders(table) if partitioned else None)
+
+    def record(self, table: str, definition: TableDefinition | None, homes: Mapping[str, str] | None = None) -> None:
+        """Record a described table, or that it is gone. ``homes`` are folders of some of its partitions."""
+        if has_token(table):
+            return
+        key, record = self._record_key(table), {}
+        if definition is not None and definition.is_complete:
+            last = self._records.latest(*key) if definition.layout.partition_by else {}
+            moved = last["moved"] if last.get("definition", {}).get("folder") == definition.folder else {}
+            moved |= {folder_of_values(values_of_folder(name)): home for name, home in (homes or {}).items()}
+            moved = {name: at for name, at in moved.items() if unquote(at) != unquote(f"{definition.folder}/{name}")}
+            record = {"definition": definition.to_record(), "moved": moved}
+        self._records.add(*key, record)
+
+    def _record_key(self, table: str) -> tuple[str, str]:
+        name, exact = names.bare_name(table), is_case_sensitive(self.spark)
+        return self._folder_name(names.dataset_of(table)), name if exact else name.lower()
+
+    def _restore(self, table: str) -> bool:
+        """Declare a table that the catalog lacks from its record, if it has one and its folder is still there."""
+        record = {} if has_token(table) else self._records.latest(*self._record_key(table))
+        definition = TableDefinition.from_record(record["definition"]) if "definition" in record else None
+        folder = definition.folder if definition else record.get("attached")
+        if folder is None or not (self.files.exists(folder) or (definition and definition.external)):
+            return False
+        self.dataset(names.dataset_of(table))
+        if definition is None:
+            self.attach_table(table, folder, record["schema"] and StructType.fromJson(record["schema"]), remember=False)
+            return True
         identifier = self.identifier(table)
-        known = sorted(self.list_partitions(table).intersection(partitions)) if partitions else []
-
-        def folder(partition: str) -> str:
-            return self._details(f"{identifier} {partition_clause(values_of_folder(partition))}")["location"]
-
-        return dict(zip(known, map_parallel(self.spark, folder, known)))
+        self._declare(table, replace(definition, external=True))
+        for name, home in record["moved"].items():
+            if self.files.exists(home):
+                partition = partition_clause(values_of_folder(name))
+                self.spark.sql(f"ALTER TABLE {identifier} ADD {partition} LOCATION {quote_text(home)}")
+        if definition.layout.partition_by:
+            self.add_partitions(table, self.files.find(folder, "/".join(["*=*"] * len(definition.layout.partition_by))))
+        TableEntry(self.spark, identifier).alter(managed=not definition.external, schema=definition.schema)
+        return True
+
+    def _forget_if_superseded(self, table: str, known: TableDefinition) -> bool:
+        """Let go of a managed table whose folder is gone because another process has published a new version."""
+        if not self.forgetful or known.external or not known.is_file_table or self.files.exists(known.folder):
+            return False
+        recorded = self._records.latest(*self._record_key(table)).get("definition")
+        if recorded is None or recorded["folder"] == known.folder:
+            return False
+        with named_lock(self.identifier(table)):
+            if self.spark.catalog.tableExists(self.identifier(table)):
+                self.set_managed(table, False)
+                self.spark.sql(f"DROP TABLE {self.identifier(table)}")
+        return True

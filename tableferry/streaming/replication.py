@@ -7,22 +7,28 @@ under way and skips those that were done. There is no watermark or state, hence
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry.errors import Refused
 from tableferry.functions.threads import DEFAULT_PARALLELISM, map_parallel
 from tableferry.operators.delivery import Delivery
 from tableferry.operators.destinations import Destinations
+from tableferry.operators.exports import SharedExports
 from tableferry.operators.journal import Steps, open_journal
 from tableferry.operators.report import Listener, Progress
+from tableferry.operators.staging import StagedFiles
 from tableferry.plans.manifest import APPEND, CopyOptions, Entry, Manifest
 from tableferry.plans.resolve import RunPlan, TableCopy, plan_tables
 from tableferry.plans.targets import definition_after
 from tableferry.sources import names
-from tableferry.sources.warehouse import STRICT_READ, Warehouse
+from tableferry.sources.files import STRICT_READ
+from tableferry.sources.warehouse import Warehouse
+
+DEFAULT_BATCH_BYTES = 64 << 30
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -36,6 +42,7 @@ def replicate(
     stream_id: str,
     detect_schema: bool = True,
     interval: str | None = None,
+    max_bytes_per_batch: int = DEFAULT_BATCH_BYTES,
     max_files_per_batch: int | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     on_progress: Listener | None = None,
@@ -45,26 +52,48 @@ def replicate(
     It looks for new files every ``interval``, such as ``"5 minutes"``. Without an interval it takes what
     has arrived so far and ends. All targets are checked before any row moves; with ``detect_schema``,
     missing ones are then created. The source must only grow: files that are rewritten would arrive again.
+
+    A batch takes files up to ``max_bytes_per_batch``, or else ``max_files_per_batch`` if that is given, but at
+    least one. The rest follow in later batches, so a stop costs at most one batch's work.
     """
     options = CopyOptions(APPEND, detect_schema)
     entries = tuple(Entry(source, target, options) for target in targets)
     manifest = Manifest(names.project_of(next(iter(targets), source)), entries)
     request = {"stream": asdict(manifest)}
-    journal = open_journal(warehouse, stream_id, request, lambda: plan_tables(warehouse, manifest).to_record())
+
+    def make_plan() -> dict:
+        planned = plan_tables(warehouse, manifest)
+        _check_watchable(warehouse, planned.copies[0].source)
+        return planned.to_record()
+
+    journal = open_journal(warehouse, stream_id, request, make_plan)
     plan = RunPlan.from_record(journal.plan)
+    _check_watchable(warehouse, plan.copies[0].source)
     destinations = Destinations(warehouse, plan)
+    shares_export = sum(copy.staged for copy in plan.copies) > 1
 
-    arrivals = _read_arrivals(warehouse, source, max_files_per_batch)
-    for target in targets:
+    reader = warehouse.spark.readStream.options(**STRICT_READ, maxFileAge=_ANY_FILE_AGE)
+    if max_files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    arrivals = reader.table(warehouse.identifier(plan.copies[0].source))
+    for target in (copy.target for copy in plan.copies):
         if not warehouse.has_table(target):
             dataset = warehouse.dataset(names.dataset_of(target))
             warehouse.provide_table(target, definition_after(arrivals.schema, target, None, dataset, options))
 
     def deliver_batch(rows: DataFrame, batch_no: int) -> None:
+        exports = SharedExports(warehouse, plan, journal.token, f"{batch_no}_") if shares_export else None
+
         def deliver(copy: TableCopy) -> None:
             folder, label = f"{journal.folder}/batch-{batch_no}", f"{batch_no}_{copy.number}"
             delivery = destinations.delivery(copy, Steps(warehouse.files, folder, journal.token, label))
-            _deliver_once(delivery, rows, copy, on_progress)
+            if exports and copy.staged:
+                _deliver_once(delivery, lambda: exports.obtain(copy, lambda: rows), copy, on_progress)
+                exports.release(copy)
+            else:
+                _deliver_once(delivery, lambda: rows, copy, on_progress)
 
         # Spark has committed the batch before this one, so its steps will not be asked for again.
         warehouse.files.discard(f"{journal.folder}/batch-{batch_no - 1}", journal.token)
@@ -75,18 +104,24 @@ def replicate(
     return writer.foreachBatch(deliver_batch).trigger(**trigger).start()
 
 
-def _read_arrivals(warehouse: Warehouse, source: str, max_files_per_batch: int | None) -> DataFrame:
-    reader = warehouse.spark.readStream.options(**STRICT_READ, maxFileAge=_ANY_FILE_AGE)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.table(warehouse.identifier(source))
+def _check_watchable(warehouse: Warehouse, source: str) -> None:
+    """A stream watches the table's folder, and would never see rows that are kept anywhere else."""
+    table = warehouse.describe(source)
+    if table is None:
+        raise Refused("missing_source", f"table {source} does not exist")
+    if table.is_file_table and table.layout.partition_by:
+        for folder in warehouse.partition_folders(source).values():
+            if not folder.startswith(f"{table.folder}/"):
+                raise Refused("unsupported_source", f"{source} keeps a partition outside its folder, in {folder}")
 
 
-def _deliver_once(delivery: Delivery, rows: DataFrame, copy: TableCopy, on_progress: Listener | None) -> None:
-    """A batch is a fixed list of the source's files, so it goes to the import area without an export."""
+def _deliver_once(
+    delivery: Delivery, origin: Callable[[], DataFrame | StagedFiles], copy: TableCopy, on_progress: Listener | None
+) -> None:
+    """A batch is a fixed list of the source's files, so it needs an export only to serve several remote targets."""
     replayed = delivery.finished
     if delivery.needs_rows:
-        prepared = delivery.prepare(rows, grouped=copy.grouped)
+        prepared = delivery.prepare(origin(), grouped=copy.grouped)
         Progress("prepared", copy, prepared.row_count, prepared).announce(on_progress)
     row_count = delivery.load()
     if not replayed:

@@ -1,10 +1,8 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tableferry.sources.files import Files, parent_of
-from tests.helpers import make_warehouse
+from tests.helpers import make_warehouse, tables_at
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(autouse=True)

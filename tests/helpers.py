@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 import threading
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import Layout, Warehouse
+from tableferry.jobs.sandbox import forget_catalog
 
 FILE_CHANGES = ("make_folder", "rename", "discard")
 CATALOG_CHANGES = (
@@ -19,6 +22,7 @@ CATALOG_CHANGES = (
     "create_table",
     "create_twin",
     "rename_table",
+    "set_managed",
     "drop_table",
     "overwrite",
     "add_partitions",
@@ -66,11 +70,23 @@ def make_warehouse(spark: SparkSession, home: Path) -> Warehouse:
 
 
 def reopen(warehouse: Warehouse) -> Warehouse:
-    """The same warehouse as another process would see it."""
+    """The same warehouse as another process would see it through a lasting catalog."""
     prefix = warehouse.namespace_prefix
     return Warehouse(warehouse.spark, warehouse.locations, state_dir=warehouse.state_dir, namespace_prefix=prefix)
 
 
+def restarted(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as a new process would see it, whose catalog starts empty."""
+    forget_catalog(warehouse)
+    return reopen(warehouse)
+
+
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def make_table(
     warehouse: Warehouse, table: str, ddl: str, values: str = "", layout: Layout = Layout(), folder: object = None
 ) -> str:

@@ -1,15 +1,15 @@
-import os
-
 import pytest
 
 from tableferry import Refused
 from tableferry.audit import checksums, row_diff
 from tableferry.audit.checksums import compare_checksums
-from tableferry.audit.contents import census, column_report
+from tableferry.audit.contents import census, column_report, dataset_census, dataset_rows
 from tableferry.audit.datasets import audit_dataset
 from tableferry.audit.profile import compare_profiles, profile, replica_profile_approx
+from tableferry.functions.frames import stack
+from tableferry.functions.threads import map_parallel
 from tests.compare import assert_matches_sql, bag, run_sql
-from tests.helpers import make_table, plan_of
+from tests.helpers import make_table, plan_of, tables_at
 
 EQUAL_VALUES = [
     ("double('NaN')", "double('NaN')"),
@@ -91,7 +91,7 @@ def test_a_diff_scans_each_table_once_and_shuffles_once(spark, data_dir):
 
 
 def test_profile_estimates_are_close_to_exact_counts(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    data_dir = tables_at("sf0.1")
     lines = replica_profile_approx(spark, data_dir).collect()
     assert len(lines) == 11
     for side, table in (("source", "indicator_values"), ("replica", "indicator_replica")):
@@ -132,8 +132,7 @@ def test_only_true_nulls_are_null_cells(warehouse):
     ]
 
 
-@pytest.mark.parametrize("tables_per_job", [2, 50])
-def test_a_dataset_audit_gives_each_table_a_verdict(warehouse, tables_per_job):
+def test_a_dataset_audit_gives_each_table_a_verdict(warehouse):
     for table, ddl, values in [
         ("src.same", "n int NOT NULL COMMENT 'note'", "(1), (1)"),
         ("far.same", "n int", "(1), (1)"),
@@ -148,7 +147,7 @@ def test_a_dataset_audit_gives_each_table_a_verdict(warehouse, tables_per_job):
     ]:
         make_table(warehouse, f"acme:{table}", ddl, values)
     warehouse.spark.sql(f"CREATE VIEW {warehouse.identifier('acme:src.v')} AS SELECT 1")
-    assert sorted(audit_dataset(warehouse, "acme:src", "acme:far", tables_per_job=tables_per_job).collect()) == [
+    assert sorted(audit_dataset(warehouse, "acme:src", "acme:far").collect()) == [
         ("changed", 3, 2, 2, 1, "rows_differ"),
         ("empty", 0, 0, 0, 0, "equal"),
         ("left_behind", 1, None, None, None, "source_only"),
@@ -162,3 +161,21 @@ def test_auditing_empty_or_missing_datasets(warehouse):
     assert audit_dataset(warehouse, "acme:src", "acme:far").count() == 0
     with pytest.raises(Refused, match="missing_dataset"):
         audit_dataset(warehouse, "acme:src", "acme:absent")
+
+
+def test_an_audit_of_many_tables_writes_nothing(warehouse, monkeypatch):
+    monkeypatch.delattr("tableferry.sources.folders.shared_folder")
+    map_parallel(warehouse.spark, lambda n: make_table(warehouse, f"acme:src.t{n}", "n int"), range(60))
+    assert [line.verdict for line in audit_dataset(warehouse, "acme:src", "acme:far").collect()] == ["source_only"] * 60
+
+
+@pytest.mark.parametrize("read_back", [dataset_census, dataset_rows])
+def test_a_dataset_with_nothing_but_a_view_reads_back_empty(warehouse, read_back):
+    warehouse.spark.sql(f"CREATE VIEW {warehouse.identifier('acme:src.v')} AS SELECT 1")
+    assert read_back(warehouse, "acme:src").select("table_name").collect() == []
+
+
+def test_stacked_frames_form_a_shallow_plan_with_columns_in_order_of_appearance(spark):
+    stacked = stack(spark.range(1).toDF(f"c{n // 16}") for n in range(64))
+    depth = max(line.find("Range") for line in stacked._jdf.queryExecution().analyzed().treeString().splitlines()) // 3
+    assert stacked.columns == ["c0", "c1", "c2", "c3"] and depth <= 13

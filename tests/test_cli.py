@@ -60,11 +60,12 @@ def command(spark, home, monkeypatch):
     return run
 
 
-def test_plan_lists_the_copies_and_writes_nothing(command, home):
+def test_plan_lists_the_copies_and_makes_none(command, home):
     status, lines = command("plan manifest.yaml")
     assert (status, lines[0]) == (0, "would create dataset acme:sales_eu in eu")
     assert lines[3] == "1 open-data:sales.orders acme:sales_eu.orders truncate True us eu True not_run -"
-    assert [path.name.endswith("nightly") for path in (home / "eu").rglob("*")] == [True]
+    (declared,) = (home / "eu").iterdir()
+    assert declared.name.endswith("nightly") and [path.name for path in declared.rglob("[!.]*.*")] == ["dataset.json"]
     assert not (home / "runs").exists()
 
 
@@ -86,7 +87,16 @@ def test_a_second_run_is_refused_because_its_dataset_now_exists(command):
     assert (status, line.startswith("refused: entry 1:"), line.endswith("(dataset_exists)")) == (2, True, True)
 
 
-@pytest.mark.parametrize("content, reason", [("copies: [", "bad_yaml"), (None, "missing_file")])
+@pytest.mark.parametrize(
+    "content, reason",
+    [
+        ("copies: [", "bad_yaml"),
+        (None, "missing_file"),
+        (MANIFEST + "    writeDisposition: truncate", "bad_yaml"),
+        (MANIFEST + "    detectSchema: yes", "bad_detect_schema"),
+    ],
+    ids=["cut off", "absent", "repeated key", "loose boolean"],
+)
 def test_an_unreadable_manifest_is_refused(command, home, content, reason):
     if content:
         (home / "other.yaml").write_text(content)
@@ -117,21 +127,22 @@ def test_a_failed_run_reports_every_copy(command, home):
 
 
 def test_replicate_catches_up_and_ends(command, home):
-    line = "replicate open-data:sales.orders acme:nightly.orders --stream-id orders"
+    line = "replicate open-data:sales.orders acme:nightly.orders --stream-id orders --max-bytes-per-batch 1"
     assert command(line) == (0, ["appended 3 rows to acme:nightly.orders"])
     pq.write_table(pa.table({"n": [4]}), home / "orders/second.parquet")
-    assert command(line) == (0, ["appended 1 rows to acme:nightly.orders"])
+    pq.write_table(pa.table({"n": [5]}), home / "orders/third.parquet")
+    assert command(line) == (0, ["appended 1 rows to acme:nightly.orders"] * 2)
 
 
-def test_a_second_process_finds_the_tables_of_the_first_without_a_metastore(home):
+def test_a_second_process_finds_the_tables_of_the_first_without_a_metastore(command, home):
     (home / "nightly.yaml").write_text(
-        '{project: acme, writeDisposition: append, copies: [{source: "open-data:sales", target: "acme:nightly"}]}'
+        '{project: acme, writeDisposition: append, copies: [{source: "open-data:sales", target: sales_eu}]}'
     )
-    command = [sys.executable, "-m", "tableferry", "run", home / "nightly.yaml", "--warehouse", home / "warehouse.yaml"]
     environment = os.environ | {
         "PYTHONPATH": str(Path(tableferry.__file__).parents[1]),
         "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell",
     }
-    for _ in range(2):
-        subprocess.run(command, cwd=home, env=environment, check=True, timeout=300)
-    assert pq.read_table(next(home.glob("eu/*/orders"))).num_rows == 6
+    for manifest in ("manifest.yaml", "nightly.yaml"):
+        line = [sys.executable, "-m", "tableferry", "run", manifest, "--warehouse", "warehouse.yaml"]
+        subprocess.run(line, cwd=home, env=environment, check=True, timeout=300)
+    assert command("audit open-data:sales acme:sales_eu")[1][1:] == ["orders 3 9 0 6 rows_differ"]

@@ -204,6 +204,14 @@ def test_a_source_whose_folder_is_gone_does_not_empty_its_replica(warehouse, tmp
         copy_table(warehouse, source, make_table(warehouse, "acme:far.t", "a int", "(9)"))
 
 
+@pytest.mark.parametrize("setting, ddl", [("datetime", "day date"), ("int96", "at timestamp")])
+def test_a_session_that_would_write_in_the_old_calendar_is_refused(warehouse, setting, ddl):
+    source = make_table(warehouse, "acme:src.t", ddl)
+    with session_settings(warehouse.spark, {f"spark.sql.parquet.{setting}RebaseModeInWrite": "LEGACY"}):
+        with pytest.raises(Refused, match="lossy_session"):
+            copy_table(warehouse, source, "acme:far.t")
+
+
 def test_a_session_that_would_cut_microseconds_is_refused(warehouse):
     source = make_table(warehouse, "acme:src.t", "times array<timestamp>")
     with session_settings(warehouse.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS"}):

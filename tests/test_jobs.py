@@ -1,4 +1,3 @@
-import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +8,7 @@ from tableferry.jobs import datasets, manifests, schemas, tables
 from tableferry.jobs.__main__ import main
 from tableferry.jobs.sandbox import Sandbox
 from tests.compare import assert_matches_sql
+from tests.helpers import tables_at
 
 JOBS = {
     tables.table_scan_by_name: tables.INDICATOR_VALUES_SQL,
@@ -30,6 +30,9 @@ JOBS = {
     datasets.dataset_clone: datasets.CLONE_CENSUS_SQL,
     datasets.target_dataset_outcomes: datasets.DELIVERY_BY_DATASET_SQL,
     datasets.dataset_replica_audit: datasets.MIGRATION_AUDIT_SQL,
+    datasets.migration_across_processes: datasets.AUDIT_AFTER_DELIVERY_SQL,
+    datasets.mixed_format_exchange: datasets.ROWS_BY_FORMAT_SQL,
+    manifests.manifest_default_project: manifests.MIRRORED_AND_POOLED_ROWS_SQL,
     manifests.manifest_run: manifests.IMPORTED_ROWS_SQL,
     manifests.scheduled_manifest_reruns: manifests.NIGHTLY_COUNTS_SQL,
     manifests.relay_round_trip: manifests.EVENTS_AT_EACH_HOP_SQL,
@@ -61,7 +64,7 @@ def test_closing_a_sandbox_leaves_mounted_files_alone(spark, tmp_path):
 
 
 def test_every_table_survives_a_trip_abroad_and_back(spark):
-    folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    folder = Path(tables_at("sf0.001"))
     names = [path.stem for path in folder.glob("*.parquet")]
     box = Sandbox(spark, str(folder))
     box.mount("office:home", "us", *names)

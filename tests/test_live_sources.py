@@ -171,3 +171,22 @@ def test_a_stream_checks_all_targets_before_it_moves_a_row(warehouse):
     with pytest.raises(Refused, match="incompatible_schema"):
         replicate(warehouse, source, ["acme:far.t", narrow], stream_id="stream")
     assert not warehouse.has_table("acme:far.t")
+
+
+def test_a_stream_refuses_a_source_with_a_partition_outside_its_folder(warehouse, tmp_path):
+    source = make_table(warehouse, "acme:src.t", COLUMNS, layout=BY_PART)
+    identifier = warehouse.identifier(source)
+    warehouse.spark.sql(f"ALTER TABLE {identifier} ADD PARTITION (part = 'x') LOCATION '{tmp_path}/x'")
+    with pytest.raises(Refused, match="unsupported_source"):
+        replicate(warehouse, source, ["acme:far.t"], stream_id="stream")
+
+
+def test_remote_targets_of_a_stream_share_one_reading_of_each_batch(warehouse):
+    source, targets = make_table(warehouse, "acme:src.t", COLUMNS, "(1, 'x')", BY_PART), ["acme:far.a", "acme:far.b"]
+
+    def spoil(_):
+        # Deliberately corrupt content, made up so that a second reading would fail.
+        next(local(warehouse.describe(source).folder).rglob("part-*")).write_bytes(b"gone")
+
+    replicate(warehouse, source, targets, stream_id="stream", parallelism=1, on_progress=spoil).awaitTermination()
+    assert ([rows_of(warehouse, target) for target in targets], leftovers(warehouse)) == ([[(1, "x")]] * 2, [])

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tableferry import cli
+from tableferry import Warehouse, cli
+from tableferry.jobs.sandbox import forget_catalog
 
 README = Path(__file__).parents[1] / "README.md"
 
@@ -19,17 +20,18 @@ def examples(spark, tmp_path, monkeypatch):
     return lambda language: re.findall(rf"```{language}\n(.*?)```", text, re.DOTALL)
 
 
-def test_the_commands_work(spark, examples):
+def test_the_commands_work_each_with_an_empty_catalog(spark, examples):
     for name, content in zip(("warehouse.yaml", "manifest.yaml"), examples("yaml"), strict=True):
         Path(name).write_text(content)
+    Path("warehouse.yaml").write_text(Path("warehouse.yaml").read_text() + "namespacePrefix: readme_")
     for command in examples("sh")[0].splitlines():
+        forget_catalog(Warehouse(spark, namespace_prefix="readme_"))
         out = io.StringIO()
         arguments = command.removeprefix("python -m tableferry ").split()
         assert cli.main(arguments, spark=spark, out=out) == cli.EXIT_OK, out.getvalue()
 
 
-def test_the_python_example_works(spark, examples, tmp_path, monkeypatch):
-    monkeypatch.setattr("tableferry.sources.warehouse.shared_folder", lambda _: str(tmp_path / "shared"))
+def test_the_python_example_works(spark, examples):
     variables = {"spark": spark}
     exec(examples("python")[0], variables)
     warehouse, dataset = variables["warehouse"], "shop:sales_eu"

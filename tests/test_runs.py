@@ -1,6 +1,7 @@
 """Manifests against the catalog: datasets, order, sharing of exports, and failure."""
 
 import threading
+import time
 
 import pytest
 
@@ -239,3 +240,44 @@ def test_the_copies_of_a_run_stay_in_the_callers_job_group_and_take_two_jobs_eac
 def test_a_table_and_a_dataset_are_not_taken_for_each_other(warehouse, job, source, target):
     with pytest.raises(Refused, match="bad_name"):
         job(warehouse, source, target)
+
+
+def test_later_entries_are_all_staged_while_the_first_is_held_up(warehouse, sources):
+    prepared = threading.Semaphore(0)
+
+    def hold_first(progress):
+        if progress.step == "prepared" and progress.copy.number > 1:
+            prepared.release()
+        elif progress.step == "prepared":
+            assert all(prepared.acquire(timeout=PATIENCE_SECONDS) for _ in range(5))
+
+    manifest = manifest_of(*((sources[0], f"acme:near.t{n}") for n in range(6)))
+    run_manifest(warehouse, manifest, parallelism=2, on_progress=hold_first)
+
+
+def test_a_failure_cancels_the_jobs_of_later_entries(warehouse, sources, monkeypatch):
+    spark, deadline = warehouse.spark, time.monotonic() + PATIENCE_SECONDS
+    sleepy = spark.range(6000, numPartitions=1).selectExpr("reflect('java.lang.Thread', 'sleep', 20L) AS n")
+    tables = {sources[0]: spark.range(1), sources[1]: sleepy}
+
+    def read(_, source, live):
+        while source == sources[0] and time.monotonic() < deadline:
+            time.sleep(0.05)
+            if spark.sparkContext.statusTracker().getActiveJobsIds():
+                raise OSError("the disk is gone")
+        return tables[source]
+
+    monkeypatch.setattr("tableferry.operators.runs.read_source", read)
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": False}), pytest.raises(RunFailed) as failure:
+        run_manifest(warehouse, manifest_of((sources[0], "acme:far.a"), (sources[1], "acme:far.b")))
+    assert [outcome.status for outcome in failure.value.report.outcomes] == ["failed", "not_run"]
+    assert time.monotonic() < deadline
+
+
+def test_names_without_a_project_belong_to_the_manifests_own(warehouse, sources):
+    (copy,) = plan_run(warehouse, manifest_of(("src.t1", "fresh.t", IN_EU))).copies
+    assert (copy.source, copy.target) == ("acme:src.t1", "acme:fresh.t")
+    with pytest.raises(Refused, match="self_copy"):
+        plan_run(warehouse, manifest_of(("src", "acme:src")))
+    with pytest.raises(Refused, match="other:src does not exist"):
+        plan_run(warehouse, manifest_of(("src", "acme:far"), project="other"))

@@ -1,18 +1,24 @@
 """Targets that are partitioned, clustered, external, in another format or on another file system."""
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from tableferry import CopyOptions, Layout, Refused, RunFailed, copy_table, run_manifest
-from tableferry.operators.layout import arrange
+from tableferry.operators.layout import FAITHFUL_OPTIONS, arrange
 from tableferry.plans.targets import definition_after
+from tableferry.sources.definitions import TableDefinition
 from tests.compare import bag
 from tests.helpers import (
+    CATALOG_CHANGES,
+    FILE_CHANGES,
+    Killed,
     elsewhere,
     insert,
     leftovers,
@@ -21,6 +27,7 @@ from tests.helpers import (
     manifest_of,
     plan_of,
     recording_jobs,
+    restarted,
     rows_of,
     session_settings,
 )
@@ -126,7 +133,14 @@ def test_an_append_reaches_a_partition_that_its_owner_keeps_in_another_folder(wa
     assert len(warehouse.files.find(home, "part-*")) == 1
 
 
-@pytest.mark.parametrize("ddl, kept", [("part string, extra int", BY_PART), ("part int, extra int", Layout())])
+@pytest.mark.parametrize(
+    "ddl, kept",
+    [
+        ("part string, extra int", BY_PART),
+        ("PART string, extra int", Layout(partition_by=("PART",))),
+        ("part int, extra int", Layout()),
+    ],
+)
 def test_a_detected_schema_keeps_the_targets_partitioning_while_its_column_lasts(warehouse, ddl, kept):
     source = make_table(warehouse, "acme:src.t", ddl, "(NULL, 1)")
     target = make_table(warehouse, "acme:far.t", "id int, part string", "(9, 'y')", BY_PART)
@@ -280,8 +294,10 @@ def test_other_formats_and_file_systems_take_every_kind_of_load(warehouse, stora
     assert (rows_of(warehouse, target), warehouse.describe(target)) == ([(1, "x"), (2, None)], declared)
     copy_table(warehouse, source, target)
     replaced = warehouse.describe(target)
-    assert rows_of(warehouse, target) == [("x", 1), (None, 2)]
-    assert (replaced.format, replaced.folder, leftovers(warehouse)) == (declared.format, declared.folder, [])
+    assert replaced.layout == declared.layout and replaced.schema["id"].dataType.simpleString() == "int"
+    assert rows_of(warehouse, target) == ([(1, "x"), (2, None)] if layout else [("x", 1), (None, 2)])
+    assert (replaced.format, replaced.external, leftovers(warehouse)) == (declared.format, declared.external, [])
+    assert (replaced.folder == declared.folder) == warehouse.files.exists(declared.folder) == declared.external
 
 
 def test_a_table_that_manages_its_own_storage_is_read_and_loaded_through_its_connector(warehouse, tmp_path):
@@ -326,6 +342,12 @@ def test_a_table_that_manages_its_own_storage_is_read_and_loaded_through_its_con
     with pytest.raises(Refused, match="hidden_settings"):
         copy_table(warehouse, source, ledger)
 
+    with patch("pyspark.sql.DataFrameWriter.insertInto", side_effect=Killed), pytest.raises(Killed):
+        copy_table(warehouse, source, ledger, write_disposition="append", run_id="run")
+    with pytest.raises(RunFailed, match="outcome is unknown"):
+        copy_table(warehouse, source, ledger, write_disposition="append", run_id="run")
+    assert rows_of(warehouse, ledger) == [(1,)]
+
 
 def test_a_partitioned_hive_table_takes_appends_but_no_truncate(warehouse):
     make_table(warehouse, "acme:far.t", "id int, part int", layout=BY_PART)
@@ -333,3 +355,66 @@ def test_a_partitioned_hive_table_takes_appends_but_no_truncate(warehouse):
     assert definition_after(table.schema, "acme:far.t", table, dataset, CopyOptions("append")) == table
     with pytest.raises(Refused, match="unsupported_target"):
         definition_after(table.schema, "acme:far.t", table, dataset, CopyOptions("truncate"))
+
+
+def test_partitioning_survives_a_wider_key(warehouse):
+    source = make_table(warehouse, "acme:src.t", "id int, part bigint", "(1, 5000000000)")
+    target = make_table(warehouse, "acme:near.t", "id int, part int", "(9, 9)", BY_PART)
+    copy_table(warehouse, source, target)
+    assert (warehouse.describe(target).layout, rows_of(warehouse, target)) == (BY_PART, [(1, 5_000_000_000)])
+
+
+@pytest.mark.parametrize("text", [r"'a\nb'", "''"])
+def test_text_that_a_csv_tables_options_cannot_hold_fails_the_copy(warehouse, text):
+    source, target = make_table(warehouse, "acme:src.t", "n int, s string", f"(1, {text}), (2, NULL)"), "acme:near.t"
+    warehouse.spark.sql(f"CREATE TABLE {warehouse.identifier(target)} USING csv AS SELECT 9 AS n, 'old' AS s")
+    with pytest.raises(RunFailed, match="field s holds a value"):
+        copy_table(warehouse, source, target, detect_schema=False)
+    assert (rows_of(warehouse, target), leftovers(warehouse)) == ([(9, "old")], [])
+
+
+def test_a_csv_table_with_the_faithful_options_holds_awkward_text(warehouse):
+    texts = ["a\nb", "a\r\nb", "\r", "", None, " ", "NULL", "\\N", '"', '\\"', "a,b", "#", "\x00", "\ufeffx"]
+    source = warehouse.spark.createDataFrame(list(enumerate(texts)), "n int, s string")
+    source.write.saveAsTable(warehouse.identifier("acme:src.t"))
+    warehouse.create_table("acme:near.t", TableDefinition(source.schema, format="csv", options=FAITHFUL_OPTIONS["csv"]))
+    copy_table(warehouse, "acme:src.t", "acme:near.t", detect_schema=False)
+    assert rows_of(restarted(warehouse), "acme:near.t") == list(enumerate(texts))
+
+
+@pytest.mark.parametrize("layout", [Layout(), BY_PART], ids=["plain", "partitioned"])
+def test_a_truncate_moves_the_new_files_once_and_the_old_ones_never(warehouse, layout):
+    source = make_table(warehouse, "acme:src.t", "id int, part string", "(1, 'x'), (2, 'y')")
+    target = make_table(warehouse, "acme:far.t", "id int, part string", "(8, 'x'), (9, 'z')", layout)
+    places = defaultdict(set)
+
+    def file_names():
+        return [local(file).name for file in warehouse.scan(target).inputFiles()]
+
+    def watched(change):
+        def look_and_change(*args):
+            for file in local(warehouse.root("eu")).rglob("part-*"):
+                places[file.name, file.stat().st_ino].add(file)
+            return change(*args)
+
+        return look_and_change
+
+    old = file_names()
+    for owner, methods in ((warehouse.files, FILE_CHANGES), (warehouse, CATALOG_CHANGES)):
+        for method in methods:
+            setattr(owner, method, watched(getattr(owner, method)))
+    copy_table(warehouse, source, target)
+    moves = {name: len(paths) - 1 for (name, _), paths in places.items()}
+    assert moves == dict.fromkeys(old, 0) | dict.fromkeys(file_names(), 1)
+
+
+def test_an_append_takes_as_many_statements_for_many_partitions_as_for_one(warehouse):
+    def statements(count):
+        values = ", ".join(f"({n}, 'p{n}')" for n in range(count))
+        source = make_table(warehouse, f"acme:src.t{count}", "id int, part string", values)
+        target = make_table(warehouse, f"acme:near.t{count}", "id int, part string", values, BY_PART)
+        with patch.object(warehouse.spark, "sql", wraps=warehouse.spark.sql) as sql:
+            copy_table(warehouse, source, target, write_disposition="append")
+        return sql.call_count
+
+    assert statements(1) == statements(12)
