@@ -36,17 +36,11 @@ def exact_top_k(
     """
 
     def search(query_ids, block, ids, shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if scale is not None:
-            block, shard = _as_integers(block, shard, scale)
-        step = max(1, _PRODUCT_CELLS // len(ids))
-        for first in range(0, len(block), step):
-            scores = block[first : first + step] @ shard.T
-            if scale is not None:
-                scores = (scores.clip(-_LONG_MAX, _LONG_MAX) if scores.dtype == object else scores).astype(np.int64)
-            for query_id, row in zip(query_ids[first:], scores):
-                others = np.flatnonzero(ids != query_id)
-                best = others[largest(row[others], k)]
-                yield best, row[best]
+        products = _products(block, shard) if scale is None else _integer_products(block, shard, scale)
+        for query_id, scores in zip(query_ids, products):
+            others = np.flatnonzero(ids != query_id)
+            best = others[largest(scores[others], k)]
+            yield best, scores[best]
 
     sides = (usable_vectors(side, id_column, vector_column) for side in (queries, corpus))
     return search_tiles(*sides, search, k, "double" if scale is None else "long", query_rows, shard_rows)
@@ -61,11 +55,20 @@ def largest(scores: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([above, np.flatnonzero(scores == least)[: k - len(above)]])
 
 
-def _as_integers(block: np.ndarray, shard: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
-    """Both sides quantized: as doubles if every sum of products is exact in those, else as unbounded integers."""
-    with np.errstate(over="ignore"):
-        block, shard = (np.nan_to_num(np.floor(side * scale)) for side in (block, shard))
-    if int(np.abs(block).max(initial=0)) * int(np.abs(shard).max(initial=0)) * block.shape[1] < 2**53:
-        return block, shard
-    unbounded = np.frompyfunc(int, 1, 1)
-    return unbounded(block), unbounded(shard)
+def _products(block: np.ndarray, shard: np.ndarray) -> Iterator[np.ndarray]:
+    """Each query's scores, from matrix products of bounded size."""
+    step = max(1, _PRODUCT_CELLS // len(shard))
+    for first in range(0, len(block), step):
+        yield from block[first : first + step] @ shard.T
+
+
+def _integer_products(block: np.ndarray, shard: np.ndarray, scale: float) -> Iterator[np.ndarray]:
+    """Doubles hold sums of integers below 2**53 exactly. Pairs that might exceed that get unbounded integers."""
+    block, shard = (np.nan_to_num(np.floor(side * scale)) for side in (block, shard))
+    totals, unbounded = np.abs(shard).sum(axis=1), np.frompyfunc(int, 1, 1)
+    for query, products in zip(block, _products(block, shard)):
+        inexact = totals * np.abs(query).max(initial=0) >= 2**52
+        scores = np.where(inexact, 0, products).astype(np.int64)
+        if inexact.any():
+            scores[inexact] = (unbounded(shard[inexact]) @ unbounded(query)).clip(-_LONG_MAX, _LONG_MAX)
+        yield scores
