@@ -200,7 +200,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: st
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
-    """The rows, unchanged, whose text is nearer to a known language than chance would make it."""
+    """The rows, unchanged, whose text is nearer to a known language than chance would make it.
+
+    A model that knows no language has no ground to reject any text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(valid_text(text_column).rlike(r"\p{L}"))
     return docs.where(_prediction(docs, model, text_column)["score"] >= F.lit(model.space.chance_cosine))
 
 

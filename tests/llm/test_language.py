@@ -56,6 +56,7 @@ def test_odd_unknown_and_long_texts(spark, model):
 def test_without_examples_no_language_is_determined(spark):
     model = fit_languages(table(spark, [], "lang string, text string"))
     assert identify_languages(documents(spark, ["word"]), model).collect() == [(0, "word", "und", 0)]
+    assert keep_identified(documents(spark, ["word", "12", None]), model).collect() == [(0, "word")]
 
 
 def test_held_out_accuracy(spark, data_dir):
