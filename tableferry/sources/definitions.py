@@ -93,7 +93,7 @@ class TableDefinition:
                 cluster_by=details.get("clustering_columns", ()),
             ),
             format=details.get("provider", "").lower() or None,
-            options=details.get("storage_properties", {}),
+            options={key: value for key, value in details.get("storage_properties", {}).items() if key != "path"},
             external=details.get("type") == "EXTERNAL",
             folder=details.get("location"),
             comment=details.get("comment"),

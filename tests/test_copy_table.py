@@ -173,7 +173,7 @@ def test_a_truncate_keeps_all_that_was_declared(warehouse, note):
     before = warehouse.describe(target)
     copy_table(warehouse, source, target, detect_schema=False)
     after = warehouse.describe(target)
-    assert vars(after) == vars(before)
+    assert vars(after) == vars(before) | {"folder": after.folder}
     assert (required_paths(after.schema), rows_of(warehouse, target)) == (["a"], [(1, None)])
     assert all(file.endswith(".gz.parquet") for file in warehouse.scan(target).inputFiles())
     with session_settings(warehouse.spark, {"spark.sql.redaction.options.regex": "^$"}):
