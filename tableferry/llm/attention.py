@@ -11,9 +11,11 @@ A text is read in overlapping windows. The first ``overlap`` positions of a wind
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,10 +23,11 @@ from tableferry.llm.batches import offsets_of, owners_of, ranges
 
 _BRANCHES = 16
 _LOGIT_LIMIT = 30
+_LOG2_E = math.log2(math.e)
 _ABSENT_LOGIT = -40
 _SCORED_TOKENS = 1 << 16
 # Tokens go through each layer in portions whose arrays fit the processor's cache.
-_PORTION = 2048
+_PORTION = 2000
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,14 @@ class Architecture:
     overlap: int = 4
 
 
+class Run(NamedTuple):
+    """Consecutive ``tokens`` that decide at one node of the tree, and their ``columns`` in a portion of decisions."""
+
+    node: int
+    tokens: slice
+    columns: slice
+
+
 class SymbolTree:
     """A Huffman tree over token ids. Leaves are renumbered as symbols so that every node spans a range of them."""
 
@@ -71,16 +82,20 @@ class SymbolTree:
         self.symbol_of = np.argsort(tokens).astype(np.min_scalar_type(len(tokens)))
         self.edges, self.log_priors = np.array(edges), np.array(priors, np.float32)
 
-    def decisions(self, ascending: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
-        """Each node above some sorted symbols, with a portion of the symbols under it and the branch to each."""
+    def decisions(self, ascending: np.ndarray) -> Iterator[tuple[list[Run], np.ndarray]]:
+        """The decisions on the way to some sorted symbols, in portions: their runs, and the branch that each takes."""
         firsts, stops = (np.searchsorted(ascending, self.edges[:, end].astype(ascending.dtype)) for end in (0, -1))
-        nodes, numbers = np.flatnonzero(stops > firsts), np.arange(_BRANCHES)
+        nodes = np.flatnonzero(stops > firsts)
         sizes = np.diff(np.searchsorted(ascending, self.edges[nodes].astype(ascending.dtype)))
-        for node, first, size in zip(nodes.tolist(), firsts[nodes].tolist(), sizes):
-            branches = numbers.repeat(size)
-            for start in range(0, len(branches), _PORTION):
-                portion = branches[start : start + _PORTION]
-                yield node, slice(first + start, first + start + len(portion)), portion
+        branches, runs, size = np.tile(np.arange(_BRANCHES), len(nodes)).repeat(sizes.ravel()), [], 0
+        for node, first, stop in zip(nodes.tolist(), firsts[nodes].tolist(), stops[nodes].tolist()):
+            while first < stop:
+                length = min(stop - first, _PORTION - size)
+                runs.append(Run(node, slice(first, first + length), slice(size, size + length)))
+                first, size = first + length, size + length
+                if size in (_PORTION, len(branches)):
+                    yield runs, branches[:size]
+                    branches, runs, size = branches[size:], [], 0
 
 
 class AttentionModel:
@@ -95,8 +110,7 @@ class AttentionModel:
             "embedding": random.normal(0, 0.3, (len(counts) + 1, width)),
             "query": random.normal(0, 0.1 / width, (width, heads * width)),
             "distance": -np.abs(np.arange(window) - 1) / 4.0 ** np.arange(1, heads + 1)[:, None],
-            "own": random.normal(0, width**-0.5, (width, hidden)),
-            "value": random.normal(0, width**-0.5, (heads * width, hidden)),
+            "dense": random.normal(0, width**-0.5, (hidden, (1 + heads) * width)),
             "output": np.zeros((len(self.tree.edges), _BRANCHES, hidden)),
         }
         # Hidden unit 0 is always 1, so its output weights are the biases.
@@ -126,34 +140,39 @@ class AttentionModel:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each predicted token's probability, and 0 for padding."""
-        mask = self._mask()
-        hidden = np.concatenate([self._encode(portion, mask)[0] for portion in self.batches(windows, _PORTION)])
-        targets, hidden, back = self._by_target(windows, hidden)
-        logs = np.zeros(len(targets), hidden.dtype)
-        for _, rows, odds, totals, chosen in self._odds(targets, hidden):
-            logs[rows] += np.log(odds.take(chosen) / totals + 1e-37)
+        mask, (targets, order, back) = self._mask(), self._by_target(windows)
+        features = np.concatenate([self._attend(portion, mask)[0] for portion in self.batches(windows, _PORTION)])
+        logs = np.zeros(len(targets), features.dtype)
+        for runs, odds, totals, chosen in self._odds(targets, self._hidden_layer(features, order)[0]):
+            steps = np.log(odds.take(chosen) / totals + 1e-37)
+            for _, tokens, columns in runs:
+                logs[tokens] += steps[columns]
         return logs.take(back).reshape(len(windows), -1)
 
     def gradients(self, windows: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each weight, the rows that the windows touch and the gradient there of their negative log-likelihood."""
-        output, mask = self.weights["output"], self._mask()
-        layers, backwards = zip(*(self._encode(portion, mask) for portion in self.batches(windows, _PORTION)))
-        targets, hidden, back = self._by_target(windows, np.concatenate(layers))
+        output, mask, (targets, order, back) = self.weights["output"], self._mask(), self._by_target(windows)
+        layers, backwards = zip(*(self._attend(portion, mask) for portion in self.batches(windows, _PORTION)))
+        hidden, through_hidden = self._hidden_layer(np.concatenate(layers), order)
         d_hidden, d_output = np.zeros_like(hidden), {}
-        for node, rows, d_logits, totals, chosen in self._odds(targets, hidden):
+        for runs, d_logits, totals, chosen in self._odds(targets, hidden):
             d_logits *= 1 / totals
-            d_logits.ravel()[chosen] -= 1
-            d_output[node] = d_output.get(node, 0) + d_logits @ hidden[rows]
-            d_hidden[rows] += d_logits.T @ output[node]
+            d_logits.put(chosen, d_logits.take(chosen) - 1)
+            for node, tokens, columns in runs:
+                d_output[node] = d_output.get(node, 0) + d_logits[:, columns] @ hidden[:, tokens].T
+                d_hidden[:, tokens] += output[node].T @ d_logits[:, columns]
 
+        d_features, d_dense = through_hidden(d_hidden)
         places = np.split(back, np.cumsum([len(layer) for layer in layers]))
-        d_contexts, dense = zip(*(backward(d_hidden.take(own, axis=0)) for backward, own in zip(backwards, places)))
-        dense = {name: sum(part[name] for part in dense) for name in dense[0]}
+        d_contexts, d_queries, d_masks = zip(*(f(d_features.take(own, axis=0)) for f, own in zip(backwards, places)))
         visible = self._distances >= 0
-        by_head = dense["distance"].reshape(len(visible), self.architecture.heads, -1).transpose(1, 0, 2)
-        dense["distance"] = np.array([np.bincount(self._distances[visible], head[visible]) for head in by_head])
-        return {name: (slice(None), gradient) for name, gradient in dense.items()} | {
+        by_head = sum(d_masks).reshape(len(visible), self.architecture.heads, -1).transpose(1, 0, 2)
+        d_distance = np.array([np.bincount(self._distances[visible], head[visible]) for head in by_head])
+        return {
             "embedding": _sum_by_symbol(windows[:, :-1].ravel(), np.concatenate(d_contexts, axis=1)),
+            "query": (slice(None), sum(d_queries)),
+            "distance": (slice(None), d_distance),
+            "dense": (slice(None), d_dense),
             "output": (np.array(list(d_output)), np.array(list(d_output.values()))),
         }
 
@@ -162,63 +181,74 @@ class AttentionModel:
         factors = np.exp(self.weights["distance"])[:, self._distances] * (self._distances >= 0)
         return factors.transpose(1, 0, 2).reshape(-1, factors.shape[-1])
 
-    def _encode(self, windows: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
-        """The hidden layer at each predicting position, and the function that takes its gradient back."""
+    def _attend(self, windows: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """Each predicting position's embedding and what it attends to, and the function that takes a gradient back."""
         weights, width, overlap = self.weights, self.architecture.width, self.architecture.overlap
         context = weights["embedding"].take(windows[:, :-1], axis=0)
         keys = np.ascontiguousarray(context.transpose(0, 2, 1))
         own = context[:, overlap:].reshape(-1, width)
         queries = (own @ weights["query"]).reshape(len(windows), -1, width)
-        attention = np.exp((queries @ keys).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT))
+        attention = queries @ keys
+        np.exp(attention.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=attention), out=attention)
         attention *= mask
         attention /= _row_sums(attention)
-        attended = (attention @ context).reshape(len(own), -1)
-        hidden = own @ weights["own"]
-        hidden += attended @ weights["value"]
-        hidden.clip(0, np.inf, out=hidden)
-        hidden[:, 0] = 1
 
-        def backward(d_hidden: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-            d_hidden *= hidden > 0
-            d_hidden[:, 0] = 0
-            d_attended = (d_hidden @ weights["value"].T.copy()).reshape(queries.shape)
+        def backward(d_features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            d_attended = d_features[:, width:].reshape(queries.shape)
             d_scores = d_attended @ keys
             d_scores -= _row_sums(d_scores * attention)
             d_scores *= attention
             d_queries = (d_scores @ context).reshape(len(own), -1)
             d_context = attention.transpose(0, 2, 1) @ d_attended
             d_context += d_scores.transpose(0, 2, 1) @ queries
-            d_own = d_hidden @ weights["own"].T.copy()
+            d_own = d_features[:, :width].copy()
             d_own += d_queries @ weights["query"].T.copy()
             d_context[:, overlap:] += d_own.reshape(len(windows), -1, width)
-            return d_context.reshape(-1, width).T.copy(), {
-                "query": own.T @ d_queries,
-                "distance": d_scores.sum(axis=0),
-                "own": own.T @ d_hidden,
-                "value": attended.T @ d_hidden,
-            }
+            return d_context.reshape(-1, width).T.copy(), own.T @ d_queries, d_scores.sum(axis=0)
 
-        return hidden, backward
+        return np.hstack([own, (attention @ context).reshape(len(own), -1)]), backward
 
-    def _by_target(self, windows: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbols to predict in ascending order, their hidden layers, and the way back to the windows' order."""
+    def _by_target(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols to predict in ascending order, that order, and the way back to the order of the windows."""
         targets = windows[:, self.architecture.overlap + 1 :].ravel()
         order = np.argsort(targets, kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return targets.take(order), hidden.take(order, axis=0), back
+        return targets.take(order), order, back
+
+    def _hidden_layer(self, features: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """One column of units per token, in the given order, and the function that takes a gradient back."""
+        dense = self.weights["dense"]
+        hidden = np.empty((len(dense), len(order)), features.dtype)
+        portions = [slice(first, first + _PORTION) for first in range(0, len(order), _PORTION)]
+        for portion in portions:
+            (dense @ features.take(order[portion], axis=0).T).clip(0, np.inf, out=hidden[:, portion])
+        hidden[0] = 1
+
+        def backward(d_hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            d_hidden *= hidden > 0
+            d_hidden[0] = 0
+            d_features, d_dense = np.empty_like(features), 0
+            for portion in portions:
+                d_dense += d_hidden[:, portion] @ features.take(order[portion], axis=0)
+                np.matmul(d_hidden[:, portion].T, dense, out=d_features[portion])
+            return d_features, d_dense
+
+        return hidden, backward
 
     def _odds(self, targets: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
-        """Each node and portion of rows, with a column of branch odds per row, their totals, and the cells taken."""
-        output, columns = self.weights["output"], np.arange(_PORTION)
-        for node, rows, branches in self.tree.decisions(targets):
-            logits = output[node] @ hidden[rows].T
-            odds = np.exp(logits)
+        """For each portion of decisions: its runs, a column of branch odds each, their totals, and the cells taken."""
+        output = self.weights["output"]
+        for runs, branches in self.tree.decisions(targets):
+            bits = np.empty((_BRANCHES, len(branches)), hidden.dtype)
+            for node, tokens, columns in runs:
+                np.matmul(output[node] * _LOG2_E, hidden[:, tokens], out=bits[:, columns])
+            odds = np.exp2(bits)
             totals = odds.sum(axis=0)
             if not 1e-15 < totals.min() <= totals.max() < 1e30:
-                odds = np.exp(logits - logits.max(axis=0))
+                odds = np.exp2(bits - bits.max(axis=0))
                 totals = odds.sum(axis=0)
-            yield node, rows, odds, totals, branches * len(branches) + columns[: len(branches)]
+            yield runs, odds, totals, branches * len(branches) + np.arange(len(branches))
 
 
 class Adam:

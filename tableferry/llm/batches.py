@@ -33,13 +33,15 @@ class Shared:
         return pickle.loads(self._broadcast.value)
 
 
-def map_texts(text_column: str, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
+def map_texts(
+    text_column: str, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, limit: int = SLICE_BYTES
+) -> Column:
     """A column computed from whole texts. Each task calls ``start`` once and applies its result to small slices."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for texts in batches:
-            for first, stop in text_spans(texts):
+            for first, stop in text_spans(texts, limit):
                 yield work(texts[first:stop])
 
     function = F.arrow_udf(apply, result_type)

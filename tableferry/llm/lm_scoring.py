@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,6 @@ from tableferry.llm.batches import (
     Shared,
     map_texts,
     offsets_of,
-    owners_of,
     pack_bytes,
     pack_lists,
     spans,
@@ -36,7 +35,7 @@ from tableferry.llm.batches import (
 )
 from tableferry.llm.frames import column, stored, valid_text
 from tableferry.llm.lm_training import Training, id_type, train_model
-from tableferry.llm.pieces import DEFAULT_MODEL, IdCache
+from tableferry.llm.pieces import DEFAULT_MODEL
 from tableferry.llm.vocabularies import read_vocabulary
 
 _PENDING_WORDS = 1 << 20
@@ -128,32 +127,50 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 def _encode(texts: DataFrame, tokenizer: bytes, frequent: pa.Table) -> DataFrame:
     """Each row's packed ids, what its frequent words add to the base score, and its other words."""
-    shared = Shared(texts.sparkSession, (tokenizer, frequent))
+    words = frequent["word"].combine_chunks()
+    pieces = _pieces_of(words, SentencePieceProcessor(model_proto=tokenizer))
+    shared = Shared(texts.sparkSession, (tokenizer, words, pieces, np.log10(frequent["count"].to_numpy() + 1)))
 
     def start():
-        proto, table = shared.load()
-        library = SentencePieceProcessor(model_proto=proto)
-        count_of = dict(zip(table["word"].to_numpy().tolist(), table["count"].to_numpy().tolist()))
-        return partial(_encode_slice, library, IdCache(partial(library.encode, num_threads=1)), count_of)
+        proto, *known = shared.load()
+        return partial(_encode_slice, SentencePieceProcessor(model_proto=proto), *known)
 
     draw = F.xxhash64("doc_id", "text").alias("draw")
-    encoded = texts.select("doc_id", "held_out", draw, map_texts("text", start, _ENCODED).alias("fields"))
+    # Arrow hashes the frequent words anew for each slice, so the slices are larger than usual.
+    fields = map_texts("text", start, _ENCODED, 4 * SLICE_BYTES)
+    encoded = texts.select("doc_id", "held_out", draw, fields.alias("fields"))
     return encoded.select("doc_id", "held_out", "draw", "fields.*", F.monotonically_increasing_id().alias("row"))
 
 
-def _encode_slice(library: SentencePieceProcessor, cache: IdCache, count_of: dict, texts: pa.Array) -> pa.StructArray:
+def _pieces_of(words: pa.Array, library: SentencePieceProcessor) -> pa.Array:
+    """Each word's packed ids."""
+    lists = library.encode(words.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
+    ids = np.fromiter(chain.from_iterable(lists), id_type(library.vocab_size()))
+    return pack_bytes(ids, offsets_of(np.fromiter(map(len, lists), np.int64)))
+
+
+def _encode_slice(
+    library: SentencePieceProcessor, frequent: pa.Array, pieces: pa.Array, logs: np.ndarray, texts: pa.Array
+) -> pa.StructArray:
+    """Frequent words come with their pieces and log counts. The slice's other words are numbered after them."""
     words = split_words(pc.ascii_lower(texts))
-    spellings = words.spellings.to_numpy(zero_copy_only=False).tolist()
-    logs = np.log10(np.fromiter(map(count_of.get, spellings, repeat(0)), np.float64, len(spellings)) + 1)[words.codes]
-    rare_offsets = offsets_of(logs == 0)[words.offsets]
-    ids, offsets = cache.expand(spellings, words.codes)
-    offsets = offsets[words.offsets]
-    ids = np.insert(ids.astype(id_type(library.vocab_size())), offsets[1:], library.eos_id())
+    places = pc.index_in(words.spellings, frequent).fill_null(-1).to_numpy().copy()
+    unknown = np.flatnonzero(places < 0)
+    places[unknown] = len(frequent) + np.arange(len(unknown))
+    places = places.take(words.codes)
+    rare = np.flatnonzero(places >= len(frequent))
+    rare_offsets, logs = np.searchsorted(rare, words.offsets), np.append(logs, 0).take(places, mode="clip")
+
+    packed = id_type(library.vocab_size())
+    pieces = pa.concat_arrays([pieces, _pieces_of(words.spellings.take(unknown), library)])
+    data, offsets = unpack_bytes(pieces.take(places))
+    offsets = offsets[words.offsets] // packed.itemsize
+    ids = np.insert(data.view(packed), offsets[1:], library.eos_id())
     fields = {
         "n_tokens": np.diff(words.offsets) + 1,
         "n_frequent": np.diff(words.offsets - rare_offsets),
-        "frequent_logs": np.bincount(owners_of(words.offsets), logs, len(texts)).astype(np.float64),
-        "rare_words": pack_lists(words.spellings.take(words.codes[logs == 0]), rare_offsets),
+        "frequent_logs": np.array([own.sum() for own in np.split(logs, words.offsets[1:-1])]),
+        "rare_words": pack_lists(words.spellings.take(words.codes[rare]), rare_offsets),
         "pieces": pack_bytes(ids, offsets + np.arange(len(offsets))).cast(pa.binary()),
         "n_pieces": np.diff(offsets) + 1,
     }
