@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.llm.frames import row_fingerprint, spare_name, stored
+from tableferry.llm.frames import row_fingerprint, spare_name
 
 _RANGES_PER_PARTITION = 32
 _MAX_RANGES = 1 << 17
@@ -26,11 +26,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[Da
         return rows.withColumn(name, F.lit(0).cast("long")), 0
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
-    sampled = rows.select(key.alias("key")).where(F.pmod(F.xxhash64("key"), F.lit(-(-count // ranges))) == 0)
-    cuts = stored(sampled.distinct().limit(2 * ranges).agg(F.sort_array(F.collect_list("key")).alias("cuts")))
-
     range_name, first_name = spare_name(rows, "key_range"), spare_name(rows, "range_start")
-    ranged = _with_range(rows, range_name, key, cuts.scalar(), 2 * ranges)
+    ranged = rows.withColumn(range_name, _range_of(key, rows, count, ranges))
     earlier = Window.orderBy(range_name)
     starts = ranged.select(range_name).groupBy(range_name).count()
     starts = starts.select(range_name, (F.sum("count").over(earlier) - F.col("count")).alias(first_name))
@@ -39,9 +36,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[Da
     return ranged.join(F.broadcast(starts), range_name).withColumn(name, number).drop(range_name, first_name), count
 
 
-def _with_range(rows: DataFrame, name: str, key: Column, cuts: Column, most_cuts: int) -> DataFrame:
-    """Add how many of the sorted cuts are at most the key, by binary search."""
-    rows, found = rows.withColumn(name, F.lit(0)), F.col(name)
-    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        rows = rows.withColumn(name, F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found))
-    return rows
+def _range_of(key: Column, rows: DataFrame, count: int, ranges: int) -> Column:
+    """How many of about ``ranges`` sampled keys are at most the key, by binary search.
+
+    The cuts become a literal by way of JSON. Should that round one, it still cuts the order somewhere.
+    """
+    sampled = rows.select(key.alias("key")).where(F.pmod(F.xxhash64("key"), F.lit(-(-count // ranges))) == 0)
+    listed = sampled.distinct().limit(2 * ranges).agg(F.collect_list("key").alias("cuts"))
+    cuts = F.sort_array(F.from_json(F.lit(listed.select(F.to_json("cuts")).first()[0]), listed.schema[0].dataType))
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range((2 * ranges).bit_length()))]), F.lit(0), advance)

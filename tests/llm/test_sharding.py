@@ -7,7 +7,7 @@ import pytest
 from tableferry.llm.queries import shuffled_shards
 from tableferry.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.compare import bag
-from tests.helpers import session_settings
+from tests.helpers import plan_of, session_settings
 from tests.llm.samples import ODD_TEXTS, documents, table, with_clashes
 
 
@@ -50,6 +50,12 @@ def test_null_tied_and_repeated_rows_get_the_same_slots_under_any_partitioning(s
         assert bag(assign_shards(docs.repartition(3), 3)) == bag(placed)
 
 
+def test_the_plan_stays_small_with_many_partitions_and_parses_no_json_per_row(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 5000}):
+        plan = plan_of(assign_shards(spark.range(100, numPartitions=2).toDF("doc_id"), 16), "simple")
+    assert len(plan) < 20_000 and "from_json" not in plan
+
+
 def test_written_blocks_hold_consecutive_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ["a"] * 25), 2), f"{tmp_path}/out", rows_per_block=5)
     files = sorted(tmp_path.glob("out/shard=0/*/*.parquet"))
