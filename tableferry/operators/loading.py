@@ -74,6 +74,10 @@ class Load:
             self.steps.record("placed", **placed)
         if absent := self.staged.absent_files(warehouse.files, version):
             raise FerryError(f"{min(absent)} of the new version of {target} is gone; the earlier rows are kept")
+        old = placed["old"] and TableDefinition.from_record(placed["old"])
+        if current is not None and current.folder not in (version, old and old.folder):
+            # Another run has replaced the table while this one was stopped.
+            old = current
 
         with named_lock(warehouse.identifier(target)):
             if current is None or current.folder != version:
@@ -81,8 +85,8 @@ class Load:
                 self._exchange_names(incoming, outgoing, current)
             warehouse.set_managed(target, True)
             warehouse.record(target, replace(self.definition, folder=version))
-        if placed["old"]:
-            self._drop_outgoing(outgoing, TableDefinition.from_record(placed["old"]))
+        if old is not None:
+            self._drop_outgoing(outgoing, old)
 
     def _place_files(self, folder: str) -> None:
         """One folder rename, however many files there are."""
@@ -177,20 +181,21 @@ class Load:
 
     def _relay(self) -> None:
         """Append to a table on another file system: write its files to a hidden folder there and move them in."""
-        warehouse, staged, steps = self.warehouse, self.staged, self.steps
+        files, steps = self.warehouse.files, self.steps
         folder = f"{self._checked(self.target, self.definition).folder}/_{steps.tag}"
         if not steps.done("relayed"):
-            near = find_staged(warehouse.files, folder) or stage(
-                warehouse,
-                staged,
-                folder,
-                self.definition,
-                grouped=staged.definition.layout == self.definition.layout,
-                working_table=f"{names.dataset_of(self.target)}.{steps.tag}_buckets",
-            )
-            replace(self, staged=near)._move_in()
+            replace(self, staged=find_staged(files, folder) or self._stage_in(folder))._move_in()
             steps.record("relayed")
-        warehouse.files.discard(folder, steps.token)
+        files.discard(folder, steps.token)
+
+    def _stage_in(self, folder: str) -> StagedFiles:
+        grouped = self.staged.definition.layout == self.definition.layout
+        buckets = f"{names.dataset_of(self.target)}.{self.steps.tag}_buckets"
+        try:
+            return stage(self.warehouse, self.staged, folder, self.definition, grouped=grouped, working_table=buckets)
+        except Exception:
+            self.warehouse.files.discard(folder, self.steps.token)
+            raise
 
     def _checked(self, table: str, definition: TableDefinition) -> TableDefinition:
         """A table's description, after a last check that the files were written for such a table."""

@@ -171,11 +171,15 @@ class Warehouse:
     def scan(self, table: str, *, refresh: bool = False) -> DataFrame:
         """Every row and column of a table, under the schema that the catalog records.
 
-        A session remembers a table's files; ``refresh`` also finds those that others have added since.
+        A session remembers a table's files; ``refresh`` also finds the files, partitions and new versions that
+        other processes have added since.
         """
         if not self.has_table(table):
             raise Refused("missing_table", f"table {table} does not exist")
         if refresh:
+            known = self.describe(table) if self.forgetful else None
+            if known is not None and known.is_file_table and known.layout.partition_by and not known.external:
+                self.add_partitions(table, self._partitions_in_folder(known) - self.list_partitions(table))
             self.spark.catalog.refreshTable(self.identifier(table))
         return self.spark.read.options(**STRICT_READ).table(self.identifier(table))
 
@@ -313,6 +317,9 @@ class Warehouse:
     def list_partitions(self, table: str) -> set[str]:
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()}
 
+    def _partitions_in_folder(self, table: TableDefinition) -> set[str]:
+        return set(self.files.find(table.folder, "/".join(["*=*"] * len(table.layout.partition_by))))
+
     def sync_partitions(self, table: str) -> None:
         """Make the catalog list just the partitions that have a folder."""
         self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
@@ -366,7 +373,7 @@ class Warehouse:
                 partition = partition_clause(values_of_folder(name))
                 self.spark.sql(f"ALTER TABLE {identifier} ADD {partition} LOCATION {quote_text(home)}")
         if definition.layout.partition_by:
-            self.add_partitions(table, self.files.find(folder, "/".join(["*=*"] * len(definition.layout.partition_by))))
+            self.add_partitions(table, self._partitions_in_folder(definition))
         TableEntry(self.spark, identifier).alter(managed=not definition.external, schema=definition.schema)
         return True
 

@@ -67,3 +67,10 @@ def test_a_process_follows_a_table_that_another_has_replaced(warehouse):
     warehouse.spark.sql(f"ALTER TABLE {warehouse.identifier(table)} SET LOCATION '{old_folder}'")
     copy_table(warehouse, table, "acme:near.t")
     assert rows_of(warehouse, "acme:near.t") == [(1,)]
+
+
+def test_a_process_copies_partitions_that_another_has_added(warehouse):
+    table = make_table(warehouse, "acme:src.t", "n int, code string", "(1, 'a')", BY_CODE)
+    warehouse.spark.sql("SELECT 2 AS n").write.parquet(f"{warehouse.describe(table).folder}/code=b")
+    copy_table(warehouse, table, "acme:near.t")
+    assert rows_of(warehouse, "acme:near.t") == [(1, "a"), (2, "b")]
