@@ -21,7 +21,7 @@ from tableferry.llm.tiles import search_tiles, usable_vectors
 
 _LEAF_ROWS = 64
 _LARGEST_BATCH = 1024
-_ROUNDING = 1e-9
+_DISTANCE_ROUNDING = 1e-3
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -70,7 +70,7 @@ class KdTree:
         gaps = point - point.clip(self._low, self._high)
         bounds = np.einsum("ij,ij->i", gaps, gaps)
         leaves = np.argsort(bounds)
-        rows, distances, opened, batch = np.empty(0, np.int64), np.empty(0), 0, _LEAF_ROWS // 2
+        rows, distances, opened, batch = np.empty(0, np.int64), np.empty(0, point.dtype), 0, _LEAF_ROWS // 2
         while opened < len(leaves):
             new, opened = leaves[opened : 4 * opened + 4], 4 * opened + 4
             products = self._points.take(new, axis=0).reshape(-1, len(point)) @ (2 * point)
@@ -80,8 +80,8 @@ class KdTree:
             ready = np.flatnonzero(is_ready)
             ready = ready[np.argsort(distances[ready])]
             while len(ready):
-                yield rows[ready[:batch]], distances[ready[:batch]]
-                ready, batch = ready[batch:], min(2 * batch, _LARGEST_BATCH)
+                yield rows.take(ready[:batch]), distances.take(ready[:batch])
+                ready, batch = ready[batch:], min(4 * batch, _LARGEST_BATCH)
             rows, distances = rows[~is_ready], distances[~is_ready]
 
 
@@ -90,34 +90,38 @@ class ProjectedIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
         self._ids, self._vectors = ids, vectors
-        self._peak = np.abs(vectors).max()
-        scaled = vectors / self._peak
+        scaled = vectors / np.abs(vectors).max()
         squares = np.einsum("ij,ij->i", scaled, scaled)
-        self._longest = math.sqrt(squares.max())
-        on_sphere = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / self._longest
+        on_sphere = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / math.sqrt(squares.max())
+        self._single = on_sphere[:, :-1].astype(np.float32)
+        self._rounding = on_sphere.shape[1] * np.finfo(np.float32).eps
         self._directions = np.random.default_rng(seed).standard_normal((on_sphere.shape[1], projections))
-        self._tree = KdTree(on_sphere @ self._directions)
+        self._tree = KdTree((on_sphere @ self._directions).astype(np.float32))
         self.verified = 0
 
     def search(self, query_id: int, query: np.ndarray, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and inner products of the ``k`` best vectors that were verified before the test held."""
+        """The rows and inner products of the ``k`` best vectors that were verified before the test held.
+
+        Vectors are verified in single precision, and all that rounding could put among the best again in double.
+        """
         direction = unit_rows(query[None] / np.abs(query).max())[0]
-        best_possible = max((direction @ query) * self._peak * self._longest, np.finfo(float).tiny)
-        rows, scores, reach = np.empty(0, np.int64), np.empty(0), np.inf
-        for batch, distances in self._tree.neighbours(direction @ self._directions[:-1]):
-            batch = batch[(distances <= reach) & (self._ids[batch] != query_id)]
+        point, direction = (direction @ self._directions[:-1]).astype(np.float32), direction.astype(np.float32)
+        rows, cosines, reach = np.empty(0, np.int64), np.empty(0, np.float32), np.inf
+        for batch, distances in self._tree.neighbours(point):
+            batch = batch[(distances <= reach) & (self._ids.take(batch) != query_id)]
             self.verified += len(batch)
             rows = np.concatenate([rows, batch])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors.take(batch, axis=0), query)])
-            if len(scores) >= k:
-                last = np.partition(scores, -k)[-k]
-                kept = scores >= last
-                rows, scores = rows[kept], scores[kept]
-                reach = quantile * (2 - 2 * last / best_possible) + _ROUNDING
+            cosines = np.concatenate([cosines, self._single.take(batch, axis=0) @ direction])
+            if len(cosines) >= k:
+                least = np.partition(cosines, -k)[-k] - 2 * self._rounding
+                kept = cosines >= least
+                rows, cosines = rows[kept], cosines[kept]
+                reach = quantile * (2 - 2 * least) + _DISTANCE_ROUNDING
             if distances[-1] > reach:
                 break
-        rows = rows[np.lexsort((rows, -scores))[:k]]
-        return rows, np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
+        scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], scores[best]
 
 
 def approximate_top_k(
