@@ -109,14 +109,9 @@ class Warehouse:
 
     def find_dataset(self, dataset: str) -> Dataset | None:
         """None only if the catalog says there is no such dataset; any other failure is raised as it is."""
-        namespace = self.namespace(dataset)
-        with named_lock(namespace):
-            if not self.spark.catalog.databaseExists(namespace):
-                location = self._records.location(self._folder_name(dataset))
-                if location is None:
-                    return None
-                self._create_namespace(dataset, location)
-        details = dict(self.spark.sql(f"DESCRIBE NAMESPACE EXTENDED {namespace}").collect())
+        if not self._has_namespace(dataset):
+            return None
+        details = dict(self.spark.sql(f"DESCRIBE NAMESPACE EXTENDED {self.namespace(dataset)}").collect())
         label = re.search(rf"\({_LOCATION_PROPERTY},([^)]+)\)", details.get("Properties", ""))
         return Dataset(
             location=label[1].lower() if label else None,
@@ -124,6 +119,19 @@ class Warehouse:
             in_session_catalog=details["Catalog Name"] == _SESSION_CATALOG,
         )
 
+    def _has_namespace(self, dataset: str) -> bool:
+        """Declares the dataset again if the catalog lacks it but it is recorded."""
+        with named_lock(self.namespace(dataset)):
+            if self.spark.catalog.databaseExists(self.namespace(dataset)):
+                return True
+            if location := self._records.location(self._folder_name(dataset)):
+                self._create_namespace(dataset, location)
+            return location is not None
+
+    def _require_namespace(self, dataset: str) -> None:
+        if not self._has_namespace(dataset):
+            raise Refused("missing_dataset", f"dataset {dataset} does not exist")
+
     def dataset(self, dataset: str) -> Dataset:
         found = self.find_dataset(dataset)
         if found is None:
@@ -137,7 +145,7 @@ class Warehouse:
     def create_dataset(self, dataset: str, location: str) -> str:
         """Create a dataset, and return the folder under its location's root in which its tables will lie."""
         with named_lock(self.namespace(dataset)):
-            if self.find_dataset(dataset) is not None:
+            if self._has_namespace(dataset):
                 raise Refused("dataset_exists", f"dataset {dataset} already exists")
             self._records.add_dataset(self._folder_name(dataset), self.root(location), location.lower())
             return self._create_namespace(dataset, location)
@@ -155,7 +163,7 @@ class Warehouse:
 
     def list_tables(self, dataset: str) -> list[str]:
         """Bare names of the dataset's tables and views, without the working tables of runs in progress."""
-        self.dataset(dataset)
+        self._require_namespace(dataset)
         listing = self.spark.sql(f"SHOW TABLES IN {self.namespace(dataset)}").collect()
         # Temporary views have no namespace. Their isTemporary flag is wrong if they are dropped meanwhile.
         listed = {row.tableName for row in listing if row.namespace and not has_token(row.tableName)}
@@ -246,7 +254,7 @@ class Warehouse:
                 self.record(table, self.describe(table))
 
     def _require_unused(self, table: str) -> None:
-        self.dataset(names.dataset_of(table))
+        self._require_namespace(names.dataset_of(table))
         if self.has_table(table):
             raise Refused("table_exists", f"table {table} already exists")
 
@@ -362,7 +370,7 @@ class Warehouse:
         folder = definition.folder if definition else record.get("attached")
         if folder is None or not (self.files.exists(folder) or (definition and definition.external)):
             return False
-        self.dataset(names.dataset_of(table))
+        self._require_namespace(names.dataset_of(table))
         if definition is None:
             self.attach_table(table, folder, record["schema"] and StructType.fromJson(record["schema"]), remember=False)
             return True
