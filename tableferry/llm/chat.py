@@ -11,6 +11,8 @@ users, each under their name, and system turns stay what they are::
 
 from __future__ import annotations
 
+import base64
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -19,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from tableferry.llm.batches import Shared, offsets_of, pack_lists, spans
 from tableferry.llm.frames import broadcast_if_small, column, stored, valid_text, with_fields
@@ -28,7 +30,11 @@ from tableferry.llm.vocabularies import read_vocabulary
 
 START, END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
+# How the default vocabulary splits text before merging: contractions, words, numbers, punctuation and blanks.
+DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Very long runs overflow that pattern's stack, so texts are encoded in stretches, cut between words if possible.
+_STRETCH = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?= \S))|.{20000}", re.DOTALL)
 _TOKENIZED_BYTES = 1 << 19
 
 
@@ -126,17 +132,18 @@ def _loss_spans(messages: Column) -> Column:
     return F.aggregate(messages, nothing, advance)["spans"]
 
 
-def with_token_masks(views: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def with_token_masks(views: DataFrame, tokenizer_path: str | None = None, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """The result of ``rotate_perspectives`` with its text's ``input_ids`` and a ``loss_mask`` of 0 or 1 per id.
 
-    The tokenizer is a file of the tokenizers library. The start and end markers get the two ids that follow its
-    vocabulary. Headers and contents are encoded apart, so no token straddles the edge of a loss span.
+    The tokenizer is a tiktoken file of ranks. The id after them is left for the end of a text, and the start and end
+    markers get the next two. Headers and contents are encoded apart, so no token straddles the edge of a loss span.
     """
     vocabulary = Shared(views.sparkSession, read_vocabulary(views.sparkSession, tokenizer_path, DEFAULT_TOKENIZER))
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(vocabulary.load().decode())
-        tokenizer.encode_special_tokens = True
+        lines = map(bytes.split, vocabulary.load().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        tokenizer = Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         for dialogues in batches:
             sizes = offsets_of(pc.binary_length(dialogues.flatten().field("body")).to_numpy() + len(START + END))
             sizes = np.diff(sizes[offsets_of(dialogues.value_lengths().to_numpy())])
@@ -151,10 +158,13 @@ def _segments(message: Column) -> Column:
     return F.struct(_header(message).alias("header"), _body(message).alias("body"), message["trained"].alias("trained"))
 
 
-def _token_masks(dialogues: pa.ListArray, tokenizer: Tokenizer) -> pa.StructArray:
+def _token_masks(dialogues: pa.ListArray, tokenizer: Encoding) -> pa.StructArray:
     headers, bodies, trained = (field.to_pylist() for field in dialogues.flatten().flatten())
-    ids_of = {text: tokenizer.encode(text, add_special_tokens=False).ids for text in {"\n", *headers, *bodies}}
-    start, end = tokenizer.get_vocab_size(), tokenizer.get_vocab_size() + 1
+    ids_of = {
+        text: list(chain.from_iterable(map(tokenizer.encode_ordinary, _STRETCH.findall(text))))
+        for text in {"\n", *headers, *bodies}
+    }
+    start, end = tokenizer.n_vocab + 1, tokenizer.n_vocab + 2
     runs, marks = [], []
     for header, body, is_trained in zip(headers, bodies, trained):
         runs += [[start, *ids_of[header]], [*ids_of[body], end], ids_of["\n"]]

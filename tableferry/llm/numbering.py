@@ -48,4 +48,6 @@ def _range_of(key: Column, rows: DataFrame, count: int, ranges: int) -> Column:
     def advance(found: Column, step: Column) -> Column:
         return F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found)
 
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range((2 * ranges).bit_length()))]), F.lit(0), advance)
+    steps = [1 << bit for bit in reversed(range((2 * ranges).bit_length()))]
+    # Were the result nullable, a join on it would search a second time to filter out nulls.
+    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))

@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict
 
+import pytest
 from tokenizers import Tokenizer
 
 from tableferry.llm.chat import END, START, rotate_perspectives, with_token_masks
@@ -11,11 +12,19 @@ from tests.llm.samples import prose, table, with_clashes
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    """The same vocabulary in another library."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.add_tokens([START, END])
+    return tokenizer
+
+
 def trained_text(view):
     return [view.text[span.start : span.end] for span in view.loss_spans]
 
 
-def test_each_of_three_participants_is_the_assistant_once(spark):
+def test_each_of_three_participants_is_the_assistant_once(spark, tokenizer):
     turns = [(0, "system", "Be brief."), (1, "ana", "Rain? 🙂"), (2, "bo b", "No."), (3, "cy", "Yes.")]
     turns.append((4, "ana", "Oh."))
     views = rotate_perspectives(with_clashes(table(spark, [(7, *turn) for turn in reversed(turns)], TURNS)))
@@ -32,8 +41,6 @@ def test_each_of_three_participants_is_the_assistant_once(spark):
         "bo b": [f"No.{END}"],
         "cy": [f"Yes.{END}"],
     }
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.add_tokens([START, END])
     for view in views.values():
         trained = [token for token, bit in zip(view.input_ids, view.loss_mask, strict=True) if bit]
         assert (tokenizer.decode(view.input_ids), tokenizer.decode(trained)) == (view.text, "".join(trained_text(view)))
@@ -62,5 +69,12 @@ def test_long_conversations_are_spread_over_parts_and_lose_no_turn(spark):
         assert messages == [(text, role == speaker) for _, _, role, text in turns[:23]]
 
 
+def test_very_long_turns_are_tokenized_whole(spark, tokenizer):
+    turns = [(0, 0, "a", prose(0, 10_000)), (1, 0, "a", " " * 100_000 + "x" * 50_000)]
+    words, runs = with_token_masks(rotate_perspectives(table(spark, turns, TURNS))).orderBy("conv_id").collect()
+    assert words.input_ids == tokenizer.encode(words.text).ids
+    assert tokenizer.decode(runs.input_ids) == runs.text
+
+
 def test_no_turns_give_no_views(spark):
     assert with_token_masks(rotate_perspectives(table(spark, [], TURNS))).collect() == []
