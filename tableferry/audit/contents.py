@@ -27,7 +27,11 @@ def scan_tables(warehouse: Warehouse, dataset: str) -> dict[str, DataFrame]:
 
     def scan(name: str) -> DataFrame | None:
         table = f"{dataset}.{name}"
-        return None if warehouse.describe(table).is_view else warehouse.scan(table, refresh=True)
+        definition = warehouse.describe(table)
+        if definition.is_view:
+            return None
+        warehouse.refresh(table, definition)
+        return warehouse.scan(table)
 
     listed = warehouse.list_tables(dataset)
     return {name: rows for name, rows in zip(listed, map_parallel(warehouse.spark, scan, listed)) if rows is not None}
@@ -39,7 +43,11 @@ def dataset_census(warehouse: Warehouse, dataset: str) -> DataFrame:
     if not tables:
         ddl = "table_name string, dataset_location string, column_count int, row_count bigint, null_cells bigint"
         return report_frame(warehouse.spark, [], ddl)
-    return stack(labelled(census(rows), table_name=name, dataset_location=location) for name, rows in tables.items())
+
+    def count(name: str) -> DataFrame:
+        return labelled(census(tables[name]), table_name=name, dataset_location=location)
+
+    return stack(map_parallel(warehouse.spark, count, tables))
 
 
 def dataset_rows(warehouse: Warehouse, dataset: str) -> DataFrame:

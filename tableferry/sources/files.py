@@ -10,6 +10,7 @@ import os
 import re
 import uuid
 from contextlib import closing
+from functools import lru_cache, partial
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -21,6 +22,7 @@ from tableferry.errors import FerryError
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 _TOKEN = re.compile("ferry_[0-9a-f]{32}")
+_REMEMBERED_PATHS = 1024
 
 
 def new_token() -> str:
@@ -40,22 +42,30 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _store_of(path: str) -> tuple[str, str]:
+    """A path's scheme and authority."""
+    return urlsplit(path)[:2]
+
+
 def same_file_system(first: str, second: str) -> bool:
     """Whether a file can be renamed from one qualified path to the other."""
-    return urlsplit(first)[:2] == urlsplit(second)[:2]
+    return _store_of(first) == _store_of(second)
 
 
 class Files:
     def __init__(self, spark: SparkSession):
-        hadoop = spark._jvm.org.apache.hadoop
-        self._path = hadoop.fs.Path
-        self._paths_of = hadoop.fs.FileUtil.stat2Paths
-        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
+        # Each Java object costs a round trip to make and another to release, so paths and systems are reused.
+        self._path = lru_cache(_REMEMBERED_PATHS)(partial(getattr(spark._jvm, "org.apache.hadoop.fs.Path")))
+        self._systems: dict[tuple[str, str], Any] = {}
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _open(self, location: str) -> tuple[Any, Any]:
-        path = self._path(location)
-        return path.getFileSystem(self._conf), path
+        path, store = self._path(location), _store_of(location)
+        if store not in self._systems:
+            self._systems[store] = path.getFileSystem(self._conf)
+        return self._systems[store], path
 
     def qualify(self, location: str) -> str:
         """The one spelling of a path: absolute, with its scheme, and with local links followed."""

@@ -17,13 +17,18 @@ def is_case_sensitive(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.caseSensitive").lower() == "true"
 
 
+def catalog_spelling(spark: SparkSession, name: str) -> str:
+    """A name as the session catalog stores it."""
+    return name if name == name.lower() or is_case_sensitive(spark) else name.lower()
+
+
 class TableEntry:
     """The session catalog's entry for the table of that name in Spark SQL."""
 
     def __init__(self, spark: SparkSession, identifier: str):
         name = identifier[1:-1].split("`.`")[-2:]
-        self._name = name if is_case_sensitive(spark) else [part.lower() for part in name]
-        self._spark, self._identifier = spark, identifier
+        self._name = [catalog_spelling(spark, part) for part in name]
+        self._spark = spark
         self._catalog = spark._jsparkSession.sharedState().externalCatalog()
         self._entry = self._catalog.getTable(*self._name)
 
@@ -41,7 +46,8 @@ class TableEntry:
         if schema is not None:
             fields["schema"] = self._spark._jsparkSession.parseDataType(schema.json()).asNullable()
         self._catalog.alterTable(self._entry.copy(*fields.values()))
-        self._spark.catalog.refreshTable(self._identifier)
+        # Only forget the cached entry: REFRESH TABLE would first list all of the table's files.
+        self._spark._jsparkSession.sessionState().catalog().refreshTable(fields["identifier"])
 
     def partition_folders(self, among: Collection[str] | None = None) -> dict[str, str]:
         """The folders of all partitions, or of those ``among`` some, in one call. Names are ``folder_of_values``."""

@@ -24,7 +24,7 @@ from tableferry.sources.definitions import Layout, TableDefinition
 from tableferry.sources.discovery import describe_files
 from tableferry.sources.files import STRICT_READ, Files, has_token
 from tableferry.sources.folders import shared_folder
-from tableferry.sources.metastore import TableEntry, is_case_sensitive
+from tableferry.sources.metastore import TableEntry, catalog_spelling
 from tableferry.sources.partitions import (
     PartitionValues,
     clause_batches,
@@ -182,15 +182,18 @@ class Warehouse:
         A session remembers a table's files; ``refresh`` also finds the files, partitions and new versions that
         other processes have added since.
         """
-        if not self.has_table(table):
+        if refresh and (known := self.describe(table)):
+            self.refresh(table, known)
+        elif not self.has_table(table):
             raise Refused("missing_table", f"table {table} does not exist")
-        if refresh:
-            known = self.describe(table) if self.forgetful else None
-            if known is not None and known.is_file_table and known.layout.partition_by and not known.external:
-                self.add_partitions(table, self._partitions_in_folder(known) - self.list_partitions(table))
-            self.spark.catalog.refreshTable(self.identifier(table))
         return self.spark.read.options(**STRICT_READ).table(self.identifier(table))
 
+    def refresh(self, table: str, known: TableDefinition) -> None:
+        """Find the files and partitions that other processes have added to a table that was just described."""
+        if self.forgetful and known.is_file_table and known.layout.partition_by and not known.external:
+            self.add_partitions(table, self._partitions_in_folder(known) - self.list_partitions(table))
+        self.spark.catalog.refreshTable(self.identifier(table))
+
     def notice_new_files(self, table: str) -> None:
         """Update the session's file list and any recorded size, by which Spark decides to broadcast a table."""
         identifier = self.identifier(table)
@@ -360,8 +363,7 @@ class Warehouse:
         self._records.add(*key, record)
 
     def _record_key(self, table: str) -> tuple[str, str]:
-        name, exact = names.bare_name(table), is_case_sensitive(self.spark)
-        return self._folder_name(names.dataset_of(table)), name if exact else name.lower()
+        return self._folder_name(names.dataset_of(table)), catalog_spelling(self.spark, names.bare_name(table))
 
     def _restore(self, table: str) -> bool:
         """Declare a table that the catalog lacks from its record, if it has one and its folder is still there."""
