@@ -10,6 +10,7 @@ from tableferry.sources.files import Files
 from tableferry.sources.folders import shared_folder
 
 BROADCAST_ROWS = 500_000
+HOT_KEYS = 50_000
 
 
 def column(name: str) -> Column:
@@ -67,9 +68,29 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table of narrow rows may be broadcast."""
+    return rows.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has at most ``BROADCAST_ROWS``, else let it shuffle."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    """Mark a table for broadcast if it ``is_small``, else let it shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, crowd: str, how: str = "inner") -> DataFrame:
+    """An inner, left or left anti join with a stored table of one narrow row per key, however uneven the keys are.
+
+    The table's column ``crowd``, which is left out of the result, counts the rows that have each key. A table of at
+    most ``BROADCAST_ROWS`` is broadcast. Of a larger one, the keys with more than one in ``HOT_KEYS`` of those rows
+    are, and there cannot be that many of them. Their rows are joined where they lie, and only the rest is shuffled.
+    """
+    keys, total = table.agg(F.count("*"), F.sum(crowd)).first()
+    if keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table.drop(crowd)), key, how)
+    hot = F.broadcast(table.where(F.col(crowd) > total // HOT_KEYS).drop(crowd))
+    rest = rows.join(hot, key, "left_anti").join(table.drop(crowd), key, how)
+    return rest if how == "left_anti" else rest.union(rows.join(hot, key))
 
 
 def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from tableferry.llm.batches import offsets_of, pack_bytes, ranges, spans, text_slices, unpack_bytes
 from tableferry.llm.components import connected_components, local_roots
 from tableferry.llm.frames import (
-    broadcast_if_small,
     column,
     fingerprint,
+    is_small,
+    join_skewed,
     row_fingerprint,
     spare_name,
     stored,
@@ -48,7 +49,7 @@ def jaccard_join(
     Repeated rows are copies of each other; ids may be null or repeat. An empty table gives an empty result.
     """
     texts = _texts(docs, id_column, text_column)
-    linked = texts.join(broadcast_if_small(_linked_texts(texts, similarity)), "fingerprint", "left")
+    linked = join_skewed(texts, _linked_texts(texts, similarity), "fingerprint", "copies", "left")
     return linked.select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
@@ -58,14 +59,14 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row of each class of ``jaccard_join``, unchanged: that of least id, null last, ties by a hash of the row."""
-    linked = broadcast_if_small(_linked_texts(_texts(docs, id_column, text_column), similarity))
+    linked = _linked_texts(_texts(docs, id_column, text_column), similarity).drop("n_links")
     key, root, leader = (spare_name(docs, name) for name in ("fingerprint", "root", "class_id"))
-    linked = linked.select(F.col("fingerprint").alias(key), F.col("root").alias(root), F.col("class_id").alias(leader))
+    linked = linked.withColumnsRenamed({"fingerprint": key, "root": root, "class_id": leader})
     keyed = docs.withColumn(key, fingerprint(valid_text(text_column)))
-    leaders = keyed.join(linked, key).where(column(id_column).eqNullSafe(F.col(leader)))
+    leaders = join_skewed(keyed, linked, key, "copies").where(column(id_column).eqNullSafe(F.col(leader)))
     first = F.min_by(F.struct(*map(column, docs.columns)), row_fingerprint(docs))
     kept = leaders.groupBy(root).agg(first.alias("kept")).select("kept.*")
-    return keyed.join(linked, key, "left_anti").drop(key).union(kept)
+    return join_skewed(keyed, linked, key, "copies", "left_anti").drop(key).union(kept)
 
 
 def similar_pairs(
@@ -126,8 +127,8 @@ def _candidate_tiles(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     entries = distinct.select("node", "size", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     needed = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES))
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("texts"), needed.alias("needed"))
-    crowds = stored(crowds.where("texts > 1").select("bucket", F.least("texts", "needed").alias("blocks")))
-    members = entries.join(broadcast_if_small(crowds), "bucket")
+    crowds = stored(crowds.where("texts > 1").select("bucket", "texts", F.least("texts", "needed").alias("blocks")))
+    members = join_skewed(entries, crowds, "bucket", "texts")
     members = members.join(distinct.select("node", "fingerprint", "copies", "signature"), "node")
     members = members.withColumn("block", F.pmod("fingerprint.low", "blocks"))
     members = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -151,13 +152,16 @@ def _tiles_to_verify(texts: DataFrame, distinct: DataFrame, similarity: Similari
 
     candidates = _candidate_tiles(distinct, similarity)
     members = stored(_by_tile(candidates).mapInArrow(keep_partnered, candidates.schema))
-    wanted = broadcast_if_small(stored(members.select("fingerprint").distinct()))
-    fetched = texts.join(wanted, "fingerprint", "left_semi").select("fingerprint", "text")
-    return _by_tile(members.join(fetched.dropDuplicates(["fingerprint"]), "fingerprint").drop("fingerprint"))
+    wanted = stored(members.select("fingerprint").distinct())
+    if is_small(wanted):
+        texts = texts.join(F.broadcast(wanted), "fingerprint", "left_semi")
+    # Each task merges its copies before the first shuffle, so a much-copied text is no hot key.
+    fetched = texts.select("fingerprint", "text").dropDuplicates(["fingerprint"])
+    return _by_tile(members.join(fetched, "fingerprint").drop("fingerprint"))
 
 
 def _linked_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``fingerprint``, ``root``, ``class_id`` and ``n_links`` of every text that has a link or a copy."""
+    """``fingerprint``, ``copies``, ``root``, ``class_id`` and ``n_links`` of every text that has a link or a copy."""
 
     def count_links(batches):
         for tiles, left, right, _ in _links(batches, similarity):
@@ -173,9 +177,10 @@ def _linked_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     linked = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     linked = linked.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1).where("n_links > 0")
     linked = linked.join(connected_components(found), "node", "left")
-    linked = stored(linked.select("fingerprint", "doc_id", "n_links", F.coalesce("root", "node").alias("root")))
-    names = stored(linked.groupBy("root").agg(F.min("doc_id").alias("class_id")))
-    return stored(linked.drop("doc_id").join(broadcast_if_small(names), "root"))
+    root = F.coalesce("root", "node").alias("root")
+    linked = stored(linked.select("fingerprint", "doc_id", "copies", "n_links", root))
+    names = stored(linked.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("texts")))
+    return stored(join_skewed(linked.drop("doc_id"), names, "root", "texts"))
 
 
 def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
