@@ -16,10 +16,10 @@ from tableferry.errors import FerryError, StagingDamaged
 from tableferry.functions.threads import map_parallel, named_lock
 from tableferry.operators.journal import Steps
 from tableferry.operators.layout import arrange
-from tableferry.operators.staging import StagedFiles, find_staged, stage
+from tableferry.operators.staging import StagedFiles, find_staged, stage, write_files
 from tableferry.sources import names
 from tableferry.sources.definitions import TableDefinition
-from tableferry.sources.files import parent_of, same_file_system
+from tableferry.sources.files import parent_of, renames_cheaply, same_file_system, version_mark
 from tableferry.sources.snapshot import ARRIVING
 from tableferry.sources.warehouse import Warehouse
 
@@ -31,8 +31,9 @@ class Load:
     """Staged rows on their way into ``target``, which has ``definition`` afterwards.
 
     With ``by_rename`` the files already have the target's format and layout and are renamed into it, so
-    the rows are not read or written again. Otherwise a Spark job takes them there. ``replace`` and
-    ``append`` can be stopped anywhere and called again, also by another process, and never load a row twice.
+    the rows are not read or written again. Otherwise a Spark job takes them there, as it does for ``replace``
+    on an object store, where one process would have to copy the whole table. ``replace`` and ``append``
+    can be stopped anywhere and called again, also by another process, and never load a row twice.
     """
 
     warehouse: Warehouse
@@ -66,13 +67,13 @@ class Load:
         warehouse, target, dataset = self.warehouse, self.target, names.dataset_of(self.target)
         incoming, outgoing = (f"{dataset}.{self.steps.tag}_{role}" for role in ("new", "old"))
         home = parent_of(self.definition.folder) if self.definition.folder else warehouse.dataset(dataset).folder
-        version = f"{home}/{names.bare_name(target).lower()}-{self.staged.attempt[-12:]}"
+        version = f"{home}/{names.bare_name(target).lower()}-{version_mark(self.steps.token)}-{self.steps.label}"
         current, placed = warehouse.describe(target), self.steps.recall("placed")
         if placed is None:
-            self._place_files(version)
-            placed = {"old": current and current.to_record()}
+            place = self._rename_files if renames_cheaply(home) else self._rewrite_files
+            placed = {"old": current and current.to_record(), "files": place(version)}
             self.steps.record("placed", **placed)
-        if absent := self.staged.absent_files(warehouse.files, version):
+        if absent := replace(self.staged, files=placed["files"]).absent_files(warehouse.files, version):
             raise FerryError(f"{min(absent)} of the new version of {target} is gone; the earlier rows are kept")
         old = placed["old"] and TableDefinition.from_record(placed["old"])
         if current is not None and current.folder not in (version, old and old.folder):
@@ -88,16 +89,27 @@ class Load:
         if old is not None:
             self._drop_outgoing(outgoing, old)
 
-    def _place_files(self, folder: str) -> None:
-        """One folder rename, however many files there are."""
+    def _rename_files(self, folder: str) -> tuple[str, ...]:
+        """One folder rename, however many files there are. Returns their names."""
         files, staged = self.warehouse.files, self.staged
         if files.exists(folder):
-            # An earlier attempt began the rename, which an object store does file by file.
+            # An earlier attempt began the rename, which some stores do file by file.
             self._move({file: f"{folder}/{file}" for file in staged.files})
         else:
             staged.check_intact(files)
             files.make_folder(parent_of(folder))
             files.rename(staged.rows_folder, folder)
+        return staged.files
+
+    def _rewrite_files(self, folder: str) -> tuple[str, ...]:
+        """One job without a shuffle, in place of whatever an earlier attempt wrote. Returns the files' names."""
+        warehouse, buckets = self.warehouse, self._working_table
+        warehouse.files.discard(folder, self.steps.token)
+        return write_files(warehouse, self.staged, folder, self.definition, grouped=True, working_table=buckets).files
+
+    @property
+    def _working_table(self) -> str:
+        return f"{names.dataset_of(self.target)}.{self.steps.tag}_buckets"
 
     def _declare_incoming(self, incoming: str, definition: TableDefinition, current: TableDefinition | None) -> None:
         if current is not None and replace(current, external=True) == definition:
@@ -135,17 +147,17 @@ class Load:
 
     def _refill(self) -> None:
         """Replace the rows of a table that has to stay where it is. The staged files are the safe copy."""
-        warehouse = self.warehouse
+        warehouse, by_rename = self.warehouse, self.by_rename and renames_cheaply(self.staged.folder)
         if not self.steps.done("overwritten"):
             self.staged.check_intact(warehouse.files)
             if warehouse.describe(self.target) != self.definition:
                 self._declare_anew()
-            if self.by_rename:
+            if by_rename:
                 warehouse.empty(self.target)
             else:
                 warehouse.overwrite(self.target, self._rows())
             self.steps.record("overwritten")
-        if self.by_rename:
+        if by_rename:
             self._move_in()
 
     def _declare_anew(self) -> None:
@@ -189,8 +201,7 @@ class Load:
         files.discard(folder, steps.token)
 
     def _stage_in(self, folder: str) -> StagedFiles:
-        grouped = self.staged.definition.layout == self.definition.layout
-        buckets = f"{names.dataset_of(self.target)}.{self.steps.tag}_buckets"
+        grouped, buckets = self.staged.definition.layout == self.definition.layout, self._working_table
         try:
             return stage(self.warehouse, self.staged, folder, self.definition, grouped=grouped, working_table=buckets)
         except Exception:

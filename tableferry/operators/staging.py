@@ -104,17 +104,34 @@ def stage(
     grouped: bool = False,
     working_table: str | None = None,
 ) -> StagedFiles:
-    """Write rows to ``folder`` as the files of a table with this definition, then write the receipt.
+    """Write rows under ``folder`` with ``write_files``, then write the receipt.
 
-    Without a definition the rows keep their detected schema. Each attempt writes a subfolder of its own,
-    so what a broken attempt left behind is never read. Rows that come ``grouped`` for the layout are not
+    Each attempt writes a subfolder of its own, so what a broken attempt left behind is never read.
+    """
+    rows_folder = f"{folder}/rows-{uuid.uuid4().hex[:12]}"
+    staged = write_files(warehouse, origin, rows_folder, definition, grouped=grouped, working_table=working_table)
+    warehouse.files.write_record(f"{folder}/{_RECEIPT}", staged.to_record())
+    return staged
+
+
+def write_files(
+    warehouse: Warehouse,
+    origin: DataFrame | StagedFiles,
+    rows_folder: str,
+    definition: TableDefinition | None,
+    *,
+    grouped: bool,
+    working_table: str | None,
+) -> StagedFiles:
+    """Write rows to a new folder as the files of a table with this definition, and count them.
+
+    Without a definition the rows keep their detected schema. Rows that come ``grouped`` for the layout are not
     shuffled. Spark writes buckets only through the catalog; ``working_table`` is a name to use for that.
 
     What other formats than Parquet can hold depends on their options, so such files are read back, and rows that
     have changed on the way are rejected.
     """
-    attempt = f"rows-{uuid.uuid4().hex[:12]}"
-    rows_folder = f"{folder}/{attempt}"
+    folder, _, attempt = rows_folder.rpartition("/")
     with _reading(warehouse, origin) as rows, naming_rejected_field():
         definition = definition or travel_definition(detect(rows.schema))
         check_session(warehouse.spark, definition.schema)
@@ -140,9 +157,7 @@ def stage(
         raise StagingDamaged(f"{origin.rows_folder} holds {row_count} rows, not {origin.row_count}")
     if row_count and not written.files:
         raise StagingDamaged(f"{row_count} rows were written to {rows_folder}, but it lists no files")
-    staged = replace(written, row_count=row_count)
-    warehouse.files.write_record(f"{folder}/{_RECEIPT}", staged.to_record())
-    return staged
+    return replace(written, row_count=row_count)
 
 
 def _measures(schema: StructType, definition: TableDefinition) -> list[Column]:

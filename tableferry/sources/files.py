@@ -21,6 +21,9 @@ from tableferry.errors import FerryError
 # A copy must fail on a bad file, even in a session that is set up to skip such files.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# Hadoop schemes of the stores on which a rename copies every object.
+OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn"}
+
 _TOKEN = re.compile("ferry_[0-9a-f]{32}")
 _REMEMBERED_PATHS = 1024
 
@@ -30,6 +33,11 @@ def new_token() -> str:
     return f"ferry_{uuid.uuid4().hex}"
 
 
+def version_mark(token: str) -> str:
+    """The random part of a token. It names the table versions that a run writes, which outlast the run."""
+    return token.removeprefix("ferry_")
+
+
 def has_token(name: str) -> bool:
     return _TOKEN.search(name) is not None
 
@@ -52,6 +60,11 @@ def same_file_system(first: str, second: str) -> bool:
     return _store_of(first) == _store_of(second)
 
 
+def renames_cheaply(path: str) -> bool:
+    """Whether renaming a qualified path changes only metadata."""
+    return _store_of(path)[0] not in OBJECT_STORES
+
+
 class Files:
     def __init__(self, spark: SparkSession):
         # Each Java object costs a round trip to make and another to release, so paths and systems are reused.
@@ -126,7 +139,7 @@ class Files:
 
     def discard(self, folder: str, token: str) -> None:
         """Remove a folder that the run holding ``token`` made for itself. Any other path is refused."""
-        if not _TOKEN.fullmatch(token) or token not in self.qualify(folder):
+        if not _TOKEN.fullmatch(token) or version_mark(token) not in self.qualify(folder):
             raise FerryError(f"{folder} was not made by this run and is left alone")
         system, path = self._open(folder)
         system.delete(path, True)

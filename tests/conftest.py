@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from tableferry.sources import files as file_access
 from tableferry.sources.files import Files, parent_of
 from tests.helpers import make_warehouse, tables_at
 
@@ -42,6 +43,12 @@ def cluster_rename_rules(monkeypatch):
     monkeypatch.setattr(Files, "rename", strict_rename)
 
 
+@pytest.fixture
+def costly_renames(monkeypatch):
+    """Has local folders count as an object store."""
+    monkeypatch.setattr(file_access, "OBJECT_STORES", {"file"})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """Has the empty datasets ``acme:src`` and ``acme:near`` in us, and ``acme:far`` in eu."""
