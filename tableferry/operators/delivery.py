@@ -125,5 +125,10 @@ class Delivery:
         return target.takes_files and same_file_system(self._folder, target.folder or self._dataset.folder)
 
     def _file_definition(self, target: TableDefinition) -> TableDefinition:
-        """The target's own files if they can be renamed into it, else Parquet files to insert from."""
-        return target if self._renames(target) else travel_definition(target.schema, target.layout.partition_by)
+        """The target's own files if they can be renamed into it, else Parquet files to insert from.
+
+        A format that may change values is always tried here, while the target still has its earlier rows.
+        """
+        if self._renames(target) or (target.takes_files and target.format != "parquet"):
+            return target
+        return travel_definition(target.schema, target.layout.partition_by)

@@ -47,11 +47,16 @@ def arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     return spread.sortWithinPartitions(*partition_keys, *cluster_keys) if cluster_keys else spread
 
 
+def write_options(definition: TableDefinition) -> dict[str, str]:
+    """The options to write with, beyond the table's own, so that no value is cut."""
+    own = {key.lower() for key in definition.options}
+    return {key: value for key, value in _LOSSLESS_OPTIONS.get(definition.format, {}).items() if key.lower() not in own}
+
+
 def file_writer(rows: DataFrame, definition: TableDefinition) -> DataFrameWriter:
     """A writer whose files a table with this definition reads as its own."""
     layout = definition.layout
-    options = _LOSSLESS_OPTIONS.get(definition.format, {}) | definition.options
-    writer = rows.write.format(definition.format).options(**options)
+    writer = rows.write.format(definition.format).options(**write_options(definition), **definition.options)
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
     if layout.bucket_by:

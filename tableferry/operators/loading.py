@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tableferry.errors import FerryError, StagingDamaged
 from tableferry.functions.threads import map_parallel, named_lock
 from tableferry.operators.journal import Steps
-from tableferry.operators.layout import arrange
+from tableferry.operators.layout import arrange, write_options
 from tableferry.operators.staging import StagedFiles, find_staged, stage, write_files
 from tableferry.sources import names
 from tableferry.sources.definitions import TableDefinition
@@ -155,7 +155,7 @@ class Load:
             if by_rename:
                 warehouse.empty(self.target)
             else:
-                warehouse.overwrite(self.target, self._rows())
+                warehouse.overwrite(self.target, self._rows(), **write_options(self.definition))
             self.steps.record("overwritten")
         if by_rename:
             self._move_in()

@@ -303,12 +303,12 @@ class Warehouse:
         """Say whether the catalog owns the table's folder, and so moves it on a rename and removes it on a drop."""
         TableEntry(self.spark, self.identifier(table)).alter(managed=managed)
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
+    def overwrite(self, table: str, rows: DataFrame, **file_options: str) -> None:
         """Overwrite a whole table, even in a session that by default overwrites only touched partitions."""
         identifier = self.identifier(table)
         if self._details(identifier):
-            whole = "WITH (partitionOverwriteMode = 'static')"
-            self.spark.sql(f"INSERT OVERWRITE {identifier} {whole} SELECT * FROM {{rows}}", rows=rows)
+            options = quote_settings({"partitionOverwriteMode": "static", **file_options})
+            self.spark.sql(f"INSERT OVERWRITE {identifier} WITH ({options}) SELECT * FROM {{rows}}", rows=rows)
         else:
             rows.writeTo(identifier).overwrite(F.lit(True))
 

@@ -418,3 +418,15 @@ def test_an_append_takes_as_many_statements_for_many_partitions_as_for_one(wareh
         return sql.call_count
 
     assert statements(1) == statements(12)
+
+
+def test_a_truncate_of_a_csv_table_on_another_file_system_is_exact_or_fails(warehouse):
+    target, ddl = "acme:far.t", "note string, at timestamp_ntz"
+    warehouse.spark.sql(f"CREATE TABLE {warehouse.identifier(target)} ({ddl}) USING csv LOCATION '{elsewhere()}'")
+    padded = make_table(warehouse, "acme:src.padded", ddl, "(' a ', TIMESTAMP_NTZ '2024-03-10 02:30:00.123456')")
+    copy_table(warehouse, padded, target)
+    assert rows_of(warehouse, target) == rows_of(warehouse, padded)
+
+    with pytest.raises(RunFailed, match="would change"):
+        copy_table(warehouse, make_table(warehouse, "acme:src.broken", ddl, r"('a\nb', NULL)"), target)
+    assert rows_of(warehouse, target) == rows_of(warehouse, padded)
