@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.frames import stored
+from tableferry.llm.frames import join_skewed, stored
 
 
 def local_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -24,37 +24,39 @@ def local_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between ``node`` and ``other``, the least ``root`` of every ``node`` that is not itself the least.
 
-    Large-star and small-star steps (Kiveris and others, 2014) alternate until the graph is a forest of stars. No
-    step gathers a node's neighbours, and each pair of steps is stored, so a lost executor costs one at most.
+    Large-star and small-star steps (Kiveris and others, 2014) alternate until the graph is a forest of stars. The
+    edges of a hub never meet in one task, and each step is stored, so a lost executor costs one at most.
     """
     downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     edges = stored(downward.where("node > other").distinct())
-    while not _is_forest_of_stars(edges):
-        edges = stored(_small_star(_large_star(edges)))
+    while not _is_forest_of_stars(nodes := stored(_neighbourhoods(edges))):
+        edges = stored(_small_star(stored(_large_star(edges, nodes))))
     return edges.withColumnRenamed("other", "root")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("other", "node"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's ``degree``, its number of ``larger`` neighbours, and the ``least`` of itself and its neighbours."""
+    neighbours = edges.union(edges.select("other", "node")).groupBy("node")
+    return neighbours.agg(
+        F.count("*").alias("degree"),
+        F.count_if(F.col("other") > F.col("node")).alias("larger"),
+        F.min(F.least("node", "other")).alias("least"),
+    )
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+def _is_forest_of_stars(nodes: DataFrame) -> bool:
     return nodes.where("degree > 1 AND least < node").count() == 0
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its least neighbour."""
-    least = stored(_least_neighbours(edges)).withColumnRenamed("node", "other")
-    return edges.join(least, "other", "left").select("node", F.coalesce("least", "other").alias("other"))
+    centres = nodes.where("larger > 0").select(F.col("node").alias("other"), "least", "larger")
+    return join_skewed(edges, centres, "other", "larger").select("node", F.col("least").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the least of them."""
+    centres = stored(edges.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("smaller")))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = join_skewed(edges, centres, "node", "smaller")
     return joined.select(moved.alias("node"), F.col("least").alias("other")).distinct()
