@@ -11,6 +11,7 @@ from tableferry.sources.folders import shared_folder
 
 BROADCAST_ROWS = 500_000
 HOT_KEYS = 50_000
+SALT_ROWS = 4096
 
 
 def column(name: str) -> Column:
@@ -93,6 +94,33 @@ def join_skewed(rows: DataFrame, table: DataFrame, key: str, crowd: str, how: st
     return rest if how == "left_anti" else rest.union(rows.join(hot, key))
 
 
+def join_salted(rows: DataFrame, uses: DataFrame, key: str) -> DataFrame:
+    """An inner join of wide rows, one per key, with a stored table of distinct ``uses``, however uneven their keys are.
+
+    A key is hot if it has over ``SALT_ROWS`` uses and over one in ``HOT_KEYS`` of them all. Its uses are dealt into
+    shares of about that size, and its row is sent to each share. Only the hot keys are broadcast, never their rows.
+    """
+    salt = spare_name(rows.join(uses, key), "salt")
+    share = max(uses.count() // HOT_KEYS, SALT_ROWS)
+    hot = stored(uses.groupBy(key).agg(F.ceil(F.count("*") / share).alias(salt)).where(F.col(salt) > 1))
+    if hot.isEmpty():
+        return rows.join(uses, key)
+    hot = F.broadcast(hot)
+    sent = rows.join(hot, key).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
+    dealt = uses.join(hot, key).withColumn(salt, F.pmod(row_fingerprint(uses)["low"], F.col(salt)))
+    spread = sent.hint("merge").join(dealt, [key, salt]).drop(salt)
+    return rows.join(uses.join(hot, key, "left_anti"), key).union(spread)
+
+
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Narrow rows, with equal ones numbered from 0. They are counted and made anew, ``SALT_ROWS`` at a time."""
+    copies = spare_name(rows, f"{name}_count")
+    counted = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias(copies))
+    firsts = counted.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(SALT_ROWS))))
+    numbers = F.sequence(name, F.least(F.col(name) + SALT_ROWS, copies) - 1)
+    return firsts.repartition(*map(column, firsts.columns)).withColumn(name, F.explode(numbers)).drop(copies)
+
+
 def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     """The ``limit`` rows of smallest hash. A threshold first thins them out, so the last task sorts few."""
     draw = F.xxhash64(F.lit(seed), *map(column, rows.columns))

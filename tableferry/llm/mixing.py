@@ -15,7 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.llm.frames import broadcast_if_small, column, row_fingerprint, spare_name, stored
+from tableferry.llm.frames import (
+    broadcast_if_small,
+    column,
+    join_salted,
+    number_copies,
+    row_fingerprint,
+    spare_name,
+    stored,
+)
 from tableferry.llm.hypergeometric import permuted, split_quotas
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -65,23 +73,24 @@ def plan_mix(
 ) -> DataFrame:
     """One row for each time that the mix takes a row, and one with null ``epoch`` and ``shard`` for a row it leaves.
 
-    Columns: ``row_key``, ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and ``target``, the
-    row's ``start`` in the source's stream, ``epoch`` from 0, ``block``, ``shard``, and ``sort_key`` within the shard.
+    Columns: ``row_key`` and ``copy``, which together name a row, ``doc_id``, ``source``, ``size`` in words, the
+    source's ``source_size`` and ``target``, the row's ``start`` in the source's stream, ``epoch`` from 0, ``block``,
+    ``shard``, and ``sort_key`` within the shard.
 
     A source's words miss its target by at most half a document. Null is a source like any other. Null and empty
     texts have no words and are never taken. Repeated rows are separate documents, and ids may be null or repeat. The
     plan depends only on the rows and the recipe; that of an empty table is empty.
     """
     words = F.regexp_count(F.coalesce(column(text_column).cast("string"), F.lit("")), F.lit(_WORD))
-    sized = stored(
-        docs.select(
-            row_fingerprint(docs).alias("row_key"),
-            column(id_column).alias("doc_id"),
-            column(source_column).cast("string").alias("source"),
-            words.cast("long").alias("size"),
-            F.xxhash64(F.lit(recipe.seed), column(id_column), column(text_column)).alias("draw"),
-        )
+    sized = docs.select(
+        row_fingerprint(docs).alias("row_key"),
+        column(id_column).alias("doc_id"),
+        column(source_column).cast("string").alias("source"),
+        words.cast("long").alias("size"),
+        F.xxhash64(F.lit(recipe.seed), column(id_column), column(text_column)).alias("draw"),
     )
+    # Each copy of a row has a draw of its own, which scatters a crowd of them over the stream and over the tasks.
+    sized = stored(number_copies(sized, "copy").withColumn("draw", F.xxhash64("draw", "copy")))
     sources = stored(_source_targets(sized, recipe))
     planned_words = sources.agg(F.sum("target")).first()[0] or 0
     shards = max(recipe.min_shards, math.ceil(planned_words / recipe.shard_words))
@@ -98,9 +107,8 @@ def plan_mix(
     copies = copies.withColumn("number", F.coalesce("block", -1 - F.shiftrightunsigned("draw", 2)))
     placed = copies.join(_draw_blocks(sources, shards, recipe.seed), ["kind", "number"], "left")
     sort_key = F.xxhash64("draw", "start", "epoch").alias("sort_key")
-    return placed.select(
-        "row_key", "doc_id", "source", "size", "source_size", "target", "start", "epoch", "block", "shard", sort_key
-    )
+    described = ["row_key", "copy", "doc_id", "source", "size", "source_size", "target"]
+    return placed.select(*described, "start", "epoch", "block", "shard", sort_key)
 
 
 def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -128,7 +136,7 @@ def _with_starts(sized: DataFrame) -> DataFrame:
     sized = sized.withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
     totals = sized.groupBy(stretch).agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("kind").orderBy("stretch")) - F.col("words")
-    within = Window.partitionBy(stretch).orderBy("draw", "row_key").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(stretch).orderBy("draw", "row_key", "copy").rowsBetween(Window.unboundedPreceding, 0)
     joined = sized.join(totals.select(*stretch, before.alias("before")), stretch)
     return joined.withColumn("start", F.col("before") + F.sum("size").over(within) - F.col("size"))
 
@@ -149,8 +157,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, placement: bool = True, **co
     """
     key, place = spare_name(docs, "row_key"), spare_name(docs, "place")
     taken = plan_mix(docs, recipe, **columns).dropna(subset="shard")
-    taken = taken.select(F.col("row_key").alias(key), F.struct(*_PLACEMENT).alias(place))
-    mixed = docs.withColumn(key, row_fingerprint(docs)).dropDuplicates([key]).join(taken, key)
+    taken = stored(taken.select(F.col("row_key").alias(key), F.struct(*_PLACEMENT).alias(place)))
+    mixed = join_salted(docs.withColumn(key, row_fingerprint(docs)).dropDuplicates([key]), taken, key)
     order = [F.col(place)["shard"], F.col(place)["sort_key"]]
     mixed = mixed.drop(key).repartitionByRange(*order).sortWithinPartitions(*order)
     return mixed.withColumns({name: F.col(place)[name] for name in _PLACEMENT if placement}).drop(place)

@@ -129,6 +129,6 @@ def projected_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def words_in_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the training mix takes, repeats counted, and into which shards."""
     plan = plan_mix(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), TRAINING_MIX)
-    documents = plan.groupBy("row_key", "start", "doc_id", "size", "source_size", "target")
+    documents = plan.groupBy("row_key", "copy", "doc_id", "size", "source_size", "target")
     shards = F.sort_array(F.collect_list("shard")).alias("shards")
-    return documents.agg((F.count("shard") * F.col("size")).alias("taken"), shards).drop("row_key", "start")
+    return documents.agg((F.count("shard") * F.col("size")).alias("taken"), shards).drop("row_key", "copy")

@@ -8,6 +8,10 @@ from tests.helpers import session_settings
 UNAIDED = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
+def largest_task(rows):
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_key_with_a_third_of_the_rows_is_joined_whole_but_not_by_one_task(spark, monkeypatch, how):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 100)
@@ -18,4 +22,23 @@ def test_a_key_with_a_third_of_the_rows_is_joined_whole_but_not_by_one_task(spar
     with session_settings(spark, UNAIDED):
         joined = frames.join_skewed(rows, table, "key", "crowd", how)
         assert bag(joined) == bag(rows.join(table.drop("crowd"), "key", how))
-        assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 400
+        assert largest_task(joined) < 400
+
+
+def test_a_row_with_a_third_of_the_uses_is_sent_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SALT_ROWS", 20)
+    rows = spark.range(2500).selectExpr("id AS key", "string(id) AS salt")
+    uses = frames.stored(spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS use"))
+    with session_settings(spark, UNAIDED):
+        joined = frames.join_salted(rows, uses, "key")
+        assert bag(joined) == bag(rows.join(uses, "key"))
+        assert largest_task(joined) < 400
+
+
+def test_a_crowd_of_equal_rows_is_numbered_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SALT_ROWS", 16)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS value")
+    with session_settings(spark, UNAIDED):
+        numbered = frames.number_copies(rows, "copy")
+        assert bag(numbered) == bag([(n, 0) if n % 3 else (None, n // 3) for n in range(3000)])
+        assert largest_task(numbered) < 600

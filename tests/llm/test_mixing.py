@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.llm import frames
 from tableferry.llm.hypergeometric import multivariate_hypergeometric, permuted, split_quotas
 from tableferry.llm.mixing import Recipe, mix_sources, plan_mix
 from tableferry.llm.queries import words_in_mix
@@ -16,7 +17,7 @@ DOCUMENTS = "doc_id long, text string, source string"
 SOURCES = ["hot"] * 5 + ["B", "a", "é", "", None, None, "z", "z", "z"]
 ROWS = [(n, prose(n, 5 + n % 40), SOURCES[n % len(SOURCES)]) for n in range(700)]
 ROWS += [(1000 + n, text, "a") for n, text in enumerate(ODD_TEXTS)] + [(2000, None, "wordless"), (None, "no id", "z")]
-ROWS += [ROWS[0]] * 20
+ROWS += [ROWS[0]] * 20 + [(2001, "", "a")] * 3
 
 
 def reshared_targets(sizes):
@@ -59,7 +60,17 @@ def test_shards_get_equally_many_disjoint_blocks_under_any_partitioning(spark):
     assert bag(plan_mix(docs.repartition(3), recipe)) == bag(plan)
 
 
-def test_the_mix_repeats_whole_rows_and_is_shuffled_within_shards(spark):
+def test_the_copies_of_a_row_are_scattered_over_its_source(spark):
+    docs = table(spark, [(n if n % 3 else 0, "one two", "web") for n in range(900)], DOCUMENTS)
+    copies = plan_mix(docs, Recipe([1], budget=0.5)).where("doc_id = 0").collect()
+    assert sorted(row.copy for row in copies) == list(range(300))
+    assert {row.start // 180 for row in copies} == set(range(10))
+    assert 120 < sum(row.shard is not None for row in copies) < 180
+
+
+@pytest.mark.parametrize("salt_rows", [4, frames.SALT_ROWS])
+def test_the_mix_repeats_whole_rows_and_is_shuffled_within_shards(spark, monkeypatch, salt_rows):
+    monkeypatch.setattr(frames, "SALT_ROWS", salt_rows)
     rows = [*ROWS[-60:], (3000, "long " * 100_000, "z")]
     docs = with_clashes(table(spark, rows, DOCUMENTS))
     mixed = mix_sources(docs, Recipe([1], budget=2, max_epochs=2, block_words=32, min_shards=2)).collect()
