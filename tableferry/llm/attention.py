@@ -1,6 +1,8 @@
 """A small causal self-attention language model in numpy, with its gradients and optimizer.
 
 One attention layer, whose heads share keys and values and have a learned bias per distance, feeds one ReLU layer.
+Beside what a position attends to, that layer gets the position's own embedding plus a hashed embedding of the pair
+of tokens that ends there (Roy and others, 2022), so spellings are looked up and attention is free for the context.
 The output is a hierarchical softmax over a Huffman tree of the vocabulary, so a token costs a few small softmaxes
 and the probabilities of all ids still add up to one.
 
@@ -26,13 +28,14 @@ _LOGIT_LIMIT = 30
 _LOG2_E = math.log2(math.e)
 _ABSENT_LOGIT = -40
 _SCORED_TOKENS = 1 << 16
+_FIBONACCI_FACTOR = np.uint32(0x9E3779B1)
 # Tokens go through each layer in portions whose arrays fit the processor's cache.
 _PORTION = 2000
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of embeddings, attention and hidden layer, and of the two parts of a window.
+    """The sizes of embeddings, attention and hidden layer, of the two parts of a window, and of a pair's hash.
 
     The defaults are tiny, so that training on a whole corpus costs about as much as tokenizing it.
     """
@@ -42,6 +45,11 @@ class Architecture:
     hidden: int = 16
     stride: int = 12
     overlap: int = 4
+    pair_bits: int = 16
+
+    def __post_init__(self):
+        if min(vars(self).values()) < 1 or self.pair_bits > 32:
+            raise ValueError("all sizes must be at least 1, and pair_bits at most 32")
 
 
 class Run(NamedTuple):
@@ -108,6 +116,7 @@ class AttentionModel:
         window, random = architecture.overlap + architecture.stride, np.random.default_rng(seed)
         weights = {
             "embedding": random.normal(0, 0.3, (len(counts) + 1, width)),
+            "pair": np.zeros((1 << architecture.pair_bits, width)),
             "query": random.normal(0, 0.1 / width, (width, heads * width)),
             "distance": -np.abs(np.arange(window) - 1) / 4.0 ** np.arange(1, heads + 1)[:, None],
             "dense": random.normal(0, width**-0.5, (hidden, (1 + heads) * width)),
@@ -164,12 +173,14 @@ class AttentionModel:
 
         d_features, d_dense = through_hidden(d_hidden)
         places = np.split(back, np.cumsum([len(layer) for layer in layers]))
-        d_contexts, d_queries, d_masks = zip(*(f(d_features.take(own, axis=0)) for f, own in zip(backwards, places)))
+        portions = (backward(d_features.take(own, axis=0)) for backward, own in zip(backwards, places))
+        d_contexts, d_pairs, d_queries, d_masks = zip(*portions)
         visible = self._distances >= 0
         by_head = sum(d_masks).reshape(len(visible), self.architecture.heads, -1).transpose(1, 0, 2)
         d_distance = np.array([np.bincount(self._distances[visible], head[visible]) for head in by_head])
         return {
             "embedding": _sum_by_symbol(windows[:, :-1].ravel(), np.concatenate(d_contexts, axis=1)),
+            "pair": _sum_by_symbol(self._pairs(windows), np.concatenate(d_pairs, axis=1)),
             "query": (slice(None), sum(d_queries)),
             "distance": (slice(None), d_distance),
             "dense": (slice(None), d_dense),
@@ -181,6 +192,12 @@ class AttentionModel:
         factors = np.exp(self.weights["distance"])[:, self._distances] * (self._distances >= 0)
         return factors.transpose(1, 0, 2).reshape(-1, factors.shape[-1])
 
+    def _pairs(self, windows: np.ndarray) -> np.ndarray:
+        """For each predicting position, a hash of its symbol and the one before."""
+        symbols = windows[:, self.architecture.overlap - 1 : -1].astype(np.uint32)
+        keys = symbols[:, :-1] * np.uint32(self.padding + 1) + symbols[:, 1:]
+        return (keys.ravel() * _FIBONACCI_FACTOR >> np.uint32(32 - self.architecture.pair_bits)).astype(np.intp)
+
     def _attend(self, windows: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
         """Each predicting position's embedding and what it attends to, and the function that takes a gradient back."""
         weights, width, overlap = self.weights, self.architecture.width, self.architecture.overlap
@@ -193,7 +210,7 @@ class AttentionModel:
         attention *= mask
         attention /= _row_sums(attention)
 
-        def backward(d_features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def backward(d_features: np.ndarray) -> tuple[np.ndarray, ...]:
             d_attended = d_features[:, width:].reshape(queries.shape)
             d_scores = d_attended @ keys
             d_scores -= _row_sums(d_scores * attention)
@@ -202,11 +219,13 @@ class AttentionModel:
             d_context = attention.transpose(0, 2, 1) @ d_attended
             d_context += d_scores.transpose(0, 2, 1) @ queries
             d_own = d_features[:, :width].copy()
+            d_pair = d_own.T.copy()
             d_own += d_queries @ weights["query"].T.copy()
             d_context[:, overlap:] += d_own.reshape(len(windows), -1, width)
-            return d_context.reshape(-1, width).T.copy(), own.T @ d_queries, d_scores.sum(axis=0)
+            return d_context.reshape(-1, width).T.copy(), d_pair, own.T @ d_queries, d_scores.sum(axis=0)
 
-        return np.hstack([own, (attention @ context).reshape(len(own), -1)]), backward
+        spelled = own + weights["pair"].take(self._pairs(windows), axis=0)
+        return np.hstack([spelled, (attention @ context).reshape(len(own), -1)]), backward
 
     def _by_target(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols to predict in ascending order, that order, and the way back to the order of the windows."""
@@ -257,15 +276,27 @@ class Adam:
     def __init__(self, weights: dict[str, np.ndarray]):
         self._weights, self._steps = weights, 0
         self._means, self._squares = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
+        # Most pairs are rare. Smaller first steps keep one sighting from being learned by heart.
+        self._squares["pair"] += 1
 
     def step(self, gradients: dict, rate: float) -> None:
         self._steps += 1
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, (rows, gradient) in gradients.items():
+            tables = self._weights[name], self._means[name], self._squares[name]
+            rows = np.arange(len(tables[0]))[rows] if isinstance(rows, slice) else rows
+            weight, mean, square = (table.take(rows, axis=0) for table in tables)
+            gradient = gradient.astype(weight.dtype, copy=False)
             # The small constants keep decaying moments clear of subnormal numbers, on which processors stall.
-            self._means[name][rows] = mean = 0.9 * self._means[name][rows] + 0.1 * gradient + 1e-20
-            self._squares[name][rows] = square = 0.99 * self._squares[name][rows] + 0.01 * gradient**2 + 1e-4
-            self._weights[name][rows] -= rate * mean / np.sqrt(square)
+            mean = 0.9 * mean + 0.1 * gradient + 1e-20
+            square = 0.99 * square + 0.01 * gradient**2 + 1e-4
+            for table, values in zip(tables, (weight - rate * mean / np.sqrt(square), mean, square)):
+                _as_items(table).put(rows, _as_items(values))
+
+
+def _as_items(table: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which numpy scatters several times as fast as a row of numbers."""
+    return table.ravel().view(f"V{table[0].nbytes}")
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -275,6 +306,9 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _sum_by_symbol(symbols: np.ndarray, components: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    present = np.bincount(symbols) > 0
-    places = (np.cumsum(present) - 1).take(symbols)
-    return np.flatnonzero(present), np.column_stack([np.bincount(places, values) for values in components])
+    seen = np.zeros(int(symbols.max()) + 1, bool)
+    seen[symbols] = True
+    present, places = np.flatnonzero(seen), np.empty(len(seen), np.intp)
+    places[present] = np.arange(len(present))
+    places = places.take(symbols)
+    return present, np.column_stack([np.bincount(places, values) for values in components])

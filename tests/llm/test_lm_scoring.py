@@ -1,11 +1,12 @@
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.llm.attention import Architecture, AttentionModel
+from tableferry.llm.attention import Adam, Architecture, AttentionModel
 from tableferry.llm.lm_scoring import score_texts
 from tableferry.llm.lm_training import Training
 from tests.llm.samples import ODD_TEXTS, documents, prose, table, with_clashes, words_of
@@ -61,6 +62,15 @@ def test_gradients_equal_finite_differences(model):
         assert (gradient * direction[rows]).sum() == pytest.approx((losses[0] - losses[1]) / 2e-6, rel=1e-4), name
 
 
+def test_a_step_changes_only_the_pairs_that_a_batch_holds_and_raises_its_probability():
+    model = AttentionModel(np.ones(VOCABULARY))
+    windows, optimizer, before = model.windows(IDS, np.array([0, 40]))[0], Adam(model.weights), score_of(model, IDS)
+    for _ in range(30):
+        optimizer.step(model.gradients(windows), 0.04)
+    assert model.weights["pair"].any(axis=1).sum() == len(set(pairwise([None, None, *IDS, None])))
+    assert score_of(model, IDS) > before / 10
+
+
 def test_base_scores_equal_brute_force_for_frequent_rare_and_unseen_words(spark):
     texts = [*(prose(n, 50).title() for n in range(30)), *ODD_TEXTS * 2, "É é", prose(50, 40_000)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "ta ko")]
